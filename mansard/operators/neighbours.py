@@ -1,0 +1,267 @@
+"""Exact nearest neighbours on the globe, at a cost per point that does not grow with density.
+
+Candidates are put in cubic cells twice as wide as the search radius. A crowded cell is divided, and
+so on, until every cell holds few candidates or a single spot. A seeker walks down this tree by one
+join per level, visits only the cells within its *reach*, and is compared with their candidates.
+
+The reach is narrowed on the way. A first walk guesses it from the density of the cells, which is
+cheap and nearly always right. A seeker that does not find enough neighbours within its guess walks
+again, narrowing only to distances within which the cells are certain to hold enough.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from mansard.functions.geo import great_circle_m
+from mansard.functions.numbers import fails
+from mansard.operators.ordering import so_far, whole_group
+from mansard.operators.skew import lookup
+from mansard.sources.scratch import materialize, measures
+
+AXES = ("x", "y", "z")
+
+_CELL = [f"_i{axis}" for axis in AXES]
+_DIVISIONS = 4
+_SMALLEST_CELL_M = 0.25
+_ROUNDING_M = 1e-7
+_TIME_SLOTS = 62
+
+
+def _length(side: str) -> Column:
+    """The length of a vector, given SQL for its side along ``{a}``."""
+    sides = [side.format(a=axis) for axis in AXES]
+    return F.expr(f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})")
+
+
+@dataclass(frozen=True)
+class AnyTime:
+    """Every candidate counts for every seeker."""
+
+    def seekers(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_epoch", F.lit(0))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_epoch", F.lit(0))
+
+    def cell_summary(self) -> list[Column]:
+        return []
+
+    def certain_count(self) -> Column:
+        return F.col("_n")
+
+    def likely_count(self) -> Column:
+        return F.col("_n")
+
+    def admits(self, candidate: Column) -> Column:
+        return F.lit(True)
+
+
+@dataclass(frozen=True)
+class LookBack:
+    """Only candidates whose ``day`` number is 1 to ``days`` less than the seeker's count.
+
+    Time is cut into epochs of that length. A seeker's window covers the end of the previous epoch
+    and the start of its own, so a candidate is filed under its own epoch and the next. ``_t``
+    counts the days from the start of the earlier of the two.
+    """
+
+    days: int
+
+    def seekers(self, rows: DataFrame) -> DataFrame:
+        return self._in_epoch(rows, F.floor(F.col("day") / self.days))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        own = F.floor(F.col("day") / self.days)
+        return self._in_epoch(rows, F.explode(F.array(own, own + 1)))
+
+    def _in_epoch(self, rows: DataFrame, epoch: Column) -> DataFrame:
+        since_start = F.expr(f"CAST(day - (_epoch - 1) * {self.days} AS INT)")
+        return rows.withColumn("_epoch", epoch).withColumn("_t", since_start)
+
+    def cell_summary(self) -> list[Column]:
+        """The days on either side of the epoch's start, and a bit for each occupied time slot."""
+        return [
+            F.expr(f"max(CASE WHEN _t < {self.days} THEN _t END) AS _last_before"),
+            F.expr(f"min(CASE WHEN _t >= {self.days} THEN _t END) AS _first_after"),
+            F.expr(f"bit_or({self._slot_bit('_t')}) AS _slots"),
+        ]
+
+    def _slot_bit(self, t: str) -> str:
+        return f"shiftleft(1L, CAST(({t}) * {_TIME_SLOTS} DIV {2 * self.days} AS INT))"
+
+    def certain_count(self) -> Column:
+        """A lower bound on a cell's candidates in the window that is 0 only if there is none."""
+        first, last = self._slot_bit(f"_t - {self.days}"), self._slot_bit("_t")
+        return F.expr(
+            f"CASE WHEN _last_before >= _t - {self.days} OR _first_after < _t "
+            f"THEN greatest(1, bit_count(_slots & ({last} - 2 * {first}))) ELSE 0 END"
+        )
+
+    def likely_count(self) -> Column:
+        return F.col("_n") * self.certain_count() / F.bit_count("_slots")
+
+    def admits(self, candidate: Column) -> Column:
+        return (F.col("day") - candidate["day"]).between(1, self.days)
+
+
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """Finds the ``k`` nearest candidates within ``radius_m`` that share a seeker's ``keys``.
+
+    Candidates up to ``tie_m`` farther than the k-th are returned too, so that the caller can break
+    ties by its own rule. ``cell_capacity`` affects speed only.
+    """
+
+    k: int
+    radius_m: float
+    tie_m: float = 0.0
+    keys: Sequence[str] = ()
+    when: AnyTime | LookBack = AnyTime()
+    cell_capacity: int = 256
+
+    def run(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        """One row per distinct seeker that has neighbours, with the array ``neighbours``.
+
+        Both sides need ``x``, ``y`` and ``z``. A neighbour is its ``distance_m`` over the surface
+        followed by the candidate's other columns; the nearest comes first. Candidates on one spot
+        cannot be divided, so the caller should drop those that could never be chosen.
+        """
+        levels, leaves = self._build_tree(candidates)
+        columns = seekers.columns
+        found = materialize(
+            self._walk(seekers.distinct(), levels, leaves, self._guessed_reach),
+            unsure=self._is_unsure(),
+        )
+        if measures(found).counts["unsure"]:
+            unsure = found.where(self._is_unsure()).select(*columns)
+            again = self._walk(unsure, levels, leaves, self._certain_reach)
+            found = found.where(~self._is_unsure()).unionByName(again)
+        return found.where(F.array_size("neighbours") > 0).select(*columns, "neighbours")
+
+    @property
+    def _cell_keys(self) -> list[str]:
+        return [*self.keys, "_epoch", "_level", *_CELL]
+
+    @property
+    def _full_reach(self) -> float:
+        return self.radius_m + _ROUNDING_M
+
+    def _cell_size(self, level: int) -> float:
+        return 2.0 * self.radius_m / _DIVISIONS**level
+
+    def _tie_limit(self) -> Column:
+        return F.get("neighbours", self.k - 1)["distance_m"] + self.tie_m
+
+    def _is_unsure(self) -> Column:
+        reach = F.col("_reach")
+        return (reach < self._full_reach) & fails(self._tie_limit() + _ROUNDING_M <= reach)
+
+    def _build_tree(self, candidates: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """A table of cell summaries per level, and the candidates of the undivided cells."""
+        own_columns = [name for name in candidates.columns if name not in self.keys]
+        points = self.when.candidates(materialize(candidates))
+        point_columns, levels, settled = points.columns, [], []
+        while True:
+            size = self._cell_size(len(levels))
+            indexes = {index: F.floor(F.col(axis) / size) for index, axis in zip(_CELL, AXES)}
+            filed = points.withColumns({"_level": F.lit(len(levels)), **indexes})
+            summaries = filed.groupBy(*self._cell_keys).agg(
+                F.count("*").alias("_n"),
+                *[F.expr(f"{end}({a}) AS _{end}_{a}") for a in AXES for end in ("min", "max")],
+                *self.when.cell_summary(),
+            )
+            is_divisible = _length("_max_{a} - _min_{a}") > _SMALLEST_CELL_M
+            cells = materialize(
+                summaries.withColumn("_crowded", (F.col("_n") > self.cell_capacity) & is_divisible),
+                crowded=F.col("_crowded"),
+            )
+            levels.append(cells)
+            if not measures(cells).counts["crowded"]:
+                settled.append(filed)
+                break
+            placed = lookup(filed, cells, self._cell_keys)
+            settled.append(placed.where(~F.col("_crowded")).select(*filed.columns))
+            points = materialize(placed.where("_crowded").select(*point_columns))
+
+        members = F.collect_list(F.struct(*own_columns)).alias("_members")
+        leaves = reduce(DataFrame.unionByName, settled).groupBy(*self._cell_keys).agg(members)
+        return levels, materialize(leaves)
+
+    def _walk(self, seekers: DataFrame, levels: list[DataFrame], leaves: DataFrame, narrow):
+        """Descend the tree and compare each seeker with the candidates of the cells it ends in."""
+        columns = seekers.columns
+        walkers = self.when.seekers(seekers).withColumn("_reach", F.lit(self._full_reach))
+        kept_columns, visits = [*walkers.columns, "_level", *_CELL, "_crowded"], []
+        gap = _length("greatest(_min_{a} - {a}, {a} - _max_{a}, 0d)")
+        in_reach = F.col("_gap") <= F.col("_reach")
+        for level, cells in enumerate(levels):
+            near = (
+                lookup(self._cells_in_reach(walkers, level), cells, self._cell_keys)
+                .withColumns({"_gap": gap, "_certain": self.when.certain_count()})
+                .where(in_reach & (F.col("_certain") > 0))
+            )
+            visited = materialize(
+                narrow(near, columns).where(in_reach).select(*kept_columns),
+                crowded=F.col("_crowded"),
+            )
+            visits.append(visited)
+            if not measures(visited).counts["crowded"]:
+                break
+            walkers = visited.where("_crowded").drop("_crowded")
+        return self._compare(reduce(DataFrame.unionByName, visits), leaves, columns)
+
+    def _cells_in_reach(self, walkers: DataFrame, level: int) -> DataFrame:
+        """One row per cell that the reach overlaps; below the top, within the cell just left."""
+        size = self._cell_size(level)
+        for index, axis in zip(_CELL, AXES):
+            ends = [f"floor(({axis} {sign} _reach) / {size!r}d)" for sign in "-+"]
+            if level:
+                first = f"{index} * {_DIVISIONS}"
+                ends = [f"least(greatest({e}, {first}), {first} + {_DIVISIONS - 1})" for e in ends]
+            walkers = walkers.withColumn(index, F.expr(f"explode(sequence({', '.join(ends)}))"))
+        return walkers.withColumn("_level", F.lit(level))
+
+    def _narrowed(self, near: DataFrame, window, enough_within: Column) -> DataFrame:
+        bound = F.min(enough_within).over(window) + self.tie_m + 2 * _ROUNDING_M
+        return near.withColumn("_reach", F.least("_reach", bound))
+
+    def _guessed_reach(self, near: DataFrame, seeker: list[str]) -> DataFrame:
+        """Reach as far into a crowded cell as holds a generous ``k`` if it is evenly filled."""
+        wanted = self.k + 5 * math.sqrt(self.k)
+        share_of_cell = F.try_divide(F.lit(wanted), self.when.likely_count())
+        depth = _length("_max_{a} - _min_{a}") * F.sqrt(share_of_cell / (2 * math.pi))
+        guess = F.when(F.col("_crowded"), F.col("_gap") + depth)
+        return self._narrowed(near, Window.partitionBy(*seeker), guess)
+
+    def _certain_reach(self, near: DataFrame, seeker: list[str]) -> DataFrame:
+        """Reach to the far corner of the nearest cells that surely hold ``k`` between them."""
+        outwards = Window.partitionBy(*seeker).orderBy("_far")
+        counted = near.withColumn(
+            "_far", _length("greatest({a} - _min_{a}, _max_{a} - {a})")
+        ).withColumn("_held", F.sum("_certain").over(so_far(outwards)))
+        enough = F.when(F.col("_held") >= self.k, F.col("_far"))
+        return self._narrowed(counted, whole_group(outwards), enough)
+
+    def _compare(self, visits: DataFrame, leaves: DataFrame, seeker: list[str]) -> DataFrame:
+        """Visits to crowded cells find no candidates here, but tell how far the reach shrank."""
+        member, chord = F.col("_member"), _length("_member.{a} - {a}")
+        details = [n for n in leaves.schema["_members"].dataType.elementType.names if n not in AXES]
+        neighbour = F.struct("distance_m", *[member[name].alias(name) for name in details])
+        neighbours = F.collect_list(F.when(F.col("distance_m") <= self.radius_m, neighbour))
+        return (
+            lookup(visits, leaves, self._cell_keys, "left")
+            .select(*seeker, "_reach", F.explode_outer("_members").alias("_member"))
+            .where(member.isNull() | (self.when.admits(member) & (chord <= F.col("_reach"))))
+            .withColumn("distance_m", great_circle_m(chord))
+            .groupBy(*seeker)
+            .agg(F.min("_reach").alias("_reach"), F.sort_array(neighbours).alias("neighbours"))
+            .withColumn(
+                "neighbours",
+                F.filter("neighbours", lambda one: fails(one["distance_m"] > self._tie_limit())),
+            )
+        )
