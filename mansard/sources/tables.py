@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from mansard.functions.numbers import fails
 from mansard.sources.csv_files import read_csv, write_csv
 from mansard.sources.folders import Folder
+from mansard.sources.literals import small_table
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,14 @@ class Commit:
 
 
 class Table:
-    """A Parquet table that can be replaced whole, or grown by named batches."""
+    """A Parquet table that can be replaced whole, or grown by named batches.
 
-    def __init__(self, spark: SparkSession, path: str):
+    If its ``schema`` is declared, the table reads as empty until the first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str | None = None):
         self.spark = spark
+        self.schema = schema
         self.path = str(path)
         self._markers = Folder(spark, f"{path}/_commits")
         self._known: dict[str, Commit] = {}
@@ -75,9 +80,11 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
         commits = self.live_commits()
-        if not commits:
+        if commits:
+            return self._combine(commits)
+        if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to the table {self.path}")
-        return self._combine(commits)
+        return small_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> Commit:
         """Make ``rows`` the whole table, unless a write named ``batch`` has finished before."""
@@ -204,8 +211,15 @@ class KeyedTable:
 
     _VERSION, _DELETED = "_version", "_deleted"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_writes: int = 32):
-        self.log = Table(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: T.StructType | None = None,
+        max_writes: int = 32,
+    ):
+        self.log = Table(spark, path, schema)
         self.keys = list(keys)
         self.max_writes = max_writes
 

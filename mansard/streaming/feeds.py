@@ -63,6 +63,13 @@ def upserting(changes: DataFrame, job_dir: str, table: KeyedTable) -> DataStream
     return on_each_batch(changes, job_dir, upsert)
 
 
+def kept_up_to_date(changes: DataFrame, keys: Sequence[str], job_dir: str) -> DataFrame:
+    """Upsert all that has arrived into the table ``job_dir/table``, and return its rows."""
+    table = KeyedTable(changes.sparkSession, f"{job_dir}/table", keys, changes.schema)
+    catch_up(upserting(changes, job_dir, table))
+    return table.read()
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived and stop. To keep a stream running, start its writer instead."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -21,8 +21,7 @@ from mansard.plans.silver.transactions import (
 from mansard.schemas import SALE_COLUMNS
 from mansard.sources import inputs
 from mansard.sources.scratch import output_folder
-from mansard.sources.tables import KeyedTable
-from mansard.streaming.feeds import catch_up, replay, upserting
+from mansard.streaming.feeds import catch_up, kept_up_to_date, replay
 
 LATE_AFTER_DAYS = 180
 
@@ -73,10 +72,8 @@ def stream_district_month_prices(
 ) -> DataFrame:
     """Keep monthly prices per district up to date while late and repeated rows arrive."""
     job_dir = f"{output_folder(spark, out_dir)}/streams/district_month_prices"
-    months = KeyedTable(spark, f"{job_dir}/months", ["arrondissement", "sale_month"])
     register = replay(spark, inputs.register, data_dir, SALE_COLUMNS, job_dir)
-    catch_up(upserting(monthly_prices(register), job_dir, months))
-    return months.read()
+    return kept_up_to_date(monthly_prices(register), ["arrondissement", "sale_month"], job_dir)
 
 
 def weekly_lateness(register: DataFrame) -> DataFrame:
@@ -101,8 +98,6 @@ def weekly_lateness(register: DataFrame) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor week by week how late each department's register rows arrive."""
     job_dir = f"{output_folder(spark, out_dir)}/streams/late_rows"
-    weeks = KeyedTable(spark, f"{job_dir}/weeks", ["code_departement", "week_start"])
     columns = ["code_departement", "date_mutation", "received_at"]
     register = replay(spark, inputs.register, data_dir, columns, job_dir)
-    catch_up(upserting(weekly_lateness(register), job_dir, weeks))
-    return weeks.read()
+    return kept_up_to_date(weekly_lateness(register), ["code_departement", "week_start"], job_dir)

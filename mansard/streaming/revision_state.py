@@ -7,8 +7,7 @@ from mansard.functions import cells
 from mansard.functions.numbers import finite
 from mansard.sources import inputs
 from mansard.sources.scratch import output_folder
-from mansard.sources.tables import KeyedTable
-from mansard.streaming.feeds import catch_up, replay, upserting
+from mansard.streaming.feeds import kept_up_to_date, replay
 
 FEED_COLUMNS = ("id_mutation", "revision_id", "is_deleted", "valeur_fonciere", "received_at")
 
@@ -51,7 +50,5 @@ def stream_revision_state(
 ) -> DataFrame:
     """Follow the correction feed and keep each deed's newest state in a stored table."""
     job_dir = f"{output_folder(spark, out_dir)}/streams/revision_state"
-    deeds = KeyedTable(spark, f"{job_dir}/deeds", ["id_mutation"])
     revisions = replay(spark, inputs.revisions, data_dir, FEED_COLUMNS, job_dir)
-    catch_up(upserting(deed_states(revisions), job_dir, deeds))
-    return deeds.read()
+    return kept_up_to_date(deed_states(revisions), ["id_mutation"], job_dir)

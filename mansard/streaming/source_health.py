@@ -8,11 +8,12 @@ from mansard.functions.numbers import fails
 from mansard.operators.skew import lookup
 from mansard.sources import inputs
 from mansard.sources.file_tasks import HTTP_OK
-from mansard.sources.literals import small_table
 from mansard.sources.scratch import materialize, output_folder
 from mansard.sources.tables import KeyedTable, Table
 from mansard.streaming.feeds import catch_up, on_each_batch, replay
 
+_ANSWER = "url string, turn struct<fetched_at: timestamp, response_id: long>, edition string"
+
 
 class SourceHealth:
     """A health row per source, kept up to date from a log of the answers without their bodies.
@@ -24,7 +25,7 @@ class SourceHealth:
     def __init__(self, manifest: DataFrame, job_dir: str):
         self.job_dir = job_dir
         self.sources = manifest.select("source_key", "url")
-        self.answers = Table(manifest.sparkSession, f"{job_dir}/answers")
+        self.answers = Table(manifest.sparkSession, f"{job_dir}/answers", _ANSWER)
         self.health = KeyedTable(manifest.sparkSession, f"{job_dir}/health", ["source_key"])
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
@@ -33,12 +34,7 @@ class SourceHealth:
         answers = responses.select(
             "url", F.struct("fetched_at", "response_id").alias("turn"), edition.alias("edition")
         )
-        logged = (
-            self.answers.read()
-            if self.answers.exists()
-            else small_table(responses.sparkSession, [], answers.schema)
-        )
-        self.health.replace(self._per_source(logged, "left"))
+        self.health.replace(self._per_source(self.answers.read(), "left"))
         return on_each_batch(answers, self.job_dir, self._apply)
 
     def _apply(self, answers: DataFrame, batch: str) -> None:
