@@ -36,6 +36,10 @@ NUMBER_PATTERN = r"^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|
 INTEGER_PATTERN = r"^\s*[+-]?\d{1,18}\s*\z"
 DATE_PATTERN = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
+# Nearly all numbers are written in these plain ways, which are several times cheaper to recognise.
+_PLAIN_NUMBER = r"^[0-9]++\.?+[0-9]*+\z"
+_PLAIN_WHOLE_NUMBER = r"^[0-9]{1,15}+\z"
+
 WHOLE_NUMBER_LIMIT = 1e15
 
 _MISSING_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
@@ -56,16 +60,23 @@ def text(name: str) -> Column:
     return F.expr(f"CASE WHEN {column} NOT IN ({_MISSING_LIST}) THEN {column} END")
 
 
+def is_number(cell: Column) -> Column:
+    """Whether a text is a number. Infinity is; ``1,5``, ``1 000`` and ``NaN`` are not."""
+    return cell.rlike(_PLAIN_NUMBER) | cell.rlike(NUMBER_PATTERN)
+
+
 def number(name: str) -> Column:
-    """The cell as a double. Infinity is a number; ``1,5``, ``1 000`` and ``NaN`` are not."""
+    """The cell as a double."""
     cell = _cell(name)
-    return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
+    return F.when(is_number(cell), cell.try_cast("double"))
 
 
 def whole_number(name: str) -> Column:
     """The cell as a long if it is a number without fraction: ``2.0`` is 2, ``2.5`` is null."""
-    value = number(name)
-    return F.when(is_whole(value), value.try_cast("long"))
+    cell, value = _cell(name), number(name)
+    return F.when(cell.rlike(_PLAIN_WHOLE_NUMBER), cell.try_cast("long")).when(
+        is_whole(value), value.try_cast("long")
+    )
 
 
 def date(name: str, pattern: str | None = None) -> Column:

@@ -24,12 +24,6 @@ def position() -> dict[str, Column]:
     }
 
 
-def great_circle_m(chord_m: Column) -> Column:
-    """The distance over the surface between two points that lie ``chord_m`` apart in a line."""
-    diameter = 2 * EARTH_RADIUS_M
-    return F.asin(F.when(chord_m > diameter, 1.0).otherwise(chord_m / diameter)) * diameter
-
-
 def map_cell(cells_per_degree: Column | int) -> list[Column]:
     """The ``cell_x`` and ``cell_y`` of the map cell that a located row lies in."""
     return [

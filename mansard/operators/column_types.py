@@ -38,20 +38,23 @@ def blank_missing(raw: DataFrame) -> DataFrame:
     return raw.select(*[cells.text(name).alias(name) for name in raw.columns])
 
 
-def inferred_type(cell: Column) -> Column:
-    """An aggregate: the narrowest type that holds every non-null cell; null if there is none."""
+def inferred_type(name: str) -> Column:
+    """An aggregate: the narrowest type that holds every value of a raw column; null if none."""
+    cell = F.col(cells.quoted(name))
+    # Nothing that starts with a letter is a number, except infinity. This spares words the patterns.
+    may_be_number = (cell < "A") | cell.startswith("i") | cell.startswith("I")
     width = (
-        F.when(cell.rlike(cells.INTEGER_PATTERN), 0)
-        .when(cell.rlike(cells.NUMBER_PATTERN), 1)
-        .when(cell.isNotNull(), 2)
+        F.when(may_be_number & cell.rlike(cells.INTEGER_PATTERN), 0)
+        .when(may_be_number & cells.is_number(cell), 1)
+        .when(cells.text(name).isNotNull(), 2)
     )
     return F.get(F.expr(f"array{INFERRED_TYPES}"), F.max(width))
 
 
-def numeric_columns(text: DataFrame) -> dict[str, str]:
+def numeric_columns(raw: DataFrame) -> dict[str, str]:
     """The type of each column that holds only numbers, found in one pass over all rows."""
-    types = text.agg(*[inferred_type(F.col(cells.quoted(name))) for name in text.columns]).first()
-    return {name: kind for name, kind in zip(text.columns, types) if kind in ("bigint", "double")}
+    types = raw.agg(*map(inferred_type, raw.columns)).first()
+    return {name: kind for name, kind in zip(raw.columns, types) if kind in ("bigint", "double")}
 
 
 def _cast(name: str, data_type: str) -> Column:
@@ -61,7 +64,7 @@ def _cast(name: str, data_type: str) -> Column:
 def read_inferred(raw: DataFrame, as_text: Collection[str] = ()) -> DataFrame:
     """Give every column the type its cells call for, except ``as_text``: codes such as ``01``."""
     text = blank_missing(raw)
-    types = numeric_columns(text.drop(*as_text))
+    types = numeric_columns(raw.drop(*as_text))
     return text.select(*[_cast(name, types.get(name, "string")).alias(name) for name in raw.columns])
 
 
@@ -75,7 +78,7 @@ def distinct_by_value(
     a column of that name counts the rows that each distinct row stands for.
     """
     text = blank_missing(raw)
-    types = numeric_columns(text)
+    types = numeric_columns(raw)
     keys, aggregates, columns = [], [F.count("*").alias("_copies")], []
     for index, name in enumerate(text.columns):
         source = f"_key_{index}"

@@ -1,35 +1,45 @@
 """Exact nearest neighbours on the globe, at a cost per point that does not grow with density.
 
 Candidates are put in cubic cells twice as wide as the search radius. A crowded cell is divided, and
-so on, until every cell holds few candidates or a single spot. A seeker walks down this tree by one
-join per level, visits only the cells within its *reach*, and is compared with their candidates.
+so on, until every cell is within capacity or is a single spot. A seeker walks down this tree by one
+join per level and visits only the cells within its *reach*. Tasks then pick each visitor's nearest
+candidates in a cell, and Spark merges those picks per seeker.
 
-The reach is narrowed on the way. A first walk guesses it from the density of the cells, which is
-cheap and nearly always right. A seeker that does not find enough neighbours within its guess walks
-again, narrowing only to distances within which the cells are certain to hold enough.
+The reach is narrowed on the way down. A first walk guesses it from the density of the cells, which
+is cheap and nearly always right. A seeker that does not find enough neighbours within its guess
+walks again, narrowing only to distances within which the cells are certain to hold enough.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from mansard.functions.geo import great_circle_m
+from mansard.functions.geo import EARTH_RADIUS_M
 from mansard.functions.numbers import fails
 from mansard.operators.ordering import so_far, whole_group
 from mansard.operators.skew import lookup
+from mansard.session import task_count
 from mansard.sources.scratch import materialize, measures
 
 AXES = ("x", "y", "z")
 
-_CELL = [f"_i{axis}" for axis in AXES]
+_INDEXES = [f"_i{axis}" for axis in AXES]
 _DIVISIONS = 4
 _SMALLEST_CELL_M = 0.25
 _ROUNDING_M = 1e-7
 _TIME_SLOTS = 62
+_SPARE_NEIGHBOURS = 50
+_ROWS_PER_BUNDLE = 50_000
+_BUNDLES_PER_TASK = 16
+_DISTANCES_PER_BLOCK = 1 << 14
 
 
 def _length(side: str) -> Column:
@@ -42,6 +52,8 @@ def _length(side: str) -> Column:
 class AnyTime:
     """Every candidate counts for every seeker."""
 
+    days = None
+
     def seekers(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_epoch", F.lit(0))
 
@@ -57,9 +69,6 @@ class AnyTime:
     def likely_count(self) -> Column:
         return F.col("_n")
 
-    def admits(self, candidate: Column) -> Column:
-        return F.lit(True)
-
 
 @dataclass(frozen=True)
 class LookBack:
@@ -105,8 +114,8 @@ class LookBack:
     def likely_count(self) -> Column:
         return F.col("_n") * self.certain_count() / F.bit_count("_slots")
 
-    def admits(self, candidate: Column) -> Column:
-        return (F.col("day") - candidate["day"]).between(1, self.days)
+
+Narrowing = Callable[[DataFrame, list[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -122,7 +131,7 @@ class NeighbourSearch:
     tie_m: float = 0.0
     keys: Sequence[str] = ()
     when: AnyTime | LookBack = AnyTime()
-    cell_capacity: int = 256
+    cell_capacity: int = 2048
 
     def run(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
         """One row per distinct seeker that has neighbours, with the array ``neighbours``.
@@ -131,21 +140,21 @@ class NeighbourSearch:
         followed by the candidate's other columns; the nearest comes first. Candidates on one spot
         cannot be divided, so the caller should drop those that could never be chosen.
         """
-        levels, leaves = self._build_tree(candidates)
-        columns = seekers.columns
+        levels, members = self._build_tree(candidates)
+        # Sorting by seeker is fastest when the first column alone tells seekers apart.
+        walkers = seekers.distinct().select(F.xxhash64(*seekers.columns).alias("_seeker"), "*")
         found = materialize(
-            self._walk(seekers.distinct(), levels, leaves, self._guessed_reach),
-            unsure=self._is_unsure(),
+            self._walk(walkers, levels, members, self._guessed_reach), unsure=self._is_unsure()
         )
         if measures(found).counts["unsure"]:
-            unsure = found.where(self._is_unsure()).select(*columns)
-            again = self._walk(unsure, levels, leaves, self._certain_reach)
+            unsure = found.where(self._is_unsure()).select(*walkers.columns)
+            again = self._walk(unsure, levels, members, self._certain_reach)
             found = found.where(~self._is_unsure()).unionByName(again)
-        return found.where(F.array_size("neighbours") > 0).select(*columns, "neighbours")
+        return found.where(F.array_size("neighbours") > 0).select(*seekers.columns, "neighbours")
 
     @property
     def _cell_keys(self) -> list[str]:
-        return [*self.keys, "_epoch", "_level", *_CELL]
+        return [*self.keys, "_epoch", *_INDEXES]
 
     @property
     def _full_reach(self) -> float:
@@ -162,41 +171,39 @@ class NeighbourSearch:
         return (reach < self._full_reach) & fails(self._tie_limit() + _ROUNDING_M <= reach)
 
     def _build_tree(self, candidates: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """A table of cell summaries per level, and the candidates of the undivided cells."""
+        """A table of cell summaries per level, and the candidates with their undivided ``_cell``."""
         own_columns = [name for name in candidates.columns if name not in self.keys]
         points = self.when.candidates(materialize(candidates))
-        point_columns, levels, settled = points.columns, [], []
+        levels, members = [], []
         while True:
             size = self._cell_size(len(levels))
-            indexes = {index: F.floor(F.col(axis) / size) for index, axis in zip(_CELL, AXES)}
-            filed = points.withColumns({"_level": F.lit(len(levels)), **indexes})
+            filed = points.withColumns(
+                {index: F.floor(F.col(axis) / size) for index, axis in zip(_INDEXES, AXES)}
+            )
             summaries = filed.groupBy(*self._cell_keys).agg(
                 F.count("*").alias("_n"),
                 *[F.expr(f"{end}({a}) AS _{end}_{a}") for a in AXES for end in ("min", "max")],
                 *self.when.cell_summary(),
             )
             is_divisible = _length("_max_{a} - _min_{a}") > _SMALLEST_CELL_M
-            cells = materialize(
-                summaries.withColumn("_crowded", (F.col("_n") > self.cell_capacity) & is_divisible),
-                crowded=F.col("_crowded"),
-            )
-            levels.append(cells)
-            if not measures(cells).counts["crowded"]:
-                settled.append(filed)
-                break
-            placed = lookup(filed, cells, self._cell_keys)
-            settled.append(placed.where(~F.col("_crowded")).select(*filed.columns))
-            points = materialize(placed.where("_crowded").select(*point_columns))
-
-        members = F.collect_list(F.struct(*own_columns)).alias("_members")
-        leaves = reduce(DataFrame.unionByName, settled).groupBy(*self._cell_keys).agg(members)
-        return levels, materialize(leaves)
-
-    def _walk(self, seekers: DataFrame, levels: list[DataFrame], leaves: DataFrame, narrow):
-        """Descend the tree and compare each seeker with the candidates of the cells it ends in."""
-        columns = seekers.columns
+            labels = {
+                "_cell": F.monotonically_increasing_id() * 32 + len(levels),
+                "_crowded": (F.col("_n") > self.cell_capacity) & is_divisible,
+            }
+            levels.append(materialize(summaries.withColumns(labels), crowded=F.col("_crowded")))
+            placed = lookup(filed, levels[-1], self._cell_keys, store=False)
+            members.append(placed.where(~F.col("_crowded")).select("_cell", *own_columns))
+            if not measures(levels[-1]).counts["crowded"]:
+                return levels, reduce(DataFrame.unionByName, members)
+            points = materialize(placed.where("_crowded").select(*points.columns))
+
+    def _walk(
+        self, seekers: DataFrame, levels: list[DataFrame], members: DataFrame, narrow: Narrowing
+    ) -> DataFrame:
+        """Descend the tree: each seeker's ``neighbours``, and the ``_reach`` it ended with."""
+        seeker = seekers.columns
         walkers = self.when.seekers(seekers).withColumn("_reach", F.lit(self._full_reach))
-        kept_columns, visits = [*walkers.columns, "_level", *_CELL, "_crowded"], []
+        kept_columns, visits = [*walkers.columns, *_INDEXES, "_cell", "_crowded"], []
         gap = _length("greatest(_min_{a} - {a}, {a} - _max_{a}, 0d)")
         in_reach = F.col("_gap") <= F.col("_reach")
         for level, cells in enumerate(levels):
@@ -205,37 +212,46 @@ class NeighbourSearch:
                 .withColumns({"_gap": gap, "_certain": self.when.certain_count()})
                 .where(in_reach & (F.col("_certain") > 0))
             )
-            visited = materialize(
-                narrow(near, columns).where(in_reach).select(*kept_columns),
-                crowded=F.col("_crowded"),
-            )
-            visits.append(visited)
-            if not measures(visited).counts["crowded"]:
+            narrowed = narrow(near, seeker).where(in_reach).select(*kept_columns)
+            visits.append(materialize(narrowed, crowded=F.col("_crowded")))
+            if not measures(visits[-1]).counts["crowded"]:
                 break
-            walkers = visited.where("_crowded").drop("_crowded")
-        return self._compare(reduce(DataFrame.unionByName, visits), leaves, columns)
+            walkers = visits[-1].where("_crowded").drop("_cell", "_crowded")
+
+        n_visits = sum(measures(visited).n_rows for visited in visits)
+        visited = reduce(DataFrame.unionByName, visits)
+        arrivals = visited.where(~F.col("_crowded")).select(*seeker, "_reach", "_cell")
+        passages = visited.where("_crowded").select(*seeker, "_reach")
+        merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
+        within_ties = F.filter("neighbours", lambda one: fails(one["distance_m"] > self._tie_limit()))
+        return (
+            self._pick(arrivals, members, n_visits)
+            .unionByName(passages, allowMissingColumns=True)
+            .groupBy(*seeker)
+            .agg(F.min("_reach").alias("_reach"), merged.alias("neighbours"))
+            .withColumn("neighbours", within_ties)
+        )
 
     def _cells_in_reach(self, walkers: DataFrame, level: int) -> DataFrame:
         """One row per cell that the reach overlaps; below the top, within the cell just left."""
         size = self._cell_size(level)
-        for index, axis in zip(_CELL, AXES):
+        for index, axis in zip(_INDEXES, AXES):
             ends = [f"floor(({axis} {sign} _reach) / {size!r}d)" for sign in "-+"]
             if level:
                 first = f"{index} * {_DIVISIONS}"
                 ends = [f"least(greatest({e}, {first}), {first} + {_DIVISIONS - 1})" for e in ends]
             walkers = walkers.withColumn(index, F.expr(f"explode(sequence({', '.join(ends)}))"))
-        return walkers.withColumn("_level", F.lit(level))
+        return walkers
 
-    def _narrowed(self, near: DataFrame, window, enough_within: Column) -> DataFrame:
+    def _narrowed(self, near: DataFrame, window: WindowSpec, enough_within: Column) -> DataFrame:
         bound = F.min(enough_within).over(window) + self.tie_m + 2 * _ROUNDING_M
         return near.withColumn("_reach", F.least("_reach", bound))
 
     def _guessed_reach(self, near: DataFrame, seeker: list[str]) -> DataFrame:
-        """Reach as far into a crowded cell as holds a generous ``k`` if it is evenly filled."""
-        wanted = self.k + 5 * math.sqrt(self.k)
-        share_of_cell = F.try_divide(F.lit(wanted), self.when.likely_count())
+        """Reach as far into a well-filled cell as holds a generous ``k`` if it is evenly filled."""
+        share_of_cell = F.try_divide(F.lit(self.k + _SPARE_NEIGHBOURS), self.when.likely_count())
         depth = _length("_max_{a} - _min_{a}") * F.sqrt(share_of_cell / (2 * math.pi))
-        guess = F.when(F.col("_crowded"), F.col("_gap") + depth)
+        guess = F.when(share_of_cell < 0.5, F.col("_gap") + depth)
         return self._narrowed(near, Window.partitionBy(*seeker), guess)
 
     def _certain_reach(self, near: DataFrame, seeker: list[str]) -> DataFrame:
@@ -247,21 +263,81 @@ class NeighbourSearch:
         enough = F.when(F.col("_held") >= self.k, F.col("_far"))
         return self._narrowed(counted, whole_group(outwards), enough)
 
-    def _compare(self, visits: DataFrame, leaves: DataFrame, seeker: list[str]) -> DataFrame:
-        """Visits to crowded cells find no candidates here, but tell how far the reach shrank."""
-        member, chord = F.col("_member"), _length("_member.{a} - {a}")
-        details = [n for n in leaves.schema["_members"].dataType.elementType.names if n not in AXES]
-        neighbour = F.struct("distance_m", *[member[name].alias(name) for name in details])
-        neighbours = F.collect_list(F.when(F.col("distance_m") <= self.radius_m, neighbour))
+    def _pick(self, arrivals: DataFrame, members: DataFrame, n_visits: int) -> DataFrame:
+        """Give each arrival its ``neighbours`` among the members of its cell.
+
+        A cell with many arrivals is copied and they are shared out between the copies. Copies of
+        cells are then bundled at random, so that tasks get even loads in few calls.
+        """
+        copies = materialize(
+            arrivals.groupBy("_cell").agg(F.ceil(F.count("*") / self.cell_capacity).alias("_copies"))
+        )
+        n_tasks = task_count(arrivals.sparkSession)
+        n_bundles = max(n_tasks * _BUNDLES_PER_TASK, n_visits // _ROWS_PER_BUNDLE)
+
+        def bundled(rows: DataFrame, copy: Column):
+            copied = lookup(rows, copies, ["_cell"], store=False).withColumn("_copy", copy)
+            bundle = F.pmod(F.xxhash64("_cell", "_copy"), F.lit(n_bundles)).alias("_bundle")
+            renewed = [F.col(name).alias(name) for name in [*rows.columns, "_copy"]]
+            return copied.select(*renewed, bundle).groupBy("_bundle")
+
+        details = members.drop("_cell", *AXES).schema
+        neighbour = T.StructType([T.StructField("distance_m", T.DoubleType()), *details])
+        schema = T.StructType(
+            [*arrivals.drop("_cell").schema, T.StructField("neighbours", T.ArrayType(neighbour))]
+        ).toNullable()
+        picker = _picker(self.k, self.radius_m, self.tie_m, self.when.days, to_arrow_schema(schema))
         return (
-            lookup(visits, leaves, self._cell_keys, "left")
-            .select(*seeker, "_reach", F.explode_outer("_members").alias("_member"))
-            .where(member.isNull() | (self.when.admits(member) & (chord <= F.col("_reach"))))
-            .withColumn("distance_m", great_circle_m(chord))
-            .groupBy(*seeker)
-            .agg(F.min("_reach").alias("_reach"), F.sort_array(neighbours).alias("neighbours"))
-            .withColumn(
-                "neighbours",
-                F.filter("neighbours", lambda one: fails(one["distance_m"] > self._tie_limit())),
-            )
+            bundled(arrivals, F.pmod("_seeker", "_copies"))
+            .cogroup(bundled(members, F.expr("explode(sequence(0, _copies - 1))")))
+            .applyInArrow(picker, schema)
         )
+
+
+def _picker(k: int, radius_m: float, tie_m: float, look_back: int | None, schema: pa.Schema):
+    """The task that handles a bundle. It is a closure so that it travels with the job."""
+    dimensions, diameter = [*AXES, "day"] if look_back else AXES, 2 * EARTH_RADIUS_M
+
+    def by_cell(rows: pa.Table) -> tuple[pa.Table, np.ndarray, dict[tuple, slice]]:
+        rows = rows.sort_by([("_cell", "ascending"), ("_copy", "ascending")])
+        cells = np.column_stack([rows["_cell"], rows["_copy"]])
+        found = zip(*np.unique(cells, axis=0, return_index=True, return_counts=True))
+        spans = {tuple(cell): slice(start, start + n) for cell, start, n in found}
+        return rows, np.array([rows[name].to_numpy() for name in dimensions]), spans
+
+    def nearest(seekers: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
+        offsets = seekers[:, :, None] - members[:, None, :]
+        squares = np.einsum("asm,asm->sm", offsets[:3], offsets[:3])
+        if look_back:
+            squares += ((offsets[3] < 1) | (offsets[3] > look_back)) * diameter**2
+        last = min(k, squares.shape[1]) - 1
+        reach = np.minimum(np.sqrt(np.partition(squares, last)[:, last]) + tie_m, radius_m)
+        near = np.flatnonzero(squares <= (reach[:, None] + _ROUNDING_M) ** 2)
+        return *np.divmod(near, squares.shape[1]), squares.flat[near]
+
+    def pick(arrivals: pa.Table, members: pa.Table) -> pa.Table:
+        if not arrivals.num_rows:
+            return schema.empty_table()
+        arrivals, seekers_at, visits = by_cell(arrivals)
+        members, members_at, cells = by_cell(members)
+        blocks = []
+        for cell, visit in visits.items():
+            held = members_at[:, cells[cell]]
+            step = _DISTANCES_PER_BLOCK // held.shape[1] + 1
+            for start in range(visit.start, visit.stop, step):
+                block = seekers_at[:, start : min(start + step, visit.stop)]
+                seeker, member, square = nearest(block, held)
+                blocks.append((seeker + start, member + cells[cell].start, square))
+        seeker, member, square = map(np.concatenate, zip(*blocks))
+
+        distance = diameter * np.arcsin(np.sqrt(square) / diameter)
+        kept, neighbour = distance <= radius_m, schema.field("neighbours").type.value_type
+        chosen = members.take(member[kept]).append_column("distance_m", [distance[kept]])
+        entries = [chosen[field.name].combine_chunks() for field in neighbour]
+        lists = pa.ListArray.from_arrays(
+            np.searchsorted(seeker[kept], np.arange(arrivals.num_rows + 1)),
+            pa.StructArray.from_arrays(entries, fields=list(neighbour)),
+        )
+        return pa.table([*arrivals.select(schema.names[:-1]).columns, lists], schema=schema)
+
+    return pick

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mansard.operators.ordering import numbered, positions
-from mansard.operators.skew import find_hot_groups, lookup, with_hot_groups
+from mansard.operators.skew import lookup, with_hot_groups
 
 # Histogram bins per unit of log value: a bin spans about 0.1 % of its values' size.
 _BINS_PER_LOG_UNIT = 1024
@@ -35,7 +35,7 @@ def group_quantiles(
     again than to write, as when they merely fan out a stored table.
     """
     values = rows.select(*keys, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
-    values, hot = with_hot_groups(values, keys) if store else (values, find_hot_groups(values, keys))
+    values, hot = with_hot_groups(values, keys, store)
     if not hot:
         return _by_sorting(values, keys, quantiles)
     ordinary, hot_values = hot.split(values)
@@ -65,7 +65,7 @@ def _by_histogram(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str
         .selectExpr(*bin_keys, "_mean", "rows_before AS _below_bin", "group_rows AS _n")
     )
     near = (
-        lookup(binned, wanted_bins, bin_keys)
+        lookup(binned, wanted_bins, bin_keys, store=False)
         .groupBy(*wanted_bins.columns, "_value")
         .agg(F.count("*").alias("_ties"))
     )

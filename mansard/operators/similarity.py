@@ -1,53 +1,113 @@
 """Finding texts that are a few edits apart without comparing all pairs.
 
-Letters and digits are dealt into classes. An edit touches at most two classes: that of the
-character it removes and that of the one it adds. Erasing the touched classes from both texts
-therefore makes them equal. Each text is hashed once for every choice of classes that the allowed
-edits could touch, and only texts that share a hash are compared. No pair is missed, the whole text
-takes part, and the number of hashes does not depend on its length.
+Texts are compared only within small buckets. They are bucketed in up to three ways, each dearer and
+sharper than the last, and a text goes on to the next only if it lands in a crowded bucket. Each way
+is certain to put two similar texts in a common bucket, so no pair is missed:
+
+1. by their block alone;
+2. by what is left when some classes of characters are erased. An edit touches at most two classes,
+   so one choice of classes erases all the differences;
+3. by what is left when as many characters as there are edits are deleted, in every possible way.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Letters from the most to the least frequent in French, so that dealing gives even classes.
-_ALPHABET = "EASINTRULODCPMVGFBQHXJYZKW" + "1234567890"
+from mansard.operators.skew import lookup
+from mansard.session import task_count
+from mansard.sources.scratch import materialize, measures
 
+# Letters from the most to the least frequent in French, so that dealing gives even classes.
+_ALPHABET = "EASINTRULODCPMVGFBQHXJYZKW1234567890"
 _SPARED_CLASSES = 3
 
-
-def _signatures(block: Sequence[str], letters: str, max_edits: int) -> Column:
-    n_classes = 2 * max_edits + _SPARED_CLASSES
-    classes = [_ALPHABET[start::n_classes] for start in range(n_classes)]
-    hashes = (
-        f"xxhash64({', '.join(block)}, {choice}, translate({letters}, '{''.join(erased)}', ''))"
-        for choice, erased in enumerate(combinations(classes, 2 * max_edits))
-    )
-    return F.expr(f"array({', '.join(hashes)})")
+# Deletions grow with the square of the length. Longer texts stay in their buckets of the second way.
+_MAX_LENGTH_FOR_DELETIONS = 80
 
 
-def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
+def similar_texts(
+    rows: DataFrame, block: Sequence[str], text: str, max_edits: int, bucket_capacity: int = 128
+) -> DataFrame:
     """The pairs of different texts in the same ``block`` that are at most ``max_edits`` apart.
 
     Returns the block columns, ``text_a`` before ``text_b``, and their Levenshtein distance in code
-    points as ``edit_distance``. Any text is handled exactly, but upper case is told apart best.
+    points as ``edit_distance``. Any text is handled exactly, but upper case is told apart fastest.
+    ``bucket_capacity`` affects speed only.
     """
-    signed = (
-        rows.select(*block, F.col(text).alias("_text"))
-        .dropna()
-        .distinct()
-        .withColumn("_letters", F.regexp_replace("_text", f"[^{_ALPHABET}]+", ""))
-        .select(*block, "_text", F.explode(_signatures(block, "_letters", max_edits)).alias("_hash"))
-    )
-    distance = F.levenshtein("text_a", "text_b", max_edits)
-    return (
-        signed.withColumnRenamed("_text", "text_a")
-        .join(signed.withColumnRenamed("_text", "text_b").hint("merge"), ["_hash", *block])
-        .where(F.col("text_a") < F.col("text_b"))
-        .select(*block, "text_a", "text_b", distance.alias("edit_distance"))
-        .where(F.col("edit_distance") >= 0)
-        .distinct()
+    bucket, pairs = ["_bucket", *block], []
+
+    def compare(these: DataFrame, those: DataFrame, in_order: bool = True) -> None:
+        one, other = F.col("_text"), F.col("_other")
+        others = those.withColumnsRenamed({"_text": "_other", "_parities": "_other_parities"})
+        met = these.join(others.hint("merge"), bucket).where(
+            f"bit_count(_parities ^ _other_parities) <= {2 * max_edits}"
+        )
+        pairs.append(
+            met.where(one < other if in_order else one != other).select(
+                *block,
+                F.least(one, other).alias("text_a"),
+                F.greatest(one, other).alias("text_b"),
+                F.levenshtein(one, other, max_edits).alias("edit_distance"),
+            )
+        )
+
+    def compare_unless_crowded(filed: DataFrame) -> DataFrame | None:
+        """Compare within the small buckets and return the entries of the others, if any."""
+        filed = materialize(filed)
+        sizes = filed.groupBy(*bucket).count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_capacity))
+        if not measures(crowded).n_rows:
+            compare(filed, filed)
+            return None
+        roomy = lookup(filed, crowded, bucket, "left_anti")
+        compare(roomy, roomy)
+        return lookup(filed, crowded, bucket, "left_semi")
+
+    texts = rows.select(*block, F.col(text).alias("_text")).dropna().distinct()
+    left = compare_unless_crowded(texts.withColumns({"_parities": _parities(), "_bucket": F.lit(0)}))
+    if left is not None:
+        left = compare_unless_crowded(_by_erasing(_unfiled(left), max_edits))
+    if left is not None:
+        is_long = F.length("_text") > _MAX_LENGTH_FOR_DELETIONS
+        compare(left.where(is_long), left, in_order=False)
+        filed = materialize(_by_deleting(_unfiled(left.where(~is_long)), max_edits))
+        compare(filed, filed)
+    return reduce(DataFrame.unionByName, pairs).where(F.col("edit_distance") >= 0).distinct()
+
+
+def _parities() -> Column:
+    """Which characters a text holds an odd number of times, as bits. An edit flips two at most.
+
+    Comparing these rules out most pairs of a bucket far faster than their edit distance would.
+    """
+    return F.expr("aggregate(split(_text, ''), 0L, (bits, char) -> bits ^ shiftleft(1L, ascii(char)))")
+
+
+def _unfiled(entries: DataFrame) -> DataFrame:
+    """The distinct texts, spread over all tasks since each is about to become many rows."""
+    texts = entries.drop("_bucket").distinct()
+    return texts.repartition(task_count(texts.sparkSession), F.xxhash64(*texts.columns))
+
+
+def _by_erasing(texts: DataFrame, max_edits: int) -> DataFrame:
+    n_classes = 2 * max_edits + _SPARED_CLASSES
+    classes = [_ALPHABET[start::n_classes] for start in range(n_classes)]
+    buckets = ", ".join(
+        f"xxhash64({choice}, regexp_replace(_text, '[^{''.join(spared)}]+', ''))"
+        for choice, spared in enumerate(combinations(classes, _SPARED_CLASSES))
     )
+    return texts.withColumn("_bucket", F.expr(f"explode(array({buckets}))"))
+
+
+def _by_deleting(texts: DataFrame, max_edits: int) -> DataFrame:
+    variants = texts.withColumns({"_rest": F.col("_text"), "_at": F.lit(1)})
+    for _ in range(max_edits):
+        # Deletions go from left to right; one just past the end deletes nothing.
+        variants = variants.withColumn(
+            "_at", F.explode(F.sequence("_at", F.length("_rest") + 1))
+        ).withColumn("_rest", F.overlay("_rest", F.lit(""), "_at", 1))
+    return variants.select(*texts.columns, F.xxhash64("_rest").alias("_bucket")).distinct()

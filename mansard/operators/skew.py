@@ -74,35 +74,47 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     return HotGroups(keys, sorted(hot_sizes), n_slices=sum(hot_sizes.values()) // limit + 1)
 
 
-def with_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotGroups]:
-    """Materialize ``rows``, which the caller is about to read again, and find its hot groups."""
+def with_hot_groups(
+    rows: DataFrame, keys: Sequence[str], store: bool = True
+) -> tuple[DataFrame, HotGroups]:
+    """Find the hot groups of rows that will be read again, storing them first if that pays."""
+    if not store:
+        return rows, find_hot_groups(rows, keys)
     stored = materialize(rows)
     if measures(stored).n_rows <= _setting(rows, MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS):
         return stored, HotGroups(keys)
     return stored, find_hot_groups(stored, keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", store: bool = True
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. Null keys match each other.
 
     The table is measured, and broadcast if it is small. Otherwise only its rows for the hot keys
-    are broadcast, and the remaining keys meet in an even shuffle. In that case ``rows`` is read
-    more than once, so materialize it if it is costly. The keys must have equal types on both sides.
+    are broadcast, and the remaining keys meet in an even shuffle. That reads ``rows`` more than
+    once, so they are stored first; pass ``store=False`` if they are little more than a scan. The
+    keys must have equal types on both sides.
     """
     table = materialize(table)
     if measures(table).n_bytes <= _setting(rows, MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES):
-        return _join(rows, F.broadcast(table), keys, how)
-    hot = find_hot_groups(rows, keys)
+        return _join(rows, table, keys, how, "broadcast")
+    rows, hot = with_hot_groups(rows, keys, store)
     if not hot:
-        return _join(rows, table.hint("merge"), keys, how)
+        return _join(rows, table, keys, how, "merge")
     (ordinary_rows, hot_rows), (_, hot_table) = hot.split(rows), hot.split(table)
-    return _join(ordinary_rows, table.hint("merge"), keys, how).unionByName(
-        _join(hot_rows, F.broadcast(hot_table), keys, how)
+    return _join(ordinary_rows, table, keys, how, "merge").unionByName(
+        _join(hot_rows, hot_table, keys, how, "broadcast")
     )
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str
+) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
-    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
+    if strategy == "merge":
+        # Sorting is fastest when the first bytes of the first key tell rows apart.
+        same_key = f"{_hash_sql(keys)} = {_hash_sql(list(aliases.values()))} AND {same_key}"
+    joined = rows.join(table.withColumnsRenamed(aliases).hint(strategy), F.expr(same_key), how)
     return joined.drop(*aliases.values())

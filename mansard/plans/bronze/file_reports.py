@@ -66,7 +66,7 @@ def housing_file_schemas(
         .select("filename", F.posexplode("cells").alias("index", "cell"))
         .withColumn("cell", cells.text("cell"))
         .groupBy("filename", "index")
-        .agg(inferred_type(F.col("cell")).alias("inferred_type"), F.count("cell").alias("n_values"))
+        .agg(inferred_type("cell").alias("inferred_type"), F.count("cell").alias("n_values"))
     )
     declared = usable_files(catalogue, SOCIAL_HOUSING).select(
         "filename", "n_rows", F.posexplode("header").alias("index", "column_name")

@@ -38,12 +38,14 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
 def _winning_rows(revisions: DataFrame, newest: DataFrame) -> DataFrame:
     """The rows of each deed's newest revision. Of a withdrawal, only the rows that say so."""
     is_newest = F.struct("revision_id", "is_deleted") == F.col("newest")
-    return lookup(revisions, newest, DEED).where(is_newest).drop("newest")
+    return lookup(revisions, newest, DEED, store=False).where(is_newest).drop("newest")
 
 
 def _with_withdrawals(register: DataFrame, revisions: DataFrame, newest: DataFrame) -> DataFrame:
-    untouched = lookup(register, newest, DEED, "left_anti").withColumn("is_deleted", F.lit(False))
-    return untouched.unionByName(_winning_rows(revisions, newest), allowMissingColumns=True)
+    untouched = lookup(register, newest, DEED, "left_anti", store=False)
+    return untouched.withColumn("is_deleted", F.lit(False)).unionByName(
+        _winning_rows(revisions, newest), allowMissingColumns=True
+    )
 
 
 def _standing(rows: DataFrame) -> DataFrame:
@@ -174,7 +176,8 @@ class DistrictPrices:
         because an earlier refresh may have applied them.
         """
         newest = newest_revisions(revisions)
-        moving = kept_rows(lookup(register, newest, DEED, "left_semi")).union(kept_rows(revisions))
+        replaced = lookup(register, newest, DEED, "left_semi", store=False)
+        moving = kept_rows(replaced).union(kept_rows(revisions))
         touched = materialize(
             with_derived_columns(moving).select(*DISTRICT_YEAR).distinct().dropna()
         )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mansard.functions import cells
 from mansard.operators.column_types import select_once
 from mansard.operators.similarity import similar_texts
-from mansard.operators.skew import lookup
 from mansard.schemas import HOUSING_TOTAL
 from mansard.sources import inputs
 from mansard.sources.scratch import materialize
@@ -29,12 +28,6 @@ def near_duplicate_programmes(housing: DataFrame, max_edits: int = 2) -> DataFra
         "address": cells.folded(cells.text("adresse")),
     }
     entries = materialize(select_once(housing, facts).dropna().distinct())
-    shared = (
-        entries.groupBy(*_SHARED_FACTS)
-        .agg((F.min("identifiant") < F.max("identifiant")).alias("several_programmes"))
-        .where("several_programmes")
-    )
-    entries = lookup(entries, shared, _SHARED_FACTS, "left_semi")
 
     def programmes_at(address: str, identifier: str) -> DataFrame:
         return entries.withColumnsRenamed({"address": address, "identifiant": identifier})

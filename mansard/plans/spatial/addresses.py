@@ -119,15 +119,15 @@ def _typo_corrections(addresses: DataFrame) -> DataFrame:
         )
     )
 
-    def same(part) -> Column:
-        return part(F.col("text_a")) == part(F.col("text_b"))
+    def alike(unchanged: Column, max_edits: int) -> DataFrame:
+        texts = spellings.withColumn("unchanged", unchanged)
+        return similar_texts(texts, ["unchanged", "commune"], "spelling", max_edits)
 
-    is_typo = same(lambda text: F.regexp_replace(text, r"\D", "")) & (
-        (F.col("edit_distance") == 1) | same(lambda text: F.sort_array(F.split(text, "")))
-    )
+    slips = alike(F.regexp_replace("spelling", r"\D+", ""), max_edits=1)
+    swaps = alike(F.array_join(F.sort_array(F.split("spelling", "")), ""), max_edits=2)
+    same_digits = F.regexp_replace("text_a", r"\D+", "") == F.regexp_replace("text_b", r"\D+", "")
     rivals = (
-        similar_texts(spellings, ["commune"], "spelling", max_edits=2)
-        .where(is_typo)
+        slips.unionByName(swaps.where(same_digits))
         .join(spellings.toDF("commune", "text_a", "a"), ["commune", "text_a"])
         .join(spellings.toDF("commune", "text_b", "b"), ["commune", "text_b"])
         .selectExpr("commune", "least(a, b) AS weaker", "greatest(a, b) AS stronger")

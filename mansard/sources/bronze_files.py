@@ -79,7 +79,9 @@ def for_each_file(
     task = partial(
         file_tasks.for_each_file, work, Folder(spark, folder).uri, to_arrow_schema(result_type)
     )
-    return files.repartition(task_count(spark), files.columns[0]).mapInArrow(task, result_type)
+    # Hashing makes this a shuffle of its own, which Spark will not merge for being only names.
+    spread = files.repartition(task_count(spark), F.xxhash64(files.columns[0]))
+    return spread.mapInArrow(task, result_type)
 
 
 def listed_files(manifest: DataFrame) -> DataFrame:

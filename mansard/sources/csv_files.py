@@ -37,4 +37,5 @@ def write_csv(
     rows: DataFrame, path: str, separator: str = ",", compression: str | None = None
 ) -> None:
     """Write a new folder of CSV parts, each with a header. Null becomes an empty field."""
-    rows.write.options(**_DIALECT, sep=separator, lineSep="\n").csv(path, compression=compression)
+    writer = rows.write.options(**_DIALECT, sep=separator, lineSep="\n")
+    writer.option("zlib.compress.level", "BEST_SPEED").csv(path, compression=compression)

@@ -229,11 +229,13 @@ class KeyedTable:
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose keys occur in ``wanted``."""
-        rows = self.log.read()
+        rows, n_writes = self.log.read(), len(self.log.live_commits())
+        if not n_writes:
+            return rows
         if wanted is not None:
             same_key = [F.col(f"held.{k}").eqNullSafe(F.col(f"wanted.{k}")) for k in self.keys]
             rows = rows.alias("held").join(wanted.alias("wanted"), same_key, "left_semi")
-        if len(self.log.live_commits()) > 1:
+        if n_writes > 1:
             values = [name for name in rows.columns if name not in self.keys]
             latest = F.max_by(F.struct(*values), self._VERSION).alias("latest")
             merged = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")

@@ -15,13 +15,15 @@ from mansard.streaming.feeds import catch_up, on_each_batch, replay
 
 FEED_COLUMNS = ("identifiant", "date_maj", HOUSING_TOTAL, "arrondissement", "bailleur")
 
+_TOTALS = "arrondissement double, n_programmes long, n_dwellings long"
+
 
 class HousingTotals:
     """Programmes and dwellings per district, adjusted by the programmes that each batch touches."""
 
     def __init__(self, spark: SparkSession, job_dir: str):
         self.job_dir = job_dir
-        self.totals = Table(spark, f"{job_dir}/totals")
+        self.totals = Table(spark, f"{job_dir}/totals", _TOTALS)
         self.counted = KeyedTable(spark, f"{job_dir}/counted_versions", PROGRAMME)
 
     def writer(self, housing: DataFrame) -> DataStreamWriter:

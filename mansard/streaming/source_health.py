@@ -39,7 +39,8 @@ class SourceHealth:
 
     def _apply(self, answers: DataFrame, batch: str) -> None:
         self.answers.append(answers, batch)
-        history = lookup(self.answers.read(), answers.select("url").distinct(), ["url"], "left_semi")
+        urls = answers.select("url").distinct()
+        history = lookup(self.answers.read(), urls, ["url"], "left_semi", store=False)
         self.health.upsert(self._per_source(history, "inner"), batch)
 
     def _per_source(self, answers: DataFrame, how: str) -> DataFrame:

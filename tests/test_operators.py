@@ -136,8 +136,8 @@ def test_components_of_paths_hubs_and_cliques(spark, either_route):
     assert_rows(connected_components(small_table(spark, edges, "a int, b int")), expected)
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_no_similar_pair_is_missed(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "bucket_capacity"), [(1, 8), (2, 8), (2, 128), (2, 1000)])
+def test_no_similar_pair_is_missed(spark, max_edits, bucket_capacity):
     rng = random.Random(8)
 
     def mistyped(text: str) -> str:
@@ -146,7 +146,7 @@ def test_no_similar_pair_is_missed(spark, max_edits):
             text = text[:at] + typed + text[at + rng.randrange(2) :]
         return text
 
-    originals = ["12 RUE DES ESSAIS", "7", "ÉÉÉ", "3 QUAI W" + ", PASSAGE COMMUN" * 6]
+    originals = ["12 RUE DES ESSAIS", "7", "ÉÉÉ", "3 QUAI W" + ", PASSAGE COMMUN" * 6, "COUR" * 20]
     rows = sorted({(rng.choice("aaab"), mistyped(text)) for text in originals for _ in range(70)})
     expected = [
         (block, a, b, distance)
@@ -157,7 +157,7 @@ def test_no_similar_pair_is_missed(spark, max_edits):
     ]
     texts = small_table(spark, [*rows, *rows[:5], ("a", None)], "block string, text string")
     assert len(expected) > 100
-    assert_rows(similar_texts(texts, ["block"], "text", max_edits), expected)
+    assert_rows(similar_texts(texts, ["block"], "text", max_edits, bucket_capacity), expected)
 
 
 def test_quantiles_of_extreme_values(spark, either_route):
