@@ -59,7 +59,8 @@ def _ingest(options: argparse.Namespace) -> None:
     manifest = _read_manifest(build_session(options.master), options.manifest)
     report = ingest(manifest, options.bronze_dir)
     report.groupBy("status").count().show()
-    report.where("status <> 'ok'").select("source_key", "status", "http_status").show(truncate=False)
+    failures = report.where("status <> 'ok'").select("source_key", "status", "http_status")
+    failures.show(truncate=False)
 
 
 def _clean(options: argparse.Namespace) -> None:

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from mansard.operators.skew import lookup
 from mansard.sources.scratch import materialize, measures
 
-_PROGRESS = "n_values long, n_kept long, n_cuts int, mean double, low double, high double, done boolean"
+_PROGRESS = (
+    "n_values long, n_kept long, n_cuts int, mean double, low double, high double, done boolean"
+)
 
 
 def sigma_clip(

@@ -41,7 +41,7 @@ def blank_missing(raw: DataFrame) -> DataFrame:
 def inferred_type(name: str) -> Column:
     """An aggregate: the narrowest type that holds every value of a raw column; null if none."""
     cell = F.col(cells.quoted(name))
-    # Nothing that starts with a letter is a number, except infinity. This spares words the patterns.
+    # No number but infinity starts with a letter, which spares most words the patterns.
     may_be_number = (cell < "A") | cell.startswith("i") | cell.startswith("I")
     width = (
         F.when(may_be_number & cell.rlike(cells.INTEGER_PATTERN), 0)
@@ -65,7 +65,8 @@ def read_inferred(raw: DataFrame, as_text: Collection[str] = ()) -> DataFrame:
     """Give every column the type its cells call for, except ``as_text``: codes such as ``01``."""
     text = blank_missing(raw)
     types = numeric_columns(raw.drop(*as_text))
-    return text.select(*[_cast(name, types.get(name, "string")).alias(name) for name in raw.columns])
+    columns = [_cast(name, types.get(name, "string")).alias(name) for name in raw.columns]
+    return text.select(*columns)
 
 
 def distinct_by_value(

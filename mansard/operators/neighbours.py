@@ -171,7 +171,7 @@ class NeighbourSearch:
         return (reach < self._full_reach) & fails(self._tie_limit() + _ROUNDING_M <= reach)
 
     def _build_tree(self, candidates: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """A table of cell summaries per level, and the candidates with their undivided ``_cell``."""
+        """The cell summaries of each level, and the candidates with their undivided ``_cell``."""
         own_columns = [name for name in candidates.columns if name not in self.keys]
         points = self.when.candidates(materialize(candidates))
         levels, members = [], []
@@ -223,7 +223,8 @@ class NeighbourSearch:
         arrivals = visited.where(~F.col("_crowded")).select(*seeker, "_reach", "_cell")
         passages = visited.where("_crowded").select(*seeker, "_reach")
         merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
-        within_ties = F.filter("neighbours", lambda one: fails(one["distance_m"] > self._tie_limit()))
+        limit = self._tie_limit()
+        within_ties = F.filter("neighbours", lambda one: fails(one["distance_m"] > limit))
         return (
             self._pick(arrivals, members, n_visits)
             .unionByName(passages, allowMissingColumns=True)
@@ -269,9 +270,8 @@ class NeighbourSearch:
         A cell with many arrivals is copied and they are shared out between the copies. Copies of
         cells are then bundled at random, so that tasks get even loads in few calls.
         """
-        copies = materialize(
-            arrivals.groupBy("_cell").agg(F.ceil(F.count("*") / self.cell_capacity).alias("_copies"))
-        )
+        n_copies = F.ceil(F.count("*") / self.cell_capacity)
+        copies = materialize(arrivals.groupBy("_cell").agg(n_copies.alias("_copies")))
         n_tasks = task_count(arrivals.sparkSession)
         n_bundles = max(n_tasks * _BUNDLES_PER_TASK, n_visits // _ROWS_PER_BUNDLE)
 

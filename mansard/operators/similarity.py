@@ -25,7 +25,7 @@ from mansard.sources.scratch import materialize, measures
 _ALPHABET = "EASINTRULODCPMVGFBQHXJYZKW1234567890"
 _SPARED_CLASSES = 3
 
-# Deletions grow with the square of the length. Longer texts stay in their buckets of the second way.
+# Deletions grow with the square of the length. Longer texts stop at the second way.
 _MAX_LENGTH_FOR_DELETIONS = 80
 
 
@@ -68,7 +68,8 @@ def similar_texts(
         return lookup(filed, crowded, bucket, "left_semi")
 
     texts = rows.select(*block, F.col(text).alias("_text")).dropna().distinct()
-    left = compare_unless_crowded(texts.withColumns({"_parities": _parities(), "_bucket": F.lit(0)}))
+    by_block = texts.withColumns({"_parities": _parities(), "_bucket": F.lit(0)})
+    left = compare_unless_crowded(by_block)
     if left is not None:
         left = compare_unless_crowded(_by_erasing(_unfiled(left), max_edits))
     if left is not None:
@@ -84,7 +85,7 @@ def _parities() -> Column:
 
     Comparing these rules out most pairs of a bucket far faster than their edit distance would.
     """
-    return F.expr("aggregate(split(_text, ''), 0L, (bits, char) -> bits ^ shiftleft(1L, ascii(char)))")
+    return F.expr("aggregate(split(_text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))")
 
 
 def _unfiled(entries: DataFrame) -> DataFrame:

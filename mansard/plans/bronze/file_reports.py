@@ -86,7 +86,7 @@ def housing_file_schemas(
 
 
 def header_drift(catalogue: DataFrame) -> DataFrame:
-    """The files whose header is not the one most files of their dataset have, and how it differs."""
+    """The files whose header is not the most common one of their dataset, and how it differs."""
     headers = catalogue.where(F.array_size("header") > 0).select(
         "filename", "dataset", "header", F.array_join("header", "|").alias("line")
     )

@@ -78,7 +78,7 @@ def housing_latest_merge(
 
 
 def programme_history(housing: DataFrame) -> DataFrame:
-    """The periods during which each programme kept its size and landlord; ``valid_to`` is exclusive.
+    """The periods in which each programme kept its size and landlord; ``valid_to`` is exclusive.
 
     Rows are first reduced to one state per day, so the calendar bounds each programme's window.
     """

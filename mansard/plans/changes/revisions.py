@@ -27,7 +27,7 @@ DEED = ["id_mutation"]
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
-    """One row per revised deed; ``newest`` holds its last revision and whether that withdraws it."""
+    """One row per revised deed; ``newest`` holds its last revision and if that withdraws it."""
     return materialize(
         revisions.where(cells.text("id_mutation").isNotNull())
         .groupBy(*DEED)
@@ -68,7 +68,7 @@ class StoredRegister:
         self.table.replace(register.withColumns(unrevised))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply the revisions that are newer than what is held. Each must come with all its rows."""
+        """Apply the revisions that are newer than what is held. Each must be delivered whole."""
         stored = self.table.read()
         held = (
             stored.dropna(subset="revision_id")

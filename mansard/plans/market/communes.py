@@ -38,7 +38,7 @@ def commune_market_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_rollup(sales: DataFrame, communes: DataFrame) -> DataFrame:
-    """Number, value and pooled price per m² of each year's sales by department, region and country."""
+    """Yearly number, value and pooled price per m² of sales by department, region and country."""
     per_commune = sales.groupBy(
         F.year("sale_date").alias("sale_year"), "code_departement", "code_commune"
     ).agg(F.count("*").alias("n"), F.sum("price").alias("price"), F.sum("area").alias("area"))
@@ -62,7 +62,7 @@ def volume_rollup(sales: DataFrame, communes: DataFrame) -> DataFrame:
 
 
 def market_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the number and value of home sales per year for departments, regions and the country."""
+    """Total each year's number and value of home sales for departments, regions and the country."""
     return volume_rollup(read_home_sales(spark, data_dir), read_communes(spark, data_dir))
 
 

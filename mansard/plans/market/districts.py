@@ -72,7 +72,9 @@ def district_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_mix(sales: DataFrame) -> DataFrame:
     """Count, share and median price of each size of flat and house in each district."""
     rooms = F.col("nombre_pieces_principales")
-    room_class = F.when(rooms >= 5, "5+").when(rooms >= 1, rooms.cast("string")).otherwise("unknown")
+    room_class = (
+        F.when(rooms >= 5, "5+").when(rooms >= 1, rooms.cast("string")).otherwise("unknown")
+    )
     homes = sales.where(F.col("type_local").isin(*DWELLING_TYPES))
     keys = ["arrondissement", "type_local", "room_class"]
     share = F.col("n_sales") / F.sum("n_sales").over(Window.partitionBy("arrondissement"))

@@ -58,7 +58,7 @@ def district_social_housing(
 
 
 def yearly_series(records: DataFrame) -> DataFrame:
-    """Dwellings financed per district and year, years without any included, and their running sum."""
+    """Dwellings financed per district and year, empty years included, and their running sum."""
     year = "annee_financement"
     financed = materialize(
         _in_whole_districts(records)
@@ -163,6 +163,7 @@ def price_against_social_stock(sales: DataFrame, records: DataFrame) -> DataFram
     stock, price = "stock", "median_prix_m2"
     both_vary = (F.min(stock) < F.max(stock)) & (F.min(price) < F.max(price))
     covariance = F.when(both_vary, F.covar_pop(stock, price))
+    spreads = F.stddev_pop(stock) * F.stddev_pop(price)
     return (
         yearly_medians(sales)
         .unionByName(financed, allowMissingColumns=True)
@@ -171,7 +172,7 @@ def price_against_social_stock(sales: DataFrame, records: DataFrame) -> DataFram
         .groupBy("annee_mutation")
         .agg(
             F.count("*").alias("n_districts"),
-            F.try_divide(covariance, F.stddev_pop(stock) * F.stddev_pop(price)).alias("correlation"),
+            F.try_divide(covariance, spreads).alias("correlation"),
             F.try_divide(covariance, F.var_pop(stock)).alias("slope"),
         )
     )

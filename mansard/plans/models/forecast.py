@@ -61,7 +61,8 @@ def forecast_prices(sales: DataFrame, year: int = TEST_YEAR) -> DataFrame:
     limited = F.tanh(change / MAX_LOG_CHANGE) * MAX_LOG_CHANGE
     return (
         medians.where(quarter.isNull())
-        .selectExpr("arrondissement", "median_prix_m2 AS base", "explode(sequence(0, 3)) AS quarter")
+        .selectExpr("arrondissement", "median_prix_m2 AS base")
+        .withColumn("quarter", F.explode(F.lit([0, 1, 2, 3])))
         .join(medians, ["arrondissement", "quarter"], "left")
         .select(
             "arrondissement",

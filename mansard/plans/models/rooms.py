@@ -44,7 +44,9 @@ def fit_room_table(sales: DataFrame) -> DataFrame:
     closeness = F.exp(-F.abs(F.col("size_class") - F.col("voter_class")) / VOTE_RANGE)
     return (
         sales.groupBy(
-            F.col("type_local").alias("voter_type"), _size_class().alias("voter_class"), "known_rooms"
+            F.col("type_local").alias("voter_type"),
+            _size_class().alias("voter_class"),
+            "known_rooms",
         )
         .count()
         .withColumn("type_local", F.explode(F.lit(list(DWELLING_TYPES))))

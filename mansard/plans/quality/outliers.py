@@ -12,7 +12,7 @@ from mansard.sources.scratch import materialize
 
 
 def beyond_fences(sales: DataFrame, spreads: float = 1.5) -> DataFrame:
-    """The sales more than ``spreads`` interquartile ranges outside their district-year's quartiles."""
+    """The sales over ``spreads`` interquartile ranges outside their district-year's quartiles."""
     group = ["arrondissement", "annee_mutation"]
     sales = materialize(sales.select(*SILVER_COLUMNS).dropna(subset=group))
     q1, q3 = F.col("q1"), F.col("q3")

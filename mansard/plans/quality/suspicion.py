@@ -10,7 +10,6 @@ Four signals are measured in robust standard deviations from what is usual:
 Medians and quartiles stand for "usual", so the errors being looked for do not shift the yardstick.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,7 +97,7 @@ def _sold_deeds(register: DataFrame) -> DataFrame:
 
 
 def _with_deviations(deeds: DataFrame) -> DataFrame:
-    """Add ``price_z``, ``size_z`` and ``place_z``. One quantile pass serves all their yardsticks."""
+    """Add ``price_z``, ``size_z`` and ``place_z``. One quantile pass serves every yardstick."""
     home_size = F.when(F.col("is_home") & F.col("rooms").isNotNull(), F.log("main_area"))
     price, kind = F.col("log_price"), ["kind", "by_area"]
     yardsticks: dict[str, tuple[Sequence[str], Column, float]] = {

@@ -74,14 +74,14 @@ def has_price_and_area() -> Column:
 
 
 def read_sale_columns(register: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Type the nine sale columns. The date stays text, because rows are compared on its spelling."""
+    """Type the nine sale columns. The date stays text, as rows are compared on its spelling."""
     return read_declared(register, SALE_READERS, keep)
 
 
 def rows_in_scope(
     register: DataFrame, scope: SaleScope = PARIS_SALES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The typed rows that ``scope`` covers. The text tests come first so that they reach the scan."""
+    """The typed rows that ``scope`` covers. The text tests come first, to reach the scan."""
     candidates = register.where(scope.in_department() & scope.has_nature())
     return read_sale_columns(candidates, keep).where(scope.has_lots())
 

@@ -32,8 +32,8 @@ def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_prices(seeds: DataFrame, n_rings: int = 5) -> DataFrame:
     """Grow a map of ``prix_m2`` outwards: an empty cell takes the mean of its filled neighbours.
 
-    A cell that is still empty can touch only the outermost ring, so only that ring offers its prices
-    to its neighbours. Each ring costs one aggregation and no join.
+    A cell that is still empty can touch only the outermost ring, so only that ring offers its
+    prices to its neighbours. Each ring costs one aggregation and no join.
     """
     steps = [f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in product((0, -1, 1), repeat=2)]
     stays, ring, price = F.expr("dx = 0 AND dy = 0"), F.col("fill_round"), F.col("prix_m2")

@@ -1,6 +1,6 @@
 """What tasks do with single files: download, store, check and split into cells.
 
-Spark has no sink for raw bytes, and its CSV reader can neither judge files one by one nor follow a
+Spark has no sink for raw bytes, and its CSV reader can neither check files one by one nor follow a
 different header in each. These helpers fill those gaps; they run inside ``mapInArrow`` over a
 partitioned table of files and stream their input, so a file of any size needs little memory.
 

@@ -22,6 +22,11 @@ from mansard.sources.scratch import materialize, measures
 logger = logging.getLogger(__name__)
 
 
+def delivered_body() -> Column:
+    """The file that a recorded response delivers, which may be empty; null if the fetch failed."""
+    return F.when(F.col("http_status") == HTTP_OK, F.coalesce("body", F.lit(b"")))
+
+
 @dataclass(frozen=True)
 class Network:
     """Bodies downloaded by the executors. Pass another ``opener`` for proxies or credentials."""
@@ -51,7 +56,7 @@ class RecordedResponses:
 
     def answers(self, manifest: DataFrame, bronze_dir: str, drafts: str) -> DataFrame:
         """One row per url. Bodies are reduced to their digests before the shuffle."""
-        body = F.when(F.col("http_status") == HTTP_OK, F.coalesce("body", F.lit(b"")))
+        body = delivered_body()
         answer = F.struct(
             "fetched_at",
             F.col("response_id").alias("held_at"),

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | T.StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: str | T.StructType
+) -> DataFrame:
     """The rows as a DataFrame. Going through Arrow spares every later action a Python worker."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -68,7 +68,8 @@ def materialize(rows: DataFrame, **counts: Column) -> DataFrame:
     """
     if rows in _measures and not counts:
         return rows
-    spark, path, observation = rows.sparkSession, new_folder(rows.sparkSession, "step"), Observation()
+    spark = rows.sparkSession
+    path, observation = new_folder(spark, "step"), Observation()
     row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in rows.schema)
     rows.observe(
         observation,

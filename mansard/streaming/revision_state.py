@@ -16,7 +16,7 @@ def deed_states(revisions: DataFrame) -> DataFrame:
     """Each deed's newest revision, what that says, and how many revisions the deed has had.
 
     Every figure is a maximum led by ``revision_id``, so arrival order is irrelevant and a deed's
-    state has a fixed size. Revisions are counted by their first sightings rather than kept in a set.
+    state has a fixed size. Revisions are counted by their first sightings, not kept in a set.
     """
     rows = revisions.where(cells.text("id_mutation").isNotNull()).select(
         "id_mutation",

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from mansard.functions.numbers import fails
 from mansard.operators.skew import lookup
 from mansard.sources import inputs
-from mansard.sources.file_tasks import HTTP_OK
+from mansard.sources.landing import delivered_body
 from mansard.sources.scratch import materialize, output_folder
 from mansard.sources.tables import KeyedTable, Table
 from mansard.streaming.feeds import catch_up, on_each_batch, replay
@@ -30,7 +30,7 @@ class SourceHealth:
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """Bring every source of the manifest up to date, and return the stream that goes on."""
-        edition = F.when(F.col("http_status") == HTTP_OK, F.sha2(F.coalesce("body", F.lit(b"")), 256))
+        edition = F.sha2(delivered_body(), 256)
         answers = responses.select(
             "url", F.struct("fetched_at", "response_id").alias("turn"), edition.alias("edition")
         )

@@ -19,13 +19,13 @@ from tests.builders import (
 
 MISSING = [None, "", "NA", "#N/A N/A", "-nan"]
 ODD_NUMBERS = [*MISSING, "0", "-5", "inf", "-Infinity", "1,5", "12f", "0x1p3", " 40 ", "4e1", "+.5"]
-ODD_DATES = [*MISSING, "2021-3-5", "2022-02-29", "15/03/2021", "2021-03", " 2021-03-05", "0000-01-01"]
+ODD_DATES = [*MISSING, "2021-3-5", "2022-02-29", "15/03/2021", "2021-03", " 2021-03-05", "0000-1-1"]
 ODD_TEXTS = [*MISSING, " ", 'dit "la Halle"; esc. B, 2', "sur\r\njardin\n", "a\\", "é🌱", "#1"]
 ARRIVALS = ["2020-12-31T23:30", "2021-01-01T00:00", "2021-02-28T23:59", "2023-01-01T12:00"]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The six input tables. The first of each column's usual values holds about half of its rows."""
+    """The six input tables. In each column, the first usual value fills about half of the rows."""
     rng = random.Random(seed)
 
     def pick(usual: list, odd: list = MISSING, odd_share: float = 0.08):
@@ -127,7 +127,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def _awkward_downloads(register: list[dict], housing: list[dict]) -> dict[str, list[dict]]:
-    byte_order_mark = "﻿".encode()
+    byte_order_mark = "\ufeff".encode()
     usual = register_file(register[:80])
     plain = gzip.decompress(usual)
     stock = b"code_commune;logements;logements_vacants\n01053;10.5;s\nNA;1;1\n2A004;7\n"
@@ -135,7 +135,9 @@ def _awkward_downloads(register: list[dict], housing: list[dict]) -> dict[str, l
         "valeurs_foncieres_usual.csv.gz": usual,
         "valeurs_foncieres_overlap.csv.gz": register_file(register[40:160], lineterminator="\r\n"),
         "valeurs_foncieres_reordered.csv.gz": register_file(register[160:200], SALE_COLUMNS[::-1]),
-        "valeurs_foncieres_added: [a] 100%.gz": register_file(register[:9], ("x", *REGISTER_COLUMNS)),
+        "valeurs_foncieres_added: [a] 100%.gz": register_file(
+            register[:9], ("x", *REGISTER_COLUMNS)
+        ),
         "valeurs_foncieres_ragged": gzip.compress(
             byte_order_mark + plain + b"\n\nshort,2021-01-01\r\n" + b"7," * 30 + b"long"
         ),
@@ -153,14 +155,18 @@ def _awkward_downloads(register: list[dict], housing: list[dict]) -> dict[str, l
         + housing_file(housing[40:120], lineterminator="\r\n"),
         "logements_sociaux_reordered.csv": housing_file(housing[:50], HOUSING_COLUMNS[::-1]),
         "logements_sociaux_lost.csv": housing_file(housing[:9], HOUSING_COLUMNS[6:]),
-        "logements_sociaux_labels.csv": b"a.b;`c`;;ARRONDISSEMENT;Arrondissement;a.b\n1;2;3;4;5;6\n7",
+        "logements_sociaux_labels.csv": (
+            b"a.b;`c`;;ARRONDISSEMENT;Arrondissement;a.b\n1;2;3;4;5;6\n7"
+        ),
         "logements_sociaux_header.csv": housing_file([]),
         "logements_sociaux_long.csv": housing_file(housing[:9]) + b";" * 16,
         "logements_sociaux_latin.csv": housing_file([]).decode().encode("latin-1"),
         "logements_sociaux_page.csv": b"<html>\n<p>Service unavailable</p>\n</html>",
         "logements_sociaux_blank.csv": b"\n\n",
         "logements_sociaux_empty.csv": b"",
-        "recensement_logement_a.zip": zip_file({"note.txt": b"\xe9", "a.csv": stock, "d/B.CSV": stock}),
+        "recensement_logement_a.zip": zip_file(
+            {"note.txt": b"\xe9", "a.csv": stock, "d/B.CSV": stock}
+        ),
         "recensement_logement_b.zip": zip_file(
             {"a.csv": stock.replace(b"7", b"8"), "latin.csv": stock + b"\xe9", "none.csv": b""}
         ),

@@ -136,8 +136,8 @@ def test_file_schemas(spark, data_dir, files):
             for index, label in enumerate(file.header):
                 cells = [row[index] for row in file.rows if index < len(row)]
                 values = [cell for cell in cells if cell not in MISSING_TOKENS]
-                n_missing = len(file.rows) - len(values)
-                expected.append((file.name, index + 1, label, kind_of(values), len(values), n_missing))
+                counts = len(values), len(file.rows) - len(values)
+                expected.append((file.name, index + 1, label, kind_of(values), *counts))
     assert_rows(file_reports.housing_file_schemas(spark, data_dir), expected)
 
 
@@ -200,7 +200,7 @@ def test_census_archives(spark, data_dir, landed, tmp_path):
 
 def test_inferred_scan_returns_every_cell_in_its_columns_type(spark, data_dir):
     cells = run_sql(specification("housing_csv_export"), data_dir).to_pydict()
-    kinds = {name: kind_of(list(filter(None, column))) or "string" for name, column in cells.items()}
+    kinds = {name: kind_of(list(filter(None, cells[name]))) or "string" for name in cells}
     readers = {"bigint": int, "double": float, "string": str}
     typed = [[cell and readers[kinds[name]](cell) for cell in cells[name]] for name in cells]
     scanned = scans.scan_csv_inferred(spark, data_dir)

@@ -32,7 +32,7 @@ def test_only_exact_tokens_are_missing(read):
 def test_numbers(read):
     readable = {"12": 12, " 1.5\t": 1.5, "+.5": 0.5, "3.": 3, "-2E3": -2000, "1e999": math.inf}
     infinite = {"inf": math.inf, "+Infinity": math.inf, " -INF ": -math.inf}
-    unreadable = ["1,5", "1 000", "12f", "12d", "0x1p3", "1_0", "NaN", ".", "e3", "١٢", "1 "]
+    unreadable = ["1,5", "1 000", "12f", "12d", "0x1p3", "1_0", "NaN", ".", "e3", "١٢", "1\u2028"]
     read(cells.number, readable | infinite | dict.fromkeys([None, "", *unreadable]))
 
 

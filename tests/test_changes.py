@@ -56,7 +56,7 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
 
 
 def test_a_refresh_rewrites_only_the_groups_that_revisions_touch(spark, tmp_path):
-    rows = [sale(f"in {district}", 100, 1, code_commune=f"7510{district}") for district in (1, 2, 3)]
+    rows = [sale(f"in {number}", 100, 1, code_commune=f"7510{number}") for number in (1, 2, 3)]
     register = frame(spark, inputs.register, rows)
     moved = restatement(1, "in 2", price=300, area=1, code_commune="75104")
     added = restatement(2, "new", price=200, area=1, code_commune="75103")

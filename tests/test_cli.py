@@ -6,8 +6,9 @@ from tests.comparison import rows_of
 
 
 def test_from_a_manifest_to_silver(spark, tmp_path, capsys):
+    in_lyon = sale(code_departement="69", code_commune="69383")
     published = {
-        "valeurs_foncieres.csv.gz": register_file([sale(code_departement="69", code_commune="69383")]),
+        "valeurs_foncieres.csv.gz": register_file([in_lyon]),
         "logements_sociaux.csv": housing_file([programme()]),
     }
     for name, content in published.items():

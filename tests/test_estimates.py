@@ -39,7 +39,8 @@ def test_distinct_parcels_and_deeds_are_within_five_percent(spark, data_dir):
         GROUP BY code_departement, ROLLUP (year(deed_date))
     """
     exact = {row[:3]: row[3:] for row in rows_of(run_sql(expand(sql), data_dir))}
-    found = {row[:3]: row[3:] for row in rows_of(estimates.approx_distinct_parcels(spark, data_dir))}
+    estimated = estimates.approx_distinct_parcels(spark, data_dir)
+    found = {row[:3]: row[3:] for row in rows_of(estimated)}
     assert found.keys() == exact.keys()
     for group, counts in exact.items():
         assert found[group] == pytest.approx(counts, rel=0.05, abs=2)

@@ -54,4 +54,5 @@ def test_filled_price_map(spark, data_dir):
             cell: (ring, statistics.fmean(filled[n][1] for n in around(cell) if n in filled))
             for cell in empty
         }
-    assert_rows(price_grid_fill(spark, data_dir), [(*cell, *value) for cell, value in filled.items()])
+    expected = [(*cell, *value) for cell, value in filled.items()]
+    assert_rows(price_grid_fill(spark, data_dir), expected)

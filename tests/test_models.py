@@ -38,8 +38,8 @@ def test_hedonic_fit(spark, data_dir):
 def test_hedonic_fit_is_null_when_it_is_not_unique(spark, tmp_path):
     one_area = [sale(f"a{n}", 9000 + n, date_mutation=f"2021-03-{n + 1}") for n in range(30)]
     area_follows_date = [
-        sale(f"b{n}", 9000 + n, 30 + n // 15, date_mutation=f"202{n // 15}-1-1", type_local="Maison")
-        for n in range(30)
+        sale(f"b{n}", 9000 + n, area, date_mutation=day, type_local="Maison")
+        for n, (area, day) in enumerate([(30, "2020-01-01"), (31, "2021-01-01")] * 15)
     ]
     data_dir = write_tables(tmp_path, register=one_area + area_follows_date)
     expected = [("75", kind, 30, None, None, None, None) for kind in ("Appartement", "Maison")]
@@ -93,7 +93,8 @@ def test_valuations_ignore_the_latest_prices_and_cover_unseen_places(spark, tmp_
     ]
     valued = valuation.price_estimate_model(spark, write_tables(tmp_path / "a", register=rows))
     assert_rows(valued.drop("price"), [("same place", 500_000.0), ("unseen place", 500_000.0)])
-    untrained = valuation.price_estimate_model(spark, write_tables(tmp_path / "b", register=rows[2:]))
+    without_past = write_tables(tmp_path / "b", register=rows[2:])
+    untrained = valuation.price_estimate_model(spark, without_past)
     assert_rows(untrained, [("unseen place", 9e9, None)])
 
 
@@ -153,7 +154,8 @@ def test_the_forecast_is_about_as_good_as_last_years_median(spark, data_dir):
             sold = sales.query("arrondissement == @district and annee_mutation == 2024")
             prices = sold[sold["date_mutation"].dt.quarter == quarter]["prix_m2"]
             median = float(prices.median()) if len(prices) else None
-            expected.append((district, datetime.date(2024, quarter * 3 - 2, 1), len(prices), median))
+            start = datetime.date(2024, quarter * 3 - 2, 1)
+            expected.append((district, start, len(prices), median))
     result = forecast.district_price_forecast(spark, data_dir)
     assert_rows(result.drop("forecast_prix_m2"), expected)
 
@@ -181,7 +183,7 @@ def test_the_forecast_follows_a_steady_trend(spark):
         for month in range(1, 13)
     ]
     schema = "arrondissement long, annee_mutation long, date_mutation date, prix_m2 double"
-    found = forecast.forecast_prices(small_table(spark, rows, schema)).sort("quarter_start").collect()
+    found = sorted(forecast.forecast_prices(small_table(spark, rows, schema)).collect())
     forecasts = [row.forecast_prix_m2 for row in found]
     assert forecasts == sorted(set(forecasts))
     assert all(100 * 1.002**19 < row.forecast_prix_m2 <= row.actual_prix_m2 for row in found)

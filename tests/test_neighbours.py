@@ -46,7 +46,7 @@ def test_the_search_finds_what_comparing_all_pairs_finds(spark, k, tie_m, when):
             and (distance := haversine(seeker, other)) <= radius
         )
         limit = near[k - 1][0] + tie_m if len(near) >= k else radius
-        expected += [(seeker[4], number, distance) for distance, number in near if distance <= limit]
+        expected += [(seeker[4], number, metres) for metres, number in near if metres <= limit]
 
     def positioned(rows: list[tuple]):
         schema = "longitude double, latitude double, day int, kind string, id int"

@@ -102,7 +102,8 @@ def test_previous_row(table, groups, either_route):
         for members in groups.values()
         for (_, before), (_, number) in pairwise([(None, None), *members])
     ]
-    assert_rows(with_previous(table, ["key"], ["value", "id"]).select("id", "previous.id"), expected)
+    linked = with_previous(table, ["key"], ["value", "id"])
+    assert_rows(linked.select("id", "previous.id"), expected)
 
 
 @pytest.mark.parametrize("bin_width", [1 / 1024, 5.0])

@@ -41,7 +41,8 @@ def test_cleaning_files_stays_in_the_jvm(spark, sample_dir, capsys):
 
 
 def test_housing_and_home_sales_need_one_shuffle(spark, sample_dir, capsys):
-    for rows in (clean_housing(inputs.housing(spark, sample_dir)), read_home_sales(spark, sample_dir)):
+    housing = clean_housing(inputs.housing(spark, sample_dir))
+    for rows in (housing, read_home_sales(spark, sample_dir)):
         assert steps(plan_of(rows, capsys), "Exchange") == 1
 
 

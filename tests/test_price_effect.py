@@ -23,7 +23,7 @@ def test_a_planted_effect_is_told_apart_from_local_trends(spark, tmp_path):
         local_trend, near_premium = rng.uniform(-0.05, 0.05), rng.uniform(-0.2, 0.2)
         for _ in range(500):
             is_near, year, angle = rng.random() < 0.5, rng.randint(2020, 2024), rng.uniform(0, 7)
-            degrees = (rng.uniform(0, 100) if is_near else rng.uniform(400, 500)) / METRES_PER_DEGREE
+            degrees = (rng.uniform(0, 100) + (0 if is_near else 400)) / METRES_PER_DEGREE
             log_price = local_trend * (year - 2022) + rng.gauss(0, 0.05)
             log_price += is_near * (near_premium + effects[district] * (year > 2022))
             register.append(
@@ -37,7 +37,8 @@ def test_a_planted_effect_is_told_apart_from_local_trends(spark, tmp_path):
             )
 
     data_dir = write_tables(tmp_path, register=register, housing=housing)
-    found = {row.arrondissement: row for row in social_housing_price_effect(spark, data_dir).collect()}
+    estimates = social_housing_price_effect(spark, data_dir).collect()
+    found = {row.arrondissement: row for row in estimates}
     assert {district: row.effect for district, row in found.items()} == pytest.approx(
         {**effects, None: -0.05}, abs=0.012
     )

@@ -114,7 +114,7 @@ def test_files_are_read_by_label_whatever_their_order_and_line_ends(silver, bron
 
 
 def test_a_byte_order_mark_blank_lines_and_short_rows_do_no_harm(silver, bronze):
-    text = '﻿"Arrondissement";Nombre total de logements financés;note\n\n3\n\n4;2\n5;1;\\'
+    text = '\ufeff"Arrondissement";Nombre total de logements financés;note\n\n3\n\n4;2\n5;1;\\'
     silver.rebuild(SOCIAL_HOUSING, bronze({HOUSING_FILE: text.encode()}))
     assert_rows(silver.read(SOCIAL_HOUSING), [(3.0, None), (4.0, 2), (5.0, 1)])
 
@@ -140,7 +140,8 @@ def test_the_filters_are_parameters(spark, tmp_path, bronze):
 def test_a_load_error_skips_only_that_dataset(earlier_silver, bronze, caplog, name, content):
     outcomes = earlier_silver.run(bronze({name: content}))
     failed, other = outcomes if name == REGISTER_FILE else reversed(outcomes)
-    assert (failed.status, failed.n_rows, other.status, other.n_rows) == (LOAD_FAILED, 0, WRITTEN, 6)
+    assert (failed.status, failed.n_rows) == (LOAD_FAILED, 0)
+    assert (other.status, other.n_rows) == (WRITTEN, 6)
     assert earlier_silver.rows_of(failed).collect() == []
     assert rows_of(earlier_silver.read(failed.dataset)) == [(0,)]
     assert not is_ready(outcomes) and "not ready" in caplog.text
@@ -181,7 +182,8 @@ def test_with_no_surviving_rows_a_header_alone_is_written(earlier_silver, bronze
 
 
 def test_stage_counts(spark):
-    register, housing = frame(spark, inputs.register, REGISTER), frame(spark, inputs.housing, HOUSING)
+    register = frame(spark, inputs.register, REGISTER)
+    housing = frame(spark, inputs.housing, HOUSING)
     assert rows_of(register_funnel(register)) == [("transactions", 15, 2, 9, 6)]
     assert rows_of(housing_funnel(housing)) == [("social_housing", 12, 1, 6)]
 
