@@ -6,9 +6,13 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mansard.operators.skew import lookup
+from mansard.operators.skew import fits_broadcast, lookup
+from mansard.session import task_count
 from mansard.sources.scratch import materialize, measures
 
+# While the walks can be broadcast, a jump needs no shuffle, and several per pass save passes.
+_JUMPS_WITHOUT_SHUFFLE = 3
+
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """Follow each ``node`` through its single ``parent`` to a node without one.
@@ -23,21 +27,11 @@ def find_roots(parents: DataFrame) -> DataFrame:
     n_arrived = -1
     while n_arrived < measures(walks).counts["arrived"] < measures(walks).n_rows:
         n_arrived = measures(walks).counts["arrived"]
-        under_way = walks.where(~arrived).selectExpr(
-            "struct(node, parent, jump.depth) AS start", "jump.ancestor AS node"
-        )
-        longer = lookup(under_way, walks, ["node"], "left").select(
-            "start.node",
-            "start.parent",
-            F.struct(
-                F.coalesce("jump.ancestor", "node").alias("ancestor"),
-                (F.col("start.depth") + F.coalesce("jump.depth", F.lit(0))).alias("depth"),
-                F.coalesce(arrived, F.lit(True)).alias("arrived"),
-            ).alias("jump"),
-        )
-        walks = materialize(
-            walks.where(arrived).unionByName(longer).hint("rebalance", "node"), arrived=arrived
-        )
+        under_way = walks.where(~arrived)
+        for _ in range(_JUMPS_WITHOUT_SHUFFLE if fits_broadcast(walks) else 1):
+            under_way = _jumped(under_way, walks)
+        advanced = walks.where(arrived).unionByName(under_way)
+        walks = materialize(advanced.coalesce(task_count(walks.sparkSession)), arrived=arrived)
     return walks.select(
         "node",
         "parent",
@@ -46,6 +40,22 @@ def find_roots(parents: DataFrame) -> DataFrame:
     )
 
 
+def _jumped(under_way: DataFrame, walks: DataFrame) -> DataFrame:
+    """Extend each jump by that of the ancestor it leads to. An ancestor without one is a root."""
+    at_ancestor = under_way.selectExpr(
+        "struct(node, parent, jump.depth) AS start", "jump.ancestor AS node"
+    )
+    return lookup(at_ancestor, walks, ["node"], "left", store=False).selectExpr(
+        "start.node",
+        "start.parent",
+        """struct(
+            coalesce(jump.ancestor, node) AS ancestor,
+            start.depth + coalesce(jump.depth, 0) AS depth,
+            coalesce(jump.arrived, true) AS arrived
+        ) AS jump""",
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as edges ``a``-``b``, by their least member.
 

@@ -86,6 +86,12 @@ def with_hot_groups(
     return stored, find_hot_groups(stored, keys)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a materialized table is small enough to send to every executor."""
+    limit = _setting(stored, MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES)
+    return measures(stored).n_bytes <= limit
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", store: bool = True
 ) -> DataFrame:
@@ -97,7 +103,7 @@ def lookup(
     keys must have equal types on both sides.
     """
     table = materialize(table)
-    if measures(table).n_bytes <= _setting(rows, MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES):
+    if fits_broadcast(table):
         return _join(rows, table, keys, how, "broadcast")
     rows, hot = with_hot_groups(rows, keys, store)
     if not hot:

@@ -7,6 +7,7 @@ from mansard.functions.dates import utc_day
 from mansard.plans.silver.transactions import (
     CLEANED,
     SILVER_COLUMNS,
+    SILVER_SCHEMA,
     UNREADABLE,
     district_verdict,
     kept_rows,
@@ -14,6 +15,7 @@ from mansard.plans.silver.transactions import (
 )
 from mansard.schemas import SALE_COLUMNS
 from mansard.sources import inputs
+from mansard.sources.literals import small_table
 from mansard.sources.scratch import output_folder
 from mansard.sources.tables import SplitTable
 
@@ -45,11 +47,11 @@ class IncrementalSales:
         for year in sorted(years):
             in_year = (arrival >= _new_year(year)) & (arrival < _new_year(year + 1))
             self.load(register.where(in_year), year)
-        if not self.table.exists():
-            self.load(register, year=0, batch="empty")
 
     def read(self) -> DataFrame:
         """The silver sales, each with the year of the batch that first brought it."""
+        if not self.table.exists():
+            return small_table(self.table.spark, [], f"{SILVER_SCHEMA}, batch_year int")
         return self.table.read_part(CLEANED).drop("identity")
 
     def set_aside(self) -> DataFrame:

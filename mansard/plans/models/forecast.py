@@ -1,11 +1,11 @@
 """Forecasting each district's quarterly median price a year ahead.
 
-The forecast starts from the district's median of the last full year and follows the recent trend of
-the whole city. Quarterly medians are noisy and housing trends turn, so the trend is discounted by
-its uncertainty, fades from quarter to quarter, and is limited in its total effect.
+The forecast starts from the district's median of the last full year and follows its recent trend.
+Quarterly medians are noisy and housing trends turn, so a trend counts only as far as it stands out
+from the noise, fades from quarter to quarter, and is limited in its total effect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.numbers import or_zero
@@ -20,27 +20,21 @@ FADING = 0.8
 MAX_LOG_CHANGE = 0.035
 
 
-def city_trend(quarters: DataFrame) -> DataFrame:
-    """One value: the change in log price per quarter that the districts have in common.
+def district_trends(quarters: DataFrame) -> DataFrame:
+    """Each district's ``trend``: the change in its log median price per quarter.
 
-    It is the slope within districts, weighted by sales, and shrunk to 0 as it nears its own error.
+    It is the slope weighted by sales, shrunk towards 0 the more as it nears its own standard error.
     """
     n, t, y = F.col("n_sales"), F.col("quarter").cast("double"), F.log("median_prix_m2")
 
-    def scatter(a, b):
+    def scatter(a: Column, b: Column) -> Column:
         return F.sum(n * a * b) - F.sum(n * a) * F.sum(n * b) / F.sum(n)
 
-    districts = quarters.groupBy("arrondissement").agg(
-        scatter(t, t).alias("tt"),
-        scatter(t, y).alias("ty"),
-        scatter(y, y).alias("yy"),
-        (F.count("*") - 1).alias("freedom"),
-    )
-    tt, ty, yy, freedom = map(F.sum, ("tt", "ty", "yy", "freedom"))
-    slope = F.when(freedom > 1, F.try_divide(ty, tt))
-    variance = F.try_divide(F.abs(yy - slope * ty), (freedom - 1) * tt)
+    freedom = F.count("*") - 2
+    slope = F.when(freedom > 0, F.try_divide(scatter(t, y), scatter(t, t)))
+    variance = F.try_divide(F.abs(scatter(y, y) - slope * scatter(t, y)), freedom * scatter(t, t))
     trust = F.greatest(1 - F.try_divide(variance, slope**2), F.lit(0.0))
-    return districts.agg(or_zero(slope * trust))
+    return quarters.groupBy("arrondissement").agg((slope * trust).alias("trend"))
 
 
 def forecast_prices(sales: DataFrame, year: int = TEST_YEAR) -> DataFrame:
@@ -57,11 +51,11 @@ def forecast_prices(sales: DataFrame, year: int = TEST_YEAR) -> DataFrame:
 
     # The middle of the first quarter lies two and a half quarters after that of the year before.
     faded_quarters = (1 - F.pow(FADING, quarter + 2.5)) * (FADING / (1 - FADING))
-    change = city_trend(medians.where(quarter < 0)).scalar() * faded_quarters
-    limited = F.tanh(change / MAX_LOG_CHANGE) * MAX_LOG_CHANGE
+    limited = F.tanh(or_zero("trend") * faded_quarters / MAX_LOG_CHANGE) * MAX_LOG_CHANGE
     return (
         medians.where(quarter.isNull())
         .selectExpr("arrondissement", "median_prix_m2 AS base")
+        .join(district_trends(medians.where(quarter < 0)), "arrondissement", "left")
         .withColumn("quarter", F.explode(F.lit([0, 1, 2, 3])))
         .join(medians, ["arrondissement", "quarter"], "left")
         .select(

@@ -78,6 +78,7 @@ def _sold_deeds(register: DataFrame) -> DataFrame:
     deeds = premises.groupBy("id_mutation").agg(
         F.max("main").alias("main"),
         F.sum("built").alias("built"),
+        (F.count("built") > 1).alias("in_block"),
         F.sum("land").alias("land"),
         F.max("price").alias("price"),
         (F.min("lowest_price") < F.max("price")).eqNullSafe(True).alias("price_conflict"),
@@ -92,6 +93,7 @@ def _sold_deeds(register: DataFrame) -> DataFrame:
         "price_conflict",
         area.alias("area"),
         area.isNotNull().alias("by_area"),
+        "in_block",
         (F.log("price") - F.log(units)).alias("log_price"),
     )
 
@@ -99,7 +101,8 @@ def _sold_deeds(register: DataFrame) -> DataFrame:
 def _with_deviations(deeds: DataFrame) -> DataFrame:
     """Add ``price_z``, ``size_z`` and ``place_z``. One quantile pass serves every yardstick."""
     home_size = F.when(F.col("is_home") & F.col("rooms").isNotNull(), F.log("main_area"))
-    price, kind = F.col("log_price"), ["kind", "by_area"]
+    # Premises sold in a block trade at other prices than those sold alone.
+    price, kind = F.col("log_price"), ["kind", "by_area", "in_block"]
     yardsticks: dict[str, tuple[Sequence[str], Column, float]] = {
         "in_commune": (["code_commune", *kind], price, MIN_LOG_SPREAD),
         "in_department": (["code_departement", *kind], price, MIN_LOG_SPREAD),

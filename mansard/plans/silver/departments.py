@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mansard.plans.silver.transactions import SaleScope, kept_rows, with_derived_columns
+from mansard.plans.silver.transactions import SaleScope, distinct_sales
 from mansard.sources import inputs
 from mansard.sources.scratch import output_folder
 from mansard.sources.tables import PartitionedTable
@@ -16,7 +16,7 @@ class NationalSales:
 
     def rebuild(self, register: DataFrame, department: str | None = None) -> None:
         """Clean one department again, leaving the files of the others untouched, or else all."""
-        sales = with_derived_columns(kept_rows(register, SaleScope(department)).distinct()).select(
+        sales = distinct_sales(register, SaleScope(department)).select(
             "code_departement",
             "code_commune",
             "annee_mutation",

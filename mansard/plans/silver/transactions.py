@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mansard.functions import cells
 from mansard.functions.numbers import is_positive, ratio
 from mansard.operators.column_types import read_declared
+from mansard.operators.repeats import without_repeats
 from mansard.schemas import PARIS, SALE, SALE_COLUMNS
 from mansard.sources import inputs
 
@@ -23,13 +24,15 @@ SALE_READERS = dict.fromkeys(SALE_COLUMNS, cells.text) | {
     "nombre_pieces_principales": cells.whole_number,
 }
 
-SILVER_COLUMNS = (
-    "arrondissement",
-    "annee_mutation",
-    "prix_m2",
-    "type_local",
-    "nombre_pieces_principales",
-)
+_SILVER_TYPES = {
+    "arrondissement": "long",
+    "annee_mutation": "long",
+    "prix_m2": "double",
+    "type_local": "string",
+    "nombre_pieces_principales": "long",
+}
+SILVER_COLUMNS = tuple(_SILVER_TYPES)
+SILVER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SILVER_TYPES.items())
 
 CLEANED = "cleaned"
 UNREADABLE = "unreadable_district"
@@ -89,7 +92,7 @@ def rows_in_scope(
 def kept_rows(
     register: DataFrame, scope: SaleScope = PARIS_SALES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The typed rows that pass every filter, repeats included. Works on streams too."""
+    """The typed rows that pass every filter, repeats included."""
     return rows_in_scope(register, scope, keep).where(has_price_and_area())
 
 
@@ -106,6 +109,11 @@ def with_derived_columns(sales: DataFrame) -> DataFrame:
     )
 
 
+def distinct_sales(register: DataFrame, scope: SaleScope = PARIS_SALES) -> DataFrame:
+    """Each kept sale once, with its derived columns unchecked. Works on streams too."""
+    return with_derived_columns(without_repeats(kept_rows(register, scope)))
+
+
 def requiring_district(sales: DataFrame, scope: SaleScope = PARIS_SALES) -> DataFrame:
     """Make a kept sale without a readable district fail the job.
 
@@ -126,13 +134,12 @@ def clean_sales(register: DataFrame, scope: SaleScope = PARIS_SALES) -> DataFram
 
     Zero areas, outliers and bad dates stay. An unreadable district on a kept sale fails the job.
     """
-    return requiring_district(with_derived_columns(kept_rows(register, scope).distinct()), scope)
+    return requiring_district(distinct_sales(register, scope), scope)
 
 
 def silver_sales(register: DataFrame) -> DataFrame:
     """Like :func:`clean_sales` for Paris, but a sale with an unreadable district is left out."""
-    sales = with_derived_columns(kept_rows(register).distinct())
-    return sales.where(F.col("arrondissement").isNotNull())
+    return distinct_sales(register).where(F.col("arrondissement").isNotNull())
 
 
 def priced_sales(register: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from mansard.sources.scratch import materialize
 ESTABLISHED_NUMBERS = 3
 DOMINANCE = 5
 
+ENDING_LENGTH = 4
+
 
 def prior_sales(records: DataFrame, register: DataFrame) -> DataFrame:
     """Give each programme the last sale at its exact address up to the year it was financed.
@@ -105,19 +107,32 @@ def _written_addresses(register: DataFrame, housing: DataFrame) -> DataFrame:
     )
 
 
+def _supported_spellings(addresses: DataFrame) -> DataFrame:
+    """Each spelling of a street in a commune, with the ``support`` for taking it as the right one.
+
+    What counts first is at how many house numbers it is seen. Then comes how common its ending is
+    among all streets, since a lost or swapped letter there leaves one that French does not have.
+    """
+    counted = materialize(
+        addresses.groupBy("commune", "spelling")
+        .agg(F.count_distinct("house_number").alias("numbers"), F.sum("n_rows").alias("n_rows"))
+        .withColumn("ending", F.right("spelling", F.lit(ENDING_LENGTH)))
+    )
+    endings = counted.groupBy("ending").agg(F.count("*").alias("n_endings"))
+    return lookup(counted, endings, ["ending"]).selectExpr(
+        "commune",
+        "spelling",
+        "struct(numbers, n_endings, n_rows, length(spelling), spelling) AS support",
+    )
+
+
 def _typo_corrections(addresses: DataFrame) -> DataFrame:
     """For each mistyped ``spelling`` of a street, the ``correction`` in the same commune.
 
     A typo is one edit, or two letters swapped, and never changes a digit. The spelling with less
     support yields, and only to one that is not corrected itself, so corrections do not chain.
     """
-    spellings = materialize(
-        addresses.groupBy("commune", "spelling")
-        .agg(F.count_distinct("house_number").alias("numbers"), F.sum("n_rows").alias("n_rows"))
-        .selectExpr(
-            "commune", "spelling", "struct(numbers, n_rows, length(spelling), spelling) AS support"
-        )
-    )
+    spellings = materialize(_supported_spellings(addresses))
 
     def alike(unchanged: Column, max_edits: int) -> DataFrame:
         texts = spellings.withColumn("unchanged", unchanged)

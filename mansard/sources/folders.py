@@ -29,6 +29,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))
@@ -45,7 +49,7 @@ class Folder:
             stream.write(bytearray(content.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.holds(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name} was written by someone else")
 
 

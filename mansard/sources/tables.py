@@ -45,14 +45,13 @@ class Table:
         self.schema = schema
         self.path = str(path)
         self._markers = Folder(spark, f"{path}/_commits")
-        self._known: dict[str, Commit] = {}
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        names = self._markers.names()
-        for name in set(names) - self._known.keys():
-            self._known[name] = Commit(**json.loads(self._markers.read_text(name)))
-        return [self._known[name] for name in names]
+        while self._markers.holds(marker := f"{self._next_number()}.json"):
+            self._known.append(Commit(**json.loads(self._markers.read_text(marker))))
+        return list(self._known)
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now: the last replacement and all that followed."""
@@ -62,7 +61,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._markers.names())
+        return bool(self.commits())
 
     def finished_batches(self) -> set[str]:
         """The names of the batches that were written in full."""
@@ -94,6 +93,9 @@ class Table:
         """Add ``rows``, unless a write named ``batch`` has finished before."""
         return self._commit(rows, replaces_table=False, batch=batch)
 
+    def _next_number(self) -> str:
+        return f"{len(self._known) + 1:08d}"
+
     def _commit(
         self,
         rows: DataFrame,
@@ -101,11 +103,10 @@ class Table:
         batch: str | None = None,
         partition: str | None = None,
     ) -> Commit:
-        earlier = self.commits()
-        for commit in earlier:
+        for commit in self.commits():
             if batch is not None and commit.batch == batch:
                 return commit
-        number = f"{len(earlier) + 1:08d}"
+        number = self._next_number()
         folder, observation = f"{number}-{uuid.uuid4().hex[:8]}", Observation()
         counted = self._arranged(rows).observe(observation, F.count("*").alias("n"))
         self._write(counted, f"{self.path}/{folder}")
@@ -113,7 +114,7 @@ class Table:
             folder, rows.schema.json(), observation.get["n"], replaces_table, batch, partition
         )
         self._markers.add_text(f"{number}.json", json.dumps(asdict(commit)))
-        self._known[f"{number}.json"] = commit
+        self._known.append(commit)
         return commit
 
     def _combine(self, commits: list[Commit]) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from mansard.session import task_count
 from mansard.sources.inputs import InputTable
 from mansard.sources.tables import KeyedTable, SplitTable
 
+# A replay takes at least this many batches, and more where they would otherwise be too large.
 REPLAY_BATCHES = 3
+MAX_FILES_PER_TASK = 4
 
 
 def watch_folder(
@@ -36,7 +39,8 @@ def replay(
         inbox = SplitTable(spark, f"{job_dir}/inbox", turn)
         inbox.append(rows, batch="replay")
         folder, n_files = inbox.folders()[0], len(inbox.read().inputFiles())
-    return watch_folder(spark, folder, rows.schema, max(1, n_files // REPLAY_BATCHES))
+    files_per_batch = min(n_files // REPLAY_BATCHES, MAX_FILES_PER_TASK * task_count(spark))
+    return watch_folder(spark, folder, rows.schema, max(1, files_per_batch))
 
 
 def on_each_batch(

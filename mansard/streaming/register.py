@@ -13,10 +13,9 @@ from mansard.functions.dates import utc_day
 from mansard.plans.silver.transactions import (
     CLEANED,
     SILVER_COLUMNS,
+    distinct_sales,
     district_verdict,
-    kept_rows,
     priced_sales,
-    with_derived_columns,
 )
 from mansard.schemas import SALE_COLUMNS
 from mansard.sources import inputs
@@ -28,8 +27,7 @@ LATE_AFTER_DAYS = 180
 
 def first_sightings(register: DataFrame) -> DataFrame:
     """Each kept sale once, with a ``verdict`` on its district in place of a failure."""
-    sales = with_derived_columns(kept_rows(register).dropDuplicates())
-    return sales.withColumn("verdict", district_verdict())
+    return distinct_sales(register).withColumn("verdict", district_verdict())
 
 
 def silver_writer(sales: DataFrame, job_dir: str) -> DataStreamWriter:

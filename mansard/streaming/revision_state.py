@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mansard.functions import cells
 from mansard.functions.numbers import finite
+from mansard.operators.repeats import without_repeats
 from mansard.sources import inputs
 from mansard.sources.scratch import output_folder
 from mansard.streaming.feeds import kept_up_to_date, replay
@@ -25,15 +26,13 @@ def deed_states(revisions: DataFrame) -> DataFrame:
         finite(cells.number("valeur_fonciere")).alias("price"),
         (-F.unix_micros("received_at")).alias("earliness"),
     )
-    sightings = (
-        rows.select("id_mutation", "revision_id").dropDuplicates().withColumn("sighting", F.lit(1))
-    )
+    sightings = without_repeats(rows.select("id_mutation", "revision_id"))
 
     def of_newest(name: str) -> Column:
         return F.max(F.struct("revision_id", name))[name]
 
     return (
-        rows.unionByName(sightings, allowMissingColumns=True)
+        rows.unionByName(sightings.withColumn("sighting", F.lit(1)), allowMissingColumns=True)
         .groupBy("id_mutation")
         .agg(
             F.max("revision_id").alias("revision_id"),
