@@ -12,11 +12,11 @@ from mansard.plans.silver.housing import DWELLINGS, dwellings, has_valid_distric
 from mansard.plans.silver.run import SilverLayer, silver_folder
 from mansard.plans.silver.transactions import (
     SILVER_COLUMNS,
-    clean_sales,
+    district_error,
     kept_rows,
     read_sale_columns,
-    requiring_district,
     rows_in_scope,
+    silver_sales,
     with_derived_columns,
 )
 from mansard.schemas import HOUSING_TOTAL
@@ -58,10 +58,10 @@ def commune_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the district of every kept row, failing like the cleaning if one is unreadable."""
-    rows = kept_rows(inputs.register(spark, data_dir), keep=["id_mutation"])
-    checked = requiring_district(with_derived_columns(rows))
-    return checked.select(_identifier("id_mutation"), "code_commune", "arrondissement")
+    """Give each kept row its district, or else the error with which it would stop the cleaning."""
+    rows = with_derived_columns(kept_rows(inputs.register(spark, data_dir), keep=["id_mutation"]))
+    error = F.when(F.col("arrondissement").isNull(), district_error()).alias("error")
+    return rows.select(_identifier("id_mutation"), "code_commune", "arrondissement", error)
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +95,14 @@ def derived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the cleaned sales to the five silver columns, without writing them."""
-    return clean_sales(inputs.register(spark, data_dir)).select(*SILVER_COLUMNS)
+    """Reduce the silver sales to their five published columns, without writing them."""
+    return silver_sales(inputs.register(spark, data_dir)).select(*SILVER_COLUMNS)
 
 
 def written_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the silver sales CSV straight from the register table, and read it back."""
+    """Write the published columns of the silver sales as CSV, and read them back."""
     silver = SilverLayer(spark, silver_folder(spark, out_dir))
-    return silver.rows_of(silver.write(TRANSACTIONS, inputs.register(spark, data_dir)))
+    return silver.rows_of(silver.store(TRANSACTIONS, published_columns(spark, data_dir)))
 
 
 def valid_district_rows(spark: SparkSession, data_dir: str) -> DataFrame:

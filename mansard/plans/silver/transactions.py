@@ -114,13 +114,17 @@ def distinct_sales(register: DataFrame, scope: SaleScope = PARIS_SALES) -> DataF
     return with_derived_columns(without_repeats(kept_rows(register, scope)))
 
 
+def district_error() -> Column:
+    """The message with which a sale stops the cleaning if its district is unreadable."""
+    return F.format_string("Unreadable district in code_commune %s", "code_commune")
+
+
 def requiring_district(sales: DataFrame, scope: SaleScope = PARIS_SALES) -> DataFrame:
     """Make a kept sale without a readable district fail the job.
 
     The check repeats the filters, as Spark may evaluate it on rows that they are about to drop.
     """
-    message = F.format_string("Unreadable district in code_commune %s", "code_commune")
-    failure = F.when(scope.covers() & has_price_and_area(), F.raise_error(message))
+    failure = F.when(scope.covers() & has_price_and_area(), F.raise_error(district_error()))
     return sales.withColumn("arrondissement", F.coalesce("arrondissement", failure))
 
 
