@@ -12,16 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.functions.cells import quoted
-from mansard.session import task_count
+from mansard.session import MAX_BROADCAST_BYTES, MIN_HOT_GROUP_ROWS, task_count
 from mansard.sources.scratch import materialize, measures
 
-# Session settings and their defaults: the size up to which a group is never worth splitting,
-# and the most memory that a broadcast table may take.
-MIN_HOT_ROWS = "spark.mansard.minHotGroupRows"
-DEFAULT_MIN_HOT_ROWS = 100_000
-MAX_BROADCAST_BYTES = "spark.mansard.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 _BUCKETS_PER_TASK = 16
 
 
@@ -50,10 +43,6 @@ def _among(value_sql: str, values: Sequence[int]) -> Column:
     return F.expr(f"{value_sql} IN ({', '.join(f'{value}L' for value in values)})")
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
-
-
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Count rows by hash bucket, then by key within the overfull buckets only.
 
@@ -63,7 +52,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     bucket = f"pmod({key_hash}, {n_tasks * _BUCKETS_PER_TASK})"
     bucket_sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
     limit = max(
-        _setting(rows, MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS),
+        MIN_HOT_GROUP_ROWS.of(rows.sparkSession),
         sum(bucket_sizes.values()) // (2 * n_tasks),
     )
     overfull = [number for number, size in bucket_sizes.items() if size > limit]
@@ -81,15 +70,14 @@ def with_hot_groups(
     if not store:
         return rows, find_hot_groups(rows, keys)
     stored = materialize(rows)
-    if measures(stored).n_rows <= _setting(rows, MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS):
+    if measures(stored).n_rows <= MIN_HOT_GROUP_ROWS.of(rows.sparkSession):
         return stored, HotGroups(keys)
     return stored, find_hot_groups(stored, keys)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a materialized table is small enough to send to every executor."""
-    limit = _setting(stored, MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES)
-    return measures(stored).n_bytes <= limit
+    return measures(stored).n_bytes <= MAX_BROADCAST_BYTES.of(stored.sparkSession)
 
 
 def lookup(

@@ -9,16 +9,9 @@ from mansard.operators.ordering import top_per_group
 from mansard.plans.bronze.ingest import bronze_folder, land_sources
 from mansard.plans.silver.transactions import read_sale_columns
 from mansard.schemas import SALE_COLUMNS
-from mansard.sources.bronze_files import (
-    LOADED,
-    SOCIAL_HOUSING,
-    TRANSACTIONS,
-    faulty_files,
-    inspect_files,
-    read_by_label,
-    read_cells,
-    usable_files,
-)
+from mansard.sources.bronze_files import read_by_label, read_cells
+from mansard.sources.catalogue import LOADED, faulty_files, inspect_files, usable_files
+from mansard.sources.datasets import SOCIAL_HOUSING, TRANSACTIONS
 from mansard.sources.scratch import output_folder
 from mansard.sources.tables import publish
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.sources import inputs
-from mansard.sources.bronze_files import file_digests, listed_files
+from mansard.sources.file_lists import file_digests, listed_files
 from mansard.sources.landing import Origin, RecordedResponses, ingest
 from mansard.sources.scratch import output_folder
 

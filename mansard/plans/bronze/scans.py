@@ -11,13 +11,8 @@ from mansard.plans.bronze.ingest import bronze_folder, land_sources
 from mansard.plans.silver.transactions import read_sale_columns
 from mansard.schemas import HOUSING_LABELS, SALE_COLUMNS
 from mansard.sources import inputs
-from mansard.sources.bronze_files import (
-    SOCIAL_HOUSING,
-    TRANSACTIONS,
-    Dataset,
-    load_dataset,
-    load_or_empty,
-)
+from mansard.sources.bronze_files import load_dataset, load_or_empty
+from mansard.sources.datasets import SOCIAL_HOUSING, TRANSACTIONS, Dataset
 
 
 def _load_register(spark: SparkSession, data_dir: str, labels: tuple[str, ...] | None) -> DataFrame:

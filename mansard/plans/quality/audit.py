@@ -20,7 +20,7 @@ from mansard.plans.silver.transactions import (
 )
 from mansard.schemas import PARIS_DISTRICTS, SALE_COLUMNS
 from mansard.sources import inputs
-from mansard.sources.bronze_files import SOCIAL_HOUSING, TRANSACTIONS, Dataset
+from mansard.sources.datasets import SOCIAL_HOUSING, TRANSACTIONS, Dataset
 
 
 def _funnel(distinct: DataFrame, dataset: Dataset, **stages: Column) -> DataFrame:

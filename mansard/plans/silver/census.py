@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from mansard.functions import cells
 from mansard.plans.bronze.ingest import bronze_folder, land_sources
 from mansard.sources import inputs
-from mansard.sources.bronze_files import CENSUS, faulty_files, inspect_archives, read_by_label
+from mansard.sources.bronze_files import read_by_label
+from mansard.sources.catalogue import faulty_files, inspect_archives
+from mansard.sources.datasets import CENSUS
 from mansard.sources.scratch import output_folder
 from mansard.sources.tables import publish
 

@@ -21,7 +21,7 @@ from mansard.plans.silver.transactions import (
 )
 from mansard.schemas import HOUSING_TOTAL
 from mansard.sources import inputs
-from mansard.sources.bronze_files import TRANSACTIONS
+from mansard.sources.datasets import TRANSACTIONS
 
 
 def _identifier(name: str) -> Column:

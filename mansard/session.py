@@ -4,6 +4,7 @@ No result depends on these settings; every job also runs on a session built else
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,25 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+class Setting(NamedTuple):
+    """A size that a session can set to move the point at which jobs change their route."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in force."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# Groups and files up to these sizes are never worth splitting between tasks.
+MIN_HOT_GROUP_ROWS = Setting("spark.mansard.minHotGroupRows", 100_000)
+MIN_CUT_FILE_BYTES = Setting("spark.mansard.minCutFileBytes", 16 * 1024 * 1024)
+
+# The most memory that a broadcast table may take.
+MAX_BROADCAST_BYTES = Setting("spark.mansard.maxBroadcastBytes", 32 * 1024 * 1024)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -1,172 +1,31 @@
-"""Reading the bronze folder, whose files may be damaged and need not share a header.
-
-Files are first *inspected*, which gives a catalogue with each file's verdict and header. Only
-files that passed are then read, so a file contributes all of its rows or none. A failure of the
-cluster itself is never mistaken for a bad file.
-"""
+"""Reading the rows of bronze files, which may be damaged and need not share a header."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from mansard.schemas import HOUSING_LABELS, SALE_COLUMNS, text_schema
-from mansard.session import task_count
 from mansard.sources import file_tasks
+from mansard.sources.catalogue import faulty_files, inspect_files, usable_files
 from mansard.sources.csv_files import read_csv, write_csv
-from mansard.sources.folders import Folder
+from mansard.sources.datasets import Dataset
+from mansard.sources.file_lists import for_each_file, found_files
 from mansard.sources.literals import small_table
-from mansard.sources.scratch import materialize, measures
+from mansard.sources.scratch import measures
 
 logger = logging.getLogger(__name__)
 
-LOADED = "loaded"
-MAX_FILENAME_BYTES = 255
+# As many columns as Spark's own CSV reader allows.
 MAX_COLUMNS = 20_480
 
-_DESCRIPTION = (
-    "filename string, member int, fault string, header array<string>, "
-    "n_rows long, widest_row int, lf_only boolean"
-)
-
 
 class LoadError(Exception):
     """The files of a dataset are absent or cannot be read."""
 
 
-@dataclass(frozen=True)
-class Dataset:
-    """One kind of bronze file, known by how its name starts."""
-
-    name: str
-    prefix: str
-    separator: str
-    gzipped: bool = False
-    required_labels: tuple[str, ...] = ()
-    rejects_long_rows: bool = False
-
-    def owns_file(self) -> Column:
-        """Whether a ``filename`` belongs to this dataset."""
-        return F.col("filename").startswith(self.prefix)
-
-
-TRANSACTIONS = Dataset(
-    "transactions", "valeurs_foncieres", ",", gzipped=True, required_labels=SALE_COLUMNS
-)
-SOCIAL_HOUSING = Dataset("social_housing", "logements_sociaux", ";", rejects_long_rows=True)
-CENSUS = Dataset("census", "recensement_logement", ";")
-
-CSV_DATASETS = (TRANSACTIONS, SOCIAL_HOUSING)
-
-
-def is_plain_filename() -> Column:
-    """Whether a ``filename`` can name a file directly inside a folder, and nothing outside it."""
-    name = F.col("filename")
-    return ~name.rlike(r"[/\x00]|^\.{0,2}\z") & (F.octet_length(name) <= MAX_FILENAME_BYTES)
-
-
-def for_each_file(
-    files: DataFrame, folder: str, work: Callable[..., Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Spread ``files`` over the cluster by their first column and run ``work`` on each row."""
-    spark, result_type = files.sparkSession, T.StructType.fromDDL(schema)
-    task = partial(
-        file_tasks.for_each_file, work, Folder(spark, folder).uri, to_arrow_schema(result_type)
-    )
-    # Hashing makes this a shuffle of its own, which Spark will not merge for being only names.
-    spread = files.repartition(task_count(spark), F.xxhash64(files.columns[0]))
-    return spread.mapInArrow(task, result_type)
-
-
-def listed_files(manifest: DataFrame) -> DataFrame:
-    """The files that a manifest can have put in the bronze folder; no listing is needed."""
-    return manifest.select("filename").where(is_plain_filename()).distinct()
-
-
-def found_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The visible files in the bronze folder and its subfolders, by relative path."""
-    names = file_tasks.Store(Folder(spark, bronze_dir).uri).names()
-    files = spark.createDataFrame(pa.table({"filename": pa.array(names, pa.string())}))
-    return files.where(~F.col("filename").rlike("(^|/)[._]"))
-
-
-def file_digests(files: DataFrame, bronze_dir: str) -> DataFrame:
-    """Size and SHA-256 of those ``files`` that lie in the folder at this moment."""
-    schema = "filename string, n_bytes long, sha256 string"
-    return materialize(for_each_file(files, bronze_dir, file_tasks.digest, schema))
-
-
-def _per_dataset(datasets: Sequence[Dataset], value: Callable[[Dataset], object]) -> Column:
-    return F.coalesce(*[F.when(dataset.owns_file(), value(dataset)) for dataset in datasets])
-
-
-def _content_fault(dataset: Dataset) -> Column:
-    required = F.lit(list(dataset.required_labels)).cast("array<string>")
-    has_long_row = F.col("widest_row") > F.array_size("header")
-    return F.when(F.array_size(F.array_except(required, "header")) > 0, "missing_column").when(
-        has_long_row & dataset.rejects_long_rows, "long_row"
-    )
-
-
-def _catalogue(descriptions: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    status = F.coalesce("fault", _per_dataset(datasets, _content_fault), F.lit(LOADED))
-    catalogue = materialize(
-        descriptions.withColumns(
-            {"dataset": _per_dataset(datasets, lambda dataset: dataset.name), "status": status}
-        ).drop("fault", "widest_row"),
-        faulty=F.col("status") != LOADED,
-    )
-    size = measures(catalogue)
-    if size.counts["faulty"]:
-        logger.warning("%d of %d bronze files do not load", size.counts["faulty"], size.n_rows)
-    return catalogue
-
-
-def inspect_files(
-    files: DataFrame,
-    bronze_dir: str,
-    datasets: Sequence[Dataset] = CSV_DATASETS,
-    count_rows: bool = False,
-) -> DataFrame:
-    """The catalogue of those ``files`` that exist and belong to one of ``datasets``.
-
-    ``status`` is the first that applies of ``empty``, ``bad_gzip``, ``bad_encoding``,
-    ``missing_column`` and ``long_row``, or else ``loaded``. ``header`` holds the labels of any file
-    that is readable text. ``n_rows`` can be relied on only with ``count_rows``, which costs more.
-    """
-    requests = files.select(
-        "filename",
-        _per_dataset(datasets, lambda d: d.separator).alias("separator"),
-        _per_dataset(datasets, lambda d: d.gzipped).alias("gzipped"),
-        _per_dataset(datasets, lambda d: count_rows or d.rejects_long_rows).alias("count_rows"),
-    ).where(F.col("separator").isNotNull())
-    described = for_each_file(requests, bronze_dir, file_tasks.inspect_csv, _DESCRIPTION)
-    return _catalogue(described, datasets)
-
-
-def inspect_archives(files: DataFrame, bronze_dir: str, dataset: Dataset) -> DataFrame:
-    """The catalogue of the CSV members of a dataset's ZIP files; ``bad_zip`` for a damaged one."""
-    inspect = partial(file_tasks.inspect_archive, separator=dataset.separator)
-    described = for_each_file(files.where(dataset.owns_file()), bronze_dir, inspect, _DESCRIPTION)
-    return _catalogue(described, [dataset])
-
-
-def usable_files(catalogue: DataFrame, dataset: Dataset) -> DataFrame:
-    """The catalogue entries of a dataset that load."""
-    return catalogue.where((F.col("dataset") == dataset.name) & (F.col("status") == LOADED))
-
-
-def faulty_files(catalogue: DataFrame) -> DataFrame:
-    """The files that do not load, and why."""
-    return catalogue.where(F.col("status") != LOADED).select("filename", "dataset", "status")
-
-
 def read_cells(
     catalogue: DataFrame, bronze_dir: str, dataset: Dataset, positions: Column
 ) -> DataFrame:
@@ -175,7 +34,7 @@ def read_cells(
     ``positions`` is computed from each file's ``header`` and says which cells to take.
     """
     requests = usable_files(catalogue, dataset).select(
-        "filename", "member", positions.alias("positions")
+        "filename", "member", F.explode_outer("pieces").alias("piece"), positions.alias("positions")
     )
     split = partial(file_tasks.split_cells, separator=dataset.separator, gzipped=dataset.gzipped)
     return for_each_file(requests, bronze_dir, split, "filename string, cells array<string>")
@@ -249,38 +108,37 @@ def load_dataset(
         example = faulty_files(catalogue).first()
         raise LoadError(f"{example['filename']} does not load: {example['status']}")
 
-    layout = _common_layout(catalogue, dataset)
-    if layout is None or not set(labels or ()) <= set(layout.header):
-        wanted = labels or pooled_labels(catalogue, dataset)
-        return read_by_label(catalogue, bronze_dir, dataset, wanted)
-    schema = text_schema(_column_names(layout.header))
-    rows = read_csv(spark, f"{bronze_dir}/{layout.pattern}", schema, dataset.separator)
-    return rows.select(*labels) if labels else rows
-
-
-@dataclass(frozen=True)
-class _Layout:
-    header: list[str]
-    pattern: str
+    rows = _read_natively(catalogue, bronze_dir, dataset)
+    if rows is not None and set(labels or ()) <= set(rows.columns):
+        return rows.select(*labels) if labels else rows
+    wanted = labels or pooled_labels(catalogue, dataset)
+    return read_by_label(catalogue, bronze_dir, dataset, wanted)
 
 
-def _common_layout(catalogue: DataFrame, dataset: Dataset) -> _Layout | None:
-    """The header that all files share, if Spark's CSV reader can be trusted with every one.
+def _read_natively(catalogue: DataFrame, bronze_dir: str, dataset: Dataset) -> DataFrame | None:
+    """All files through Spark's CSV reader, or None if it cannot be trusted with every one.
 
-    That reader tells gzip by the extension, looks one folder deep, and guesses at line ends.
+    That reader assumes one header, tells gzip by the extension, looks one folder deep, and guesses
+    at line ends.
     """
     extension = r"\.gz" if dataset.gzipped else r"\.csv"
     is_regular = F.col("lf_only") & F.col("filename").rlike(rf"^[\w.-]+(/[\w.-]+)?{extension}\z")
-    entry = F.substring_index("filename", "/", 1)
-    header, entry_name, one_entry, uniform = catalogue.agg(
-        F.min(_distinct_labels()),
-        F.min(entry),
-        F.min(entry) == F.max(entry),
+    entry, first_piece = F.substring_index("filename", "/", 1), F.get("pieces", 0)
+    uniform, header, pattern, cut_from_bytes, a_piece = catalogue.agg(
         (F.min("header") == F.max("header")) & F.bool_and(is_regular),
+        F.min(_distinct_labels()),
+        F.when(F.min(entry) == F.max(entry), F.min(entry)).otherwise(f"{dataset.prefix}*"),
+        F.min(F.when(first_piece.isNotNull(), F.col("n_bytes"))),
+        F.min(first_piece),
     ).first()
     if not (uniform and header):
         return None
-    return _Layout(header, entry_name if one_entry else f"{dataset.prefix}*")
+    schema = text_schema(_column_names(header))
+    rows = read_csv(catalogue.sparkSession, f"{bronze_dir}/{pattern}", schema, dataset.separator)
+    if a_piece is None:
+        return rows
+    pieces = read_csv(catalogue.sparkSession, a_piece.rpartition("/")[0], schema, dataset.separator)
+    return rows.where(rows.metadataColumn("_metadata")["file_size"] < cut_from_bytes).union(pieces)
 
 
 def load_or_empty(

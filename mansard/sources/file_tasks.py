@@ -7,12 +7,15 @@ partitioned table of files and stream their input, so a file of any size needs l
 The module travels to the executors with the tasks and must not import the rest of the package.
 """
 
+import codecs
 import csv
 import gzip
 import hashlib
 import http.client
 import io
 import lzma
+import posixpath
+import re
 import shutil
 import sys
 import urllib.error
@@ -21,10 +24,11 @@ import urllib.request
 import uuid
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from itertools import batched
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -72,12 +76,12 @@ class Store:
         return self.files.open_input_file(f"{self.root}/{name}")
 
     @contextmanager
-    def create(self, name: str, drafts: str) -> Iterator[BinaryIO]:
-        """Write a file in the subfolder ``drafts`` and give it its name only when it is whole.
+    def create(self, name: str, drafts: str = "") -> Iterator[BinaryIO]:
+        """Write a hidden file, in the subfolder ``drafts`` if given, and name it once it is whole.
 
         A task that is stopped, retried or run twice thus never leaves a partial file.
         """
-        draft = f"{self.root}/{drafts}/{uuid.uuid4().hex}"
+        draft = posixpath.join(self.root, drafts, f".{uuid.uuid4().hex}")
         with self.files.open_output_stream(draft, compression=None) as target:
             yield target
         self.files.move(draft, f"{self.root}/{name}")
@@ -164,8 +168,28 @@ def digest(store: Store, filename: str) -> Iterator[tuple]:
             yield filename, size, hashlib.file_digest(content, "sha256").hexdigest()
 
 
+class Description(NamedTuple):
+    """What inspection found out about a file, or about one member or piece of it."""
+
+    filename: str
+    n_bytes: int
+    member: int | None = None
+    fault: str | None = None
+    header: list[str] | None = None
+    n_rows: int | None = None
+    widest_row: int | None = None
+    lf_only: bool | None = None
+    pieces: list[str] | None = None
+
+
 @contextmanager
-def _unpacked(store: Store, filename: str, gzipped: bool, member: int | None) -> Iterator[BinaryIO]:
+def _unpacked(
+    store: Store, filename: str, gzipped: bool, member: int | None = None, piece: str | None = None
+) -> Iterator[BinaryIO]:
+    """The plain bytes of a file, of one ``member`` of a ZIP, or of a ``piece`` cut earlier."""
+    if piece:
+        folder, _, filename = piece.rpartition("/")
+        store, gzipped = Store(folder), False
     with ExitStack() as stack:
         content = stack.enter_context(store.open(filename))
         if member is not None:
@@ -187,72 +211,126 @@ def _drain(content: BinaryIO | io.TextIOWrapper) -> None:
         pass
 
 
-def _describe(content: BinaryIO, separator: str, count_rows: bool) -> tuple:
-    """Read a CSV to its end: (fault, header, rows, cells in the widest row, LF line ends only)."""
+def _describe(
+    file: Description, content: BinaryIO, separator: str, count_rows: bool
+) -> Description:
+    """Read a CSV to its end. Its rows are split only if they have to be counted."""
     text = _text(content)
     try:
         records = _records(text, separator)
-        header, n_rows, widest = next(records, []), None, None
+        file = file._replace(header=next(records, []))
         if count_rows:
-            n_rows = widest = 0
-            for n_rows, width in enumerate(map(len, records), start=1):
-                widest = max(widest, width)
+            widths = Counter(map(len, records))
+            file = file._replace(n_rows=widths.total(), widest_row=max(widths, default=0))
         _drain(text)
     except UnicodeDecodeError:
         # Damaged packing is the graver fault, and shows only further on.
         _drain(content)
-        return _faulty("bad_encoding")
-    return None, header, n_rows, widest, text.newlines in (None, "\n")
-
-
-def _faulty(fault: str) -> tuple:
-    return fault, None, None, None, None
+        return file._replace(fault="bad_encoding", header=None)
+    return file._replace(lf_only=text.newlines in (None, "\n"))
 
 
 def inspect_csv(
-    store: Store, filename: str, separator: str, gzipped: bool, count_rows: bool
-) -> Iterator[tuple]:
-    """(filename, no member, description) of a CSV file; nothing if it is absent."""
-    size = store.size(filename)
-    if size == 0:
-        yield filename, None, *_faulty("empty")
-    elif size is not None:
+    store: Store,
+    filename: str,
+    separator: str,
+    gzipped: bool,
+    count_rows: bool,
+    piece: str | None = None,
+    max_bytes: int = sys.maxsize,
+) -> Iterator[Description]:
+    """Describe a CSV file if it exists. Of one beyond ``max_bytes``, tell only the size."""
+    file = Description(filename, store.size(filename))
+    if file.n_bytes is None:
+        return
+    if file.n_bytes == 0:
+        file = file._replace(fault="empty")
+    elif file.n_bytes <= max_bytes:
         try:
-            with _unpacked(store, filename, gzipped, None) as content:
-                yield filename, None, *_describe(content, separator, count_rows)
+            with _unpacked(store, filename, gzipped, piece=piece) as content:
+                file = _describe(file, content, separator, count_rows)
         except _GZIP_ERRORS:
-            yield filename, None, *_faulty("bad_gzip")
+            file = file._replace(fault="bad_gzip")
+    yield file
 
 
-def inspect_archive(store: Store, filename: str, separator: str) -> Iterator[tuple]:
-    """(filename, member number, description) of each CSV in a ZIP; one fault if it is damaged."""
-    if store.size(filename) is None:
+def inspect_archive(store: Store, filename: str, separator: str) -> Iterator[Description]:
+    """Describe each CSV in a ZIP if it exists. A damaged archive gives one fault and no member."""
+    file, members = Description(filename, store.size(filename)), []
+    if file.n_bytes is None:
         return
-    members = []
     try:
         with store.open(filename) as packed, zipfile.ZipFile(packed) as archive:
             for number, entry in enumerate(archive.infolist()):
                 with archive.open(entry) as content:
                     if entry.filename.lower().endswith(".csv"):
-                        members.append((filename, number, *_describe(content, separator, False)))
+                        member = file._replace(member=number)
+                        members.append(_describe(member, content, separator, count_rows=False))
                     else:
                         _drain(content)
     except _ZIP_ERRORS:
-        members = [(filename, None, *_faulty("bad_zip"))]
+        members = [file._replace(fault="bad_zip")]
     yield from members
 
 
+def whole_rows(content: BinaryIO, separator: str, size: int) -> Iterator[bytes]:
+    """Divide a CSV into CSVs of about ``size`` bytes, each with the header and with whole rows.
+
+    A line break ends a row unless it is within quotes, and a quote opens only at a cell's start.
+    """
+    in_a_cell = rf"[^{re.escape(separator)}\r\n]"
+    quoting = rf'(?<!{in_a_cell})"(?:[^"]++|"")*+"|(?<={in_a_cell})"'
+    first_row = re.compile(rf'[\r\n]*+(?:[^"\r\n]++|{quoting})*+[\r\n]'.encode())
+    up_to_an_open_quote = re.compile(f'(?:[^"]++|{quoting})*+'.encode())
+
+    def end_of_last_row(text: bytes) -> int:
+        end, closed = None, len(text)
+        while closed != end:
+            end = text.rfind(b"\n", 0, closed) + 1 or text.rfind(b"\r", 0, closed) + 1
+            closed = up_to_an_open_quote.match(text, 0, end).end()
+        return end
+
+    pending = content.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    header = b""
+    while more := content.read(max(size, len(pending))):
+        pending += more
+        if not header and (found := first_row.match(pending)):
+            header, pending = found[0], pending[found.end() :]
+        if header and (end := end_of_last_row(pending)):
+            yield header + pending[:end]
+            pending = pending[end:]
+    yield header + pending
+
+
+def cut_csv(
+    store: Store, filename: str, separator: str, gzipped: bool, pieces_uri: str, piece_bytes: int
+) -> Iterator[Description]:
+    """Unpack a CSV file into pieces. Their names are fixed, so a retry writes the same ones."""
+    file, pieces = Description(filename, store.size(filename), pieces=[]), Store(pieces_uri)
+    stem = hashlib.sha256(filename.encode()).hexdigest()
+    try:
+        with _unpacked(store, filename, gzipped) as content:
+            for number, rows in enumerate(whole_rows(content, separator, piece_bytes)):
+                with pieces.create(f"{stem}-{number}.csv") as target:
+                    target.write(rows)
+                file.pieces.append(f"{pieces_uri}/{stem}-{number}.csv")
+    except _GZIP_ERRORS:
+        file = file._replace(fault="bad_gzip", pieces=None)
+    yield file
+
+
 def split_cells(
     store: Store,
     filename: str,
     member: int | None,
+    piece: str | None,
     positions: list[int],
     separator: str,
     gzipped: bool,
 ) -> Iterator[tuple]:
     """(filename, cells) of each data row. Positions count from 1; 0 and absent cells give null."""
     width, indexes = max(positions, default=0), [position - 1 for position in positions]
-    with _unpacked(store, filename, gzipped, member) as content:
+    with _unpacked(store, filename, gzipped, member, piece) as content:
         records = _records(_text(content), separator)
         next(records, None)
         for record in records:

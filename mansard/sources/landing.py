@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mansard.functions.numbers import fails
 from mansard.operators.skew import lookup
 from mansard.sources import file_tasks
-from mansard.sources.bronze_files import for_each_file, is_plain_filename
+from mansard.sources.file_lists import for_each_file, is_plain_filename
 from mansard.sources.file_tasks import HTTP_OK
 from mansard.sources.folders import TemporaryFolder
 from mansard.sources.scratch import materialize, measures

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mansard.functions.cells import quoted
 from mansard.functions.numbers import fails
 from mansard.sources.csv_files import read_csv, write_csv
 from mansard.sources.folders import Folder
@@ -132,10 +133,12 @@ class Table:
 
 
 class CsvTable(Table):
-    """A table kept as UTF-8 comma CSV with a header."""
+    """A table kept as UTF-8 comma CSV with a header. A whole double is written without ``.0``."""
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, folder)
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        short = {name: F.regexp_replace(quoted(name), r"\.0\z", "") for name in doubles}
+        write_csv(rows.withColumns(short) if short else rows, folder)
 
     def _scan(self, folders: list[str], schema: T.StructType) -> DataFrame:
         return read_csv(self.spark, folders, schema)

@@ -14,14 +14,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mansard.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 from mansard.schemas import HOUSING_COLUMNS, HOUSING_LABELS, HOUSING_TOTAL, REGISTER_COLUMNS
+from mansard.session import MAX_BROADCAST_BYTES, MIN_CUT_FILE_BYTES, MIN_HOT_GROUP_ROWS
 from mansard.sources import inputs
 
 TABLES = ("register", "revisions", "housing", "census", "manifest", "responses")
 
-# Makes groups of a few rows count as hot, and every table as too large to broadcast.
-STRAINED = {MIN_HOT_ROWS: "3", MAX_BROADCAST_BYTES: "0"}
+# Makes tiny groups and files worth splitting, and every table too large to broadcast.
+STRAINED = {
+    MIN_HOT_GROUP_ROWS.key: "3",
+    MIN_CUT_FILE_BYTES.key: "2000",
+    MAX_BROADCAST_BYTES.key: "0",
+}
 HOSTILE = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Kiritimati"}
 
 

@@ -5,14 +5,16 @@ import re
 from pyspark.sql import DataFrame
 
 from mansard.operators.ordering import top_per_group
-from mansard.operators.skew import MAX_BROADCAST_BYTES, lookup
+from mansard.operators.skew import lookup
 from mansard.plans.bronze.extracts import extract_to_bronze
 from mansard.plans.silver.deeds import read_home_sales
 from mansard.plans.silver.housing import clean_housing
 from mansard.plans.silver.transactions import clean_sales, read_priced_sales
 from mansard.schemas import SALE_COLUMNS
+from mansard.session import MAX_BROADCAST_BYTES
 from mansard.sources import inputs
-from mansard.sources.bronze_files import TRANSACTIONS, load_dataset
+from mansard.sources.bronze_files import load_dataset
+from mansard.sources.datasets import TRANSACTIONS
 from tests.builders import settings
 
 
@@ -53,7 +55,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, capsys):
 
 def test_a_table_is_broadcast_only_within_its_size_limit(spark, sample_dir, capsys):
     def n_broadcasts(limit: int) -> int:
-        with settings(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        with settings(spark, {MAX_BROADCAST_BYTES.key: str(limit)}):
             census = inputs.census(spark, sample_dir).select("code_commune", "nom_commune")
             joined = lookup(inputs.register(spark, sample_dir), census, ["code_commune"])
             return steps(plan_of(joined, capsys), "BroadcastExchange")

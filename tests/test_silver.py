@@ -15,7 +15,7 @@ from mansard.plans.silver.run import LOAD_FAILED, WRITTEN, SilverLayer, is_ready
 from mansard.plans.silver.transactions import SaleScope, clean_sales
 from mansard.schemas import HOUSING_COLUMNS, SALE_COLUMNS
 from mansard.sources import inputs
-from mansard.sources.bronze_files import SOCIAL_HOUSING, TRANSACTIONS
+from mansard.sources.datasets import SOCIAL_HOUSING, TRANSACTIONS
 from tests.builders import frame, housing_file, programme, register_file, sale, write_tables
 from tests.comparison import assert_rows, rows_of
 
@@ -97,7 +97,9 @@ def test_both_datasets_are_cleaned_and_written_as_csv(silver, bronze):
     assert_rows(silver.report(outcomes), report)
     assert_rows(silver.read(TRANSACTIONS), SILVER_SALES)
     assert_rows(silver.read(SOCIAL_HOUSING), SILVER_HOUSING)
-    assert stored_lines(silver, SOCIAL_HOUSING)[0] == "Arrondissement,nb_logmt_total_finance"
+    header, *lines = stored_lines(silver, SOCIAL_HOUSING)
+    assert header == "Arrondissement,nb_logmt_total_finance"
+    assert sorted(lines) == ["1,24", "1.5,3", "18,6", "18,6", "20,-8", "7,"]
     assert stored_lines(silver, TRANSACTIONS)[0] == (
         "Arrondissement,annee_mutation,prix_m2,type_local,nombre_pieces_principales"
     )
