@@ -1,4 +1,4 @@
-"""Exact nearest neighbours on the globe, at a cost per point that does not grow with density.
+"""The search as Spark runs it: a tree of cells, walked by joins.
 
 Candidates are put in cubic cells twice as wide as the search radius. A crowded cell is divided, and
 so on, until every cell is within capacity or is a single spot. A seeker walks down this tree by one
@@ -15,8 +15,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from mansard.functions.geo import EARTH_RADIUS_M
 from mansard.functions.numbers import fails
+from mansard.operators.neighbours.picking import Picker
+from mansard.operators.neighbours.time_windows import AnyTime, LookBack
 from mansard.operators.ordering import so_far, whole_group
 from mansard.operators.skew import lookup
 from mansard.session import task_count
@@ -32,14 +32,20 @@ from mansard.sources.scratch import materialize, measures
 AXES = ("x", "y", "z")
 
 _INDEXES = [f"_i{axis}" for axis in AXES]
+
+# A crowded cell is cut into this many along each axis, unless its candidates lie within one spot.
 _DIVISIONS = 4
-_SMALLEST_CELL_M = 0.25
+_SPOT_M = 0.25
+_MAX_LEVELS = 32
+
+# More than floating-point error can add to a distance.
 _ROUNDING_M = 1e-7
-_TIME_SLOTS = 62
+
+# A guessed reach aims at this many neighbours more than are wanted.
 _SPARE_NEIGHBOURS = 50
+
 _ROWS_PER_BUNDLE = 50_000
 _BUNDLES_PER_TASK = 16
-_DISTANCES_PER_BLOCK = 1 << 14
 
 
 def _length(side: str) -> Column:
@@ -48,73 +54,6 @@ def _length(side: str) -> Column:
     return F.expr(f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})")
 
 
-@dataclass(frozen=True)
-class AnyTime:
-    """Every candidate counts for every seeker."""
-
-    days = None
-
-    def seekers(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_epoch", F.lit(0))
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_epoch", F.lit(0))
-
-    def cell_summary(self) -> list[Column]:
-        return []
-
-    def certain_count(self) -> Column:
-        return F.col("_n")
-
-    def likely_count(self) -> Column:
-        return F.col("_n")
-
-
-@dataclass(frozen=True)
-class LookBack:
-    """Only candidates whose ``day`` number is 1 to ``days`` less than the seeker's count.
-
-    Time is cut into epochs of that length. A seeker's window covers the end of the previous epoch
-    and the start of its own, so a candidate is filed under its own epoch and the next. ``_t``
-    counts the days from the start of the earlier of the two.
-    """
-
-    days: int
-
-    def seekers(self, rows: DataFrame) -> DataFrame:
-        return self._in_epoch(rows, F.floor(F.col("day") / self.days))
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        own = F.floor(F.col("day") / self.days)
-        return self._in_epoch(rows, F.explode(F.array(own, own + 1)))
-
-    def _in_epoch(self, rows: DataFrame, epoch: Column) -> DataFrame:
-        since_start = F.expr(f"CAST(day - (_epoch - 1) * {self.days} AS INT)")
-        return rows.withColumn("_epoch", epoch).withColumn("_t", since_start)
-
-    def cell_summary(self) -> list[Column]:
-        """The days on either side of the epoch's start, and a bit for each occupied time slot."""
-        return [
-            F.expr(f"max(CASE WHEN _t < {self.days} THEN _t END) AS _last_before"),
-            F.expr(f"min(CASE WHEN _t >= {self.days} THEN _t END) AS _first_after"),
-            F.expr(f"bit_or({self._slot_bit('_t')}) AS _slots"),
-        ]
-
-    def _slot_bit(self, t: str) -> str:
-        return f"shiftleft(1L, CAST(({t}) * {_TIME_SLOTS} DIV {2 * self.days} AS INT))"
-
-    def certain_count(self) -> Column:
-        """A lower bound on a cell's candidates in the window that is 0 only if there is none."""
-        first, last = self._slot_bit(f"_t - {self.days}"), self._slot_bit("_t")
-        return F.expr(
-            f"CASE WHEN _last_before >= _t - {self.days} OR _first_after < _t "
-            f"THEN greatest(1, bit_count(_slots & ({last} - 2 * {first}))) ELSE 0 END"
-        )
-
-    def likely_count(self) -> Column:
-        return F.col("_n") * self.certain_count() / F.bit_count("_slots")
-
-
 Narrowing = Callable[[DataFrame, list[str]], DataFrame]
 
 
@@ -122,13 +61,15 @@ Narrowing = Callable[[DataFrame, list[str]], DataFrame]
 class NeighbourSearch:
     """Finds the ``k`` nearest candidates within ``radius_m`` that share a seeker's ``keys``.
 
-    Candidates up to ``tie_m`` farther than the k-th are returned too, so that the caller can break
-    ties by its own rule. ``cell_capacity`` affects speed only.
+    Ties are handled in one of two ways. With ``whole_metres``, distances are rounded and equal ones
+    go to the least candidate by its other columns. Otherwise, candidates up to ``tie_m`` farther
+    than the k-th are returned too. ``cell_capacity`` affects speed only.
     """
 
     k: int
     radius_m: float
     tie_m: float = 0.0
+    whole_metres: bool = False
     keys: Sequence[str] = ()
     when: AnyTime | LookBack = AnyTime()
     cell_capacity: int = 2048
@@ -160,11 +101,23 @@ class NeighbourSearch:
     def _full_reach(self) -> float:
         return self.radius_m + _ROUNDING_M
 
+    @property
+    def _slack(self) -> float:
+        """How much farther than the k-th nearest a candidate can be and still be returned."""
+        return (1.0 if self.whole_metres else self.tie_m) + 2 * _ROUNDING_M
+
     def _cell_size(self, level: int) -> float:
         return 2.0 * self.radius_m / _DIVISIONS**level
 
     def _tie_limit(self) -> Column:
-        return F.get("neighbours", self.k - 1)["distance_m"] + self.tie_m
+        """How far away a candidate can be and still tie with the k-th neighbour found."""
+        kth = F.get("neighbours", self.k - 1)["distance_m"]
+        return kth + (0.5 if self.whole_metres else self.tie_m)
+
+    def _winners(self) -> Column:
+        if self.whole_metres:
+            return F.slice("neighbours", 1, self.k)
+        return F.filter("neighbours", lambda one: fails(one["distance_m"] > self._tie_limit()))
 
     def _is_unsure(self) -> Column:
         reach = F.col("_reach")
@@ -185,9 +138,9 @@ class NeighbourSearch:
                 *[F.expr(f"{end}({a}) AS _{end}_{a}") for a in AXES for end in ("min", "max")],
                 *self.when.cell_summary(),
             )
-            is_divisible = _length("_max_{a} - _min_{a}") > _SMALLEST_CELL_M
+            is_divisible = _length("_max_{a} - _min_{a}") > _SPOT_M
             labels = {
-                "_cell": F.monotonically_increasing_id() * 32 + len(levels),
+                "_cell": F.monotonically_increasing_id() * _MAX_LEVELS + len(levels),
                 "_crowded": (F.col("_n") > self.cell_capacity) & is_divisible,
             }
             levels.append(materialize(summaries.withColumns(labels), crowded=F.col("_crowded")))
@@ -223,14 +176,12 @@ class NeighbourSearch:
         arrivals = visited.where(~F.col("_crowded")).select(*seeker, "_reach", "_cell")
         passages = visited.where("_crowded").select(*seeker, "_reach")
         merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
-        limit = self._tie_limit()
-        within_ties = F.filter("neighbours", lambda one: fails(one["distance_m"] > limit))
         return (
             self._pick(arrivals, members, n_visits)
             .unionByName(passages, allowMissingColumns=True)
             .groupBy(*seeker)
             .agg(F.min("_reach").alias("_reach"), merged.alias("neighbours"))
-            .withColumn("neighbours", within_ties)
+            .withColumn("neighbours", self._winners())
         )
 
     def _cells_in_reach(self, walkers: DataFrame, level: int) -> DataFrame:
@@ -245,7 +196,7 @@ class NeighbourSearch:
         return walkers
 
     def _narrowed(self, near: DataFrame, window: WindowSpec, enough_within: Column) -> DataFrame:
-        bound = F.min(enough_within).over(window) + self.tie_m + 2 * _ROUNDING_M
+        bound = F.min(enough_within).over(window) + self._slack
         return near.withColumn("_reach", F.least("_reach", bound))
 
     def _guessed_reach(self, near: DataFrame, seeker: list[str]) -> DataFrame:
@@ -278,6 +229,7 @@ class NeighbourSearch:
         def bundled(rows: DataFrame, copy: Column):
             copied = lookup(rows, copies, ["_cell"], store=False).withColumn("_copy", copy)
             bundle = F.pmod(F.xxhash64("_cell", "_copy"), F.lit(n_bundles)).alias("_bundle")
+            # Both sides come from one tree, and a cogroup needs columns that are each side's own.
             renewed = [F.col(name).alias(name) for name in [*rows.columns, "_copy"]]
             return copied.select(*renewed, bundle).groupBy("_bundle")
 
@@ -286,58 +238,17 @@ class NeighbourSearch:
         schema = T.StructType(
             [*arrivals.drop("_cell").schema, T.StructField("neighbours", T.ArrayType(neighbour))]
         ).toNullable()
-        picker = _picker(self.k, self.radius_m, self.tie_m, self.when.days, to_arrow_schema(schema))
+        picker = Picker(
+            k=self.k,
+            radius_m=self.radius_m,
+            slack_m=self._slack,
+            whole_metres=self.whole_metres,
+            look_back_days=self.when.days,
+            sphere_diameter_m=2 * EARTH_RADIUS_M,
+            schema=to_arrow_schema(schema),
+        )
         return (
             bundled(arrivals, F.pmod("_seeker", "_copies"))
             .cogroup(bundled(members, F.expr("explode(sequence(0, _copies - 1))")))
-            .applyInArrow(picker, schema)
+            .applyInArrow(lambda left, right: picker.pick(left, right), schema)
         )
-
-
-def _picker(k: int, radius_m: float, tie_m: float, look_back: int | None, schema: pa.Schema):
-    """The task that handles a bundle. It is a closure so that it travels with the job."""
-    dimensions, diameter = [*AXES, "day"] if look_back else AXES, 2 * EARTH_RADIUS_M
-
-    def by_cell(rows: pa.Table) -> tuple[pa.Table, np.ndarray, dict[tuple, slice]]:
-        rows = rows.sort_by([("_cell", "ascending"), ("_copy", "ascending")])
-        cells = np.column_stack([rows["_cell"], rows["_copy"]])
-        found = zip(*np.unique(cells, axis=0, return_index=True, return_counts=True))
-        spans = {tuple(cell): slice(start, start + n) for cell, start, n in found}
-        return rows, np.array([rows[name].to_numpy() for name in dimensions]), spans
-
-    def nearest(seekers: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
-        offsets = seekers[:, :, None] - members[:, None, :]
-        squares = np.einsum("asm,asm->sm", offsets[:3], offsets[:3])
-        if look_back:
-            squares += ((offsets[3] < 1) | (offsets[3] > look_back)) * diameter**2
-        last = min(k, squares.shape[1]) - 1
-        reach = np.minimum(np.sqrt(np.partition(squares, last)[:, last]) + tie_m, radius_m)
-        near = np.flatnonzero(squares <= (reach[:, None] + _ROUNDING_M) ** 2)
-        return *np.divmod(near, squares.shape[1]), squares.flat[near]
-
-    def pick(arrivals: pa.Table, members: pa.Table) -> pa.Table:
-        if not arrivals.num_rows:
-            return schema.empty_table()
-        arrivals, seekers_at, visits = by_cell(arrivals)
-        members, members_at, cells = by_cell(members)
-        blocks = []
-        for cell, visit in visits.items():
-            held = members_at[:, cells[cell]]
-            step = _DISTANCES_PER_BLOCK // held.shape[1] + 1
-            for start in range(visit.start, visit.stop, step):
-                block = seekers_at[:, start : min(start + step, visit.stop)]
-                seeker, member, square = nearest(block, held)
-                blocks.append((seeker + start, member + cells[cell].start, square))
-        seeker, member, square = map(np.concatenate, zip(*blocks))
-
-        distance = diameter * np.arcsin(np.sqrt(square) / diameter)
-        kept, neighbour = distance <= radius_m, schema.field("neighbours").type.value_type
-        chosen = members.take(member[kept]).append_column("distance_m", [distance[kept]])
-        entries = [chosen[field.name].combine_chunks() for field in neighbour]
-        lists = pa.ListArray.from_arrays(
-            np.searchsorted(seeker[kept], np.arange(arrivals.num_rows + 1)),
-            pa.StructArray.from_arrays(entries, fields=list(neighbour)),
-        )
-        return pa.table([*arrivals.select(schema.names[:-1]).columns, lists], schema=schema)
-
-    return pick

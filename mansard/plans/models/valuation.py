@@ -36,6 +36,9 @@ OUTLIER_WEIGHT = 1e-6
 AREA_RANGE = (8.0, 1000.0)
 YEAR_RANGE = (-30.0, 30.0)
 
+# Keeps the estimate finite and above zero even for an absurd area.
+LOG_PRICE_RANGE = (-700.0, 700.0)
+
 # Keeps the slopes near zero until there are enough sales to tell.
 RIDGE = 1.0
 
@@ -60,15 +63,16 @@ def _places() -> dict[str, Column]:
     return {level: F.concat(F.lit(f"{level}:"), name) for level, name in names.items()}
 
 
-def _with_features(sales: DataFrame) -> DataFrame:
-    def within(value: Column, bounds: tuple[float, float]) -> Column:
-        return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
+def _within(value: Column, bounds: tuple[float, float]) -> Column:
+    return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
 
+
+def _with_features(sales: DataFrame) -> DataFrame:
     return sales.withColumns(
         {
-            "log_area": F.log(within(F.col("area"), AREA_RANGE)),
+            "log_area": F.log(_within(F.col("area"), AREA_RANGE)),
             "is_house": (F.col("type_local") == HOUSE).cast("double"),
-            "years": within(years_since_2020("sale_date"), YEAR_RANGE),
+            "years": _within(years_since_2020("sale_date"), YEAR_RANGE),
         }
     )
 
@@ -146,7 +150,8 @@ class PriceModel:
                 or_zero(f"{name}_level") + level * PRIOR_SALES[name],
                 or_zero(f"{name}_weight") + PRIOR_SALES[name],
             )
-        estimate = F.exp(level + _linear_effect(self.slopes)) * F.col("area")
+        log_price = level + _linear_effect(self.slopes) + F.log("area")
+        estimate = F.when(level.isNotNull(), F.exp(_within(log_price, LOG_PRICE_RANGE)))
         return located.select(*homes.columns, estimate.alias("estimated_price"))
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mansard.functions.geo import is_located, position
 from mansard.functions.numbers import or_zero
-from mansard.operators.neighbours import AXES, LookBack, NeighbourSearch
+from mansard.operators.neighbours.search import AXES, NeighbourSearch
+from mansard.operators.neighbours.time_windows import LookBack
 from mansard.operators.ordering import top_per_group
 from mansard.operators.skew import lookup
 from mansard.plans.silver.deeds import read_home_sales
@@ -55,30 +56,23 @@ def appraise(
     then the later date, then the least id. Sales of the same day or later never count.
     """
     market = ["code_commune", "type_local"]
-    seeker = [*market, *AXES, "day"]
+    seeker = [*AXES, "day", *market]
     day = F.unix_date("sale_date").alias("day")
     sales = materialize(_positioned(sales, *market, day, "id_mutation", "prix_m2", "area"))
     # Of the sales on one spot and day, only the first k can ever be chosen.
-    candidates = top_per_group(sales, seeker, ["id_mutation"], k, rank="rank").drop("rank", "area")
-    search = NeighbourSearch(k, radius_m, tie_m=1.0, keys=market, when=LookBack(look_back_days))
-
-    def by_preference(neighbour: Column) -> Column:
-        return F.struct(
-            F.floor(neighbour["distance_m"] + 0.5).alias("metres"),
-            (-neighbour["day"]).alias("age"),
-            neighbour["id_mutation"].alias("id"),
-            neighbour["prix_m2"].alias("prix_m2"),
-        )
-
-    chosen = F.slice(F.sort_array(F.transform("neighbours", by_preference)), 1, k)
+    candidates = top_per_group(sales, seeker, ["id_mutation"], k, rank="rank").selectExpr(
+        *market, *AXES, "-day AS age", "id_mutation", "day", "prix_m2"
+    )
+    search = NeighbourSearch(
+        k, radius_m, whole_metres=True, keys=market, when=LookBack(look_back_days)
+    )
     valuations = (
         search.run(sales.select(*seeker), candidates)
-        .select(*seeker, chosen.alias("chosen"))
-        .withColumn("prices", F.sort_array("chosen.prix_m2"))
+        .withColumn("prices", F.sort_array("neighbours.prix_m2"))
         .selectExpr(
             *seeker,
             "size(prices) AS n_comparables",
-            "chosen[0].id AS nearest_id",
+            "neighbours[0].id_mutation AS nearest_id",
             "prices[(size(prices) - 1) DIV 2] / 2 + prices[size(prices) DIV 2] / 2 AS median",
         )
     )

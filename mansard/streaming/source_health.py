@@ -42,6 +42,8 @@ class SourceHealth:
         urls = answers.select("url").distinct()
         history = lookup(self.answers.read(), urls, ["url"], "left_semi", store=False)
         self.health.upsert(self._per_source(history, "inner"), batch)
+        if len(self.answers.folders()) > self.health.max_writes:
+            self.answers.replace(self.answers.read())
 
     def _per_source(self, answers: DataFrame, how: str) -> DataFrame:
         return lookup(self.sources, _assess(answers), ["url"], how).drop("url").fillna(0)

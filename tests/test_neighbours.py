@@ -6,7 +6,8 @@ import random
 import pytest
 
 from mansard.functions.geo import EARTH_RADIUS_M, position
-from mansard.operators.neighbours import AXES, AnyTime, LookBack, NeighbourSearch
+from mansard.operators.neighbours.search import AXES, NeighbourSearch
+from mansard.operators.neighbours.time_windows import AnyTime, LookBack
 from mansard.sources.literals import small_table
 from tests.comparison import assert_rows
 
@@ -32,28 +33,31 @@ def scattered(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("k", "tie_m", "when"), [(1, 1e-6, AnyTime()), (5, 1.0, LookBack(30))], ids=["any", "recent"]
+    ("k", "whole_metres", "when"),
+    [(1, False, AnyTime()), (5, True, LookBack(30))],
+    ids=["nearest with its ties", "five recent by whole metres"],
 )
-def test_the_search_finds_what_comparing_all_pairs_finds(spark, k, tie_m, when):
+def test_the_search_finds_what_comparing_all_pairs_finds(spark, k, whole_metres, when):
     seekers, candidates, radius = scattered(1), scattered(2), 500
     expected = []
     for seeker in seekers:
         near = sorted(
-            (distance, other[4])
+            ((distance + 0.5) // 1 if whole_metres else distance, other[4])
             for other in candidates
             if other[3] == seeker[3]
             and (when == AnyTime() or 1 <= seeker[2] - other[2] <= when.days)
             and (distance := haversine(seeker, other)) <= radius
         )
-        limit = near[k - 1][0] + tie_m if len(near) >= k else radius
+        limit = near[k - 1][0] + 1e-6 if len(near) >= k else radius
+        near = near[:k] if whole_metres else near
         expected += [(seeker[4], number, metres) for metres, number in near if metres <= limit]
 
     def positioned(rows: list[tuple]):
         schema = "longitude double, latitude double, day int, kind string, id int"
         located = small_table(spark, rows, schema).withColumns(position())
-        return located.select(*AXES, "day", "kind", "id")
+        return located.select(*AXES, "kind", "id", "day")
 
-    search = NeighbourSearch(k, radius, tie_m, ["kind"], when, cell_capacity=12)
+    search = NeighbourSearch(k, radius, 1e-6, whole_metres, ["kind"], when, cell_capacity=12)
     found = search.run(positioned(seekers), positioned(candidates))
     pairs = found.selectExpr("id", "explode(neighbours) AS near")
     assert_rows(pairs.select("id", "near.id", "near.distance_m"), expected)
