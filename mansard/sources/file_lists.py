@@ -44,7 +44,7 @@ def for_each_file(
         file_tasks.for_each_file, work, Folder(spark, folder).uri, to_arrow_schema(result_type)
     )
     # Hashing makes this a shuffle of its own, which Spark will not merge for being only names.
-    names = F.xxhash64(*[name for name, kind in files.dtypes if kind == "string"])
+    names = F.xxhash64(*[name for name, kind in files.dtypes if kind != "binary"])
     return files.repartition(task_count(spark), names).mapInArrow(task, result_type)
 
 

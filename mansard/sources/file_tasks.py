@@ -149,15 +149,20 @@ def download(store: Store, url: str, opener: Opener, drafts: str) -> Iterator[tu
 
 
 def put(
-    store: Store, filename: str, drafts: str, body: bytes | None = None, held_at: str | None = None
+    store: Store,
+    filenames: list[str],
+    drafts: str,
+    body: bytes | None = None,
+    held_at: str | None = None,
 ) -> Iterator[tuple]:
-    """Store a body, or the download ``held_at``, as ``filename``. Yield the name if that fails."""
-    try:
-        source = store.open(held_at) if held_at else io.BytesIO(body or b"")
-        with source, store.create(filename, drafts) as target:
-            shutil.copyfileobj(source, target, CHUNK_BYTES)
-    except OSError as error:
-        yield filename, str(error)
+    """Store a body, or the download ``held_at``, under each name. Yield the names that fail."""
+    for filename in filenames:
+        try:
+            source = store.open(held_at) if held_at else io.BytesIO(body or b"")
+            with source, store.create(filename, drafts) as target:
+                shutil.copyfileobj(source, target, CHUNK_BYTES)
+        except OSError as error:
+            yield filename, str(error)
 
 
 def digest(store: Store, filename: str) -> Iterator[tuple]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mansard.functions.numbers import fails
 from mansard.operators.skew import lookup
+from mansard.session import task_count
 from mansard.sources import file_tasks
 from mansard.sources.file_lists import for_each_file, is_plain_filename
 from mansard.sources.file_tasks import HTTP_OK
@@ -43,8 +44,8 @@ class Network:
         )
 
     def contents(self, files: DataFrame) -> DataFrame:
-        """What a task needs to write each file: here, where the download is held."""
-        return files
+        """What tasks need to write the files: here, where each download is held."""
+        return files.select(F.array("filename").alias("filenames"), "held_at")
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,9 +70,14 @@ class RecordedResponses:
         return per_url.select("url", "answer.*").drop("fetched_at")
 
     def contents(self, files: DataFrame) -> DataFrame:
-        """What a task needs to write each file: here, the body itself."""
+        """What tasks need to write the files: here, the bodies themselves.
+
+        However many files share a body, it is copied at most once per task.
+        """
+        share = F.pmod(F.xxhash64("filename"), F.lit(task_count(files.sparkSession)))
+        shares = files.groupBy("held_at", share).agg(F.collect_list("filename").alias("names"))
         bodies = self.responses.select(F.col("response_id").alias("held_at"), "body")
-        return files.join(bodies, "held_at").select("filename", "body")
+        return shares.join(bodies, "held_at").selectExpr("sort_array(names) AS filenames", "body")
 
 
 Origin = Network | RecordedResponses

@@ -6,6 +6,9 @@ planner true sizes. Each application works in a subfolder of its own, which goes
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -32,6 +35,7 @@ class Measures:
 
 
 _roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 _measures: WeakKeyDictionary[DataFrame, Measures] = WeakKeyDictionary()
 
 
@@ -46,14 +50,33 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the application ends."""
+def _current_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _roots:
         root = TemporaryFolder(spark, shared_folder(spark), "mansard")
         root.remove_on_exit()
         _roots[context] = root.uri
-    return f"{_roots[context]}/{label}-{uuid.uuid4().hex}"
+    return _scope.get() or _roots[context]
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application, or the enclosing scope, ends."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made within the block when it ends.
+
+    Use it in long-lived applications, around work whose outcome is stored somewhere else.
+    """
+    folder = TemporaryFolder(spark, _current_folder(spark), "scope")
+    outer = _scope.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from mansard.session import task_count
 from mansard.sources.inputs import InputTable
+from mansard.sources.scratch import scratch_scope
 from mansard.sources.tables import KeyedTable, SplitTable
 
 # A replay takes at least this many batches, and more where they would otherwise be too large.
@@ -47,10 +48,15 @@ def on_each_batch(
     changes: DataFrame, job_dir: str, handle: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """Pass each batch of changed rows to ``handle``, with a name that is the same on a restart."""
+
+    def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
+        with scratch_scope(changes.sparkSession):
+            handle(batch, f"batch {number}")
+
     return (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{job_dir}/checkpoint")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch {number}"))
+        .foreachBatch(handle_and_tidy_up)
     )
 
 

@@ -2,9 +2,8 @@
 
 from mansard.plans.spatial.addresses import address_resolution, resolve_addresses
 from mansard.sources import inputs
-from mansard.specifications import expand
+from tests.brute_force import stated
 from tests.builders import frame, programme, sale
-from tests.comparison import rows_of, run_sql
 
 
 def at(number: str | None, street: str, commune: str = "75111") -> dict:
@@ -49,9 +48,10 @@ def test_spellings_of_one_building_meet_and_different_buildings_stay_apart(spark
 
 
 def test_every_row_with_an_address_is_accounted_for(spark, awkward_dir):
-    sql = """SELECT 'register', count(adresse_nom_voie) FROM ${register_rows}
-             UNION ALL SELECT 'social_housing', count(adresse) FROM ${housing_rows}"""
     resolved = address_resolution(spark, awkward_dir).toPandas()
     assert not resolved.duplicated(["source", "code_commune", "address"]).any()
     counted = resolved.groupby("source")["n_rows"].sum().to_dict()
-    assert counted == dict(rows_of(run_sql(expand(sql), awkward_dir)))
+    assert counted == {
+        "register": stated("register_rows", awkward_dir)["adresse_nom_voie"].count(),
+        "social_housing": stated("housing_rows", awkward_dir)["adresse"].count(),
+    }

@@ -17,19 +17,13 @@ from mansard.plans.silver.census import STOCK_COUNTS, census_unpack
 from mansard.plans.silver.run import sources_to_silver
 from mansard.schemas import HOUSING_LABELS, SALE_COLUMNS
 from mansard.sources.tables import Table
-from mansard.specifications import expand, specification
+from mansard.specifications import specification
 from tests.builders import downloads, housing_file, programme, register_file, sale, write_tables
 from tests.comparison import assert_rows, rows_of, run_sql
 
 NUMBER = re.compile(r"\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*", re.A | re.I)
 INTEGER = re.compile(r"\s*[+-]?\d{1,18}\s*", re.A)
 
-LANDED_SQL = """
-    SELECT filename, any_value(coalesce(body, ''::BLOB))
-    FROM ${bronze_land} JOIN source_responses ON sha256 = sha256(coalesce(body, ''::BLOB))
-    GROUP BY filename
-"""
-
 
 @dataclass
 class Parsed:
@@ -86,7 +80,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def landed(data_dir) -> dict[str, bytes]:
-    return dict(rows_of(run_sql(expand(LANDED_SQL), data_dir)))
+    return dict(rows_of(run_sql(specification("landed_files"), data_dir)))
 
 
 @pytest.fixture(scope="module")
@@ -118,9 +112,9 @@ def test_load_report(spark, data_dir, files):
 
 
 def test_scan_of_register_files(spark, data_dir, files, pooled_register, tmp_path):
-    sql = """SELECT id_mutation, code_departement, code_commune, deed_date, nature_mutation, lots,
-                    type_local, area, price, rooms FROM ${register_rows}"""
-    expected = rows_of(run_sql(expand(sql), pooled_register))
+    columns = ["id_mutation", "code_departement", "code_commune", "deed_date", "nature_mutation"]
+    typed = run_sql(specification("register_rows"), pooled_register)
+    expected = rows_of(typed.select([*columns, "lots", "type_local", "area", "price", "rooms"]))
     assert_rows(file_reports.scan_transaction_files(spark, data_dir, tmp_path), expected)
     faulty = [file for file in files if file.dataset == "transactions" and file.status != "loaded"]
     assert_rows(
@@ -172,9 +166,9 @@ def test_from_sources_to_silver(spark, data_dir, files, pooled_register, tmp_pat
 
     for _ in ("first run", "restart"):
         assert_rows(sources_to_silver(spark, data_dir, tmp_path), expected)
-    failed = expand("FROM ${bronze_ingest} WHERE status <> 'ok'")
+    outcomes = rows_of(run_sql(specification("bronze_ingest"), data_dir))
     reported = Table(spark, tmp_path / "reports/failed_sources").read()
-    assert_rows(reported, rows_of(run_sql(failed, data_dir)))
+    assert_rows(reported, [outcome for outcome in outcomes if outcome[2] != "ok"])
 
 
 def test_census_archives(spark, data_dir, landed, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from mansard.plans.market import estimates
 from mansard.plans.silver.deeds import read_home_sales
-from mansard.specifications import expand
+from mansard.specifications import specification
 from tests.brute_force import stated
 from tests.comparison import assert_rows, rows_of, run_sql
 
@@ -31,14 +31,8 @@ def test_price_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_distinct_parcels_and_deeds_are_within_five_percent(spark, data_dir):
-    sql = """
-        SELECT code_departement, year(deed_date), count(*), count(DISTINCT id_parcelle),
-               count(DISTINCT id_mutation)
-        FROM ${register_rows}
-        WHERE code_departement IS NOT NULL AND deed_date IS NOT NULL
-        GROUP BY code_departement, ROLLUP (year(deed_date))
-    """
-    exact = {row[:3]: row[3:] for row in rows_of(run_sql(expand(sql), data_dir))}
+    sql = specification("exact_distinct_parcels")
+    exact = {row[:3]: row[3:] for row in rows_of(run_sql(sql, data_dir))}
     estimated = estimates.approx_distinct_parcels(spark, data_dir)
     found = {row[:3]: row[3:] for row in rows_of(estimated)}
     assert found.keys() == exact.keys()
@@ -63,15 +57,12 @@ def test_sketch_estimates_ignore_order_repeats_and_how_loads_were_divided(spark)
 
 
 def test_duplicates_are_within_three_percent(spark, data_dir):
-    def per_department(statement: str) -> dict:
-        sql = expand("SELECT code_departement, count(*) FROM ${" + statement + "} GROUP BY ALL")
-        return dict(rows_of(run_sql(sql, data_dir)))
-
+    sql = specification("exact_distinct_rows")
+    exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, data_dir))}
     found = estimates.approx_duplicate_count(spark, data_dir).collect()
-    assert {row.code_departement: row.n_rows for row in found} == per_department("register_rows")
-    distinct = per_department("distinct_rows")
+    assert len(found) == len(exact) and {row[:2] for row in found} == exact.keys()
     for department, n_rows, approx_distinct, approx_duplicates in found:
-        assert approx_distinct == pytest.approx(distinct[department], rel=0.03, abs=2)
+        assert approx_distinct == pytest.approx(exact[department, n_rows], rel=0.03, abs=2)
         assert 0 <= approx_duplicates == n_rows - approx_distinct < n_rows
 
 

@@ -7,7 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mansard.sources.literals import small_table
-from mansard.sources.scratch import CHECKPOINT_DIR, materialize, measures, shared_folder
+from mansard.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    measures,
+    scratch_scope,
+    shared_folder,
+)
 from mansard.sources.tables import CsvTable, KeyedTable, PartitionedTable, Table
 from tests.comparison import assert_rows
 
@@ -101,6 +107,14 @@ def test_materialized_rows_lie_in_the_shared_folder_and_are_measured(spark):
     assert materialize(stored) is stored
 
 
+def test_a_scope_removes_only_what_was_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(2)).inputFiles()
+    assert inside and not any(Path(uri.removeprefix("file://")).exists() for uri in inside)
+    assert outside.count() == 3 and materialize(spark.range(1)).count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(conf: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
