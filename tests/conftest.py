@@ -11,8 +11,9 @@ from tests.builders import HOSTILE, STRAINED, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """Four cores, and a second attempt for a failed task as on a cluster."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
