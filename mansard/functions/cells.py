@@ -73,9 +73,10 @@ def number(name: str) -> Column:
 
 def whole_number(name: str) -> Column:
     """The cell as a long if it is a number without fraction: ``2.0`` is 2, ``2.5`` is null."""
-    cell, value = _cell(name), number(name)
+    cell = _cell(name)
+    value = cell.try_cast("double")
     return F.when(cell.rlike(_PLAIN_WHOLE_NUMBER), cell.try_cast("long")).when(
-        is_whole(value), value.try_cast("long")
+        cell.rlike(NUMBER_PATTERN) & is_whole(value), value.try_cast("long")
     )
 
 
@@ -105,4 +106,4 @@ def is_whole(value: Column) -> Column:
 
 def folded(value: Column) -> Column:
     """Text in upper case with single spaces and trimmed ends; null if nothing is left."""
-    return F.nullif(F.trim(F.regexp_replace(F.upper(value), r"\s+", " ")), F.lit(""))
+    return F.when(value.rlike(r"\S"), F.trim(F.regexp_replace(F.upper(value), r"\s+", " ")))

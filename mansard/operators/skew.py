@@ -17,6 +17,9 @@ from mansard.sources.scratch import materialize, measures
 
 _BUCKETS_PER_TASK = 16
 
+# What a hash table spends on a row beyond its values.
+_BROADCAST_BYTES_PER_ROW = 64
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -46,7 +49,7 @@ def _among(value_sql: str, values: Sequence[int]) -> Column:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Count rows by hash bucket, then by key within the overfull buckets only.
 
-    Neither count shuffles or collects more than a small multiple of the number of partitions.
+    Only hashes are shuffled, and only a few counts per shuffle partition are collected.
     """
     n_tasks, key_hash = task_count(rows.sparkSession), _hash_sql(keys)
     bucket = f"pmod({key_hash}, {n_tasks * _BUCKETS_PER_TASK})"
@@ -77,7 +80,9 @@ def with_hot_groups(
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a materialized table is small enough to send to every executor."""
-    return measures(stored).n_bytes <= MAX_BROADCAST_BYTES.of(stored.sparkSession)
+    size = measures(stored)
+    n_bytes = size.n_bytes + size.n_rows * _BROADCAST_BYTES_PER_ROW
+    return n_bytes <= MAX_BROADCAST_BYTES.of(stored.sparkSession)
 
 
 def lookup(

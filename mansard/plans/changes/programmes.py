@@ -67,13 +67,15 @@ def housing_latest_merge(
     """Upsert the housing rows into a table of current versions, as two deliveries.
 
     The table does not record how its rows were delivered, so they are halved by their hash. Older
-    versions then arrive after newer ones, as they do in practice.
+    versions then arrive after newer ones, as they do in practice. Deliveries are named after the
+    table's content, so a rerun skips them unless the table has changed.
     """
     housing = inputs.housing(spark, data_dir)
     programmes = CurrentProgrammes(spark, f"{output_folder(spark, out_dir)}/silver/programmes")
-    in_first = F.xxhash64(*housing.columns) < 0
-    programmes.merge(housing.where(in_first), f"{data_dir}: first half")
-    programmes.merge(housing.where(~in_first), f"{data_dir}: second half")
+    row_hash = F.xxhash64(*housing.columns)
+    (edition,) = housing.agg(F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    programmes.merge(housing.where(row_hash < 0), f"first half of {edition}")
+    programmes.merge(housing.where(row_hash >= 0), f"second half of {edition}")
     return programmes.table.read()
 
 

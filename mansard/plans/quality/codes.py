@@ -12,9 +12,9 @@ from mansard.plans.silver.transactions import PARIS_SALES, has_price_and_area, r
 from mansard.schemas import PARIS_DISTRICTS
 from mansard.sources import inputs
 
-# Folded ways of writing a district; the group is its number.
-POSTCODE_PATTERN = r"^750(\d\d)\z"
-DISTRICT_LABEL_PATTERN = r"^(?:PARIS )?(\d{1,2})(?:ER|E|EME|ÈME)?\z"
+# Folded ways of writing a district; the group is its number, from 1 to 20.
+POSTCODE_PATTERN = r"^750(0[1-9]|1\d|20)\z"
+DISTRICT_LABEL_PATTERN = r"^(?:PARIS )?(0?[1-9]|1\d|20)(?:ER|E|EME|ÈME)?\z"
 
 
 def district_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,7 @@ def commune_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _district_in(column: str, pattern: str) -> Column:
-    number = F.regexp_extract(cells.folded(F.col(column)), pattern, 1).try_cast("long")
-    return F.when(number.between(*PARIS_DISTRICTS), number)
+    return F.regexp_extract(cells.folded(F.col(column)), pattern, 1).try_cast("long")
 
 
 def district_from_label() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from mansard.functions import cells
-from mansard.operators.column_types import blank_missing, distinct_by_value
+from mansard.operators.column_types import blank_missing, distinct_by_value, read_declared
 from mansard.schemas import HOUSING_TOTAL, PARIS_DISTRICTS
 from mansard.sources import inputs
 from mansard.sources.scratch import output_folder
@@ -40,18 +40,11 @@ def clean_housing(
 def housing_records(housing: DataFrame) -> DataFrame:
     """The records that :func:`clean_housing` keeps, with the typed columns that reports need."""
     texts = ("identifiant", "adresse", "bailleur")
-    numbers = ("arrondissement", "longitude", "latitude")
-    counts = ("annee_financement", *FUNDING_SCHEMES)
-    return (
-        distinct_by_value(housing, spelled=texts)
-        .where(has_valid_district())
-        .select(
-            *texts,
-            *[cells.number(name).alias(name) for name in numbers],
-            *[cells.whole_number(name).alias(name) for name in counts],
-            dwellings(),
-        )
-    )
+    numbers = dict.fromkeys(["arrondissement", "longitude", "latitude"], cells.number)
+    counts = ["annee_financement", *FUNDING_SCHEMES, HOUSING_TOTAL]
+    records = distinct_by_value(housing, spelled=texts).where(has_valid_district())
+    typed = read_declared(records, numbers | dict.fromkeys(counts, cells.whole_number), keep=texts)
+    return typed.withColumnRenamed(HOUSING_TOTAL, DWELLINGS)
 
 
 def read_housing_records(spark: SparkSession, data_dir: str) -> DataFrame:

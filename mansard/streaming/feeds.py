@@ -35,9 +35,9 @@ def replay(
     """
     rows, folder = table(spark, data_dir).select(*columns), table.path(data_dir)
     n_files = len(rows.inputFiles())
-    if n_files < REPLAY_BATCHES:
-        turn = F.pmod(F.monotonically_increasing_id(), F.lit(REPLAY_BATCHES))
-        inbox = SplitTable(spark, f"{job_dir}/inbox", turn)
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(REPLAY_BATCHES))
+    inbox = SplitTable(spark, f"{job_dir}/inbox", turn)
+    if n_files < REPLAY_BATCHES or inbox.exists():
         inbox.append(rows, batch="replay")
         folder, n_files = inbox.folders()[0], len(inbox.read().inputFiles())
     files_per_batch = min(n_files // REPLAY_BATCHES, MAX_FILES_PER_TASK * task_count(spark))

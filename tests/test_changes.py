@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mansard.plans.changes.incremental import IncrementalSales
-from mansard.plans.changes.programmes import CurrentProgrammes
+from mansard.plans.changes.programmes import CurrentProgrammes, housing_latest_merge
 from mansard.plans.changes.revisions import DistrictPrices, StoredRegister
 from mansard.sources import inputs
 from tests.builders import frame, instant, programme, restatement, sale, withdrawal, write_tables
@@ -83,3 +83,10 @@ def test_a_late_older_version_of_a_programme_changes_nothing(spark, tmp_path):
     current = programmes.table.read().select("identifiant", "nb_logmt_total_finance")
     assert_rows(current, [("a", None), ("b", 11)])
     assert programmes.unidentified.read().count() == 1
+
+
+def test_merging_again_picks_up_a_changed_table(spark, tmp_path):
+    for total in (1, 2):
+        data_dir = write_tables(tmp_path / "in", housing=[programme(total=str(total))])
+        merged = housing_latest_merge(spark, data_dir, tmp_path / "out")
+        assert rows_of(merged.select("nb_logmt_total_finance")) == [(total,)]

@@ -1,9 +1,15 @@
 import hashlib
+import http.client
 import io
+import urllib.error
+import urllib.request
 from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
 
 from mansard.plans.bronze.ingest import bronze_ingest, refresh
-from mansard.sources import inputs
+from mansard.sources import file_tasks, inputs
 from mansard.sources.landing import Network, ingest
 from tests.builders import frame, source
 from tests.comparison import assert_rows
@@ -75,3 +81,29 @@ def test_a_restart_completes_the_folder(spark, awkward_dir, tmp_path):
     assert sorted(bronze_ingest(spark, awkward_dir, stopped.parent).collect()) == sorted(whole)
     assert contents(stopped) == contents(tmp_path / "whole" / "bronze")
     assert contents(stopped)["shared"] == b"2"
+
+
+# Made-up answers as they would come over the wire; the last two break off.
+@pytest.mark.parametrize(
+    ("wire", "status", "n_bytes"),
+    [
+        (b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\nabc", 200, 3),
+        (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n0\r\n\r\n", 200, 2),
+        (b"HTTP/1.1 404 Not Found\r\nContent-Length: 4\r\n\r\ngone", 404, None),
+        (b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\nabc", None, None),
+        (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n9\r\nab", None, None),
+    ],
+    ids=["whole", "chunked", "refused", "short", "chunk cut off"],
+)
+def test_only_a_complete_http_body_counts(tmp_path, monkeypatch, wire, status, n_bytes):
+    def urlopen(url: str, timeout: float):
+        answer = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(wire)))
+        answer.begin()
+        if answer.status >= 400:
+            raise urllib.error.HTTPError(url, answer.status, answer.reason, answer.headers, answer)
+        return answer
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    store = file_tasks.Store(f"file:{tmp_path}")
+    (outcome,) = file_tasks.download(store, "https://host.example/a", file_tasks.open_url, ".")
+    assert outcome[1:3] == (status, n_bytes)
