@@ -64,6 +64,10 @@ class TemporaryFolder(Folder):
         """Delete the folder with everything that was put in it."""
         self._fs.delete(self._path, True)
 
+    def remove_entry(self, name: str) -> None:
+        """Delete one file or subfolder that was put in the folder."""
+        self._fs.delete(self._child(name), True)
+
     def remove_on_exit(self) -> None:
         """Delete the folder when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -34,9 +34,10 @@ class Measures:
     counts: dict[str, int]
 
 
-_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_roots: WeakKeyDictionary[SparkContext, TemporaryFolder] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 _measures: WeakKeyDictionary[DataFrame, Measures] = WeakKeyDictionary()
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,8 +56,8 @@ def _current_folder(spark: SparkSession) -> str:
     if context not in _roots:
         root = TemporaryFolder(spark, shared_folder(spark), "mansard")
         root.remove_on_exit()
-        _roots[context] = root.uri
-    return _scope.get() or _roots[context]
+        _roots.setdefault(context, root)
+    return _scope.get() or _roots[context].uri
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -103,9 +104,18 @@ def materialize(rows: DataFrame, **counts: Column) -> DataFrame:
     seen = dict(observation.get)
     stored = spark.read.schema(rows.schema).parquet(path)
     _measures[stored] = Measures(seen.pop("n_rows"), seen.pop("n_bytes"), seen)
+    _paths[stored] = path
     return stored
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for stored in tables:
+        if path := _paths.pop(stored, None):
+            root = _roots[stored.sparkSession.sparkContext]
+            root.remove_entry(path.removeprefix(f"{root.uri}/"))
+
+
 def measures(stored: DataFrame) -> Measures:
     """The size and the counts of a DataFrame that :func:`materialize` returned."""
     return _measures[stored]
@@ -119,6 +129,8 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
         content = " + ".join(
             _bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type
         )
+    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        content = f"{_WORD_BYTES}L * array_size({value})"
     elif isinstance(data_type, T.ArrayType):
         item = _bytes_sql("item", data_type.elementType)
         content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {item})"
