@@ -1,10 +1,12 @@
-"""Column expressions for cutting passages out of a text."""
+"""Column expressions for placing passages in a text and cutting them out."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a ``value`` that is computed once, even if it is used for every array element."""
@@ -16,6 +18,24 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
 
+def running_totals(values: Column) -> Column:
+    """Each integer of an array plus all before it. Sums of blocks keep long arrays cheap."""
+
+    def of_array(items: Column) -> Column:
+        def running(block_sums: Column) -> Column:
+            def up_to(_: Column, index: Column) -> Column:
+                block = (index / _BLOCK).cast("int")
+                in_block = F.slice(items, block * _BLOCK + 1, index % _BLOCK + 1)
+                return total(F.slice(block_sums, 1, block)) + total(in_block)
+
+            return F.transform(items, up_to)
+
+        starts = F.sequence(F.lit(1), F.array_size(items) + 1, F.lit(_BLOCK))
+        return let(F.transform(starts, lambda start: total(F.slice(items, start, _BLOCK))), running)
+
+    return let(values, of_array)
+
+
 def without_spans(text: Column, spans: Column, filler: str = "") -> Column:
     """The text with ``filler`` in place of each span.
 
