@@ -30,15 +30,15 @@ def shipped(spark: SparkSession, value: object) -> Broadcast:
 
 
 def kernel_function(spark: SparkSession, kernel: Kernel, returns: str) -> Callable[..., Column]:
-    """``kernel`` as a function of one column, which may be a struct."""
+    """``kernel`` as a function of one column, which may be a struct; for use in ``withColumn``."""
     held = shipped(spark, kernel)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(held.value, in_slices(batch))
 
-    # The mark keeps the optimizer from copying the call into every filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()
+    # Spark would copy the call into every filter on its result, but not through a generator.
+    return lambda column: F.explode(F.array(F.arrow_udf(apply, returns)(column)))
 
 
 def text_of(column: str) -> Column:
