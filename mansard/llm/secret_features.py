@@ -10,7 +10,7 @@ _PRIVATE_KEY = (
     r"(?:-----END [A-Z ]{0,32}PRIVATE KEY-----)?"
 )
 _QUOTED_VALUE = r"""(?<=[=:>][ \t]{0,2}["'])[^\s"']{6,}+"""
-_BARE_VALUE = r"""(?<=[=:][ \t]{0,2})(?![/=:])[^\s"',;&@<>()]{6,}+"""
+_BARE_VALUE = r"""(?<=[=:][ \t]{0,2})(?![/=:])[^\s"',;&@<>()]{6,}(?<!\.)"""
 _ODD_TOKEN = (
     r"(?<![_+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z_+/-]*+(?!\w))"
     r"""[\w+/-]++(?:\.[\w-]{10,}+){0,2}(?:={1,2}(?![\w"'=]))?"""
@@ -54,11 +54,9 @@ def _any_of(words: list[str]) -> str:
 def features(path: Column, before: Column, value: Column, after: Column) -> Column:
     """The numbers that describe a candidate ``value`` between its neighbouring texts in a file."""
 
-    def is_named(words: list[str]) -> Column:
-        return before.rlike(rf"""(?i){_any_of(words)}\w{{0,8}}["'\]]?\s*[=:>]+\s*["']?\z""")
-
-    def follows(words: list[str]) -> Column:
-        return before.rlike(rf"(?i)(?<![a-z]){_any_of(words)}(\W+is)?\W+\z")
+    def is_announced_by(words: list[str]) -> Column:
+        assigned = rf"""{_any_of(words)}\w{{0,8}}["'\]]?\s*[=:>]+\s*["']?"""
+        return before.rlike(rf"(?i)({assigned}|(?<![a-z]){_any_of(words)}(\W+is)?\W+)\z")
 
     def described(length: Column) -> Column:
         def share(pattern: str) -> Column:
@@ -76,9 +74,8 @@ def features(path: Column, before: Column, value: Column, after: Column) -> Colu
             value.rlike(rf"(?i){_any_of(PLACEHOLDER_WORDS)}|^[$%{{\[]"),
             path.rlike(_SETTINGS_PATH),
             path.rlike(_SAMPLE_PATH),
-            is_named(CREDENTIAL_WORDS) | before.rlike(r"://[^\s/:]*:\z"),
-            follows(CREDENTIAL_WORDS),
-            is_named(HARMLESS_WORDS) | follows(HARMLESS_WORDS),
+            is_announced_by(CREDENTIAL_WORDS) | before.rlike(r"://[^\s/:]*:\z"),
+            is_announced_by(HARMLESS_WORDS),
             after.rlike(rf"(?i)^[(\[]|^\W*{_any_of(PLACEHOLDER_WORDS)}"),
         )
         return F.array(*[F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in measures])
