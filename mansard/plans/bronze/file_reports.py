@@ -37,7 +37,7 @@ def scan_transaction_files(
     bronze_dir = bronze_folder(spark, out_dir)
     catalogue = inspect_files(land_sources(spark, data_dir, bronze_dir), bronze_dir, [TRANSACTIONS])
     publish(faulty_files(catalogue), f"{out_dir}/reports/faulty_files")
-    raw = read_by_label(catalogue, bronze_dir, TRANSACTIONS, SALE_COLUMNS, with_filename=True)
+    raw = read_by_label(catalogue, bronze_dir, TRANSACTIONS, SALE_COLUMNS, filename="filename")
     return (
         read_sale_columns(raw, keep=["filename"])
         .withColumn("date_mutation", cells.date("date_mutation"))

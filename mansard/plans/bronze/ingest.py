@@ -20,9 +20,14 @@ def _replay(spark: SparkSession, data_dir: str, bronze_dir: str, newest: bool =
 
 
 def land_sources(spark: SparkSession, data_dir: str, bronze_dir: str) -> DataFrame:
-    """Store all sources and return the names that the folder may now hold."""
-    _replay(spark, data_dir, bronze_dir)
-    return listed_files(inputs.manifest(spark, data_dir))
+    """Store all sources and return the names that the folder may now hold.
+
+    A storage error fails the job, which would otherwise lack a file without saying so.
+    """
+    manifest = inputs.manifest(spark, data_dir)
+    origin = RecordedResponses(inputs.responses(spark, data_dir))
+    ingest(manifest, bronze_dir, origin, must_write=True)
+    return listed_files(manifest)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

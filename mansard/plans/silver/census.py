@@ -37,7 +37,7 @@ def read_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_stock(catalogue: DataFrame, bronze_dir: str) -> DataFrame:
     """The distinct counts that the archives give for each commune, and in how many archives."""
     raw = read_by_label(
-        catalogue, bronze_dir, CENSUS, ["code_commune", *STOCK_COUNTS], with_filename=True
+        catalogue, bronze_dir, CENSUS, ["code_commune", *STOCK_COUNTS], filename="filename"
     )
     return (
         raw.where(cells.text("code_commune").isNotNull())

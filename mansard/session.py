@@ -43,6 +43,9 @@ class Setting(NamedTuple):
 MIN_HOT_GROUP_ROWS = Setting("spark.mansard.minHotGroupRows", 100_000)
 MIN_CUT_FILE_BYTES = Setting("spark.mansard.minCutFileBytes", 16 * 1024 * 1024)
 
+# Smaller files cost less to read in passing than to hand to Spark's CSV reader by name.
+MIN_SCAN_FILE_BYTES = Setting("spark.mansard.minScanFileBytes", 256 * 1024)
+
 # The most memory that a broadcast table may take.
 MAX_BROADCAST_BYTES = Setting("spark.mansard.maxBroadcastBytes", 32 * 1024 * 1024)
 

@@ -1,18 +1,26 @@
-"""Reading the rows of bronze files, which may be damaged and need not share a header."""
+"""Reading the rows of bronze files, which may be damaged and need not share a header.
+
+A file's cells are those that Arrow's CSV reader finds, whatever the other files are like. Where
+inspection has shown that Spark's own reader finds the same, a sizeable file goes to that instead,
+together with the others of its header, so that filters and column pruning reach the scan.
+"""
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mansard.functions.cells import quoted
 from mansard.schemas import HOUSING_LABELS, SALE_COLUMNS, text_schema
+from mansard.session import MIN_SCAN_FILE_BYTES
 from mansard.sources import file_tasks
 from mansard.sources.catalogue import faulty_files, inspect_files, usable_files
 from mansard.sources.csv_files import read_csv, write_csv
 from mansard.sources.datasets import Dataset
-from mansard.sources.file_lists import for_each_file, found_files
+from mansard.sources.file_lists import found_files, spread
+from mansard.sources.folders import Folder
 from mansard.sources.literals import small_table
 from mansard.sources.scratch import measures
 
@@ -21,6 +29,11 @@ logger = logging.getLogger(__name__)
 # As many columns as Spark's own CSV reader allows.
 MAX_COLUMNS = 20_480
 
+# Spark's reader is told its paths by name, and needs a scan for each header. It gets the largest
+# files of the most common headers, and tasks read any others.
+MAX_SCANNED_PATHS = 100_000
+MAX_SCANS = 8
+
 
 class LoadError(Exception):
     """The files of a dataset are absent or cannot be read."""
@@ -33,11 +46,23 @@ def read_cells(
 
     ``positions`` is computed from each file's ``header`` and says which cells to take.
     """
-    requests = usable_files(catalogue, dataset).select(
-        "filename", "member", F.explode_outer("pieces").alias("piece"), positions.alias("positions")
-    )
-    split = partial(file_tasks.split_cells, separator=dataset.separator, gzipped=dataset.gzipped)
-    return for_each_file(requests, bronze_dir, split, "filename string, cells array<string>")
+    return _read_in_tasks(_parts(catalogue, bronze_dir, dataset), bronze_dir, dataset, positions)
+
+
+def _parts(catalogue: DataFrame, bronze_dir: str, dataset: Dataset) -> DataFrame:
+    """One row per usable file, ZIP member or ``piece``, with the ``path`` where it lies."""
+    whole = F.concat(F.lit(f"{bronze_dir}/"), "filename")
+    files = usable_files(catalogue, dataset).withColumn("piece", F.explode_outer("pieces"))
+    return files.withColumns({"path": F.coalesce("piece", whole), "labels": _distinct_labels()})
+
+
+def _read_in_tasks(
+    parts: DataFrame, bronze_dir: str, dataset: Dataset, positions: Column
+) -> DataFrame:
+    requests = parts.select("filename", "member", "piece", positions.alias("positions"))
+    uri = Folder(parts.sparkSession, bronze_dir).uri
+    read = partial(file_tasks.read_cells, uri, dataset.separator, dataset.gzipped)
+    return spread(requests).mapInArrow(read, "filename string, cells array<string>")
 
 
 def _distinct_labels() -> Column:
@@ -80,17 +105,56 @@ def read_by_label(
     bronze_dir: str,
     dataset: Dataset,
     labels: Sequence[str],
-    with_filename: bool = False,
+    filename: str | None = None,
 ) -> DataFrame:
-    """The columns ``labels`` of all usable files, as text; null where a file lacks the column."""
-    positions = F.transform(
-        F.lit(list(labels)).cast("array<string>"),
-        lambda label: F.array_position(F.col("labels"), label),
+    """The columns ``labels`` of all usable files, as text; null where a file lacks the column.
+
+    If ``filename`` is given, a first column of that name tells which file each row is from.
+    """
+    spark, parts = catalogue.sparkSession, _parts(catalogue, bronze_dir, dataset)
+    names, scans = _column_names(labels), _scans(parts, dataset, with_filename=bool(filename))
+
+    def scanned(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        own = dict(zip(header, _column_names(header)))
+        rows = read_csv(spark, paths, text_schema(own.values()), dataset.separator)
+        cells = [F.expr(quoted(own[label]) if label in own else "string(NULL)") for label in labels]
+        return rows.select(rows.metadataColumn("_metadata")["file_name"], *cells)
+
+    def read_in_tasks(others: DataFrame) -> DataFrame:
+        wanted = F.lit(list(labels)).cast("array<string>")
+        positions = F.transform(wanted, lambda label: F.array_position(F.col("labels"), label))
+        rows = _read_in_tasks(others, bronze_dir, dataset, positions)
+        return rows.select("filename", *[F.col("cells")[index] for index in range(len(labels))])
+
+    tables = [scanned(header, paths) for header, paths in scans.items()]
+    taken = [(path,) for paths in scans.values() for path in paths]
+    if not taken:
+        tables.append(read_in_tasks(parts))
+    elif len(taken) < measures(catalogue).n_rows or measures(catalogue).counts["cut"]:
+        others = parts.join(small_table(spark, taken, "path string"), "path", "left_anti")
+        tables.append(read_in_tasks(others))
+    rows = reduce(DataFrame.union, tables).toDF("file", *map(str, range(len(names))))
+    return rows.toDF(filename, *names) if filename else rows.drop("file").toDF(*names)
+
+
+def _scans(parts: DataFrame, dataset: Dataset, with_filename: bool) -> dict[tuple, list[str]]:
+    """The paths for Spark's reader, by header. It tells gzip by the extension and expands globs."""
+    extension = r"\.gz" if dataset.gzipped else r"\.csv"
+    is_piece = F.col("piece").isNotNull()
+    suitable = parts.where(
+        F.col("is_regular")
+        & (F.col("n_bytes") >= MIN_SCAN_FILE_BYTES.of(parts.sparkSession))
+        & (F.array_size("header").between(1, MAX_COLUMNS) & F.col("member").isNull())
+        & (is_piece | F.col("filename").rlike(rf"^[\w./-]+{extension}\z"))
+        & ~F.col("path").rlike(r"[*?\[\]{}\\]")
     )
-    labelled = catalogue.withColumn("labels", _distinct_labels())
-    columns = [F.col("cells")[i].alias(name) for i, name in enumerate(_column_names(labels))]
-    rows = read_cells(labelled, bronze_dir, dataset, positions)
-    return rows.select(*(["filename"] if with_filename else []), *columns)
+    if with_filename:
+        suitable = suitable.where(~is_piece & ~F.col("filename").contains("/"))
+    largest = suitable.orderBy(F.desc("n_bytes"), "path").select("labels", "path")
+    scans: dict[tuple, list[str]] = {}
+    for header, path in largest.take(MAX_SCANNED_PATHS):
+        scans.setdefault(tuple(header), []).append(path)
+    return dict(sorted(scans.items(), key=lambda scan: -len(scan[1]))[:MAX_SCANS])
 
 
 def load_dataset(
@@ -98,49 +162,18 @@ def load_dataset(
 ) -> DataFrame:
     """Read all files of a dataset as text: the columns ``labels``, or else every column.
 
-    Raises :class:`LoadError` if there is no file or if any file does not load. Files with one
-    common layout go through Spark's own CSV reader; mixed ones are read each by its own header.
+    Raises :class:`LoadError` if there is no file or if any file does not load.
     """
-    catalogue = inspect_files(found_files(spark, bronze_dir), bronze_dir, [dataset])
+    catalogue = inspect_files(found_files(spark, bronze_dir, dataset.prefix), bronze_dir, [dataset])
     if not measures(catalogue).n_rows:
         raise LoadError(f"No {dataset.prefix}* file in {bronze_dir}")
     if measures(catalogue).counts["faulty"]:
         example = faulty_files(catalogue).first()
         raise LoadError(f"{example['filename']} does not load: {example['status']}")
-
-    rows = _read_natively(catalogue, bronze_dir, dataset)
-    if rows is not None and set(labels or ()) <= set(rows.columns):
-        return rows.select(*labels) if labels else rows
     wanted = labels or pooled_labels(catalogue, dataset)
     return read_by_label(catalogue, bronze_dir, dataset, wanted)
 
 
-def _read_natively(catalogue: DataFrame, bronze_dir: str, dataset: Dataset) -> DataFrame | None:
-    """All files through Spark's CSV reader, or None if it cannot be trusted with every one.
-
-    That reader assumes one header, tells gzip by the extension, looks one folder deep, and guesses
-    at line ends.
-    """
-    extension = r"\.gz" if dataset.gzipped else r"\.csv"
-    is_regular = F.col("lf_only") & F.col("filename").rlike(rf"^[\w.-]+(/[\w.-]+)?{extension}\z")
-    entry, first_piece = F.substring_index("filename", "/", 1), F.get("pieces", 0)
-    uniform, header, pattern, cut_from_bytes, a_piece = catalogue.agg(
-        (F.min("header") == F.max("header")) & F.bool_and(is_regular),
-        F.min(_distinct_labels()),
-        F.when(F.min(entry) == F.max(entry), F.min(entry)).otherwise(f"{dataset.prefix}*"),
-        F.min(F.when(first_piece.isNotNull(), F.col("n_bytes"))),
-        F.min(first_piece),
-    ).first()
-    if not (uniform and header):
-        return None
-    schema = text_schema(_column_names(header))
-    rows = read_csv(catalogue.sparkSession, f"{bronze_dir}/{pattern}", schema, dataset.separator)
-    if a_piece is None:
-        return rows
-    pieces = read_csv(catalogue.sparkSession, a_piece.rpartition("/")[0], schema, dataset.separator)
-    return rows.where(rows.metadataColumn("_metadata")["file_size"] < cut_from_bytes).union(pieces)
-
-
 def load_or_empty(
     spark: SparkSession, bronze_dir: str, dataset: Dataset, labels: Sequence[str]
 ) -> tuple[DataFrame, LoadError | None]:

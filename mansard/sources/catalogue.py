@@ -27,7 +27,7 @@ LOADED = "loaded"
 
 _DESCRIPTION = (
     "filename string, n_bytes long, member int, fault string, header array<string>, "
-    "n_rows long, widest_row int, lf_only boolean, pieces array<string>"
+    "n_rows long, widest_row int, is_regular boolean, pieces array<string>"
 )
 
 
@@ -40,8 +40,9 @@ def inspect_files(
     """The catalogue of those ``files`` that exist and belong to one of ``datasets``.
 
     ``status`` is the first that applies of ``empty``, ``bad_gzip``, ``bad_encoding``,
-    ``missing_column`` and ``long_row``, or else ``loaded``. ``header`` holds the labels of any file
-    that is readable text. ``n_rows`` can be relied on only with ``count_rows``, which costs more.
+    ``endless_row``, ``missing_column`` and ``long_row``, or else ``loaded``. ``header`` holds the
+    labels of any file that is readable text. ``n_rows`` can be relied on only with ``count_rows``,
+    which costs more.
     """
     options = {
         "separator": per_dataset(datasets, lambda d: d.separator),
@@ -108,7 +109,7 @@ def _joined_up(cut_files: DataFrame, pieces: DataFrame) -> DataFrame:
         F.when(F.count("fault") == 0, F.max("header")).alias("header"),
         F.sum("n_rows").alias("n_rows"),
         F.max("widest_row").alias("widest_row"),
-        F.bool_and("lf_only").alias("lf_only"),
+        F.bool_and("is_regular").alias("is_regular"),
     )
     return (
         cut_files.select("filename", "n_bytes", "member", "fault", "pieces")
@@ -133,9 +134,8 @@ def _with_verdicts(
         "dataset": per_dataset(datasets, lambda dataset: dataset.name),
         "status": F.coalesce("fault", per_dataset(datasets, _content_fault), F.lit(LOADED)),
     }
-    return materialize(
-        descriptions.withColumns(verdicts), faulty=F.col("status") != LOADED, **counts
-    )
+    counts |= {"faulty": F.col("status") != LOADED, "cut": F.col("pieces").isNotNull()}
+    return materialize(descriptions.withColumns(verdicts), **counts)
 
 
 def _reported(catalogue: DataFrame) -> DataFrame:

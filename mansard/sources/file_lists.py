@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,24 +27,48 @@ def listed_files(manifest: DataFrame) -> DataFrame:
     return manifest.select("filename").where(is_plain_filename()).distinct()
 
 
-def found_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible files in a folder and its subfolders, by relative path."""
-    names = file_tasks.Store(Folder(spark, folder).uri).names()
-    files = spark.createDataFrame(pa.table({"filename": pa.array(names, pa.string())}))
-    return files.where(~F.col("filename").rlike("(^|/)[._]"))
+def found_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """The visible files in a folder and its subfolders, by relative paths starting with ``prefix``.
+
+    A task lists the folder itself, and its subfolders are shared out between tasks.
+    """
+    entries = _mapped(
+        spark.range(0, 1, numPartitions=1).selectExpr("'' AS subfolder"),
+        folder,
+        file_tasks.Store.entries,
+        "entry string, is_file boolean",
+    )
+    wanted = entries.where(F.col("entry").startswith(prefix) & ~F.col("entry").rlike("^[._]"))
+    files = for_each_file(wanted, folder, file_tasks.files_below, "filename string")
+    return files.where(~F.col("filename").rlike("/[._]"))
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Share out rows that each stand for work on a file between all tasks."""
+    # Hashing makes this a shuffle of its own, which Spark will not merge for being only names.
+    names = F.xxhash64(*[name for name, kind in files.dtypes if kind != "binary"])
+    return files.repartition(task_count(files.sparkSession), names)
 
 
 def for_each_file(
     files: DataFrame, folder: str, work: Callable[..., Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Spread ``files`` over the cluster and run ``work`` on each row, with the folder's files."""
-    spark, result_type = files.sparkSession, T.StructType.fromDDL(schema)
-    task = partial(
-        file_tasks.for_each_file, work, Folder(spark, folder).uri, to_arrow_schema(result_type)
-    )
-    # Hashing makes this a shuffle of its own, which Spark will not merge for being only names.
-    names = F.xxhash64(*[name for name, kind in files.dtypes if kind != "binary"])
-    return files.repartition(task_count(spark), names).mapInArrow(task, result_type)
+    return _mapped(spread(files), folder, work, schema)
+
+
+def _mapped(
+    rows: DataFrame, folder: str, work: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
+    uri, result_type = Folder(rows.sparkSession, folder).uri, T.StructType.fromDDL(schema)
+    task = partial(file_tasks.for_each_file, work, uri, to_arrow_schema(result_type))
+    return rows.mapInArrow(task, result_type)
+
+
+def file_times(files: DataFrame, folder: str) -> DataFrame:
+    """When each of the ``files`` in the folder was last written, as ``received_at``."""
+    schema = "filename string, received_at timestamp"
+    return for_each_file(files, folder, file_tasks.modification_time, schema)
 
 
 def file_digests(files: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import lzma
 import posixpath
 import re
 import shutil
+import struct
 import sys
 import urllib.error
 import urllib.parse
@@ -24,13 +25,15 @@ import urllib.request
 import uuid
 import zipfile
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from itertools import batched
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -43,9 +46,21 @@ CHUNK_BYTES = 1 << 20
 BATCH_ROWS = 4096
 TIMEOUT_SECONDS = 60
 
+# A row that goes on for longer has a quote that is never closed, and its file does not load.
+MAX_ROW_BYTES = 1 << 27
+
 _NETWORK_ERRORS = (OSError, ValueError, http.client.HTTPException)
 _GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
-_ZIP_ERRORS = (zipfile.BadZipFile, EOFError, zlib.error, lzma.LZMAError, ValueError, RuntimeError)
+_ZIP_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 
 class Store:
@@ -60,11 +75,11 @@ class Store:
             address = f"{scheme}:{urllib.parse.quote(rest, safe='/:@')}"
             self.files, self.root = fs.FileSystem.from_uri(address)
 
-    def names(self) -> list[str]:
-        """The paths of all files below the folder, relative to it."""
-        selector = fs.FileSelector(self.root, allow_not_found=True, recursive=True)
-        found = self.files.get_file_info(selector)
-        return sorted(info.path[len(self.root) + 1 :] for info in found if info.is_file)
+    def entries(self, subfolder: str = "", recursive: bool = False) -> Iterator[tuple[str, bool]]:
+        """The relative path of everything in a subfolder, and whether it is a file."""
+        path = posixpath.join(self.root, subfolder).rstrip("/")
+        for info in self.files.get_file_info(fs.FileSelector(path, True, recursive)):
+            yield info.path[len(self.root) + 1 :], info.is_file
 
     def size(self, name: str) -> int | None:
         """The length of a file, or None if there is no such file."""
@@ -95,7 +110,6 @@ def for_each_file(
 ) -> Iterator[pa.RecordBatch]:
     """Call ``work(store, **row)`` for each input row and pack the tuples it yields into batches."""
     store = Store(folder_uri)
-    csv.field_size_limit(sys.maxsize)
     results = (out for batch in batches for row in batch.to_pylist() for out in work(store, **row))
     for chunk in batched(results, BATCH_ROWS):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
@@ -154,10 +168,18 @@ def put(
     drafts: str,
     body: bytes | None = None,
     held_at: str | None = None,
+    is_shared: bool = True,
 ) -> Iterator[tuple]:
-    """Store a body, or the download ``held_at``, under each name. Yield the names that fail."""
+    """Store a body, or the download ``held_at``, under each name. Yield the names that fail.
+
+    A download that no other file shares is renamed. If it is gone, an earlier attempt did that.
+    """
     for filename in filenames:
         try:
+            if not is_shared:
+                if store.size(held_at) is not None:
+                    store.files.move(f"{store.root}/{held_at}", f"{store.root}/{filename}")
+                continue
             source = store.open(held_at) if held_at else io.BytesIO(body or b"")
             with source, store.create(filename, drafts) as target:
                 shutil.copyfileobj(source, target, CHUNK_BYTES)
@@ -165,6 +187,17 @@ def put(
             yield filename, str(error)
 
 
+def files_below(store: Store, entry: str, is_file: bool) -> Iterator[tuple]:
+    """(filename) of an entry of the folder, or of every file in it if it is a subfolder."""
+    found = [(entry, True)] if is_file else store.entries(entry, recursive=True)
+    return ((name,) for name, is_file in found if is_file)
+
+
+def modification_time(store: Store, filename: str) -> Iterator[tuple]:
+    """(filename, when it was last written) of a stored file."""
+    yield filename, store.files.get_file_info(f"{store.root}/{filename}").mtime
+
+
 def digest(store: Store, filename: str) -> Iterator[tuple]:
     """(filename, size, SHA-256) of a stored file; nothing if it is absent."""
     size = store.size(filename)
@@ -183,7 +216,7 @@ class Description(NamedTuple):
     header: list[str] | None = None
     n_rows: int | None = None
     widest_row: int | None = None
-    lf_only: bool | None = None
+    is_regular: bool | None = None
     pieces: list[str] | None = None
 
 
@@ -203,36 +236,97 @@ def _unpacked(
         yield gzip.GzipFile(fileobj=content, mode="rb") if gzipped else content
 
 
-def _text(content: BinaryIO) -> io.TextIOWrapper:
-    return io.TextIOWrapper(content, encoding="utf-8-sig", newline="")
+class _EndlessRow(Exception):
+    """A row is longer than ``MAX_ROW_BYTES``."""
 
 
-def _records(text: Iterable[str], separator: str) -> Iterator[list[str]]:
-    return filter(None, csv.reader(text, delimiter=separator))
+class _StorageError(Exception):
+    """The storage failed, which says nothing about the file that was being read."""
 
 
-def _drain(content: BinaryIO | io.TextIOWrapper) -> None:
+class _Guarded:
+    """A stored file whose read errors cannot be taken for the ``OSError`` of a decompressor."""
+
+    def __init__(self, file: BinaryIO):
+        self._file = file
+        self.seek, self.seekable, self.tell = file.seek, file.seekable, file.tell
+
+    def read(self, *size: int) -> bytes:
+        try:
+            return self._file.read(*size)
+        except OSError as error:
+            raise _StorageError(error) from error
+
+
+def _drain(content: BinaryIO) -> None:
     while content.read(CHUNK_BYTES):
         pass
 
 
+def _header(text: bytes, separator: str) -> list[str]:
+    csv.field_size_limit(sys.maxsize)
+    lines = io.TextIOWrapper(io.BytesIO(text), encoding="utf-8", newline="")
+    return next(filter(None, csv.reader(lines, delimiter=separator)), [])
+
+
+def _parsed(text: bytes, separator: str) -> Iterator[pa.Table]:
+    """The data rows of a CSV, through Arrow's reader: one table for each width that rows have."""
+    ragged: dict[int, list[str]] = defaultdict(list)
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged[row.actual_columns].append(row.text)
+        return "skip"
+
+    def read(rows: bytes, width: int) -> pa.Table:
+        types = dict.fromkeys(map(str, range(width)), pa.string())
+        return arrow_csv.read_csv(
+            pa.BufferReader(b"\n" + rows),
+            arrow_csv.ReadOptions(
+                use_threads=False, block_size=len(rows) + 2, column_names=list(types)
+            ),
+            arrow_csv.ParseOptions(
+                delimiter=separator, newlines_in_values=True, invalid_row_handler=set_aside
+            ),
+            arrow_csv.ConvertOptions(check_utf8=False, column_types=types),
+        )
+
+    if header := _header(text, separator):
+        yield read(text, len(header))[1:]
+        for width, rows in list(ragged.items()):
+            yield read("\n".join(rows).encode(), width)
+
+
+def is_regular(text: bytes, separator: str) -> bool:
+    """Whether a CSV is so plain that Spark's reader is certain to find the same cells as Arrow's.
+
+    Quotes must enclose whole cells, no cell holds a NUL or a carriage return, and all rows end like
+    the first line, since Spark goes by that one.
+    """
+    in_a_cell = rf"[^{re.escape(separator)}\r\n]"
+    quoted = rf'(?<!{in_a_cell})"(?:[^"\r\0]++|"")*+"(?!{in_a_cell})'
+    unquoted = r'[^"\r\n\0]++|\r\n' if re.match(rb"[^\n]*\r\n", text) else r'[^"\r\0]++'
+    return bool(re.fullmatch(f"(?:{unquoted}|{quoted})*+".encode(), text))
+
+
 def _describe(
     file: Description, content: BinaryIO, separator: str, count_rows: bool
 ) -> Description:
     """Read a CSV to its end. Its rows are split only if they have to be counted."""
-    text = _text(content)
+    n_rows, widest_row, regular = 0, 0, True
     try:
-        records = _records(text, separator)
-        file = file._replace(header=next(records, []))
-        if count_rows:
-            widths = Counter(map(len, records))
-            file = file._replace(n_rows=widths.total(), widest_row=max(widths, default=0))
-        _drain(text)
+        for text in whole_rows(content, separator, CHUNK_BYTES):
+            text.decode()
+            regular = regular and is_regular(text, separator)
+            for table in filter(len, _parsed(text, separator)) if count_rows else ():
+                n_rows, widest_row = n_rows + len(table), max(widest_row, table.num_columns)
     except UnicodeDecodeError:
         # Damaged packing is the graver fault, and shows only further on.
         _drain(content)
-        return file._replace(fault="bad_encoding", header=None)
-    return file._replace(lf_only=text.newlines in (None, "\n"))
+        return file._replace(fault="bad_encoding")
+    except _EndlessRow:
+        return file._replace(fault="endless_row")
+    file = file._replace(header=_header(text, separator), is_regular=regular)
+    return file._replace(n_rows=n_rows, widest_row=widest_row) if count_rows else file
 
 
 def inspect_csv(
@@ -264,8 +358,9 @@ def inspect_archive(store: Store, filename: str, separator: str) -> Iterator[Des
     file, members = Description(filename, store.size(filename)), []
     if file.n_bytes is None:
         return
-    try:
-        with store.open(filename) as packed, zipfile.ZipFile(packed) as archive:
+    with store.open(filename) as packed:
+        try:
+            archive = zipfile.ZipFile(_Guarded(packed))
             for number, entry in enumerate(archive.infolist()):
                 with archive.open(entry) as content:
                     if entry.filename.lower().endswith(".csv"):
@@ -273,8 +368,8 @@ def inspect_archive(store: Store, filename: str, separator: str) -> Iterator[Des
                         members.append(_describe(member, content, separator, count_rows=False))
                     else:
                         _drain(content)
-    except _ZIP_ERRORS:
-        members = [file._replace(fault="bad_zip")]
+        except _ZIP_ERRORS:
+            members = [file._replace(fault="bad_zip")]
     yield from members
 
 
@@ -285,7 +380,7 @@ def whole_rows(content: BinaryIO, separator: str, size: int) -> Iterator[bytes]:
     """
     in_a_cell = rf"[^{re.escape(separator)}\r\n]"
     quoting = rf'(?<!{in_a_cell})"(?:[^"]++|"")*+"|(?<={in_a_cell})"'
-    first_row = re.compile(rf'[\r\n]*+(?:[^"\r\n]++|{quoting})*+[\r\n]'.encode())
+    first_row = re.compile(rf'[\r\n]*+(?:[^"\r\n]++|{quoting})*+(?:\r\n?|\n)'.encode())
     up_to_an_open_quote = re.compile(f'(?:[^"]++|{quoting})*+'.encode())
 
     def end_of_last_row(text: bytes) -> int:
@@ -298,6 +393,8 @@ def whole_rows(content: BinaryIO, separator: str, size: int) -> Iterator[bytes]:
     pending = content.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     header = b""
     while more := content.read(max(size, len(pending))):
+        if len(pending) > MAX_ROW_BYTES:
+            raise _EndlessRow
         pending += more
         if not header and (found := first_row.match(pending)):
             header, pending = found[0], pending[found.end() :]
@@ -321,24 +418,34 @@ def cut_csv(
                 file.pieces.append(f"{pieces_uri}/{stem}-{number}.csv")
     except _GZIP_ERRORS:
         file = file._replace(fault="bad_gzip", pieces=None)
+    except _EndlessRow:
+        file = file._replace(fault="endless_row", pieces=None)
     yield file
 
 
-def split_cells(
-    store: Store,
-    filename: str,
-    member: int | None,
-    piece: str | None,
-    positions: list[int],
-    separator: str,
-    gzipped: bool,
-) -> Iterator[tuple]:
-    """(filename, cells) of each data row. Positions count from 1; 0 and absent cells give null."""
-    width, indexes = max(positions, default=0), [position - 1 for position in positions]
-    with _unpacked(store, filename, gzipped, member, piece) as content:
-        records = _records(_text(content), separator)
-        next(records, None)
-        for record in records:
-            # The padding always ends in a null, which is what position 0 picks.
-            record += [None] * max(1, width + 1 - len(record))
-            yield filename, [record[index] for index in indexes]
+def read_cells(
+    folder_uri: str, separator: str, gzipped: bool, requests: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """``filename`` and ``cells`` of each data row of the requested files, members or pieces.
+
+    A request's ``positions`` count from 1; 0 and the cells that a row lacks give null.
+    """
+    store = Store(folder_uri)
+    for request in (request for batch in requests for request in batch.to_pylist()):
+        filename, positions = request["filename"], request["positions"]
+        with _unpacked(store, filename, gzipped, request["member"], request["piece"]) as content:
+            for text in whole_rows(content, separator, CHUNK_BYTES):
+                for table in filter(len, _parsed(text, separator)):
+                    names, cells = pa.repeat(filename, len(table)), _cells_at(table, positions)
+                    yield pa.record_batch({"filename": names, "cells": cells})
+
+
+def _cells_at(table: pa.Table, positions: list[int]) -> pa.Array:
+    absent, n_rows = pa.nulls(len(table), pa.string()), len(table)
+    columns = [
+        table[position - 1].combine_chunks() if 0 < position <= table.num_columns else absent
+        for position in positions
+    ]
+    row_by_row = np.arange(len(columns) * n_rows).reshape(-1, n_rows).T.ravel()
+    cells = pa.concat_arrays([*columns, absent]).take(row_by_row)
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1) * len(columns), cells)

@@ -44,8 +44,11 @@ class Network:
         )
 
     def contents(self, files: DataFrame) -> DataFrame:
-        """What tasks need to write the files: here, where each download is held."""
-        return files.select(F.array("filename").alias("filenames"), "held_at")
+        """What tasks need to write the files: where each download is held, and if it is shared."""
+        uses = files.groupBy("held_at").agg((F.count("*") > 1).alias("is_shared"))
+        return lookup(files, uses, ["held_at"]).select(
+            F.array("filename").alias("filenames"), "held_at", "is_shared"
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,6 +60,18 @@ class RecordedResponses:
 
     def answers(self, manifest: DataFrame, bronze_dir: str, drafts: str) -> DataFrame:
         """One row per url. Bodies are reduced to their digests before the shuffle."""
+        return self._chosen().drop("fetched_at")
+
+    def arrivals(self, manifest: DataFrame) -> DataFrame:
+        """For each ``filename`` that gets a body, when that was fetched, as ``received_at``."""
+        delivered = self._chosen().where(F.col("http_status") == HTTP_OK)
+        return (
+            lookup(manifest, delivered.select("url", "fetched_at"), ["url"])
+            .groupBy("filename")
+            .agg(F.max_by("fetched_at", "source_key").alias("received_at"))
+        )
+
+    def _chosen(self) -> DataFrame:
         body = delivered_body()
         answer = F.struct(
             "fetched_at",
@@ -67,7 +82,7 @@ class RecordedResponses:
         )
         chosen = F.max(answer) if self.newest else F.min(answer)
         per_url = self.responses.groupBy("url").agg(chosen.alias("answer"))
-        return per_url.select("url", "answer.*").drop("fetched_at")
+        return per_url.select("url", "answer.*")
 
     def contents(self, files: DataFrame) -> DataFrame:
         """What tasks need to write the files: here, the bodies themselves.
@@ -83,13 +98,17 @@ class RecordedResponses:
 Origin = Network | RecordedResponses
 
 
-def ingest(manifest: DataFrame, bronze_dir: str, origin: Origin = Network()) -> DataFrame:
+def ingest(
+    manifest: DataFrame, bronze_dir: str, origin: Origin = Network(), must_write: bool = False
+) -> DataFrame:
     """Store every source of ``manifest`` in ``bronze_dir`` and report on each.
 
     ``status`` is ``fetch_failed`` unless the host answered 200, ``write_failed`` if the filename
     cannot name a file directly in the folder or the write fails, and otherwise ``ok``. A failed
     source stops no other and leaves its earlier file alone. Where sources share a filename, the
     file gets the body of the greatest ``source_key`` that was fetched. Running again is safe.
+
+    A caller that will not read the report passes ``must_write``, to have storage errors raised.
     """
     drafts_folder = TemporaryFolder(manifest.sparkSession, bronze_dir, "_incoming")
     drafts = drafts_folder.uri.rpartition("/")[2]
@@ -109,7 +128,10 @@ def ingest(manifest: DataFrame, bronze_dir: str, origin: Origin = Network()) ->
         drafts_folder.remove()
 
     if measures(unwritten).n_rows:
-        logger.warning("Some files could not be written, such as: %s", unwritten.first()["error"])
+        message = f"Some files could not be written, such as: {unwritten.first()['error']}"
+        if must_write:
+            raise OSError(message)
+        logger.warning(message)
         sources = lookup(sources, unwritten, ["filename"], "left")
         storable &= F.col("error").isNull()
     status = (

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mansard.schemas import HOUSING_COLUMNS, HOUSING_LABELS, HOUSING_TOTAL, REGISTER_COLUMNS
-from mansard.session import MAX_BROADCAST_BYTES, MIN_CUT_FILE_BYTES, MIN_HOT_GROUP_ROWS
+from mansard.session import (
+    MAX_BROADCAST_BYTES,
+    MIN_CUT_FILE_BYTES,
+    MIN_HOT_GROUP_ROWS,
+    MIN_SCAN_FILE_BYTES,
+)
 from mansard.sources import inputs
 
 TABLES = ("register", "revisions", "housing", "census", "manifest", "responses")
@@ -24,6 +29,7 @@ TABLES = ("register", "revisions", "housing", "census", "manifest", "responses")
 STRAINED = {
     MIN_HOT_GROUP_ROWS.key: "3",
     MIN_CUT_FILE_BYTES.key: "2000",
+    MIN_SCAN_FILE_BYTES.key: "0",
     MAX_BROADCAST_BYTES.key: "0",
 }
 HOSTILE = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Kiritimati"}
@@ -149,9 +155,9 @@ def housing_file(rows: Sequence[dict], columns=HOUSING_COLUMNS, **dialect) -> by
     return csv_bytes(labels, cells, delimiter=";", **dialect)
 
 
-def zip_file(members: Mapping[str, bytes]) -> bytes:
+def zip_file(members: Mapping[str, bytes], compression: int = zipfile.ZIP_STORED) -> bytes:
     packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
+    with zipfile.ZipFile(packed, "w", compression) as archive:
         for name, content in members.items():
             archive.writestr(name, content)
     return packed.getvalue()
