@@ -6,8 +6,8 @@ from mansard.functions import cells
 from mansard.operators.column_types import blank_missing, distinct_by_value, read_declared
 from mansard.schemas import HOUSING_TOTAL, PARIS_DISTRICTS
 from mansard.sources import inputs
+from mansard.sources.releases import CsvTable
 from mansard.sources.scratch import output_folder
-from mansard.sources.tables import CsvTable
 
 DWELLINGS = "nb_logmt_total_finance"
 FUNDING_SCHEMES = ("nb_plai", "nb_plus", "nb_pls")

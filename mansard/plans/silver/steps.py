@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from mansard.functions import cells, numbers
 from mansard.plans.silver.housing import DWELLINGS, dwellings, has_valid_district
-from mansard.plans.silver.run import SilverLayer, silver_folder
+from mansard.plans.silver.run import SilverLayer
 from mansard.plans.silver.transactions import (
     SILVER_COLUMNS,
+    distinct_sales,
     district_error,
     kept_rows,
     read_sale_columns,
@@ -22,6 +23,8 @@ from mansard.plans.silver.transactions import (
 from mansard.schemas import HOUSING_TOTAL
 from mansard.sources import inputs
 from mansard.sources.datasets import TRANSACTIONS
+from mansard.sources.scratch import materialize, output_folder
+from mansard.sources.tables import publish
 
 
 def _identifier(name: str) -> Column:
@@ -100,9 +103,16 @@ def published_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def written_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the published columns of the silver sales as CSV, and read them back."""
-    silver = SilverLayer(spark, silver_folder(spark, out_dir))
-    return silver.rows_of(silver.store(TRANSACTIONS, published_columns(spark, data_dir)))
+    """Export the published columns of the silver sales as CSV, and read them back.
+
+    Sales with an unreadable district are set aside in the table ``reports/unexported_sales``.
+    """
+    out_dir, is_unreadable = output_folder(spark, out_dir), F.col("arrondissement").isNull()
+    sales = materialize(distinct_sales(inputs.register(spark, data_dir)))
+    publish(sales.where(is_unreadable), f"{out_dir}/reports/unexported_sales")
+    export = SilverLayer(spark, f"{out_dir}/exports")
+    cleaned = sales.where(~is_unreadable).select(*SILVER_COLUMNS)
+    return export.rows_of(export.store(TRANSACTIONS, cleaned))
 
 
 def valid_district_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +128,19 @@ def renamed_housing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say, without deduplicating or writing, whether both silver tables would get rows."""
-    sales = kept_rows(inputs.register(spark, data_dir)).select(F.lit(True).alias("is_sale"))
-    records = inputs.housing(spark, data_dir).where(has_valid_district()).select(F.lit(False))
+    """Say, without deduplicating or writing, whether both silver tables would get rows.
+
+    Neither would if a kept sale has an unreadable district, since that stops the run.
+    """
+    aborts = cells.district("code_commune").isNull().alias("aborts")
+    sales = kept_rows(inputs.register(spark, data_dir)).select(F.lit(True).alias("is_sale"), aborts)
+    records = inputs.housing(spark, data_dir).where(has_valid_district())
     return (
-        sales.union(records)
+        sales.union(records.selectExpr("false AS is_sale", "false AS aborts"))
         .agg(
             (F.count_if("is_sale") > 0).alias("has_transactions"),
             (F.count_if(~F.col("is_sale")) > 0).alias("has_social_housing"),
+            (F.count_if("aborts") > 0).alias("would_abort"),
         )
-        .withColumn("ready", F.col("has_transactions") & F.col("has_social_housing"))
+        .withColumn("ready", F.expr("has_transactions AND has_social_housing AND NOT would_abort"))
     )

@@ -9,11 +9,16 @@ class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         relative = self._path_class(str(path))
         self._fs = relative.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(relative)
         self.uri: str = self._path.toString()
+        self._exit_hooks = self._fs
+        if self.uri.startswith("file:"):
+            # Otherwise a hidden checksum file would follow every file, for other tools to trip on.
+            self._fs = self._fs.getRawFileSystem()
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
@@ -43,14 +48,37 @@ class Folder:
 
     def add_text(self, name: str, content: str) -> None:
         """Add a small text file that appears whole or not at all. It must not exist yet."""
-        draft, target = self._child(f".{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = self._draft(content)
+        if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.uri}/{name} was written by someone else")
+
+    def put_text(self, name: str, content: str) -> None:
+        """Write a small text file anew, in one step."""
+        self.put(name, self, self._draft(content))
+
+    def put(self, name: str, source: "Folder", source_name: str) -> None:
+        """Make a file of another folder the new content of the file ``name``, in one step."""
+        paths = source._child(source_name), self._child(name)
+        if not self._fs.rename(*paths):
+            # Most file systems rename onto an existing file only when asked to in this way.
+            overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(*paths, overwrite)
+
+    def copy(self, name: str, copy_name: str) -> None:
+        """Copy a small file within the folder."""
+        source, target = self._child(name), self._child(copy_name)
+        self._hadoop.FileUtil.copy(self._fs, source, self._fs, target, False, self._fs.getConf())
+
+    def _draft(self, content: str) -> str:
+        name = f".{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(bytearray(content.encode()))
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.uri}/{name} was written by someone else")
+        return name
 
 
 class TemporaryFolder(Folder):
@@ -70,4 +98,4 @@ class TemporaryFolder(Folder):
 
     def remove_on_exit(self) -> None:
         """Delete the folder when the application ends."""
-        self._fs.deleteOnExit(self._path)
+        self._exit_hooks.deleteOnExit(self._path)

@@ -6,9 +6,9 @@ planner true sizes. Each application works in a subfolder of its own, which goes
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -108,6 +108,13 @@ def materialize(rows: DataFrame, **counts: Column) -> DataFrame:
     return stored
 
 
+def stored_alone(spark: SparkSession, build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``build`` returns, and free every intermediate result made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build(*arguments).select("*"))
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of :func:`materialize` that nothing will read again."""
     for stored in tables:

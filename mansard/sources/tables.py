@@ -4,8 +4,11 @@ Spark's overwrite mode deletes the old output before the new one exists. Here ev
 new subfolder instead, and counts only once a small marker in ``_commits`` names it. Readers see a
 write whole or not at all, also on object stores, which cannot rename folders. A table has one
 writer at a time. Nothing is ever deleted: :meth:`Table.unused_folders` tells what can go.
+
+Tables that other tools must find at one fixed path are in :mod:`mansard.sources.releases`.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Sequence
@@ -16,9 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mansard.functions.cells import quoted
 from mansard.functions.numbers import fails
-from mansard.sources.csv_files import read_csv, write_csv
 from mansard.sources.folders import Folder
 from mansard.sources.literals import small_table
 
@@ -33,6 +34,15 @@ class Commit:
     replaces_table: bool
     batch: str | None = None
     partition: str | None = None
+    sources: Sequence[str] = ()
+
+
+def _marker(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _batch_marker(batch: str) -> str:
+    return f"{hashlib.sha256(batch.encode()).hexdigest()}.json"
 
 
 class Table:
@@ -46,23 +56,47 @@ class Table:
         self.schema = schema
         self.path = str(path)
         self._markers = Folder(spark, f"{path}/_commits")
-        self._known: list[Commit] = []
+        self._batches = Folder(spark, f"{path}/_batches")
+        self._known: dict[int, Commit] = {}
+
+    def version(self) -> int:
+        """The number of finished writes, found by bisection rather than by listing them."""
+        found, stride = max(self._known, default=0), 1
+        while self._markers.holds(_marker(found + stride)):
+            found, stride = found + stride, stride * 2
+        while stride := stride // 2:
+            found += stride * self._markers.holds(_marker(found + stride))
+        return found
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        while self._markers.holds(marker := f"{self._next_number()}.json"):
-            self._known.append(Commit(**json.loads(self._markers.read_text(marker))))
-        return list(self._known)
+        """The whole history of finished writes, oldest first. No read or write needs it."""
+        return [self._read_commit(number) for number in range(1, self.version() + 1)]
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now: the last replacement and all that followed."""
-        commits = self.commits()
-        replacements = [index for index, commit in enumerate(commits) if commit.replaces_table]
-        return commits[max(replacements, default=0) :]
+        live = []
+        for number in range(self.version(), 0, -1):
+            live.append(self._read_commit(number))
+            if live[-1].replaces_table:
+                break
+        return live[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return self._markers.holds(_marker(1))
+
+    def finished(self, batch: str) -> Commit | None:
+        """The write of that name, if it has finished."""
+        for commit in self.live_commits():
+            if commit.batch == batch:
+                return commit
+        if self._batches.holds(name := _batch_marker(batch)):
+            return Commit(**json.loads(self._batches.read_text(name)))
+        return None
+
+    def sources(self) -> set[str]:
+        """What the writes that make up the table said they were made from."""
+        return {source for commit in self.live_commits() for source in commit.sources}
 
     def finished_batches(self) -> set[str]:
         """The names of the batches that were written in full."""
@@ -86,38 +120,47 @@ class Table:
             raise FileNotFoundError(f"Nothing has been written to the table {self.path}")
         return small_table(self.spark, [], self.schema)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> Commit:
+    def replace(
+        self, rows: DataFrame, batch: str | None = None, sources: Sequence[str] = ()
+    ) -> Commit:
         """Make ``rows`` the whole table, unless a write named ``batch`` has finished before."""
-        return self._commit(rows, replaces_table=True, batch=batch)
+        return self._commit(rows, replaces_table=True, batch=batch, sources=sources)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> Commit:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, sources: Sequence[str] = ()
+    ) -> Commit:
         """Add ``rows``, unless a write named ``batch`` has finished before."""
-        return self._commit(rows, replaces_table=False, batch=batch)
+        return self._commit(rows, replaces_table=False, batch=batch, sources=sources)
 
-    def _next_number(self) -> str:
-        return f"{len(self._known) + 1:08d}"
+    def _read_commit(self, number: int) -> Commit:
+        if number not in self._known:
+            self._known[number] = Commit(**json.loads(self._markers.read_text(_marker(number))))
+        return self._known[number]
 
     def _commit(
-        self,
-        rows: DataFrame,
-        replaces_table: bool,
-        batch: str | None = None,
-        partition: str | None = None,
+        self, rows: DataFrame, replaces_table: bool, batch: str | None = None, **details
     ) -> Commit:
-        for commit in self.commits():
-            if batch is not None and commit.batch == batch:
-                return commit
-        number = self._next_number()
-        folder, observation = f"{number}-{uuid.uuid4().hex[:8]}", Observation()
+        if batch is not None and (earlier := self.finished(batch)):
+            return earlier
+        number = self.version() + 1
+        folder, observation = f"{number:08d}-{uuid.uuid4().hex[:8]}", Observation()
         counted = self._arranged(rows).observe(observation, F.count("*").alias("n"))
         self._write(counted, f"{self.path}/{folder}")
+        if replaces_table:
+            self._remember_batches()
         commit = Commit(
-            folder, rows.schema.json(), observation.get["n"], replaces_table, batch, partition
+            folder, rows.schema.json(), observation.get["n"], replaces_table, batch, **details
         )
-        self._markers.add_text(f"{number}.json", json.dumps(asdict(commit)))
-        self._known.append(commit)
+        self._markers.add_text(_marker(number), json.dumps(asdict(commit)))
+        self._known[number] = commit
         return commit
 
+    def _remember_batches(self) -> None:
+        """File the live batches by name, where they are found once the table has been replaced."""
+        for commit in self.live_commits():
+            if commit.batch and not self._batches.holds(name := _batch_marker(commit.batch)):
+                self._batches.add_text(name, json.dumps(asdict(commit)))
+
     def _combine(self, commits: list[Commit]) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(commits[-1].schema))
         return self._scan([f"{self.path}/{commit.folder}" for commit in commits], schema)
@@ -132,18 +175,6 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-class CsvTable(Table):
-    """A table kept as UTF-8 comma CSV with a header. A whole double is written without ``.0``."""
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        doubles = [name for name, kind in rows.dtypes if kind == "double"]
-        short = {name: F.regexp_replace(quoted(name), r"\.0\z", "") for name in doubles}
-        write_csv(rows.withColumns(short) if short else rows, folder)
-
-    def _scan(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        return read_csv(self.spark, folders, schema)
-
-
 class SplitTable(Table):
     """Several tables written together: the expression ``part`` names the one each row goes to."""
 
@@ -169,7 +200,7 @@ class SplitTable(Table):
 
     def _scan(self, folders: list[str], schema: T.StructType) -> DataFrame:
         reader = self.spark.read.schema(schema.add(self._PART, T.StringType()))
-        return reduce(DataFrame.unionByName, map(reader.parquet, folders))
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
 
 
 class PartitionedTable(SplitTable):
@@ -220,7 +251,7 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        schema: T.StructType | None = None,
+        schema: T.StructType | str | None = None,
         max_writes: int = 32,
     ):
         self.log = Table(spark, path, schema)
@@ -266,7 +297,7 @@ class KeyedTable:
             self.replace(self.read())
 
     def _stamped(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        version = len(self.log.commits())
+        version = self.log.version()
         return rows.withColumns({self._VERSION: F.lit(version), self._DELETED: F.lit(deleted)})
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from mansard.sources import inputs
 from mansard.sources.landing import Network, ingest
+from mansard.sources.releases import CsvTable
 from mansard.sources.scratch import materialize, measures
-from mansard.sources.tables import CsvTable
 from tests.builders import frame, source
 
 

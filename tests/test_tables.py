@@ -6,15 +6,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from mansard.sources.folders import Folder
 from mansard.sources.literals import small_table
+from mansard.sources.releases import CsvTable
 from mansard.sources.scratch import (
     CHECKPOINT_DIR,
     materialize,
     measures,
+    release,
     scratch_scope,
     shared_folder,
 )
-from mansard.sources.tables import CsvTable, KeyedTable, PartitionedTable, Table
+from mansard.sources.tables import KeyedTable, PartitionedTable, Table
 from tests.comparison import assert_rows
 
 
@@ -53,6 +56,22 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
     assert_rows(Table(spark, tmp_path).read(), [("a", 1), ("b", 1)])
 
 
+def test_opening_a_table_reads_only_the_writes_since_it_was_replaced(spark, tmp_path, monkeypatch):
+    for number in range(6):
+        Table(spark, tmp_path).replace(spark.range(number), f"batch {number}")
+    Table(spark, tmp_path).append(spark.range(1))
+    markers_read, read_text = [], Folder.read_text
+
+    def counting(folder: Folder, name: str) -> str:
+        markers_read.append(name)
+        return read_text(folder, name)
+
+    monkeypatch.setattr(Folder, "read_text", counting)
+    table = Table(spark, tmp_path)
+    assert table.read().count() == 6 and len(markers_read) == 2
+    assert table.replace(spark.range(9), "batch 2").n_rows == 2 and table.version() == 7
+
+
 def test_reading_an_unwritten_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()
@@ -65,7 +84,7 @@ def test_csv_tables_are_read_alike_by_spark_and_by_standard_readers(spark, tmp_p
     table.replace(small_table(spark, rows, "first string, last string"))
     assert_rows(table.read(), rows)
     parsed = []
-    for path in Path(table.folders()[0]).glob("*.csv"):
+    for path in Path(table.path).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as text:
             header, *records = csv.reader(text)
         assert header == ["first", "last"]
@@ -115,6 +134,15 @@ def test_a_scope_removes_only_what_was_made_within_it(spark):
     assert outside.count() == 3 and materialize(spark.range(1)).count() == 1
 
 
+def test_release_frees_only_intermediate_results(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    stored = materialize(own)
+    release(own, stored)
+    assert not any(Path(uri.removeprefix("file://")).exists() for uri in stored.inputFiles())
+    assert own.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(conf: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
