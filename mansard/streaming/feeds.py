@@ -1,6 +1,7 @@
 """Where the streams come from and where they go."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,24 @@ def replay(
 ) -> DataFrame:
     """All rows of an input table as a stream of several batches.
 
-    A table of many files is streamed where it lies. One with too few is first dealt into more, once
-    per ``job_dir``, so that a restarted stream finds the files it has already seen.
+    On every start, the table's new files are dealt into an inbox that records where its rows came
+    from, and the stream watches all that the inbox holds. As with any file stream, rows must arrive
+    in new files. To stream a folder of many files where it lies, use :func:`watch_folder`.
     """
-    rows, folder = table(spark, data_dir).select(*columns), table.path(data_dir)
-    n_files = len(rows.inputFiles())
+    rows = table(spark, data_dir).select(*columns)
     turn = F.pmod(F.monotonically_increasing_id(), F.lit(REPLAY_BATCHES))
     inbox = SplitTable(spark, f"{job_dir}/inbox", turn)
-    if n_files < REPLAY_BATCHES or inbox.exists():
-        inbox.append(rows, batch="replay")
-        folder, n_files = inbox.folders()[0], len(inbox.read().inputFiles())
-    files_per_batch = min(n_files // REPLAY_BATCHES, MAX_FILES_PER_TASK * task_count(spark))
-    return watch_folder(spark, folder, rows.schema, max(1, files_per_batch))
+    paths = {uri[uri.rindex(table.path("")) :]: unquote(uri) for uri in rows.inputFiles()}
+    new = sorted(paths.keys() - inbox.sources())
+    if new or not inbox.exists():
+        delivery = spark.read.schema(rows.schema).parquet(*map(paths.get, new))
+        inbox.append(delivery, sources=new)
+
+    last_dealt = spark.read.schema(rows.schema).parquet(inbox.folders()[-1]).inputFiles()
+    files_per_batch = min(len(last_dealt) // REPLAY_BATCHES, MAX_FILES_PER_TASK * task_count(spark))
+    # Only finished writes are named, so the files of a stopped one never enter the stream.
+    finished = ",".join(commit.folder for commit in inbox.live_commits())
+    return watch_folder(spark, f"{inbox.path}/{{{finished}}}", rows.schema, max(1, files_per_batch))
 
 
 def on_each_batch(
@@ -64,7 +71,7 @@ def upserting(changes: DataFrame, job_dir: str, table: KeyedTable) -> DataStream
     """Upsert each batch of changed rows into ``table`` exactly once."""
 
     def upsert(batch: DataFrame, name: str) -> None:
-        if name in table.log.finished_batches():
+        if table.log.finished(name):
             # The rows were stored before a stop, but Spark saves its state only as they are read.
             batch.write.format("noop").mode("append").save()
         else:

@@ -5,75 +5,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mansard.functions.numbers import fails
+from mansard.operators.repeats import without_repeats
 from mansard.operators.skew import lookup
 from mansard.sources import inputs
 from mansard.sources.landing import delivered_body
 from mansard.sources.scratch import materialize, output_folder
-from mansard.sources.tables import KeyedTable, Table
+from mansard.sources.tables import KeyedTable
 from mansard.streaming.feeds import catch_up, on_each_batch, replay
 
-_ANSWER = "url string, turn struct<fetched_at: timestamp, response_id: long>, edition string"
+_TURN = "struct<fetched_at: timestamp, response_id: long>"
+_TALLY = f"url string, n_answers long, n_failures long, n_editions long, last_success {_TURN}"
+_FAILURE = f"url string, turn {_TURN}"
 
 
 class SourceHealth:
-    """A health row per source, kept up to date from a log of the answers without their bodies.
+    """A health row per source, kept up to date without a log of the answers.
 
-    A success that arrives late can end a failure streak anywhere, so no fixed-size state would do.
-    Each batch is logged, and the urls it mentions are assessed again from the log.
+    Each url has a tally, and the stream's own state knows which editions it has seen. A success that
+    arrives late can end a failure streak anywhere, so the failures since the last success are kept
+    too, until one follows them.
     """
 
     def __init__(self, manifest: DataFrame, job_dir: str):
-        self.job_dir = job_dir
+        spark, self.job_dir = manifest.sparkSession, job_dir
         self.sources = manifest.select("source_key", "url")
-        self.answers = Table(manifest.sparkSession, f"{job_dir}/answers", _ANSWER)
-        self.health = KeyedTable(manifest.sparkSession, f"{job_dir}/health", ["source_key"])
+        self.tallies = KeyedTable(spark, f"{job_dir}/tallies", ["url"], _TALLY)
+        self.streaks = KeyedTable(spark, f"{job_dir}/streaks", ["url", "turn"], _FAILURE)
+        self.health = KeyedTable(spark, f"{job_dir}/health", ["source_key"])
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """Bring every source of the manifest up to date, and return the stream that goes on."""
-        edition = F.sha2(delivered_body(), 256)
-        answers = responses.select(
-            "url", F.struct("fetched_at", "response_id").alias("turn"), edition.alias("edition")
+        turn, body = F.struct("fetched_at", "response_id"), delivered_body()
+        answers = responses.select("url", turn.alias("turn"), body.isNull().alias("failed"))
+        editions = responses.where(body.isNotNull()).select("url", F.sha2(body, 256).alias("body"))
+        events = answers.unionByName(without_repeats(editions), allowMissingColumns=True)
+        self.health.replace(self._per_source(self.tallies.read(), self.streaks.read(), "left"))
+        return on_each_batch(events, self.job_dir, self._apply)
+
+    def _apply(self, events: DataFrame, batch: str) -> None:
+        """After a stop, the steps that were stored are skipped and the others come out the same."""
+        events = materialize(events)
+        added = materialize(_tally(events))
+        self.tallies.upsert(_summed(added.unionByName(self.tallies.read(wanted=added))), batch)
+
+        tallies = materialize(self.tallies.read(wanted=added))
+        arrived = events.where("failed").selectExpr("url", "turn", "true AS is_new")
+        known = self.streaks.read().withColumn("is_new", F.lit(False)).unionByName(arrived)
+        is_open = fails(F.col("turn") < F.col("last_success"))
+        failures = materialize(
+            lookup(known, tallies, ["url"])
+            .groupBy("url", "turn", is_open.alias("is_open"))
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
-        self.health.replace(self._per_source(self.answers.read(), "left"))
-        return on_each_batch(answers, self.job_dir, self._apply)
-
-    def _apply(self, answers: DataFrame, batch: str) -> None:
-        self.answers.append(answers, batch)
-        urls = answers.select("url").distinct()
-        history = lookup(self.answers.read(), urls, ["url"], "left_semi", store=False)
-        self.health.upsert(self._per_source(history, "inner"), batch)
-        if len(self.answers.folders()) > self.health.max_writes:
-            self.answers.replace(self.answers.read())
-
-    def _per_source(self, answers: DataFrame, how: str) -> DataFrame:
-        return lookup(self.sources, _assess(answers), ["url"], how).drop("url").fillna(0)
-
-
-def _assess(answers: DataFrame) -> DataFrame:
-    """The health of each url, given all of its answers."""
-    failed = F.col("edition").isNull()
-    per_url = materialize(
-        answers.groupBy("url").agg(
-            F.count("*").alias("n_answers"),
-            F.count_if(failed).alias("n_failures"),
-            F.max(F.when(~failed, F.col("turn"))).alias("last_success"),
-            F.count_distinct("edition").alias("n_editions"),
+        self.streaks.upsert(
+            failures.where("is_open AND is_new").select("url", "turn"),
+            batch,
+            deletes=failures.where("NOT is_open AND NOT is_new"),
         )
+        self.health.upsert(self._per_source(tallies, failures.where("is_open"), "inner"), batch)
+
+    def _per_source(self, tallies: DataFrame, streaks: DataFrame, how: str) -> DataFrame:
+        lengths = streaks.groupBy("url").agg(F.count("*").alias("failure_streak"))
+        per_url = tallies.join(lengths, "url", "left").select(
+            "url",
+            "n_answers",
+            "n_failures",
+            F.col("last_success.fetched_at").alias("last_success_at"),
+            "failure_streak",
+            "n_editions",
+        )
+        return lookup(self.sources, per_url, ["url"], how).drop("url").fillna(0)
+
+
+def _tally(events: DataFrame) -> DataFrame:
+    """An event is either an answer, with its ``turn``, or the first sighting of a ``body``."""
+    return events.groupBy("url").agg(
+        F.count("turn").alias("n_answers"),
+        F.count_if("failed").alias("n_failures"),
+        F.count("body").alias("n_editions"),
+        F.max(F.when(~F.col("failed"), F.col("turn"))).alias("last_success"),
     )
-    streaks = (
-        lookup(answers.where(failed), per_url, ["url"])
-        .where(fails(F.col("turn") < F.col("last_success")))
-        .groupBy("url")
-        .agg(F.count("*").alias("failure_streak"))
-    )
-    return per_url.join(streaks, "url", "left").select(
-        "url",
-        "n_answers",
-        "n_failures",
-        F.col("last_success.fetched_at").alias("last_success_at"),
-        "failure_streak",
-        "n_editions",
-    )
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("n_answers", "n_failures", "n_editions")]
+    return tallies.groupBy("url").agg(*counts, F.max("last_success").alias("last_success"))
 
 
 def stream_source_health(

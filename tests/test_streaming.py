@@ -1,5 +1,6 @@
 """Streams that are stopped at their most delicate moment and started again."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from mansard.specifications import specification
 from mansard.streaming.register import stream_clean_transactions
 from tests.builders import arrow_table, instant, sale
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.test_specifications import SAME_ROWS_AS
 
 
 @pytest.mark.parametrize(
@@ -64,3 +66,25 @@ def test_cleaning_remembers_sales_across_restarts_and_sets_bad_districts_aside(s
     assert_rows(cleaned_prices(), [(1.0,), (2.0,), (3.0,)])
     stored = spark.read.parquet(str(tmp_path / "out/streams/clean_transactions/sales"))
     assert_rows(stored.where(stored.verdict == UNREADABLE).select("code_commune"), [("751XX",)])
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_clean_transactions", inputs.register),
+        ("stream_district_month_prices", inputs.register),
+        ("stream_late_rows", inputs.register),
+        ("stream_housing_totals", inputs.housing),
+        ("stream_revision_state", inputs.revisions),
+        ("stream_source_health", inputs.responses),
+    ],
+)
+def test_a_stream_started_on_one_file_takes_in_later_ones(spark, awkward_dir, tmp_path, name, table):
+    data_dir, rows = tmp_path / "new data", pq.read_table(table.path(awkward_dir))
+    Path(table.path(data_dir)).mkdir(parents=True)
+    shutil.copy(inputs.manifest.path(awkward_dir), data_dir)
+    for part in (0, 1):
+        pq.write_table(rows[part::2], f"{table.path(data_dir)}/{part}.parquet")
+        result = JOBS[name](spark, str(data_dir), tmp_path / "out")
+    assert_matches_sql(result, specification(SAME_ROWS_AS.get(name, name)), awkward_dir)
+    assert len(list(tmp_path.glob("out/streams/*/checkpoint/commits/[0-9]*"))) >= 6
