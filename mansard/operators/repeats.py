@@ -1,9 +1,10 @@
-"""Removing repeated rows from tables and from streams."""
+"""Removing repeated rows from tables and from streams, and recognising a repeated table."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
@@ -21,3 +22,9 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         rows = rows.mapInArrow(thinned, rows.schema)
     return rows.dropDuplicates()
+
+
+def edition(columns: Sequence[str]) -> Column:
+    """An aggregate: a text that stays the same for as long as the rows do, in whatever order."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws("/", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)")))

@@ -1,9 +1,12 @@
 """Growing the silver sales delivery by delivery instead of rebuilding them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.dates import utc_day
+from mansard.operators.repeats import edition
 from mansard.plans.silver.transactions import (
     CLEANED,
     SILVER_COLUMNS,
@@ -19,6 +22,9 @@ from mansard.sources.literals import small_table
 from mansard.sources.scratch import output_folder
 from mansard.sources.tables import SplitTable
 
+# Marks a batch that came after one of a later year, and may so bring a held sale's year forward.
+_OUT_OF_ORDER = "out of order"
+
 
 class IncrementalSales:
     """A silver table that takes each sale once, however often and however late it is sent.
@@ -30,33 +36,50 @@ class IncrementalSales:
     def __init__(self, spark: SparkSession, path: str):
         self.table = SplitTable(spark, path, district_verdict())
 
-    def load(self, delivery: DataFrame, year: int, batch: str | None = None) -> None:
-        """Append the sales that the table lacks, unless this ``batch`` (or year) is finished."""
+    def load(
+        self, delivery: DataFrame, year: int, batch: str | None = None, sources: Sequence[str] = ()
+    ) -> None:
+        """Append the sales that have not arrived by ``year``, unless this ``batch`` is finished."""
         sales = kept_rows(delivery).distinct().withColumn("identity", F.struct(*SALE_COLUMNS))
-        if self.table.exists():
-            sales = sales.join(self.table.read().select("identity"), "identity", "left_anti")
         rows = with_derived_columns(sales).select(
             *SILVER_COLUMNS, F.lit(year).alias("batch_year"), "identity"
         )
-        self.table.append(rows, batch or str(year))
+        if self.table.exists():
+            held, is_later = self.table.read(), F.col("batch_year") > year
+            rows = rows.join(held.where(~is_later), "identity", "left_anti").select(*rows.columns)
+            if not held.where(is_later).isEmpty():
+                sources = [*sources, _OUT_OF_ORDER]
+        self.table.append(rows, batch, sources)
 
     def load_by_year(self, register: DataFrame) -> None:
-        """Load one batch per UTC year of arrival, oldest first, resuming after finished ones."""
+        """Load one batch per UTC year of arrival, oldest first, resuming after finished ones.
+
+        A year that has had more arrivals since it was loaded gets a further batch for what is new.
+        """
         arrival = F.col("received_at")
-        years = [year for (year,) in register.select(F.year(utc_day(arrival))).distinct().collect()]
-        for year in sorted(years):
-            in_year = (arrival >= _new_year(year)) & (arrival < _new_year(year + 1))
-            self.load(register.where(in_year), year)
+        editions = register.groupBy(F.year(utc_day(arrival))).agg(edition(["received_at"]))
+        for year, content in sorted(editions.collect()):
+            if (source := f"{year} as {content}") not in self.table.sources():
+                in_year = (arrival >= _new_year(year)) & (arrival < _new_year(year + 1))
+                batch = source if self.table.finished(str(year)) else str(year)
+                self.load(register.where(in_year), year, batch, [source])
 
     def read(self) -> DataFrame:
-        """The silver sales, each with the year of the batch that first brought it."""
+        """The silver sales, each with the earliest year whose batch brought it."""
         if not self.table.exists():
             return small_table(self.table.spark, [], f"{SILVER_SCHEMA}, batch_year int")
-        return self.table.read_part(CLEANED).drop("identity")
+        return self._first_arrivals(CLEANED).drop("identity")
 
     def set_aside(self) -> DataFrame:
         """The sales that passed the filters but have no readable district."""
-        return self.table.read_part(UNREADABLE).select("identity.*", "batch_year")
+        return self._first_arrivals(UNREADABLE).select("identity.*", "batch_year")
+
+    def _first_arrivals(self, part: str) -> DataFrame:
+        rows = self.table.read_part(part)
+        if _OUT_OF_ORDER not in self.table.sources():
+            return rows
+        first = F.min("batch_year").alias("batch_year")
+        return rows.groupBy(*SILVER_COLUMNS, "identity").agg(first).select(*rows.columns)
 
 
 def _new_year(year: int) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mansard.functions import cells
 from mansard.functions.numbers import is_positive
+from mansard.operators.repeats import edition
 from mansard.operators.skew import lookup
 from mansard.plans.market.districts import DISTRICT_YEAR
 from mansard.plans.market.medians import median_prices
@@ -52,6 +53,11 @@ def _standing(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("is_deleted")).drop("is_deleted")
 
 
+def revised_register(register: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The raw rows of the register as they stand after the revisions."""
+    return _standing(_with_withdrawals(register, revisions, newest_revisions(revisions)))
+
+
 class StoredRegister:
     """The register as a table that takes corrections without being rewritten.
 
@@ -63,29 +69,29 @@ class StoredRegister:
         self.table = Table(spark, path)
 
     def create(self, register: DataFrame) -> None:
-        """Start the table afresh from the register as it was published."""
+        """Store the register as it is published, unless it is held. Merged revisions stay."""
+        (content,) = register.agg(edition(register.columns)).first()
+        if content in self.table.sources():
+            return
         unrevised = {"revision_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-        self.table.replace(register.withColumns(unrevised))
+        rows = register.withColumns(unrevised)
+        if self.table.exists():
+            rows = rows.unionByName(self.table.read().dropna(subset="revision_id"))
+        self.table.replace(rows, sources=[content])
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply the revisions that are newer than what is held. Each must be delivered whole."""
-        stored = self.table.read()
-        held = (
-            stored.dropna(subset="revision_id")
-            .groupBy(*DEED)
-            .agg(F.max("revision_id").alias("held"))
-        )
-        newer = (
-            newest_revisions(revisions)
-            .join(held, DEED, "left")
-            .where(F.col("held").isNull() | (F.col("newest.revision_id") > F.col("held")))
-            .drop("held")
-        )
-        self.table.append(_winning_rows(revisions, newer).select(*stored.columns))
+        """Apply the revisions that are newer than what is held, and complete those that are held.
+
+        A revision may come in parts. Of a row that is delivered again, only further copies count.
+        """
+        held = self.table.read().dropna(subset="revision_id")
+        delivered = revisions.select(*held.columns)
+        winning = _winning_rows(delivered, newest_revisions(delivered.union(held)))
+        self.table.append(winning.select(*held.columns).exceptAll(held))
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
-        self.table.replace(self._current())
+        self.table.replace(self._current(), sources=sorted(self.table.sources()))
 
     def read(self) -> DataFrame:
         """The corrected register; ``revision_id`` is null on rows that were never revised."""
@@ -102,8 +108,7 @@ def transactions_revision_merge(
 ) -> DataFrame:
     """Merge the corrections into the stored register: replace, insert and delete deeds."""
     stored = StoredRegister(spark, f"{output_folder(spark, out_dir)}/silver/register")
-    if not stored.table.exists():
-        stored.create(inputs.register(spark, data_dir))
+    stored.create(inputs.register(spark, data_dir))
     stored.merge(inputs.revisions(spark, data_dir))
     readers = {
         "id_mutation": cells.text,

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 from mansard.plans.changes.incremental import IncrementalSales
 from mansard.plans.changes.programmes import CurrentProgrammes, housing_latest_merge
-from mansard.plans.changes.revisions import DistrictPrices, StoredRegister
+from mansard.plans.changes.revisions import (
+    DistrictPrices,
+    StoredRegister,
+    transactions_revision_merge,
+)
 from mansard.sources import inputs
 from tests.builders import frame, instant, programme, restatement, sale, withdrawal, write_tables
 from tests.comparison import assert_rows, rows_of
@@ -35,6 +39,37 @@ def test_an_incremental_load_resumes_after_a_stop(spark, tmp_path):
         assert_rows(sales.set_aside().select("code_commune", "batch_year"), [("751XX", 2023)])
 
 
+def test_rows_added_to_a_loaded_year_reach_the_table(spark, tmp_path):
+    def arriving(price: int, day: str) -> dict:
+        return sale(price=price, area=1, received_at=instant(day))
+
+    rows = [arriving(1, "2021-02-01"), arriving(2, "2022-02-01")]
+    sales = IncrementalSales(spark, str(tmp_path))
+    sales.load_by_year(frame(spark, inputs.register, rows))
+    rows += [arriving(3, "2022-11-01"), arriving(1, "2022-11-01"), arriving(2, "2021-11-01")]
+    for _ in ("with the new rows", "unchanged"):
+        sales.load_by_year(frame(spark, inputs.register, rows))
+        found = sales.read().select("prix_m2", "batch_year")
+        assert_rows(found, [(1.0, 2021), (2.0, 2021), (3.0, 2022)])
+        assert sales.table.version() == 4
+
+
+def test_a_revision_in_parts_and_a_grown_register_are_merged_in_full(spark, tmp_path):
+    one, two, three = (restatement(5, "a", price=price) for price in (1, 2, 3))
+    runs = [
+        ([sale("a", 0)], [one, restatement(6, "b")]),
+        ([sale("a", 0)], [two, withdrawal(6, "b")]),
+        ([sale("a", 0), sale("c", 9)], [one, two, two, three]),
+        ([sale("a", 0), sale("c", 9)], [one, two, two, three]),
+    ]
+    prices = []
+    for register, revisions in runs:
+        data_dir = write_tables(tmp_path / "in", register=register, revisions=revisions)
+        merged = transactions_revision_merge(spark, data_dir, tmp_path / "out")
+        prices.append(sorted(row.valeur_fonciere for row in merged.collect()))
+    assert prices == [[1, 500_000], [1, 2], [1, 2, 2, 3, 9], [1, 2, 2, 3, 9]]
+
+
 def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
     stored = StoredRegister(spark, str(tmp_path))
     stored.create(frame(spark, inputs.register, [sale(deed, 1) for deed in ("a", "a", "b", "c")]))
