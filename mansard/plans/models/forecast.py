@@ -1,11 +1,18 @@
 """Forecasting each district's quarterly median price a year ahead.
 
-The forecast starts from the district's median of the last full year and follows its recent trend.
-Quarterly medians are noisy and housing trends turn, so a trend counts only as far as it stands out
-from the noise, fades from quarter to quarter, and is limited in its total effect.
+The forecast starts from the district's median of the last full year and follows its trend, which is
+learned from all earlier quarters. How fast old quarters lose their say, and how fast the trend fades
+ahead, is chosen by back-testing: each earlier year is forecast from the years before it.
+
+Spark reduces the sales to medians. The model sees only those, one per district and quarter.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.numbers import or_zero
@@ -13,58 +20,94 @@ from mansard.plans.market.medians import median_prices
 from mansard.plans.models import TEST_YEAR
 from mansard.plans.silver.transactions import read_priced_sales
 from mansard.schemas import PARIS_DISTRICTS
+from mansard.sources.literals import small_table
 from mansard.sources.scratch import materialize
 
-TREND_YEARS = 2
-FADING = 0.8
-MAX_LOG_CHANGE = 0.035
+QUARTERS = (1, 2, 3, 4)
+WHOLE_YEAR = 0
+
+# The settings that the back-test chooses from. Of equally good ones, the first and most cautious.
+MEMORIES = (1.0, 0.85, 0.7)
+PERSISTENCES = (0.0, 0.5, 0.7, 0.8, 0.9, 0.98)
+
+
+class TrendModel(NamedTuple):
+    """Per quarter, the past keeps the share ``memory`` of its weight, and a trend ``persistence``."""
+
+    memory: float
+    persistence: float
+
+    def forecast(self, medians: pd.DataFrame, year: int) -> pd.DataFrame:
+        """The log ``forecast`` for each quarter of ``year``, from the ``medians`` before it."""
+        past = medians[medians["year"] < year]
+        is_base = (past["year"] == year - 1) & (past["quarter"] == WHOLE_YEAR)
+        base = past[is_base].set_index("arrondissement")["log_price"]
+        trend = self._trends(past[past["quarter"] != WHOLE_YEAR], year).reindex(base.index)
+        ahead = {}
+        for quarter in QUARTERS:
+            # The middle of the first quarter lies two and a half quarters after that of last year.
+            steps = (1 - self.persistence ** (quarter + 1.5)) / (1 - self.persistence)
+            ahead[quarter] = base + trend.fillna(0) * self.persistence * steps
+        return pd.concat(ahead, names=["quarter"]).rename("forecast").reset_index()
 
+    def _trends(self, quarters: pd.DataFrame, year: int) -> pd.Series:
+        """The change in log price per quarter, by district.
 
-def district_trends(quarters: DataFrame) -> DataFrame:
-    """Each district's ``trend``: the change in its log median price per quarter.
+        Each weighted slope is drawn towards that of the city, the more so as the districts differ
+        by no more than their noise.
+        """
+        district, time = quarters["arrondissement"], (quarters["year"] - year) * 4 + quarters["quarter"]
+        weight = quarters["n_sales"] * self.memory**-time
 
-    It is the slope weighted by sales, shrunk towards 0 the more as it nears its own standard error.
-    """
-    n, t, y = F.col("n_sales"), F.col("quarter").cast("double"), F.log("median_prix_m2")
+        def total(values: pd.Series) -> pd.Series:
+            return (weight * values).groupby(district).sum()
 
-    def scatter(a: Column, b: Column) -> Column:
-        return F.sum(n * a * b) - F.sum(n * a) * F.sum(n * b) / F.sum(n)
+        def centred(values: pd.Series) -> pd.Series:
+            return values - district.map(total(values) / total(1))
 
-    freedom = F.count("*") - 2
-    slope = F.when(freedom > 0, F.try_divide(scatter(t, y), scatter(t, t)))
-    variance = F.try_divide(F.abs(scatter(y, y) - slope * scatter(t, y)), freedom * scatter(t, t))
-    trust = F.greatest(1 - F.try_divide(variance, slope**2), F.lit(0.0))
-    return quarters.groupBy("arrondissement").agg((slope * trust).alias("trend"))
+        t, y = centred(time), centred(quarters["log_price"])
+        spread, rise, freedom = total(t * t), total(t * y), len(quarters) - 2 * district.nunique()
+        if freedom <= 0 or not spread.sum():
+            return spread * 0
+        city, own = rise.sum() / spread.sum(), (rise / spread).fillna(0)
+        noise = max((total(y * y) - own * rise).sum(), 0) / freedom
+        between = max((spread * (own - city) ** 2 - noise).sum(), 0) / spread.sum()
+        trust = (between * spread / (between * spread + noise)).fillna(0)
+        return city + trust * (own - city)
+
+
+def back_tested_model(medians: pd.DataFrame) -> TrendModel:
+    """The model with the least absolute log error over the years of ``medians``, by sales."""
+
+    def error(model: TrendModel, year: int) -> float:
+        met = model.forecast(medians, year).merge(medians[medians["year"] == year])
+        return (met["n_sales"] * (met["forecast"] - met["log_price"]).abs()).sum()
+
+    years = sorted(set(medians["year"]) & set(medians["year"] + 1))
+    models = [TrendModel(*settings) for settings in product(MEMORIES, PERSISTENCES)]
+    return min(models, key=lambda model: sum(error(model, year) for year in years))
 
 
 def forecast_prices(sales: DataFrame, year: int = TEST_YEAR) -> DataFrame:
     """Forecast the quarters of ``year`` from the years before it, beside what really happened."""
-    sale_year, quarter = F.col("annee_mutation"), F.col("quarter")
-    number = ((sale_year - year) * 4 + F.quarter("date_mutation") - 1).cast("int")
-    # Quarters count from 0 at the start of the year; null stands for the whole year before it.
-    periods = F.when(sale_year == year - 1, F.array(number, F.lit(None))).otherwise(F.array(number))
-    recent = sales.where(
-        F.col("arrondissement").between(*PARIS_DISTRICTS)
-        & sale_year.between(year - TREND_YEARS, year)
-    ).withColumn("quarter", F.explode(periods))
-    medians = materialize(median_prices(recent, ["arrondissement", "quarter"]))
-
-    # The middle of the first quarter lies two and a half quarters after that of the year before.
-    faded_quarters = (1 - F.pow(FADING, quarter + 2.5)) * (FADING / (1 - FADING))
-    limited = F.tanh(or_zero("trend") * faded_quarters / MAX_LOG_CHANGE) * MAX_LOG_CHANGE
-    return (
-        medians.where(quarter.isNull())
-        .selectExpr("arrondissement", "median_prix_m2 AS base")
-        .join(district_trends(medians.where(quarter < 0)), "arrondissement", "left")
-        .withColumn("quarter", F.explode(F.lit([0, 1, 2, 3])))
-        .join(medians, ["arrondissement", "quarter"], "left")
-        .select(
-            "arrondissement",
-            F.make_date(F.lit(year), quarter * 3 + 1, F.lit(1)).alias("quarter_start"),
-            or_zero("n_sales").alias("n_sales"),
-            F.col("median_prix_m2").alias("actual_prix_m2"),
-            (F.col("base") * F.exp(limited)).alias("forecast_prix_m2"),
-        )
+    period = ["arrondissement", "year", "quarter"]
+    dated = sales.withColumnRenamed("annee_mutation", "year").where(
+        F.col("arrondissement").between(*PARIS_DISTRICTS) & (F.col("year") <= year)
+    )
+    quarter = F.explode(F.array(F.quarter("date_mutation"), F.lit(WHOLE_YEAR)))
+    medians = materialize(median_prices(dated.withColumn("quarter", quarter), period))
+
+    past = medians.where(F.col("year") < year).withColumn("log_price", F.log("median_prix_m2"))
+    past = past.toArrow().to_pandas().sort_values(period)
+    rows = list(back_tested_model(past).forecast(past, year).itertuples(index=False))
+    forecasts = small_table(sales.sparkSession, rows, "quarter int, arrondissement long, log double")
+    actuals = medians.where(F.col("year") == year)
+    return forecasts.join(actuals, ["arrondissement", "quarter"], "left").select(
+        "arrondissement",
+        F.make_date(F.lit(year), F.col("quarter") * 3 - 2, F.lit(1)).alias("quarter_start"),
+        or_zero("n_sales").alias("n_sales"),
+        F.col("median_prix_m2").alias("actual_prix_m2"),
+        F.exp("log").alias("forecast_prix_m2"),
     )
 
 

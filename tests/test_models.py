@@ -187,3 +187,18 @@ def test_the_forecast_follows_a_steady_trend(spark):
     forecasts = [row.forecast_prix_m2 for row in found]
     assert forecasts == sorted(set(forecasts))
     assert all(100 * 1.002**19 < row.forecast_prix_m2 <= row.actual_prix_m2 for row in found)
+
+
+def test_the_forecast_keeps_up_with_fast_markets_in_either_direction(spark):
+    rng, growth = np.random.default_rng(0), {1: 1.10, 2: 1.10, 3: 0.90}
+    rows = [
+        (district, year, datetime.date(year, month, 1), 100 * rate ** (year - 2020 + month / 12) * noise)
+        for district, rate in growth.items()
+        for year in range(2020, 2025)
+        for month in range(1, 13)
+        for noise in rng.lognormal(0, 0.01, 5).tolist()
+    ]
+    schema = "arrondissement long, annee_mutation long, date_mutation date, prix_m2 double"
+    found = forecast.forecast_prices(small_table(spark, rows, schema)).collect()
+    assert len(found) == 12
+    assert all(row.forecast_prix_m2 == pytest.approx(row.actual_prix_m2, rel=0.02) for row in found)
