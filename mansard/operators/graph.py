@@ -1,6 +1,7 @@
 """Graph walks as repeated joins. Passes grow with the logarithm of a chain's length.
 
-Every pass is written to shared storage, so plans stay short and a lost executor costs one task.
+Every pass is written to shared storage, so plans stay short and a lost executor costs one task. A pass
+is freed as soon as the next has been written.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mansard.operators.skew import fits_broadcast, lookup
 from mansard.session import task_count
-from mansard.sources.scratch import materialize, measures
+from mansard.sources.scratch import materialize, measures, release, stored_alone
 
 # While the walks can be broadcast, a jump needs no shuffle, and several per pass save passes.
 _JUMPS_WITHOUT_SHUFFLE = 3
@@ -31,7 +32,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_WITHOUT_SHUFFLE if fits_broadcast(walks) else 1):
             under_way = _jumped(under_way, walks)
         advanced = walks.where(arrived).unionByName(under_way)
-        walks = materialize(advanced.coalesce(task_count(walks.sparkSession)), arrived=arrived)
+        advanced = materialize(advanced.coalesce(task_count(walks.sparkSession)), arrived=arrived)
+        release(walks)
+        walks = advanced
     return walks.select(
         "node",
         "parent",
@@ -65,29 +68,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their roots, and goes on with the edges between different trees. Two passes at least halve the
     nodes, and a hub's neighbours are only ever aggregated, never listed.
     """
-    edges, merges = _pointing_down(edges), []
+    spark = edges.sparkSession
+    edges, merges = materialize(_pointing_down(edges)), []
     while measures(edges).n_rows:
-        hooks = edges.groupBy("node").agg(F.min("smaller").alias("parent"))
-        merged = materialize(find_roots(hooks).selectExpr("node", "root AS component"))
-        merges.append(merged)
-        edges = _pointing_down(
-            _relabelled(_relabelled(edges.toDF("a", "b"), "a", merged), "b", merged)
-        )
+        merges.append(stored_alone(spark, _trees, edges))
+        between_trees = stored_alone(spark, _contracted, edges, merges[-1])
+        release(edges)
+        edges = between_trees
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        labels = materialize(labels)
-        earlier = _relabelled(merged.toDF("member", "label"), "label", labels)
-        labels = labels.union(earlier)
+        extended = stored_alone(spark, _extended, labels, merged)
+        release(labels, merged)
+        labels = extended
     return labels
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
     """The distinct proper edges, each from its greater ``node`` to its ``smaller`` one."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(
-        proper.selectExpr("greatest(a, b) AS node", "least(a, b) AS smaller").distinct()
-    )
+    return proper.selectExpr("greatest(a, b) AS node", "least(a, b) AS smaller").distinct()
+
+
+def _trees(edges: DataFrame) -> DataFrame:
+    hooks = edges.groupBy("node").agg(F.min("smaller").alias("parent"))
+    return find_roots(hooks).selectExpr("node", "root AS component")
+
+
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    return _pointing_down(_relabelled(_relabelled(edges.toDF("a", "b"), "a", merged), "b", merged))
+
+
+def _extended(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """Add the nodes of an earlier pass, with the labels that their roots have got since."""
+    return labels.union(_relabelled(merged.toDF("member", "label"), "label", labels))
 
 
 def _relabelled(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ class NeighbourSearch:
         """One row per distinct seeker that has neighbours, with the array ``neighbours``.
 
         Both sides need ``x``, ``y`` and ``z``. A neighbour is its ``distance_m`` over the surface
-        followed by the candidate's other columns; the nearest comes first. Candidates on one spot
-        cannot be divided, so the caller should drop those that could never be chosen.
+        followed by the candidate's other columns; the nearest comes first. A seeker is compared
+        with all the candidates on one spot, so the caller should drop those that cannot be chosen.
         """
         levels, members = self._build_tree(candidates)
         # Sorting by seeker is fastest when the first column alone tells seekers apart.
@@ -156,7 +156,7 @@ class NeighbourSearch:
         """Descend the tree: each seeker's ``neighbours``, and the ``_reach`` it ended with."""
         seeker = seekers.columns
         walkers = self.when.seekers(seekers).withColumn("_reach", F.lit(self._full_reach))
-        kept_columns, visits = [*walkers.columns, *_INDEXES, "_cell", "_crowded"], []
+        kept_columns, visits = [*walkers.columns, *_INDEXES, "_cell", "_n", "_crowded"], []
         gap = _length("greatest(_min_{a} - {a}, {a} - _max_{a}, 0d)")
         in_reach = F.col("_gap") <= F.col("_reach")
         for level, cells in enumerate(levels):
@@ -169,11 +169,11 @@ class NeighbourSearch:
             visits.append(materialize(narrowed, crowded=F.col("_crowded")))
             if not measures(visits[-1]).counts["crowded"]:
                 break
-            walkers = visits[-1].where("_crowded").drop("_cell", "_crowded")
+            walkers = visits[-1].where("_crowded").drop("_cell", "_n", "_crowded")
 
         n_visits = sum(measures(visited).n_rows for visited in visits)
         visited = reduce(DataFrame.unionByName, visits)
-        arrivals = visited.where(~F.col("_crowded")).select(*seeker, "_reach", "_cell")
+        arrivals = visited.where(~F.col("_crowded")).select(*seeker, "_reach", "_cell", "_n")
         passages = visited.where("_crowded").select(*seeker, "_reach")
         merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
         return (
@@ -218,16 +218,26 @@ class NeighbourSearch:
     def _pick(self, arrivals: DataFrame, members: DataFrame, n_visits: int) -> DataFrame:
         """Give each arrival its ``neighbours`` among the members of its cell.
 
-        A cell with many arrivals is copied and they are shared out between the copies. Copies of
-        cells are then bundled at random, so that tasks get even loads in few calls.
+        A cell with many arrivals is copied and they are shared out between the copies. A spot with
+        too many members is dealt into shards, all of which each arrival visits. The shards of all
+        copies are then bundled at random, so that tasks get even loads in few calls.
         """
-        n_copies = F.ceil(F.count("*") / self.cell_capacity)
-        copies = materialize(arrivals.groupBy("_cell").agg(n_copies.alias("_copies")))
+        copies = materialize(
+            arrivals.groupBy("_cell").agg(
+                F.ceil(F.count("*") / self.cell_capacity).alias("_copies"),
+                F.ceil(F.max("_n") / self.cell_capacity).alias("_shards"),
+            )
+        )
+        arrivals = arrivals.drop("_n")
         n_tasks = task_count(arrivals.sparkSession)
         n_bundles = max(n_tasks * _BUNDLES_PER_TASK, n_visits // _ROWS_PER_BUNDLE)
 
-        def bundled(rows: DataFrame, copy: Column):
-            copied = lookup(rows, copies, ["_cell"], store=False).withColumn("_copy", copy)
+        def bundled(rows: DataFrame, copy: Column, shard: Column):
+            copied = (
+                lookup(rows, copies, ["_cell"], store=False)
+                .withColumns({"_copy": copy, "_shard": shard})
+                .withColumn("_copy", F.expr("_copy * _shards + _shard"))
+            )
             bundle = F.pmod(F.xxhash64("_cell", "_copy"), F.lit(n_bundles)).alias("_bundle")
             # Both sides come from one tree, and a cogroup needs columns that are each side's own.
             renewed = [F.col(name).alias(name) for name in [*rows.columns, "_copy"]]
@@ -247,8 +257,10 @@ class NeighbourSearch:
             sphere_diameter_m=2 * EARTH_RADIUS_M,
             schema=to_arrow_schema(schema),
         )
+        every_copy = F.expr("explode(sequence(0, _copies - 1))")
+        every_shard = F.expr("explode(sequence(0, _shards - 1))")
         return (
-            bundled(arrivals, F.pmod("_seeker", "_copies"))
-            .cogroup(bundled(members, F.expr("explode(sequence(0, _copies - 1))")))
+            bundled(arrivals, F.pmod("_seeker", "_copies"), every_shard)
+            .cogroup(bundled(members, every_copy, F.pmod(F.xxhash64(*members.columns), "_shards")))
             .applyInArrow(lambda left, right: picker.pick(left, right), schema)
         )

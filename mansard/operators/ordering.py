@@ -86,13 +86,17 @@ def ranked(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    store: bool = True,
 ) -> DataFrame:
     """Add ``previous``: the ``order`` and ``carry`` columns of the row before, null for the first.
 
-    ``order`` must tell the rows of a group apart.
+    ``order`` must tell the rows of a group apart. Pass ``store=False`` if they are already stored.
     """
-    rows, hot = with_hot_groups(rows, keys)
+    rows, hot = with_hot_groups(rows, keys, store)
     this = F.struct(*order, *carry)
     previous = F.lag(this).over(Window.partitionBy(*keys).orderBy(*order))
     if not hot:

@@ -7,7 +7,10 @@ is certain to put two similar texts in a common bucket, so no pair is missed:
 1. by their block alone;
 2. by what is left when some classes of characters are erased. An edit touches at most two classes,
    so one choice of classes erases all the differences;
-3. by what is left when as many characters as there are edits are deleted, in every possible way.
+3. by what is left when as many characters as there are edits are deleted, in every possible way,
+   from the start of their *core*: the text without the start and end that its whole bucket shares.
+
+A bucket that is crowded even then is compared in tiles, on many tasks.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.operators.skew import lookup
+from mansard.operators.tiling import tiled_join
 from mansard.session import task_count
 from mansard.sources.scratch import materialize, measures
 
@@ -25,8 +29,11 @@ from mansard.sources.scratch import materialize, measures
 _ALPHABET = "EASINTRULODCPMVGFBQHXJYZKW1234567890"
 _SPARED_CLASSES = 3
 
-# Deletions grow with the square of the length. Longer texts stop at the second way.
-_MAX_LENGTH_FOR_DELETIONS = 80
+_ENTRY = ("_text", "_core", "_parities")
+
+# Deletions grow with the square of the length, so they are made in this much of a core. The starts
+# of two similar cores are certain to have one in common too.
+_DELETION_SPAN = 24
 
 
 def similar_texts(
@@ -40,18 +47,16 @@ def similar_texts(
     """
     bucket, pairs = ["_bucket", *block], []
 
-    def compare(these: DataFrame, those: DataFrame, in_order: bool = True) -> None:
-        one, other = F.col("_text"), F.col("_other")
-        others = those.withColumnsRenamed({"_text": "_other", "_parities": "_other_parities"})
-        met = these.join(others.hint("merge"), bucket).where(
-            f"bit_count(_parities ^ _other_parities) <= {2 * max_edits}"
-        )
+    def compare(filed: DataFrame, in_tiles: bool = False) -> None:
+        others = filed.withColumnsRenamed({name: f"_other{name}" for name in _ENTRY})
+        met = tiled_join(filed, others, bucket) if in_tiles else filed.join(others.hint("merge"), bucket)
+        may_match = f"bit_count(_parities ^ _other_parities) <= {2 * max_edits}"
         pairs.append(
-            met.where(one < other if in_order else one != other).select(
+            met.where(f"{may_match} AND _text < _other_text").select(
                 *block,
-                F.least(one, other).alias("text_a"),
-                F.greatest(one, other).alias("text_b"),
-                F.levenshtein(one, other, max_edits).alias("edit_distance"),
+                F.col("_text").alias("text_a"),
+                F.col("_other_text").alias("text_b"),
+                F.levenshtein("_core", "_other_core", max_edits).alias("edit_distance"),
             )
         )
 
@@ -61,22 +66,22 @@ def similar_texts(
         sizes = filed.groupBy(*bucket).count()
         crowded = materialize(sizes.where(F.col("count") > bucket_capacity))
         if not measures(crowded).n_rows:
-            compare(filed, filed)
+            compare(filed)
             return None
         roomy = lookup(filed, crowded, bucket, "left_anti")
-        compare(roomy, roomy)
+        compare(roomy)
         return lookup(filed, crowded, bucket, "left_semi")
 
     texts = rows.select(*block, F.col(text).alias("_text")).dropna().distinct()
-    by_block = texts.withColumns({"_parities": _parities(), "_bucket": F.lit(0)})
+    by_block = texts.withColumns(
+        {"_core": F.col("_text"), "_parities": _parities(), "_bucket": F.lit(0)}
+    )
     left = compare_unless_crowded(by_block)
     if left is not None:
         left = compare_unless_crowded(_by_erasing(_unfiled(left), max_edits))
     if left is not None:
-        is_long = F.length("_text") > _MAX_LENGTH_FOR_DELETIONS
-        compare(left.where(is_long), left, in_order=False)
-        filed = materialize(_by_deleting(_unfiled(left.where(~is_long)), max_edits))
-        compare(filed, filed)
+        cores = _unfiled(_trimmed(left, bucket))
+        compare(materialize(_by_deleting(cores, max_edits)), in_tiles=True)
     return reduce(DataFrame.unionByName, pairs).where(F.col("edit_distance") >= 0).distinct()
 
 
@@ -104,11 +109,32 @@ def _by_erasing(texts: DataFrame, max_edits: int) -> DataFrame:
     return texts.withColumn("_bucket", F.expr(f"explode(array({buckets}))"))
 
 
-def _by_deleting(texts: DataFrame, max_edits: int) -> DataFrame:
-    variants = texts.withColumns({"_rest": F.col("_text"), "_at": F.lit(1)})
+def _trimmed(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Cut from each ``_core`` the ``_ends`` that its whole bucket shares; no distance changes."""
+
+    def shared_length(text: Column) -> Column:
+        least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        equal = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return (F.array_position(equal, False) - 1).cast("int")
+
+    text, head, tail = F.col("_text"), F.col("_head"), F.col("_tail")
+    shared = entries.groupBy(*bucket).agg(
+        shared_length(text).alias("_head"),
+        F.least(shared_length(F.reverse(text)), F.min(F.length(text)) - shared_length(text)).alias("_tail"),
+    )
+    trimmed = {
+        "_core": F.substring(text, head + 1, F.length(text) - head - tail),
+        "_ends": F.xxhash64(head, tail, F.left(text, head), F.right(text, tail)),
+    }
+    return lookup(entries, shared, bucket).withColumns(trimmed).drop("_head", "_tail")
+
+
+def _by_deleting(cores: DataFrame, max_edits: int) -> DataFrame:
+    variants = cores.withColumns({"_rest": F.left("_core", F.lit(_DELETION_SPAN)), "_at": F.lit(1)})
     for _ in range(max_edits):
         # Deletions go from left to right; one just past the end deletes nothing.
         variants = variants.withColumn(
             "_at", F.explode(F.sequence("_at", F.length("_rest") + 1))
         ).withColumn("_rest", F.overlay("_rest", F.lit(""), "_at", 1))
-    return variants.select(*texts.columns, F.xxhash64("_rest").alias("_bucket")).distinct()
+    filed = variants.select(*cores.columns, F.xxhash64("_ends", "_rest").alias("_bucket"))
+    return filed.drop("_ends").distinct()

@@ -102,11 +102,16 @@ def commune_rolling_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_in_market(sales: DataFrame) -> DataFrame:
     """Each sale's price percentile within its commune, and its ratio to the commune's median."""
-    commune = ["code_commune"]
-    sales = materialize(sales.select("id_mutation", "code_commune", "prix_m2"))
-    compared = lookup(sales, median_prices(sales, commune, store=False), commune)
+    commune, middle = ["code_commune"], (F.col("group_rows") - 1) / 2
+    sales = sales.select("id_mutation", "code_commune", "prix_m2")
+    placed = materialize(ranked(sales, commune, "prix_m2"))
+    low, high = (
+        F.max(F.when(F.col("rows_before") <= rank, F.col("prix_m2")))
+        for rank in (F.floor(middle), F.ceil(middle))
+    )
+    medians = placed.groupBy(*commune).agg((low + (high - low) / 2).alias("median_prix_m2"))
     percentile = or_zero(F.try_divide("rows_before", F.col("group_rows") - 1))
-    return ranked(compared.drop("n_sales"), commune, "prix_m2").select(
+    return lookup(placed, medians, commune).select(
         *sales.columns,
         F.col("group_rows").alias("n_peers"),
         percentile.alias("price_percentile"),
@@ -122,9 +127,8 @@ def sale_price_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dearest_streets(sales: DataFrame, k: int = 10, min_sales: int = 5) -> DataFrame:
     """Per commune, the ``k`` streets with the highest median among those with enough sales."""
     on_streets = sales.withColumn("street", folded(F.col("adresse_nom_voie")))
-    streets = median_prices(on_streets, ["code_commune", "street"]).where(
-        F.col("street").isNotNull() & (F.col("n_sales") >= min_sales)
-    )
+    streets = median_prices(on_streets.dropna(subset="street"), ["code_commune", "street"])
+    streets = streets.where(F.col("n_sales") >= min_sales)
     order = [F.desc("median_prix_m2"), F.desc("n_sales"), "street"]
     return top_per_group(streets, ["code_commune"], order, k, rank="street_rank").select(
         "code_commune", "street_rank", "street", "n_sales", "median_prix_m2"

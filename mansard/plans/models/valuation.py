@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mansard.functions.dates import years_since_2020
 from mansard.functions.geo import is_located, map_cell
 from mansard.functions.numbers import or_zero
+from mansard.operators.levels import lookup_levels
 from mansard.operators.skew import lookup
 from mansard.plans.market.medians import median_prices
 from mansard.plans.models import TEST_YEAR
@@ -43,7 +44,7 @@ LOG_PRICE_RANGE = (-700.0, 700.0)
 RIDGE = 1.0
 
 # For each level of place, as how many sales the estimate of the level above counts.
-PRIOR_SALES = {"country": 0.0, "department": 2.0, "commune": 0.7, "area": 12.0, "block": 8.0}
+PRIOR_SALES = {"country": 0.0, "department": 2.0, "commune": 0.7, "vicinity": 12.0, "block": 8.0}
 
 
 def _places() -> dict[str, Column]:
@@ -57,7 +58,7 @@ def _places() -> dict[str, Column]:
         "country": F.lit(""),
         "department": F.col("code_departement"),
         "commune": F.col("code_commune"),
-        "area": cell(128),
+        "vicinity": cell(128),
         "block": cell(1024),
     }
     return {level: F.concat(F.lit(f"{level}:"), name) for level, name in names.items()}
@@ -139,16 +140,11 @@ class PriceModel:
 
     def estimate(self, homes: DataFrame) -> DataFrame:
         """Add ``estimated_price``. No price is read; it is null only if the model is empty."""
-        places, located, level = materialize(self.places), _with_features(homes), F.lit(0.0)
-        for name, place in _places().items():
-            located = (
-                lookup(located.withColumn("place", place), places, ["place"], "left")
-                .drop("place")
-                .withColumnsRenamed({"weight": f"{name}_weight", "level": f"{name}_level"})
-            )
+        located = lookup_levels(_with_features(homes), self.places, "place", _places())
+        level = F.lit(0.0)
+        for name, prior in PRIOR_SALES.items():
             level = F.try_divide(
-                or_zero(f"{name}_level") + level * PRIOR_SALES[name],
-                or_zero(f"{name}_weight") + PRIOR_SALES[name],
+                or_zero(f"{name}.level") + level * prior, or_zero(f"{name}.weight") + prior
             )
         log_price = level + _linear_effect(self.slopes) + F.log("area")
         estimate = F.when(level.isNotNull(), F.exp(_within(log_price, LOG_PRICE_RANGE)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mansard.functions import cells
 from mansard.operators.column_types import select_once
 from mansard.operators.similarity import similar_texts
+from mansard.operators.tiling import tiled_join
 from mansard.schemas import HOUSING_TOTAL
 from mansard.sources import inputs
 from mansard.sources.scratch import materialize
@@ -17,7 +18,8 @@ def near_duplicate_programmes(housing: DataFrame, max_edits: int = 2) -> DataFra
     """Pairs of identifiers with the same district, year, size and landlord, and a similar address.
 
     Distinct addresses are matched first, and identifiers are attached afterwards, so repeated rows
-    and versions cost nothing and two identifiers meet only if they are a pair of the result.
+    and versions cost nothing and two identifiers meet only if they are a pair of the result. The
+    pairs of an address with very many identifiers are shared out between tasks.
     """
     facts = {
         "identifiant": cells.text("identifiant"),
@@ -32,14 +34,14 @@ def near_duplicate_programmes(housing: DataFrame, max_edits: int = 2) -> DataFra
     def programmes_at(address: str, identifier: str) -> DataFrame:
         return entries.withColumnsRenamed({"address": address, "identifiant": identifier})
 
-    similar = similar_texts(entries, _SHARED_FACTS, "address", max_edits)
-    reaching = (
-        similar.join(programmes_at("text_a", "one"), [*_SHARED_FACTS, "text_a"])
+    similar = materialize(similar_texts(entries, _SHARED_FACTS, "address", max_edits))
+    reaching = materialize(
+        tiled_join(similar, programmes_at("text_a", "one"), [*_SHARED_FACTS, "text_a"])
         .drop("text_a")
         .unionByName(programmes_at("text_b", "one").withColumn("edit_distance", F.lit(0)))
     )
     return (
-        reaching.join(programmes_at("text_b", "other"), [*_SHARED_FACTS, "text_b"])
+        tiled_join(reaching, programmes_at("text_b", "other"), [*_SHARED_FACTS, "text_b"])
         .where(F.col("one") != F.col("other"))
         .groupBy(
             F.least("one", "other").alias("identifiant_a"),

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from mansard.functions import cells
 from mansard.functions.numbers import finite, positive
 from mansard.operators.column_types import select_once
+from mansard.operators.levels import lookup_levels
 from mansard.operators.ordering import with_previous
 from mansard.operators.quantiles import group_quantiles
-from mansard.operators.skew import lookup
 from mansard.schemas import DWELLING_TYPES, HOUSE, SALE
 from mansard.sources import inputs
 from mansard.sources.scratch import materialize
@@ -107,7 +107,7 @@ def _with_deviations(deeds: DataFrame) -> DataFrame:
         "in_commune": (["code_commune", *kind], price, MIN_LOG_SPREAD),
         "in_department": (["code_departement", *kind], price, MIN_LOG_SPREAD),
         "in_country": (kind, price, MIN_LOG_SPREAD),
-        "size_z": (["kind", "rooms"], home_size, MIN_LOG_SPREAD),
+        "by_rooms": (["kind", "rooms"], home_size, MIN_LOG_SPREAD),
         "eastwards": (["code_commune"], F.col("longitude"), MIN_DEGREE_SPREAD),
         "northwards": (["code_commune"], F.col("latitude"), MIN_DEGREE_SPREAD),
     }
@@ -119,21 +119,21 @@ def _with_deviations(deeds: DataFrame) -> DataFrame:
     readings = [F.struct(peers(name), v.alias("value")) for name, (_, v, _) in yardsticks.items()]
     observed = deeds.select(F.inline(F.array(*readings))).dropna()
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    usual = materialize(
+    usual = (
         group_quantiles(observed, ["peers"], "value", quartiles, store=False)
         .where(F.col("n_values") >= MIN_PEERS)
         .selectExpr("peers", "median", f"(q3 - q1) / {NORMAL_IQR} AS spread")
     )
-    measured = deeds
-    for name, (_, value, min_spread) in yardsticks.items():
-        deviation = (value - F.col("median")) / F.greatest("spread", F.lit(min_spread))
-        matched = lookup(measured.select("*", peers(name)), usual, ["peers"], "left")
-        measured = matched.select(*measured.columns, deviation.alias(name))
-    return measured.select(
+
+    def deviation(name: str) -> Column:
+        _, value, min_spread = yardsticks[name]
+        return (value - F.col(name)["median"]) / F.greatest(F.col(name)["spread"], F.lit(min_spread))
+
+    return lookup_levels(deeds, usual, "peers", {name: peers(name) for name in yardsticks}).select(
         *deeds.columns,
-        F.coalesce("in_commune", "in_department", "in_country").alias("price_z"),
-        "size_z",
-        F.hypot("eastwards", "northwards").alias("place_z"),
+        F.coalesce(*map(deviation, ["in_commune", "in_department", "in_country"])).alias("price_z"),
+        deviation("by_rooms").alias("size_z"),
+        F.hypot(deviation("eastwards"), deviation("northwards")).alias("place_z"),
     )
 
 
@@ -149,7 +149,7 @@ def _with_resale_deviation(deeds: DataFrame) -> DataFrame:
     order, carry = ["sale_date", "id_mutation"], ["log_price", "price_z"]
     change = (F.col("log_price") - F.col("previous.log_price")) / RESALE_SPREAD
     was_the_odd_one = F.abs("previous.price_z") > F.abs("price_z")
-    resold = with_previous(deeds.where(traceable), _PREMISES, order, carry).select(
+    resold = with_previous(deeds.where(traceable), _PREMISES, order, carry, store=False).select(
         *deeds.columns, F.when(was_the_odd_one, 0.0).otherwise(change).alias("resale_z")
     )
     return resold.unionByName(deeds.where(~traceable), allowMissingColumns=True)

@@ -3,19 +3,25 @@
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
+import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mansard.operators.clipping import sigma_clip
 from mansard.operators.graph import connected_components, find_roots
+from mansard.operators.levels import lookup_levels
 from mansard.operators.ordering import numbered, ranked, with_previous
 from mansard.operators.quantiles import group_quantiles
 from mansard.operators.similarity import similar_texts
 from mansard.operators.skew import find_hot_groups, lookup
+from mansard.operators.tiling import tiled_join
 from mansard.sources.literals import small_table
+from mansard.sources.scratch import scratch_scope
 from tests.brute_force import clip, components, edit_distance
 from tests.builders import STRAINED, settings
 from tests.comparison import assert_rows, rows_of
@@ -166,3 +172,42 @@ def test_quantiles_of_extreme_values(spark, either_route):
     rows = small_table(spark, [("k", value) for value in [*values, None]], "key string, v double")
     found = group_quantiles(rows, ["key"], "v", {"q1": 0.25, "q3": 0.75}).first()
     assert (found.n_values, found.q1, found.q3) == (5, 1e-300, 1e300)
+
+
+def test_thousands_of_long_look_alikes_are_matched_exactly(spark):
+    rng = random.Random(9)
+    codes = sorted({"".join(rng.choices("ABCDEFGHIJKL", k=7)) for _ in range(4000)})
+    start, end = "RESIDENCE DES GRANDS JARDINS PARTAGES, " * 2, ", PASSAGE COMMUN" * 3
+    texts = small_table(spark, [("a", start + code + end) for code in codes], "block string, t string")
+    # A shared start and end change no distance, which keeps trying every pair affordable.
+    expected = duckdb.execute(
+        """SELECT 'a', $start || a || $end, $start || b || $end, levenshtein(a, b) AS distance
+        FROM unnest($codes) AS one(a), unnest($codes) AS other(b) WHERE a < b AND distance <= 2""",
+        {"codes": codes, "start": start, "end": end},
+    ).fetchall()
+    assert len(expected) > 100
+    assert_rows(similar_texts(texts, ["block"], "t", 2), expected)
+
+
+def test_the_pairs_of_a_crowded_key_are_shared_between_tasks(spark, table, either_route):
+    left, right = table.select("key", "id"), table.where("id < 200").selectExpr("key", "id AS other")
+    pairs = rows_of(tiled_join(left, right, ["key"], 20).selectExpr("*", "spark_partition_id()"))
+    assert_rows([pair[:3] for pair in pairs], rows_of(left.join(right, "key")))
+    loads = Counter(task for key, *_, task in pairs if key == "hot")
+    assert max(loads.values()) < loads.total() / 2
+
+
+def test_several_levels_are_looked_up_in_one_join(spark, table, either_route):
+    sizes = small_table(spark, [("hot", 1), ("small 2", 2), ("sma", 3)], "name string, size int")
+    levels = {"own": F.col("key"), "family": F.left("key", F.lit(3))}
+    found = lookup_levels(table, sizes, "name", levels).select("id", "own.size", "family.size")
+    size_of = dict(rows_of(sizes)).get
+    assert_rows(found, [(n, size_of(key), size_of(key and key[:3])) for key, _, n in skewed_rows()])
+
+
+def test_finished_graph_passes_are_freed(spark):
+    path = small_table(spark, list(pairwise(random.Random(5).sample(range(40), 40))), "a int, b int")
+    with scratch_scope(spark):
+        labels = connected_components(path)
+        scratch = Path(labels.inputFiles()[0].removeprefix("file://")).parents[1]
+        assert labels.count() == 39 and len(list(scratch.iterdir())) <= 2
