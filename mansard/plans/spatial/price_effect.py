@@ -6,7 +6,7 @@ the two changes is what goes with the programme. It is an association, not proof
 are not chosen at random, and other programmes may lie in the ring.
 
 Sales are summed per map square first, and each site reads a fixed set of squares around it. No sale
-is ever paired with a programme.
+is ever paired with a programme. Distance alone decides which sales count, whatever their department.
 """
 
 import math
@@ -16,20 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.cells import is_whole
-from mansard.functions.geo import EARTH_RADIUS_M
+from mansard.functions.geo import EARTH_RADIUS_M, is_located
 from mansard.operators.skew import lookup
 from mansard.plans.market.medians import median_prices
 from mansard.plans.silver.deeds import read_home_sales
 from mansard.plans.silver.housing import DWELLINGS, read_housing_records
-from mansard.schemas import PARIS
 from mansard.sources.scratch import materialize
 
-# A generous box around Paris, in degrees. Swapped and zero coordinates fall outside it.
-PARIS_LONGITUDES = (2.0, 2.7)
-PARIS_LATITUDES = (48.6, 49.1)
-
 SQUARE = ["east", "north"]
 
+# What can become of a sale.
+FATES = ("used", "unplaced", "beyond_reach", "off_market")
+
 
 @dataclass(frozen=True)
 class RingStudy:
@@ -49,10 +47,18 @@ class RingStudy:
     def estimate(self, sales: DataFrame, records: DataFrame) -> DataFrame:
         """One row per district, and one with a null district for the whole city.
 
-        ``near_change`` and ``far_change`` are changes in log price against the city's market for
-        the same type of home. ``effect`` is their difference: 0.01 is about one percent.
+        ``near_change`` and ``far_change`` are changes in log price against the market around all
+        sites for the same type of home. ``effect`` is their difference: 0.01 is about one percent.
+
+        ``n_programmes_left_out`` lack a place, a year or dwellings, or sales in one of their four
+        samples. A district with only such programmes has no row, but they count for the city. The
+        city's row also accounts for every sale, as used or with the reason why not.
         """
-        sites = materialize(self._sites(records))
+        programmes = materialize(_first_financed(records))
+        (latitude,) = programmes.agg(F.mode(F.round("latitude", 1), deterministic=True)).first()
+        sites = materialize(self._sites(programmes, latitude or 0.0))
+        reached = materialize(self._reached(sites))
+        sales = materialize(self._judged(self._in_squares(sales, latitude or 0.0), reached))
         year, financed = F.col("year"), F.col("annee_financement")
         periods = {
             "before": year.between(financed - self.years, financed - 1),
@@ -69,7 +75,7 @@ class RingStudy:
             for name, test in samples.items()
         }
         compared = (
-            sites.join(self._surroundings(sites, self._premiums(sales)), SQUARE)
+            sites.join(_surroundings(reached, sales), SQUARE)
             .groupBy(*sites.columns)
             .agg(
                 (means["near_after"] - means["near_before"]).alias("near_change"),
@@ -78,53 +84,27 @@ class RingStudy:
             )
             .dropna(subset="weight")
         )
-        return self._pooled(compared)
+        return _with_exclusions(self._pooled(compared), programmes, sales)
 
-    def _in_squares(self, rows: DataFrame) -> DataFrame:
+    def _in_squares(self, rows: DataFrame, latitude: float) -> DataFrame:
+        """Add each placed row's square, on a map that is true at the given latitude."""
         per_degree = math.radians(EARTH_RADIUS_M) / self.square_m
-        narrowing = math.cos(math.radians(sum(PARIS_LATITUDES) / 2))
-        longitude, latitude = F.col("longitude"), F.col("latitude")
-        return rows.where(
-            longitude.between(*PARIS_LONGITUDES) & latitude.between(*PARIS_LATITUDES)
-        ).withColumns(
-            {
-                "east": F.floor(longitude * (per_degree * narrowing)),
-                "north": F.floor(latitude * per_degree),
-            }
+        east = F.col("longitude") * (per_degree * math.cos(math.radians(latitude)))
+        north = F.col("latitude") * per_degree
+        return rows.withColumns(
+            {axis: F.when(_has_place(), F.floor(at)) for axis, at in zip(SQUARE, (east, north))}
         )
 
-    def _sites(self, records: DataFrame) -> DataFrame:
-        """Programmes by square and year. Each counts once, where and when it was first financed."""
-        usable = (
-            self._in_squares(records)
-            .where(is_whole(F.col("arrondissement")) & (F.col(DWELLINGS) > 0))
-            .dropna(subset=["identifiant", "annee_financement"])
-            .withColumn("arrondissement", F.col("arrondissement").cast("long"))
-        )
-        site = ["annee_financement", "arrondissement", *SQUARE]
+    def _sites(self, programmes: DataFrame, latitude: float) -> DataFrame:
+        """The usable programmes by square and year."""
         return (
-            usable.groupBy("identifiant")
-            .agg(F.min(F.struct(*site, DWELLINGS)).alias("first"))
-            .select("first.*")
-            .groupBy(*site)
+            self._in_squares(programmes.where(~F.col("is_unusable")), latitude)
+            .groupBy("annee_financement", "arrondissement", *SQUARE)
             .agg(F.count("*").alias("n_programmes"), F.sum(DWELLINGS).alias("n_dwellings"))
         )
 
-    def _premiums(self, sales: DataFrame) -> DataFrame:
-        """Per square and year: the sales, and their summed log price over the city's median."""
-        market = ["year", "type_local"]
-        located = self._in_squares(sales).withColumn("year", F.year("sale_date"))
-        located = materialize(located.select(*SQUARE, *market, "prix_m2"))
-        return (
-            lookup(located, median_prices(located, market, store=False), market)
-            .withColumn("premium", F.log("prix_m2") - F.log("median_prix_m2"))
-            .where(F.abs("premium") <= math.log(self.max_price_ratio))
-            .groupBy(*SQUARE, "year")
-            .agg(F.count("*").alias("n"), F.sum("premium").alias("premium"))
-        )
-
-    def _surroundings(self, sites: DataFrame, premiums: DataFrame) -> DataFrame:
-        """The same sums over the disc and the ring around each square that holds a site."""
+    def _reached(self, sites: DataFrame) -> DataFrame:
+        """The squares in the disc and in the ring around each square that holds a ``site``."""
         reach = int(self.far_m // self.square_m)
         steps = F.sequence(F.lit(-reach), F.lit(reach))
         distance = F.hypot("eastwards", "northwards") * self.square_m
@@ -140,12 +120,25 @@ class RingStudy:
                 F.expr("east + eastwards AS east"),
                 F.expr("north + northwards AS north"),
             )
-            .join(premiums, SQUARE)
-            .groupBy("site", "ring", "year")
-            .agg(F.sum("n").alias("n"), F.sum("premium").alias("premium"))
-            .select("site.*", "ring", "year", "n", "premium")
         )
 
+    def _judged(self, sales: DataFrame, reached: DataFrame) -> DataFrame:
+        """Each sale's square, year and ``fate``, and its log price over its market's median."""
+        market = ["year", "type_local"]
+        squares = reached.select(*SQUARE, F.lit(True).alias("in_reach")).distinct()
+        sales = sales.withColumn("year", F.year("sale_date")).select(*SQUARE, *market, "prix_m2")
+        sales = materialize(lookup(sales, squares, SQUARE, "left"))
+        medians = median_prices(sales.where("in_reach"), market, store=False)
+        premium = F.log("prix_m2") - F.log("median_prix_m2")
+        fate = (
+            F.when(F.col("east").isNull(), "unplaced")
+            .when(F.col("in_reach").isNull(), "beyond_reach")
+            .when(F.abs(premium) > math.log(self.max_price_ratio), "off_market")
+            .otherwise("used")
+        )
+        compared = lookup(sales, medians, market, "left")
+        return compared.select(*SQUARE, "year", premium.alias("premium"), fate.alias("fate"))
+
     def _pooled(self, compared: DataFrame) -> DataFrame:
         """Average the sites, each weighted by the precision that its four samples allow."""
         block = F.struct(*[F.floor(F.col(axis) * self.square_m / self.block_m) for axis in SQUARE])
@@ -180,7 +173,59 @@ class RingStudy:
         )
 
 
+def _has_place() -> Column:
+    """Zero coordinates stand for unknown ones."""
+    return is_located() & ((F.col("longitude") != 0) | (F.col("latitude") != 0))
+
+
+def _first_financed(records: DataFrame) -> DataFrame:
+    """Each programme once: where and when it was first financed, by its usable records if any."""
+    is_usable = (
+        _has_place()
+        & is_whole(F.col("arrondissement"))
+        & (F.col(DWELLINGS) > 0)
+        & F.col("annee_financement").isNotNull()
+    ).eqNullSafe(True)
+    record = F.struct(
+        (~is_usable).alias("is_unusable"),
+        "annee_financement",
+        F.col("arrondissement").cast("long").alias("arrondissement"),
+        *[F.when(is_usable, F.col(name)).alias(name) for name in ("longitude", "latitude")],
+        DWELLINGS,
+    )
+    named = records.dropna(subset="identifiant").groupBy("identifiant")
+    nameless = records.where(F.col("identifiant").isNull()).select(record.alias("first"))
+    return named.agg(F.min(record).alias("first")).select("first").union(nameless).select("first.*")
+
+
+def _surroundings(reached: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per site's square, ring and year: the sales used, and their summed log price premium."""
+    premiums = (
+        sales.where(F.col("fate") == "used")
+        .groupBy(*SQUARE, "year")
+        .agg(F.count("*").alias("n"), F.sum("premium").alias("premium"))
+    )
+    return (
+        reached.join(premiums, SQUARE)
+        .groupBy("site", "ring", "year")
+        .agg(F.sum("n").alias("n"), F.sum("premium").alias("premium"))
+        .select("site.*", "ring", "year", "n", "premium")
+    )
+
+
+def _with_exclusions(estimates: DataFrame, programmes: DataFrame, sales: DataFrame) -> DataFrame:
+    district = ["arrondissement"]
+    known = programmes.rollup(*district).agg(F.count("*").alias("n_known"))
+    fates = sales.agg(
+        F.lit(None).cast("long").alias("arrondissement"),
+        *[F.count_if(F.col("fate") == fate).alias(f"n_sales_{fate}") for fate in FATES],
+    )
+    left_out = F.col("n_known") - F.col("n_programmes")
+    counted = lookup(estimates, known, district).withColumn("n_programmes_left_out", left_out)
+    return lookup(counted.drop("n_known"), fates, district, "left")
+
+
 def social_housing_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how prices near new social housing move, compared with sales farther away."""
-    sales = read_home_sales(spark, data_dir).where(F.col("code_departement") == PARIS)
-    return RingStudy().estimate(sales, read_housing_records(spark, data_dir))
+    sales, records = read_home_sales(spark, data_dir), read_housing_records(spark, data_dir)
+    return RingStudy().estimate(sales, records)

@@ -31,11 +31,14 @@ def test_a_planted_effect_is_told_apart_from_local_trends(spark, tmp_path):
                     f"deed {len(register)}",
                     1 if rng.random() < 0.02 else 500_000 * math.exp(log_price),
                     date_mutation=f"{year}-06-01",
+                    code_departement="75" if is_near else "92",
                     longitude=str(longitude + degrees * math.cos(angle) / 0.658),
                     latitude=str(latitude + degrees * math.sin(angle)),
                 )
             )
 
+    register += [sale("nowhere"), sale("far away", longitude="5.0", latitude="45.0")]
+    housing += [programme("unplaced", "1"), programme("remote", "3", longitude="3", latitude="47")]
     data_dir = write_tables(tmp_path, register=register, housing=housing)
     estimates = social_housing_price_effect(spark, data_dir).collect()
     found = {row.arrondissement: row for row in estimates}
@@ -44,6 +47,10 @@ def test_a_planted_effect_is_told_apart_from_local_trends(spark, tmp_path):
     )
     assert [found[district].n_programmes for district in (1, 2, None)] == [8, 8, 16]
     assert 0 < found[1].std_error < 0.01 < found[None].std_error
+    assert [found[district].n_programmes_left_out for district in (1, 2, None)] == [1, 0, 2]
+    city, token_prices = found[None], sum(row["valeur_fonciere"] == "1" for row in register)
+    assert (city.n_sales_unplaced, city.n_sales_beyond_reach) == (1, 1)
+    assert (city.n_sales_off_market, city.n_sales_used) == (token_prices, 8000 - token_prices)
 
 
 def test_awkward_rows_give_finite_estimates(spark, awkward_dir):
