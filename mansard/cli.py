@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.jobs import JOBS
+from mansard.plans.bronze.raw_tables import load_tables
+from mansard.plans.quality.file_audit import audited_run, stage_totals
 from mansard.plans.silver.run import SilverLayer
 from mansard.plans.silver.transactions import PARIS_SALES, SaleScope
 from mansard.schemas import PARIS_DISTRICTS
 from mansard.session import build_session
 from mansard.sources.csv_files import read_csv
+from mansard.sources.file_lists import found_files
 from mansard.sources.landing import ingest
-from mansard.sources.tables import Table
+from mansard.sources.public import public_manifest
+from mansard.sources.tables import Table, publish
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,7 +32,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     download = command(_ingest)
-    download.add_argument("manifest", help="CSV or Parquet with source_key, url and filename")
+    download.add_argument(
+        "manifest",
+        nargs="?",
+        help="CSV or Parquet with source_key, url and filename; by default the public sources",
+    )
     download.add_argument("bronze_dir")
 
     clean = command(_clean)
@@ -40,6 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument(
         "--districts", type=float, nargs=2, default=PARIS_DISTRICTS, metavar=("FIRST", "LAST")
     )
+    clean.add_argument(
+        "--audit",
+        action="store_true",
+        help="leave out only the files that do not load, and count each file's rows by stage",
+    )
+
+    tables = command(_tables)
+    tables.add_argument("bronze_dir")
+    tables.add_argument("tables_dir")
 
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -50,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read_manifest(spark: SparkSession, path: str) -> DataFrame:
+def _read_manifest(spark: SparkSession, path: str | None) -> DataFrame:
+    if path is None:
+        return public_manifest(spark)
     return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
@@ -68,10 +87,21 @@ def _clean(options: argparse.Namespace) -> None:
     scope = SaleScope(options.department, options.nature, options.lots)
     spark = build_session(options.master)
     silver = SilverLayer(spark, options.silver_dir, scope, tuple(options.districts))
-    outcomes = silver.run(options.bronze_dir)
+    if options.audit:
+        files = found_files(spark, options.bronze_dir)
+        outcomes, counts = audited_run(silver, files, options.bronze_dir)
+        stage_totals(publish(counts, f"{options.silver_dir}/reports/file_counts")).show()
+    else:
+        outcomes = silver.run(options.bronze_dir)
     silver.report(outcomes).show()
     for outcome in outcomes:
-        print(f"{outcome.dataset.name}:", *silver.table(outcome.dataset).folders())
+        print(f"{outcome.dataset.name}:", silver.table(outcome.dataset).path)
+
+
+def _tables(options: argparse.Namespace) -> None:
+    """Load the files of a bronze folder into the input tables that the jobs read."""
+    left_out = load_tables(build_session(options.master), options.bronze_dir, options.tables_dir)
+    left_out.show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:

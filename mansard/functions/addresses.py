@@ -30,9 +30,28 @@ NAME_WORDS = {"FBG": "FAUBOURG", "FG": "FAUBOURG", "ST": "SAINT", "STE": "SAINTE
 _ACCENTED = "ÀÁÂÄÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜŸ"
 _UNACCENTED = "AAAACEEEEIIIINOOOOUUUUY"
 
-# A house number with an optional bis, ter or letter, and what starts a note after the street.
-_HOUSE_NUMBER = r"(?i)^\s*0*(\d+)(?:\.0)?(?:\s*(?:bis|ter|quater|[a-dqt])(?=[\s,]))?[\s,]*"
-_NOTE = r"(?s)(?:[,;(\r\n]|\s-\s).*"
+_MONTHS = "janvier|f.vrier|mars|avril|mai|juin|juillet|ao.t|septembre|octobre|novembre|d.cembre"
+_KINDS = "|".join(sorted({*STREET_KINDS, *STREET_KINDS.values(), "ALLÉE"}))
+
+# A house number with an optional bis, ter or letter. The day in a date is not one.
+_NUMBER = r"0*(\d++)(?:\.0)?(?:\s*(?:bis|ter|quater|[a-dqt])(?=[\s,]))?[\s,]*+"
+_HOUSE_NUMBER = rf"(?i)^\s*{_NUMBER}(?!(?:er\s+)?(?:{_MONTHS})\b)"
+_NUMBERED_STREET = rf"\s*{_NUMBER}(?:{_KINDS})\b"
+
+# A note stands after the street, or before a house number and a kind of street.
+_NOTE_MARK = r"(?:[,;()\r\n]|\s-\s)"
+_NOTE = rf"(?s){_NOTE_MARK}.*"
+_LEADING_NOTE = rf"(?siu)^(?!{_NUMBERED_STREET}).*?{_NOTE_MARK}(?={_NUMBERED_STREET})"
+
+
+def without_leading_note(address: Column) -> Column:
+    """``12 rue Haute`` for ``Bât. A, 12 rue Haute``."""
+    return F.regexp_replace(address, _LEADING_NOTE, "")
+
+
+def is_numbered_street(address: Column) -> Column:
+    """Whether a text starts with a house number and then a kind of street."""
+    return address.rlike(f"(?iu)^{_NUMBERED_STREET}")
 
 
 def house_number(address: Column) -> Column:

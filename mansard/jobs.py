@@ -4,22 +4,24 @@ A job takes a session and the folder of the input tables, and returns a DataFram
 files or tables also takes ``out_dir``; without it, they last only as long as the application.
 """
 
-from mansard.plans.bronze import file_reports, ingest, scans
-from mansard.plans.changes import incremental, programmes, revisions
+from mansard.plans.bronze import file_reports, ingest, raw_tables, scans
+from mansard.plans.changes import incremental, programmes, publishing, revisions
 from mansard.plans.market import communes, districts, estimates, resales, social_housing
 from mansard.plans.models import forecast, regressions, rooms, segments, valuation
 from mansard.plans.parcels import links
 from mansard.plans.quality import (
     audit,
     codes,
+    file_audit,
     near_duplicates,
     outliers,
     profile,
     quarantine,
+    repair,
     suspicion,
 )
 from mansard.plans.silver import census, deeds, departments, housing, run, steps, transactions
-from mansard.plans.spatial import addresses, grid, price_effect, proximity
+from mansard.plans.spatial import addresses, buildings, grid, price_effect, proximity
 from mansard.streaming import housing_totals, register, revision_state, source_health
 
 _ALL = (
@@ -36,6 +38,7 @@ _ALL = (
     scans.scan_pinned_types,
     scans.scan_or_empty,
     scans.scan_columns,
+    raw_tables.bronze_to_tables,
     run.clean_transactions,
     run.clean_social_housing,
     run.run_silver,
@@ -64,6 +67,7 @@ _ALL = (
     audit.duplicate_count,
     audit.stage_counts,
     audit.silver_stage_counts,
+    file_audit.silver_run_audit,
     audit.transaction_duplicate_groups,
     audit.delivery_drop_reasons,
     profile.transactions_column_profile,
@@ -72,6 +76,7 @@ _ALL = (
     codes.housing_district_repair,
     quarantine.transactions_quarantine,
     quarantine.housing_quarantine,
+    repair.transactions_repair,
     near_duplicates.housing_near_duplicates,
     outliers.price_outliers,
     outliers.clipped_commune_prices,
@@ -80,6 +85,7 @@ _ALL = (
     revisions.transactions_revision_merge,
     revisions.silver_revision_changes,
     revisions.district_prices_refresh,
+    publishing.silver_publish,
     programmes.housing_latest_merge,
     programmes.housing_history,
     register.stream_clean_transactions,
@@ -113,7 +119,7 @@ _ALL = (
     proximity.nearest_social_housing,
     proximity.comparable_sales,
     addresses.housing_prior_sale,
-    addresses.address_resolution,
+    buildings.address_resolution,
     price_effect.social_housing_price_effect,
     links.parcel_lineage,
     links.parcel_groups,

@@ -70,21 +70,26 @@ def read_inferred(raw: DataFrame, as_text: Collection[str] = ()) -> DataFrame:
 
 
 def distinct_by_value(
-    raw: DataFrame, spelled: Collection[str] = (), copies: str | None = None
+    raw: DataFrame,
+    spelled: Collection[str] = (),
+    copies: str | None = None,
+    least_of: Collection[str] = (),
 ) -> DataFrame:
     """The distinct rows of a text table, where all-number columns compare by value.
 
     So ``12`` equals ``12.0`` unless the column also holds words. All-number columns come back as
     numbers, except those in ``spelled``, which keep one of their spellings. If ``copies`` is given,
-    a column of that name counts the rows that each distinct row stands for.
+    a column of that name counts the rows that each distinct row stands for. The columns in
+    ``least_of`` are not compared; each distinct row gets their least value.
     """
     text = blank_missing(raw)
-    types = numeric_columns(raw)
+    types = numeric_columns(raw.drop(*least_of))
     keys, aggregates, columns = [], [F.count("*").alias("_copies")], []
     for index, name in enumerate(text.columns):
         source = f"_key_{index}"
-        keys.append(_cast(name, types.get(name, "string")).alias(source))
-        if name in types and name in spelled:
+        if name not in least_of:
+            keys.append(_cast(name, types.get(name, "string")).alias(source))
+        if name in least_of or (name in types and name in spelled):
             source = f"_spelling_{index}"
             aggregates.append(F.min(cells.quoted(name)).alias(source))
         columns.append(f"{source} AS {cells.quoted(name)}")

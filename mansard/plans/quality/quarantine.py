@@ -31,6 +31,15 @@ def sort_out(rows: DataFrame, faults: Mapping[str, Column], path: str) -> SplitT
     return tables
 
 
+def checked_sales(register: DataFrame) -> DataFrame:
+    """The raw register rows that the rules apply to: the single-lot sales in Paris."""
+    return register.where(
+        PARIS_SALES.in_department()
+        & PARIS_SALES.has_nature()
+        & (cells.number("nombre_lots") == PARIS_SALES.lots)
+    )
+
+
 def sale_faults() -> dict[str, Column]:
     """What can be wrong with a raw register row."""
 
@@ -64,14 +73,9 @@ def transactions_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Set aside the single-lot Paris sales with a missing or senseless value, and say why."""
-    checked = inputs.register(spark, data_dir).where(
-        PARIS_SALES.in_department()
-        & PARIS_SALES.has_nature()
-        & (cells.number("nombre_lots") == PARIS_SALES.lots)
-    )
     path = f"{output_folder(spark, out_dir)}/checked/transactions"
     return (
-        sort_out(checked, sale_faults(), path)
+        sort_out(checked_sales(inputs.register(spark, data_dir)), sale_faults(), path)
         .read_part(QUARANTINED)
         .select(
             "id_mutation",

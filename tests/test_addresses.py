@@ -1,6 +1,6 @@
 """Address resolution on made-up addresses whose true buildings are known."""
 
-from mansard.plans.spatial.addresses import address_resolution, resolve_addresses
+from mansard.plans.spatial.buildings import address_resolution, resolve_addresses
 from mansard.sources import inputs
 from tests.brute_force import stated
 from tests.builders import frame, programme, sale
@@ -47,9 +47,39 @@ def test_spellings_of_one_building_meet_and_different_buildings_stay_apart(spark
     assert sorted(unplaced["address"]) == ["2 rue des Gares", "RUE DES MARES"]
 
 
+def test_parcels_and_coordinates_confirm_veto_and_place(spark):
+    def on(parcel: str, latitude: float, number: str | None, street: str) -> dict:
+        place = {"id_parcelle": parcel, "longitude": "2.35", "latitude": str(latitude)}
+        return at(number, street) | place
+
+    register = [
+        on("lille", 48.82, "1", "RUE DE LILLE"),
+        on("ville", 48.875, "1", "RUE DE VILLE"),
+        *[on(f"haute {n}", 48.85, str(n), "RUE HAUTE") for n in (10, 11, 12)],
+        on("nearby", 48.851, "12", "RUE HAUTEE"),
+        *[on(f"pont {n}", 48.85, str(n), "RUE DU PONT") for n in range(1, 5)],
+        *[on(f"pont {n}", 48.85, str(n), "RUE DU PONS") for n in range(1, 4)],
+        on("haute 12", 48.85, None, "RUE HAUTE"),
+        *[on(parcel, 48.85, None, "8 MAI 1945") for parcel in ("field", "meadow")],
+    ]
+    housing = [programme(adresse="Bât. A, 12 rue Haute"), programme(adresse="8 mai 1945")]
+    resolved = resolve_addresses(
+        frame(spark, inputs.register, register), frame(spark, inputs.housing, housing)
+    ).collect()
+    building = {row.address: row.building_id for row in resolved}
+
+    assert building["1 RUE DE LILLE"] != building["1 RUE DE VILLE"]
+    assert building["1 RUE DU PONS"] == building["1 RUE DU PONT"]
+    for spelling in ("12 RUE HAUTEE", "Bât. A, 12 rue Haute", "RUE HAUTE"):
+        assert building[spelling] == building["12 RUE HAUTE"] is not None
+    dated = [row for row in resolved if row.street == "8 MAI 1945"]
+    assert [row.house_number for row in dated] == [None] * 3
+    assert len({row.building_id for row in dated} - {None}) == 2
+
+
 def test_every_row_with_an_address_is_accounted_for(spark, awkward_dir):
     resolved = address_resolution(spark, awkward_dir).toPandas()
-    assert not resolved.duplicated(["source", "code_commune", "address"]).any()
+    assert not resolved.duplicated(["source", "code_commune", "address", "id_parcelle"]).any()
     counted = resolved.groupby("source")["n_rows"].sum().to_dict()
     assert counted == {
         "register": stated("register_rows", awkward_dir)["adresse_nom_voie"].count(),

@@ -7,18 +7,36 @@ import re
 import zipfile
 import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pytest
 
 from mansard.functions.cells import MISSING_TOKENS
 from mansard.plans.bronze import file_reports, scans
+from mansard.plans.bronze.raw_tables import bronze_to_tables
+from mansard.plans.quality.file_audit import silver_run_audit
 from mansard.plans.silver.census import STOCK_COUNTS, census_unpack
-from mansard.plans.silver.run import sources_to_silver
-from mansard.schemas import HOUSING_LABELS, SALE_COLUMNS
+from mansard.plans.silver.run import SilverLayer, sources_to_silver
+from mansard.schemas import (
+    CENSUS_COLUMNS,
+    HOUSING_COLUMNS,
+    HOUSING_LABELS,
+    REGISTER_COLUMNS,
+    SALE_COLUMNS,
+)
+from mansard.sources.datasets import CSV_DATASETS
 from mansard.sources.tables import Table
 from mansard.specifications import specification
-from tests.builders import downloads, housing_file, programme, register_file, sale, write_tables
+from tests.builders import (
+    downloads,
+    housing_file,
+    programme,
+    register_file,
+    sale,
+    write_tables,
+    zip_file,
+)
 from tests.comparison import assert_rows, rows_of, run_sql
 
 NUMBER = re.compile(r"\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*", re.A | re.I)
@@ -192,6 +210,83 @@ def test_census_archives(spark, data_dir, landed, tmp_path):
     assert {row.filename for row in reported.collect()} == damaged
 
 
+def test_a_corrupt_bzip2_member_is_reported_and_skipped(spark, tmp_path):
+    whole = zip_file({"a.csv": b"code_commune;logements\n75101;7"}, zipfile.ZIP_BZIP2)
+    # Damaged on purpose.
+    files = {"recensement_logement_1.zip": whole.replace(b"1AY&SY", b"broken")}
+    data_dir = write_tables(tmp_path, **downloads(files | {"recensement_logement_2.zip": whole}))
+    assert_rows(census_unpack(spark, data_dir, tmp_path), [("75101", 7.0, None, None, None, 1)])
+    reported = Table(spark, tmp_path / "reports/faulty_archives").read()
+    assert_rows(reported, [("recensement_logement_1.zip", "census", "bad_zip")])
+
+
+def test_raw_tables_hold_every_row_of_the_files(spark, data_dir, landed, files, tmp_path):
+    def joined(record: dict, labels) -> str:
+        return "|".join(record.get(HOUSING_LABELS.get(label, label), "") for label in labels)
+
+    arrivals = """
+        SELECT filename, arg_max(make_timestamp(epoch_us(fetched_at)), source_key)
+        FROM source_manifest JOIN (
+            SELECT DISTINCT ON (url) * FROM source_responses ORDER BY fetched_at DESC, response_id DESC
+        ) USING (url) WHERE http_status = 200 GROUP BY filename"""
+    received_at, expected = dict(rows_of(run_sql(arrivals, data_dir))), []
+    for file in files:
+        is_register = file.dataset == "transactions"
+        labels = REGISTER_COLUMNS if is_register else HOUSING_COLUMNS
+        time = received_at[file.name] if is_register else None
+        table = f"bronze_{file.dataset}"
+        expected += [(table, file.name, joined(record, labels), time) for record in file.records()]
+
+    census = []
+    for name, body in landed.items():
+        with suppress(zipfile.BadZipFile), zipfile.ZipFile(io.BytesIO(body)) as archive:
+            members = [archive.read(m) for m in archive.namelist() if m.lower().endswith(".csv")]
+            records = [r for member in members for r in parse(name, "census", member).records()]
+            census += [(name, joined(r, CENSUS_COLUMNS), r.get("code_commune", "")) for r in records]
+    communes = {code: ("census_housing", *row, None) for *row, code in sorted(census) if code}
+    for _ in ("first run", "rerun"):
+        assert_rows(bronze_to_tables(spark, data_dir, tmp_path), [*expected, *communes.values()])
+
+
+def test_the_audit_credits_each_distinct_row_to_its_first_file(spark, data_dir, files, tmp_path):
+    housing = [record for f in files if f.dataset == "social_housing" for record in f.records()]
+    texts = {label for record in housing for label, cell in record.items() if number(cell) is None}
+
+    def judged_sale(record: dict) -> tuple:
+        department, commune, day, nature, lots, kind, *measures = map(record.get, SALE_COLUMNS)
+        lots, area, price, rooms = map(number, (lots, *measures))
+        rooms = rooms if rooms is not None and rooms.is_integer() and abs(rooms) < 1e15 else None
+        in_scope = (department, nature, lots) == ("75", "Vente", 1)
+        identity = (department, commune, day, nature, lots, kind, area, price, rooms)
+        return identity, in_scope, in_scope and None not in (area, price)
+
+    def judged_record(record: dict) -> tuple:
+        identity = frozenset((k, v if k in texts else number(v)) for k, v in record.items())
+        return identity, False, 1 <= (number(record.get("Arrondissement")) or 0) <= 20
+
+    expected, seen = [], set()
+    for file in sorted(files, key=lambda file: file.name):
+        is_register = file.dataset == "transactions"
+        credited = set(map(judged_sale if is_register else judged_record, file.records())) - seen
+        seen |= credited
+        n_filtered = sum(row[1] for row in credited) if is_register else None
+        counts = len(file.rows), len(file.rows) - len(credited), n_filtered
+        n_final = sum(row[2] for row in credited)
+        expected.append((file.name, file.dataset, file.status == "loaded", *counts, n_final))
+    assert_rows(silver_run_audit(spark, data_dir, tmp_path), expected)
+
+    totals = Table(spark, tmp_path / "reports/stage_totals").read().select("dataset", "n_final")
+    silver = SilverLayer(spark, f"{tmp_path}/silver")
+    assert_rows(totals, [(dataset.name, silver.read(dataset).count()) for dataset in CSV_DATASETS])
+
+
+def test_a_storage_error_fails_a_job_that_would_otherwise_lack_the_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **downloads({"logements_sociaux.csv": b"a"}))
+    (tmp_path / "bronze/logements_sociaux.csv/in the way").mkdir(parents=True)
+    with pytest.raises(OSError, match="could not be written"):
+        file_reports.bronze_load_report(spark, data_dir, tmp_path)
+
+
 def test_inferred_scan_returns_every_cell_in_its_columns_type(spark, data_dir):
     cells = run_sql(specification("housing_csv_export"), data_dir).to_pydict()
     kinds = {name: kind_of(list(filter(None, cells[name]))) or "string" for name in cells}

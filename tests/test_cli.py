@@ -1,29 +1,57 @@
 from mansard.cli import main
 from mansard.jobs import JOBS
-from mansard.sources.tables import CsvTable, Table
+from mansard.sources.datasets import CENSUS, CSV_DATASETS
+from mansard.sources.public import public_manifest
+from mansard.sources.releases import CsvTable
+from mansard.sources.tables import Table
 from tests.builders import csv_bytes, housing_file, programme, register_file, sale
 from tests.comparison import rows_of
 
 
+def publish_with_manifest(folder, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    sources = [(name, (folder / name).as_uri(), name) for name in [*files, "absent.zip"]]
+    (folder / "manifest.csv").write_bytes(csv_bytes(["source_key", "url", "filename"], sources))
+
+
 def test_from_a_manifest_to_silver(spark, tmp_path, capsys):
     in_lyon = sale(code_departement="69", code_commune="69383")
     published = {
         "valeurs_foncieres.csv.gz": register_file([in_lyon]),
         "logements_sociaux.csv": housing_file([programme()]),
     }
-    for name, content in published.items():
-        (tmp_path / name).write_bytes(content)
-    sources = [(name, (tmp_path / name).as_uri(), name) for name in [*published, "absent.zip"]]
-    (tmp_path / "manifest.csv").write_bytes(csv_bytes(["source_key", "url", "filename"], sources))
-
+    publish_with_manifest(tmp_path, published)
     main(["ingest", f"{tmp_path}/manifest.csv", f"{tmp_path}/bronze"])
     assert "absent.zip|fetch_failed" in capsys.readouterr().out
     main(["clean", f"{tmp_path}/bronze", f"{tmp_path}/silver", "--department", "69"])
-    sales = CsvTable(spark, tmp_path / "silver/transactions")
-    assert sales.folders()[0] in capsys.readouterr().out
+    sales = CsvTable(spark, tmp_path / "silver/dvf_transactions_silver.csv")
+    assert sales.path in capsys.readouterr().out
     assert rows_of(sales.read()) == [(83, 2021, 10_000.0, "Appartement", 2)]
 
 
+def test_from_a_manifest_through_an_audited_run_to_a_report(spark, tmp_path, capsys):
+    published = {
+        "valeurs_foncieres.csv.gz": register_file([sale(), sale(), sale(nombre_lots="2")]),
+        "valeurs_foncieres_error_page.csv.gz": b"<html>",
+        "logements_sociaux.csv": housing_file([programme()]),
+    }
+    publish_with_manifest(tmp_path, published)
+    main(["ingest", f"{tmp_path}/manifest.csv", f"{tmp_path}/bronze"])
+    main(["clean", f"{tmp_path}/bronze", f"{tmp_path}/silver", "--audit"])
+    assert "|transactions|3|1|1|1|" in capsys.readouterr().out.replace(" ", "")
+    main(["tables", f"{tmp_path}/bronze", f"{tmp_path}/tables"])
+    assert "error_page.csv.gz|transactions|bad_gzip" in capsys.readouterr().out
+    main(["run", "district_year_prices", f"{tmp_path}/tables", f"{tmp_path}/out"])
+    prices = Table(spark, tmp_path / "out/results/district_year_prices").read()
+    assert rows_of(prices.select("arrondissement", "median_prix_m2")) == [(11, 10_000.0)]
+
+
+def test_the_public_manifest_has_one_file_for_each_dataset(spark):
+    for dataset in (*CSV_DATASETS, CENSUS):
+        assert public_manifest(spark).where(dataset.owns_file()).count() == 1
+
+
 def test_running_a_job_stores_its_tables_and_its_result(spark, awkward_dir, tmp_path):
     main(["run", "district_overview", awkward_dir, str(tmp_path)])
     for table in ("gold/district_overview", "results/district_overview"):

@@ -10,12 +10,15 @@ from pyspark.errors import PySparkException
 from mansard.plans.quality.audit import housing_funnel, register_funnel
 from mansard.plans.quality.codes import district_code_check
 from mansard.plans.quality.quarantine import ACCEPTED, QUARANTINED, housing_faults, sort_out
+from mansard.plans.quality.repair import transactions_repair
 from mansard.plans.silver.departments import NationalSales
-from mansard.plans.silver.run import LOAD_FAILED, WRITTEN, SilverLayer, is_ready
+from mansard.plans.silver.run import LOAD_FAILED, WRITTEN, SilverLayer, is_ready, run_silver
+from mansard.plans.silver.steps import expected_readiness, written_sales
 from mansard.plans.silver.transactions import SaleScope, clean_sales
 from mansard.schemas import HOUSING_COLUMNS, SALE_COLUMNS
 from mansard.sources import inputs
 from mansard.sources.datasets import SOCIAL_HOUSING, TRANSACTIONS
+from mansard.sources.tables import Table
 from tests.builders import frame, housing_file, programme, register_file, sale, write_tables
 from tests.comparison import assert_rows, rows_of
 
@@ -87,7 +90,7 @@ def earlier_silver(spark, silver) -> SilverLayer:
 
 
 def stored_lines(silver: SilverLayer, dataset) -> list[str]:
-    (folder,) = silver.table(dataset).folders()
+    folder = silver.table(dataset).path
     return [line for path in Path(folder).glob("*.csv") for line in path.read_text().splitlines()]
 
 
@@ -169,6 +172,51 @@ def test_the_code_check_foresees_an_aborted_run(spark, tmp_path):
     assert_rows(blocking, [("751AB", None, "unreadable", 1, 1, True)])
 
 
+def test_readiness_foretells_the_run(spark, tmp_path):
+    sound = write_tables(tmp_path / "sound", register=REGISTER, housing=HOUSING)
+    assert expected_readiness(spark, sound).first().ready and run_silver(spark, sound).first().ready
+    poisoned = [*REGISTER, sale(code_commune="751XX")]
+    poisoned = write_tables(tmp_path / "poisoned", register=poisoned, housing=HOUSING)
+    assert not expected_readiness(spark, poisoned).first().ready
+    with pytest.raises(PySparkException, match="Unreadable district"):
+        run_silver(spark, poisoned)
+
+
+def test_the_export_sets_an_unreadable_district_aside_and_leaves_silver_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path, register=[*REGISTER, sale(code_commune="751XX")])
+    assert_rows(written_sales(spark, data_dir, tmp_path), SILVER_SALES)
+    set_aside = Table(spark, tmp_path / "reports/unexported_sales").read()
+    assert_rows(set_aside.select("code_commune"), [("751XX",)])
+    assert not (tmp_path / "silver").exists()
+
+
+def test_sales_written_the_french_way_are_mended_and_can_be_cleaned(spark, tmp_path):
+    register = [
+        sale("all three", "1 000,5 €", "2,5m²", date_mutation="5/3/2021"),
+        *[sale("repeated", "1 000", 10)] * 2,
+        sale("still zero", "0,0"),
+        sale("still undated", area="45,5", date_mutation="30/02/2021"),
+        *[sale("beyond mending", price) for price in ("12f", "95_000", "1,0,0", "5 m²", "5€€", "NA")],
+        sale("sound", " 100 "),
+        sale("elsewhere", "1,5", code_departement="01"),
+    ]
+    for _ in ("first run", "rerun"):
+        mended = transactions_repair(spark, write_tables(tmp_path, register=register), tmp_path)
+    assert_rows(
+        mended.select("id_mutation", "valeur_fonciere", "mended", "recovered"),
+        [
+            ("all three", 1000.5, "date,price,area", True),
+            *[("repeated", 1000.0, "price", True)] * 2,
+            ("still zero", 0.0, "price", False),
+            ("still undated", 500_000.0, "area", False),
+        ],
+    )
+    recovered = inputs.register(spark, f"{tmp_path}/repaired")
+    assert recovered.count() == 3
+    cleaned = clean_sales(recovered).select("annee_mutation", "prix_m2")
+    assert_rows(cleaned, [(2021, 400.2), (2021, 100.0)])
+
+
 def test_housing_without_its_district_column_is_an_error(earlier_silver, bronze):
     without = housing_file(HOUSING, [name for name in HOUSING_COLUMNS if name != "arrondissement"])
     with pytest.raises(ValueError, match="Arrondissement"):
