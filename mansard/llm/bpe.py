@@ -7,7 +7,7 @@ step by step. Nothing is shuffled.
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from mansard.functions.cells import quoted
 from mansard.llm import corpus
-from mansard.llm.batches import kernel_function, text_of
-from mansard.llm.kernels.tokens import Decoder, Encoder
+from mansard.llm.batches import kernel_function, text_of, with_fields
+from mansard.llm.kernels.tokens import Decoder, Encoder, there_and_back
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -68,11 +68,16 @@ def decode(
     return docs.withColumn(into, decoded(F.col(quoted(ids))))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as the two functions above do, with half the workers."""
+    kernel = partial(there_and_back, vocabulary.encoder, vocabulary.decoder)
+    both = kernel_function(docs.sparkSession, kernel, "token_ids array<int>, decoded string")
+    return with_fields(docs, both(text_of(text)))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = WORD_BPE) -> DataFrame:
     """For every document, its number of tokens and digests of their ids and their decoded text."""
-    vocabulary = Vocabulary(tokenizer)
-    encoded = encode(corpus.documents(spark, data_dir), vocabulary)
-    return decode(encoded, vocabulary).select(
+    return encode_and_decode(corpus.documents(spark, data_dir), Vocabulary(tokenizer)).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

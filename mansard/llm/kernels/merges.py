@@ -11,10 +11,13 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from mansard.llm.kernels.arrays import offsets_of, owners
+from mansard.llm.kernels.arrays import offsets_of, owners, ranges, run_starts
 
 _NEVER = np.iinfo(np.int32).max
 
+# A guess at a longer word nearly always fails, and would hold up the words that advance with it.
+_MAX_SPECULATED_SYMBOLS = 40
+
 
 class _PairTable:
     """A hash table from pairs of integers to integers that answers for whole arrays."""
@@ -33,7 +36,7 @@ class MergeRules:
 
     def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str):
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._products = [ids[left + right] for left, right in merges]
+        self._products = np.array([ids[left + right] for left, right in merges], np.int64)
         self._rank_table = _PairTable(self._ranks, _NEVER)
 
         # The rank of the merge that makes each token, and its two parts; -1 for a single symbol.
@@ -41,7 +44,7 @@ class MergeRules:
         lefts, rights = np.array(list(self._ranks), np.int64).reshape(-1, 2).T
         ranks = np.arange(len(merges))
         self._born[self._products] = ranks
-        made_once = len(set(self._products)) == len(merges)
+        made_once = len(np.unique(self._products)) == len(merges)
         if not made_once or (np.maximum(self._born[lefts], self._born[rights]) >= ranks).any():
             raise ValueError("Every token must come from one merge, ranked after its parts")
         self._left[self._products], self._right[self._products] = lefts, rights
@@ -69,15 +72,22 @@ class MergeRules:
         self._token_at = np.full(len(children) + 1, -1)
         self._token_at[nodes] = list(spellings)
 
-    def encode(self, words: Sequence[str]) -> list[list[int]]:
-        """The token ids of each word. Words must not be empty."""
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, and the offsets between the words. None may be empty.
+
+        The steps below return a *cover*: at each symbol, the token that starts there, or -1.
+        """
         symbols, offsets = self.spell(words)
-        tokens, token_offsets = self.speculate(symbols, offsets)
-        proposed = tokens.tolist()
-        encoded = [proposed[start:end] for start, end in pairwise(token_offsets.tolist())]
-        for word in self.refuted(tokens, token_offsets).tolist():
-            encoded[word] = self.merge(symbols[offsets[word] : offsets[word + 1]].tolist())
-        return encoded
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        is_long = sizes > _MAX_SPECULATED_SYMBOLS
+        cover = self.speculate(symbols, starts[~is_long], offsets[1:][~is_long])
+        failing = self.refuted(cover, offsets)
+        places = ranges(starts[failing], sizes[failing])
+        cover[places] = self.merge_together(symbols[places], offsets_of(sizes[failing]))
+        for start, end in zip(starts[is_long], offsets[1:][is_long]):
+            cover[start:end] = self.merge_one(symbols[start:end].tolist())
+        places = np.flatnonzero(cover >= 0)
+        return cover[places], np.searchsorted(places, offsets)
 
     def spell(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The single symbols of all words, and the offsets between the words."""
@@ -87,30 +97,29 @@ class MergeRules:
         is_last[offsets[1:] - 1] = 1
         return self._symbols[is_last, characters], offsets
 
-    def speculate(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cover each word from the left with the longest tokens; all words advance together."""
-        chosen, chosen_end = np.full((2, len(symbols)), -1)
-        start, end = offsets[:-1], offsets[1:]
+    def speculate(self, symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Cover the given words from the left with the longest tokens; all advance together."""
+        cover, token_end = np.full((2, len(symbols)), -1)
         place, node = start, np.zeros(len(start), np.int64)
         while len(start):
             node, place = self._children.get(node, symbols[place]), place + 1
             is_token = (node >= 0) & (self._token_at[node] >= 0)
-            chosen[start[is_token]] = self._token_at[node[is_token]]
-            chosen_end[start[is_token]] = place[is_token]
+            cover[start[is_token]] = self._token_at[node[is_token]]
+            token_end[start[is_token]] = place[is_token]
             stuck = (node < 0) | (place == end)
-            start = np.where(stuck, chosen_end[start], start)
+            start = np.where(stuck, token_end[start], start)
             place, node = np.where(stuck, start, place), np.where(stuck, 0, node)
             if not (goes_on := start < end).all():
                 start, end, place, node = (part[goes_on] for part in (start, end, place, node))
-        starts = np.flatnonzero(chosen >= 0)
-        return chosen[starts], np.searchsorted(starts, offsets)
+        return cover
 
-    def refuted(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def refuted(self, cover: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The words in which some two adjacent tokens are not compatible."""
-        word = owners(offsets)
+        tokens, word = cover[cover >= 0], owners(offsets)[cover >= 0]
         pairs = np.flatnonzero(word[:-1] == word[1:])
         holds = self._compatible(tokens[pairs], tokens[pairs + 1], np.full(len(pairs), _NEVER))
-        return np.unique(word[pairs[~holds]])
+        failing = word[pairs[~holds]]
+        return failing[run_starts(failing)]
 
     def _compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Whether no merge ranked ``before`` the given one reaches across each pair's border.
@@ -130,21 +139,43 @@ class MergeRules:
             right = np.where(left_is_later, right, self._left[right])
         return compatible
 
-    def merge(self, symbols: list[int]) -> list[int]:
-        """Encode one word by definition: always apply the lowest-ranked merge, leftmost first."""
-        rank_of, tokens = self._ranks.get, [*symbols, None]
-        preceding, following = list(range(-1, len(symbols))), list(range(1, len(tokens) + 1))
+    def merge_together(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cover words exactly: per round, each makes its lowest-ranked, leftmost merge."""
+        cover, word, places = symbols.copy(), owners(offsets), np.arange(len(symbols))
+
+        def ranks_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            adjacent = (word[left] == word[right]) & (left < right)
+            return np.where(adjacent, self._rank_table.get(cover[left], cover[right]), _NEVER)
+
+        ranks = ranks_of(places, np.roll(places, -1))
+        while len(places):
+            starts = run_starts(word[places])
+            best = np.minimum.reduceat(ranks[places] << 32 | np.arange(len(places)), starts)
+            goes_on = best >> 32 < _NEVER
+            rank, at = np.divmod(best[goes_on], 1 << 32)
+            before, merged, absorbed, after = (places[(at + i) % len(places)] for i in range(-1, 3))
+            cover[merged], cover[absorbed] = self._products[rank], -1
+            ranks[before], ranks[merged] = ranks_of(before, merged), ranks_of(merged, after)
+            stays = np.repeat(goes_on, np.diff(starts, append=len(places)))
+            stays[at + 1] = False
+            places = places[stays]
+        return cover
+
+    def merge_one(self, symbols: list[int]) -> list[int]:
+        """Cover one long word exactly, with a queue of the merges that are open to it."""
+        rank_of, cover = self._ranks.get, [*symbols, -1]
+        preceding, following = list(range(-1, len(symbols))), list(range(1, len(cover) + 1))
         ranks = map(rank_of, pairwise(symbols))
         queue = sorted((rank, place) for place, rank in enumerate(ranks) if rank is not None)
         while queue:
             rank, place = heapq.heappop(queue)
             absorbed = following[place]
-            if rank_of((tokens[place], tokens[absorbed])) != rank:
+            if rank_of((cover[place], cover[absorbed])) != rank:
                 continue
-            tokens[place], tokens[absorbed] = self._products[rank], None
+            cover[place], cover[absorbed] = self._products.item(rank), -1
             before, after = preceding[place], following[absorbed]
             following[place], preceding[after] = after, place
             for left, right in ((before, place), (place, after)):
-                if (rank := rank_of((tokens[left], tokens[right]))) is not None:
+                if (rank := rank_of((cover[left], cover[right]))) is not None:
                     heapq.heappush(queue, (rank, left))
-        return [token for token in tokens if token is not None]
+        return cover[:-1]

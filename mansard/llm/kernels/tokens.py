@@ -2,7 +2,8 @@
 
 import json
 import re
-from array import array
+import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,38 +11,86 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from mansard.llm.kernels.arrays import binary_array, flat_bytes, list_array, offsets_of
+from mansard.llm.kernels.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    struct_array,
+)
 from mansard.llm.kernels.merges import MergeRules
 
 # A worker forgets the chunks it has encoded once they take this much memory.
-_MEMO_BYTES = 96 * 1024 * 1024
+_MEMO_BYTES = 64 * 1024 * 1024
 _MEMO_ENTRY_BYTES = 128
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-# A text in chunks, with which to try whether a tokenizer's words end where chunks do.
-_TRIAL_CHUNKS = ("It's", " 12", " ", " words.", "\n\nMore", " é", " b", " ")
+_STOPS = ".,:;!?"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
+# With this text, a tokenizer is tried for whether its words end where the chunks do.
+_TRIAL_TEXT = f"It's 12  words.\nOr more,\n\né! {_LETTERS} "
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut the texts into chunks of about a word, and tell which chunk each text starts with.
 
-    Cuts lie before a space or line break that follows a visible ASCII character, and before a
-    space that precedes one. Chunks recur so often that few have to be encoded.
+    Chunks recur so often that few have to be encoded. Cuts lie where a word must end: before a
+    space next to a visible ASCII character, between a Latin letter and a stop, and around a line
+    break between visible characters.
     """
     content, bounds = flat_bytes(texts)
-    is_visible, is_space = (content > 0x20) & (content < 0x7F), content == 0x20
+
+    def among(characters: str) -> np.ndarray:
+        table = bytes(chr(byte) in characters for byte in range(256))
+        return np.frombuffer(content.tobytes().translate(table), bool)
+
+    is_visible, is_space, is_break = (content > 32) & (content < 127), among(" "), among("\n")
+    ends_letter = among(string.ascii_letters).copy()
+    # In UTF-8, this byte starts the accented Latin letters and also the two signs excluded here.
+    ends_letter[1:] |= among("\xc3")[:-1] & ~among("\x97\xb7")[1:]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & (is_space | (content == 0x0A))[1:]
+    is_cut[1:-1] = is_visible[:-1] & (is_space | is_break)[1:]
+    is_cut[1:-1] |= is_cut[:-2] & is_break[:-1] & is_visible[1:]
+    is_cut[1:-1] |= ends_letter[:-1] & among(_STOPS)[1:]
     is_cut[:-2] |= is_space[:-1] & is_visible[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(content, cuts), np.searchsorted(cuts, bounds)
 
 
+class _Splitter:
+    """Makes the words of a chunk, with the file's own normalizer and pre-tokenizer.
+
+    A chunk of only Latin letters is one word, spelled by a table that is learned from those two.
+    """
+
+    def __init__(self, definition: dict):
+        no_model = {**definition["model"], "vocab": {}, "merges": []}
+        steps = Tokenizer.from_str(json.dumps(definition | {"added_tokens": [], "model": no_model}))
+        self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
+        self._spelling = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
+        self._spelling[ord(" ")] = "".join(self._split(" a")).removesuffix("a")
+        chunks = _chunks(pa.array([_TRIAL_TEXT]))[0].cast(pa.string()).to_pylist()
+        if [word for chunk in chunks for word in self(chunk)] != self._split(_TRIAL_TEXT):
+            raise ValueError("Only tokenizers that split at spaces and punctuation are supported")
+
+    def __call__(self, chunk: str) -> list[str]:
+        if _PLAIN_WORD.fullmatch(chunk):
+            return [chunk.translate(self._spelling)]
+        return self._split(chunk)
+
+    def _split(self, text: str) -> list[str]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
+
 class Encoder:
-    """Gives the token ids of each text. The file's own normalizer and splitter make the words."""
+    """Gives the token ids of each text."""
 
     def __init__(self, definition: dict):
         model, added = definition["model"], definition["added_tokens"]
@@ -50,19 +99,13 @@ class Encoder:
             or not set(ByteLevel.alphabet()) <= model["vocab"].keys()
             or any(map(model.get, _UNSUPPORTED_MODEL_OPTIONS))
             or any(token[option] for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS)
-            or any(re.search(r"\s", token["content"]) for token in added)
+            or any(re.search(rf"[\s{_STOPS}]", token["content"]) for token in added)
         ):
             raise ValueError("Only plain byte-level BPE with plain added tokens is supported")
-        bare = {**definition, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
-        steps = Tokenizer.from_str(json.dumps(bare))
-        self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        in_chunks = [word for chunk in _TRIAL_CHUNKS for word in self._words(chunk)]
-        if in_chunks != self._words("".join(_TRIAL_CHUNKS)):
-            raise ValueError("Only tokenizers whose words end before white space are supported")
-
+        self._words = _Splitter(definition)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.rules = MergeRules(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._added = {token["content"]: token["id"] for token in added}
+        self._added = {token["content"]: np.int32(token["id"]).tobytes() for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._any_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._memo: dict[bytes, bytes] = {}
@@ -86,28 +129,27 @@ class Encoder:
             self._memo, self._memo_bytes = {}, 0
         packed = list(map(self._memo.get, chunks))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        pieces = [self._pieces(chunks[place].decode(errors="replace")) for place in new]
-        words = list({piece for chunk in pieces for piece in chunk if isinstance(piece, str)})
-        ids_of = {token: [token] for token in self._added.values()}
-        ids_of.update(zip(words, self.rules.encode(words)))
-        for place, chunk in zip(new, pieces):
-            ids = array("i", [token for piece in chunk for token in ids_of[piece]]).tobytes()
+        encoded = self._encode([chunks[place].decode(errors="replace") for place in new])
+        for place, ids in zip(new, encoded):
             packed[place] = self._memo[chunks[place]] = ids
             self._memo_bytes += len(chunks[place]) + len(ids) + _MEMO_ENTRY_BYTES
         return packed
 
-    def _pieces(self, chunk: str) -> list[str | int]:
-        """The words of a chunk, with an id in the place of each added token."""
-        plain, *rest = self._any_added.split(chunk)
-        pieces: list[str | int] = self._words(plain)
-        for added, plain in zip(rest[::2], rest[1::2]):
-            pieces += [self._added[added], *self._words(plain)]
-        return pieces
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        if not self._any_added.search(" ".join(chunks)):
+            return self._encode_ordinary(chunks)
+        parted = list(map(self._any_added.split, chunks))
+        ordinary = iter(self._encode_ordinary([part for parts in parted for part in parts[::2]]))
+        return [
+            b"".join(self._added[part] if i % 2 else next(ordinary) for i, part in enumerate(parts))
+            for parts in parted
+        ]
 
-    def _words(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+    def _encode_ordinary(self, chunks: list[str]) -> list[bytes]:
+        words = list(map(self._words, chunks))
+        tokens, offsets = self.rules.encode(list(chain.from_iterable(words)))
+        ids, first_words = tokens.astype(np.int32), offsets_of(list(map(len, words)))
+        return binary_array(ids.view(np.uint8), offsets[first_words] * ids.itemsize).to_pylist()
 
 
 def _byte_values() -> dict[str, int]:
@@ -141,3 +183,9 @@ class Decoder:
         known = list_array(tokens.drop_null(), known_before[offsets])
         joined = pc.binary_join(known, self._separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
+def there_and_back(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.Array:
+    """The ``token_ids`` of each text, and what they are ``decoded`` to."""
+    token_ids = encoder(texts)
+    return struct_array(token_ids=token_ids, decoded=decoder(token_ids))
