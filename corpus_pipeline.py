@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, and of rows that repeat an id, keep the one with the least id."""
+    """Of each group of near copies, keep a single row with the least id."""
     return drop_near_duplicates(docs)
 
 
@@ -45,8 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``; ``round_trips`` says that they decode to it again."""
-    vocabulary = bpe.Vocabulary(bpe.BYTE_BPE)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, bpe.Vocabulary(bpe.BYTE_BPE)).select(
         "doc_id",
         "lang",
         "source",
