@@ -1,8 +1,8 @@
 """Merkle fingerprints of documents, in Spark's own functions only.
 
-The leaves are the SHA-256 digests of a text's paragraphs, that is its lines. Paragraphs are gathered
-into sections, and the sections into the root. Equal roots mean equal texts; where roots differ, only
-the sections that differ need to be opened to find the edit.
+The leaves are the SHA-256 digests of a text's paragraphs, that is its lines. Paragraphs are
+gathered into sections, and the sections into the root. Equal roots mean equal texts; where roots
+differ, only the sections that differ need to be opened to find the edit.
 
 A section ends with a blank line, or with one of the paragraphs in eight that their digest singles
 out. Its bounds thus depend on content alone, and an insertion changes only the section it falls in.
@@ -49,9 +49,10 @@ def _sections(leaves: Column) -> Column:
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text: its ``root``, ``sections`` and ``paragraphs``.
 
-    A section has a ``digest`` and holds the paragraphs from ``start`` up to ``end``, counted from 0.
-    ``sentences`` holds a short hash of each sentence, so that :func:`likeness` can give credit for
-    a paragraph that changed only in part. A null text is the empty one, with one empty paragraph.
+    A section has a ``digest`` and holds the paragraphs from ``start`` up to ``end``, counted from
+    0. ``sentences`` holds a short hash of each sentence, so that :func:`likeness` can give credit
+    for a paragraph that changed only in part. A null text is the empty one, with one empty
+    paragraph.
     """
     text = F.coalesce(text, F.lit(""))
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence != "")

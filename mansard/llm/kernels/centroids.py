@@ -1,4 +1,4 @@
-"""TF-IDF vectors of character n-grams, their clustering, and the search for the nearest centroid."""
+"""TF-IDF vectors of character n-grams, their clustering, and finding the nearest centroid."""
 
 import sys
 import unicodedata

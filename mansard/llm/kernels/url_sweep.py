@@ -35,7 +35,7 @@ class _Host:
 
 
 def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each URL its rule. Rows come by ``key``; those with a ``verdict`` are rules, and lead."""
+    """Give each URL its rule. Rows come by ``key``, rules first; those have a ``verdict``."""
     active: list[_Host] = []
     for batch in batches:
         winners = []

@@ -60,7 +60,7 @@ def fit_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, the language of the nearest centroid, its cosine ``score`` and ``rejected``.
+    """Add the nearest centroid's language ``lang_pred``, its cosine ``score`` and ``rejected``.
 
     Only the whole text is looked at, so repeated texts get equal results. Ties go to the first
     language in sort order. A text that is null or has no letter is ``und``, scores 0 and is

@@ -36,8 +36,8 @@ def scan_licenses(
 
     A template of up to ``max_phrase_words`` is found at every place where it stands word for word.
     A longer one is found where matches of ``min_match_words`` or more, at most ``max_gap_words``
-    apart in the text, reach ``min_coverage``. Where several explain the same words, the best covered
-    wins, and among equals the first by place and name.
+    apart in the text, reach ``min_coverage``. Where several explain the same words, the best
+    covered wins, and among equals the first by place and name.
 
     A null or empty text has no words and no findings. Texts of any length are scanned whole, and
     each row is judged alone, so repeated rows get equal results.

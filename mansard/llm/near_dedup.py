@@ -93,6 +93,6 @@ def drop_near_duplicates(
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its group of near copies by word pairs, and whether it is the one kept."""
+    """For every document, its group of near copies by word pairs, and whether it is kept."""
     docs = corpus.documents(spark, data_dir)
     return near_duplicate_groups(docs, similarity=Similarity(shingle_words=2))

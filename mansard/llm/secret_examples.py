@@ -58,7 +58,9 @@ def _values() -> dict[str, list[Column]]:
             F.concat(prefix, _random(_BASE32, 16, 32)),
             F.concat(prefix, F.repeat(_random(_BASE64, 64, 64), _number("lines", 2, 30))),
         ],
-        "random": [_random(_HEX, 12, 64), _random(_ALPHANUMERIC, 8, 48), _random(_BASE64, 16, 64), uuid],
+        "random": [
+            _random(_HEX, 12, 64), _random(_ALPHANUMERIC, 8, 48), _random(_BASE64, 16, 64), uuid
+        ],
         "memorable": [
             F.concat(F.initcap(words[0]), _random(string.digits + "!#*", 2, 6)),
             F.concat(_random(string.ascii_lowercase, 5, 9), _random(string.digits, 1, 4)),

@@ -27,23 +27,25 @@ ISSUER_PREFIXES = (
 
 # Words that announce a credential, a harmless random value, and a stand-in for a real value.
 CREDENTIAL_WORDS = "auth bearer credential key pass passwd password pwd secret token".split()
-HARMLESS_WORDS = "checksum commit digest etag hash id integrity md5 revision sha uuid version".split()
+HARMLESS_WORDS = (
+    "checksum commit digest etag hash id integrity md5 revision sha uuid version"
+).split()
 PLACEHOLDER_WORDS = "changeme dummy example fake placeholder redacted sample todo xxxx your".split()
 
 # Common words of English and of source code, in alphabetical order.
 DICTIONARY = """
     access account admin api app application args auth base bucket build cache change class client
-    code config connection content context create data database default delete dev element enable env
-    environ error event example factory false field file form function get handler header hello here
-    host index info input insert instance item key length list load local login manager message method
-    model module name new none null number object option output page param pass password path private
-    process production project property provider public query read replace request required resource
-    response result secret server service session set setting state store string system table test
-    text the this time token true type undefined update user value variable word your
+    code config connection content context create data database default delete dev element enable
+    env environ error event example factory false field file form function get handler header hello
+    here host index info input insert instance item key length list load local login manager message
+    method model module name new none null number object option output page param pass password path
+    private process production project property provider public query read replace request required
+    resource response result secret server service session set setting state store string system
+    table test text the this time token true type undefined update user value variable word your
 """.split()
 
 _SETTINGS_PATH = r"(?i)\.(env|ini|cfg|conf|json|pem|properties|toml|ya?ml)$|config|secret|setting"
-_SAMPLE_PATH = r"(?i)(^|[/_.-])(tests?|docs?|examples?|fixtures?|samples?|readme|lock|sum)($|[/_.-])"
+_SAMPLE_PATH = r"(?i)(^|[/_.-])(test|doc|example|fixture|sample|readme|lock|sum)s?($|[/_.-])"
 _CLASS_CHANGE = "[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^a-zA-Z0-9](?=[a-zA-Z0-9])"
 
 

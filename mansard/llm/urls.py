@@ -1,8 +1,9 @@
 """Allowing and blocking URLs by a table of rules of any size, in one sort-merge range join.
 
-With its labels reversed, ``www.example.com`` has the key ``com.example.www.``, so a host and all its
-subdomains are one interval of keys, and such intervals nest. URLs and rules are dealt into the same
-ranges of keys and sorted. One sweep per range keeps a stack of the rules whose interval it is in.
+With its labels reversed, ``www.example.com`` has the key ``com.example.www.``, so a host and all
+its subdomains are one interval of keys, and such intervals nest. URLs and rules are dealt into the
+same ranges of keys and sorted. One sweep per range keeps a stack of the rules whose interval it is
+in.
 
 A rule is copied to each range that its interval reaches. A host with very many URLs is spread over
 several ranges, and a task holds only the rules of one chain of nested hosts.
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.llm import corpus
-from mansard.llm.batches import text_of
+from mansard.llm.batches import text_of, with_results
 from mansard.llm.kernels.url_sweep import sweep
 from mansard.llm.ranges import range_bounds, range_of
 from mansard.session import task_count
@@ -61,7 +62,7 @@ def judge_urls(
     ).withColumn("key", _key())
     salted_key = F.concat("key", F.lit("\0"), F.hex(F.xxhash64("path", F.spark_partition_id())))
     bounds = range_bounds(urls, salted_key, task_count(pages.sparkSession))
-    urls = urls.withColumn("range", salted_key).withColumn("range", range_of(F.col("range"), bounds))
+    urls = with_results(urls, salted_key, lambda key: {"range": range_of(key, bounds)})
 
     schema = urls.selectExpr("row", *[f"string(NULL) AS {name}" for name in _RESULTS]).schema
     judged = (
@@ -80,7 +81,7 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _key(end: str = ".") -> Column:
-    """The labels of ``host`` in reverse. Ended with ``/``, it is the first key past all subdomains."""
+    """The labels of ``host`` in reverse; with ``/`` at the end, the key past all subdomains."""
     return F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit(end))
 
 
