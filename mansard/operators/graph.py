@@ -1,7 +1,7 @@
 """Graph walks as repeated joins. Passes grow with the logarithm of a chain's length.
 
-Every pass is written to shared storage, so plans stay short and a lost executor costs one task. A pass
-is freed as soon as the next has been written.
+Every pass is written to shared storage, so plans stay short and a lost executor costs one task. A
+pass is freed as soon as the next has been written.
 """
 
 from pyspark.sql import DataFrame

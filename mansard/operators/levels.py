@@ -13,11 +13,11 @@ def lookup_levels(
 ) -> DataFrame:
     """For each of ``levels``, add the row of ``table`` with that ``key`` as a struct, or null.
 
-    The levels are gathered onto the distinct combinations of keys first, so ``rows`` are joined only
-    once. They are read more than once but not stored, and should be little more than a scan.
+    The levels are gathered onto the distinct combinations of keys first, so ``rows`` are joined
+    only once. They are read more than once but not stored, and should be little more than a scan.
     """
     keyed = rows.withColumn("_keys", F.array(*levels.values()))
-    wanted = keyed.select("_keys").distinct().select("_keys", F.posexplode("_keys").alias("_at", key))
+    wanted = keyed.select("_keys").distinct().select("*", F.posexplode("_keys").alias("_at", key))
     entries = table.select(key, F.struct(*table.drop(key).columns).alias("_entry"))
     found = [
         F.first(F.when(F.col("_at") == place, F.col("_entry")), ignorenulls=True).alias(name)

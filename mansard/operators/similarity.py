@@ -49,7 +49,10 @@ def similar_texts(
 
     def compare(filed: DataFrame, in_tiles: bool = False) -> None:
         others = filed.withColumnsRenamed({name: f"_other{name}" for name in _ENTRY})
-        met = tiled_join(filed, others, bucket) if in_tiles else filed.join(others.hint("merge"), bucket)
+        if in_tiles:
+            met = tiled_join(filed, others, bucket)
+        else:
+            met = filed.join(others.hint("merge"), bucket)
         may_match = f"bit_count(_parities ^ _other_parities) <= {2 * max_edits}"
         pairs.append(
             met.where(f"{may_match} AND _text < _other_text").select(
@@ -118,9 +121,10 @@ def _trimmed(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
         return (F.array_position(equal, False) - 1).cast("int")
 
     text, head, tail = F.col("_text"), F.col("_head"), F.col("_tail")
+    room_left = F.min(F.length(text)) - shared_length(text)
     shared = entries.groupBy(*bucket).agg(
         shared_length(text).alias("_head"),
-        F.least(shared_length(F.reverse(text)), F.min(F.length(text)) - shared_length(text)).alias("_tail"),
+        F.least(shared_length(F.reverse(text)), room_left).alias("_tail"),
     )
     trimmed = {
         "_core": F.substring(text, head + 1, F.length(text) - head - tail),

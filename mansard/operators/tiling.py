@@ -20,9 +20,10 @@ def tiled_join(
     The key's rows on each side are dealt into shares of about ``tile_rows``, and every two shares
     meet in a tile of their own. Both sides are read twice.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     crowded = materialize(
-        sides.groupBy(*keys)
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
         .agg(
             F.ceil(F.count_if("is_left") / tile_rows).alias("_left_shares"),
             F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_shares"),

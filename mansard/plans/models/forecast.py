@@ -1,8 +1,8 @@
 """Forecasting each district's quarterly median price a year ahead.
 
 The forecast starts from the district's median of the last full year and follows its trend, which is
-learned from all earlier quarters. How fast old quarters lose their say, and how fast the trend fades
-ahead, is chosen by back-testing: each earlier year is forecast from the years before it.
+learned from all earlier quarters. How fast old quarters lose their say, and how fast the trend
+fades ahead, is chosen by back-testing: each earlier year is forecast from the years before it.
 
 Spark reduces the sales to medians. The model sees only those, one per district and quarter.
 """
@@ -10,7 +10,6 @@ Spark reduces the sales to medians. The model sees only those, one per district
 from itertools import product
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ PERSISTENCES = (0.0, 0.5, 0.7, 0.8, 0.9, 0.98)
 
 
 class TrendModel(NamedTuple):
-    """Per quarter, the past keeps the share ``memory`` of its weight, and a trend ``persistence``."""
+    """Per quarter, old prices fade by the factor ``memory`` and the trend by ``persistence``."""
 
     memory: float
     persistence: float
@@ -56,7 +55,8 @@ class TrendModel(NamedTuple):
         Each weighted slope is drawn towards that of the city, the more so as the districts differ
         by no more than their noise.
         """
-        district, time = quarters["arrondissement"], (quarters["year"] - year) * 4 + quarters["quarter"]
+        district = quarters["arrondissement"]
+        time = (quarters["year"] - year) * 4 + quarters["quarter"]
         weight = quarters["n_sales"] * self.memory**-time
 
         def total(values: pd.Series) -> pd.Series:
@@ -100,7 +100,9 @@ def forecast_prices(sales: DataFrame, year: int = TEST_YEAR) -> DataFrame:
     past = medians.where(F.col("year") < year).withColumn("log_price", F.log("median_prix_m2"))
     past = past.toArrow().to_pandas().sort_values(period)
     rows = list(back_tested_model(past).forecast(past, year).itertuples(index=False))
-    forecasts = small_table(sales.sparkSession, rows, "quarter int, arrondissement long, log double")
+    forecasts = small_table(
+        sales.sparkSession, rows, "quarter int, arrondissement long, log double"
+    )
     actuals = medians.where(F.col("year") == year)
     return forecasts.join(actuals, ["arrondissement", "quarter"], "left").select(
         "arrondissement",

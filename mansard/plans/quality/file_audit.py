@@ -34,8 +34,9 @@ def audited_run(
     """Rebuild both silver tables from the ``files`` that load, and count each file's rows by stage.
 
     A distinct row is credited to the least filename that holds it, and all its other copies are
-    ``n_duplicates``. ``n_filtered`` counts the credited sales in scope, and ``n_final`` the credited
-    rows that reach silver. Unlike the cleaning, the counts shuffle the rows of all departments.
+    ``n_duplicates``. ``n_filtered`` counts the credited sales in scope, and ``n_final`` the
+    credited rows that reach silver. Unlike the cleaning, the counts shuffle the rows of all
+    departments.
     """
     catalogue = inspect_files(files, bronze_dir, count_rows=True)
     register = read_by_label(catalogue, bronze_dir, TRANSACTIONS, SALE_COLUMNS, _FILE)

@@ -30,8 +30,8 @@ def _mended_date(name: str) -> Column:
 def mend_sales(register: DataFrame) -> DataFrame:
     """The single-lot Paris sales with a cell that can be mended: whole, raw, and with it mended.
 
-    ``mended`` names those cells, and ``recovered`` says whether the row now passes every rule of the
-    quarantine.
+    ``mended`` names those cells, and ``recovered`` says whether the row now passes every rule of
+    the quarantine.
     """
     mendings = {
         "date": _mended_date(_COLUMNS["date"]),
@@ -56,8 +56,8 @@ def transactions_repair(
     They become the register table of the data folder ``repaired``, which any job can be run on.
     """
     rows = materialize(mend_sales(inputs.register(spark, data_dir)))
-    repaired = ParquetTable(spark, inputs.register.path(f"{output_folder(spark, out_dir)}/repaired"))
-    repaired.replace(rows.where("recovered").drop("mended", "recovered"))
+    path = inputs.register.path(f"{output_folder(spark, out_dir)}/repaired")
+    ParquetTable(spark, path).replace(rows.where("recovered").drop("mended", "recovered"))
     return rows.select(
         cells.text("id_mutation").alias("id_mutation"),
         cells.date("date_mutation").alias("date_mutation"),

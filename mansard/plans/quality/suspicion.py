@@ -127,7 +127,7 @@ def _with_deviations(deeds: DataFrame) -> DataFrame:
 
     def deviation(name: str) -> Column:
         _, value, min_spread = yardsticks[name]
-        return (value - F.col(name)["median"]) / F.greatest(F.col(name)["spread"], F.lit(min_spread))
+        return (value - F.col(f"{name}.median")) / F.greatest(f"{name}.spread", F.lit(min_spread))
 
     return lookup_levels(deeds, usual, "peers", {name: peers(name) for name in yardsticks}).select(
         *deeds.columns,

@@ -67,8 +67,8 @@ def _zone() -> Column:
 def _with_parts(sightings: DataFrame) -> DataFrame:
     """Add ``commune``, ``house_number`` and the ``spelling`` of the street.
 
-    The register keeps number and street apart, so digits in its street are part of the name unless a
-    kind of street follows them.
+    The register keeps number and street apart, so digits in its street are part of the name unless
+    a kind of street follows them.
     """
     line, code = addresses.without_leading_note(F.col("line")), F.upper(F.trim("code_commune"))
     holds_number = (F.col("source") != "register") | addresses.is_numbered_street(line)
@@ -105,8 +105,8 @@ def _supported_spellings(sightings: DataFrame) -> DataFrame:
 def _look_alikes(sightings: DataFrame) -> DataFrame:
     """Each ``spelling`` with every better supported ``correction`` that it could be a typo of.
 
-    A typo is one edit, or two letters swapped, and never changes a digit. ``is_minor`` says that the
-    spelling is too rare to be taken for a street of its own.
+    A typo is one edit, or two letters swapped, and never changes a digit. ``is_minor`` says that
+    the spelling is too rare to be taken for a street of its own.
     """
     spellings = materialize(_supported_spellings(sightings))
 
@@ -137,10 +137,12 @@ def _typo_corrections(sightings: DataFrame) -> DataFrame:
     that is not corrected itself, so corrections do not chain.
     """
     rivals = materialize(_look_alikes(sightings))
-    parcels = sightings.select(*_STREET, F.col("id_parcelle").alias("place")).dropna().distinct()
-    zones = materialize(sightings.select(*_STREET, F.col("zone").alias("place")).dropna().distinct())
+    parcels = sightings.selectExpr(*_STREET, "id_parcelle AS place").dropna().distinct()
+    zones = materialize(sightings.selectExpr(*_STREET, "zone AS place").dropna().distinct())
     steps = [row * _ZONES_PER_ROW + column for row in (-1, 0, 1) for column in (-1, 0, 1)]
-    around = zones.withColumn("place", F.explode(F.array(*[F.col("place") + step for step in steps])))
+    around = zones.withColumn(
+        "place", F.explode(F.array(*[F.col("place") + step for step in steps]))
+    )
     anywhere = zones.withColumn("place", F.lit(0)).distinct()
 
     def meeting(own: DataFrame, other: DataFrame, fact: str) -> DataFrame:
@@ -162,7 +164,7 @@ def _typo_corrections(sightings: DataFrame) -> DataFrame:
 
 
 def _placed_by_parcel(sightings: DataFrame) -> DataFrame:
-    """Keep ``id_parcelle`` only where there is no number, and take the parcel's if it has just one."""
+    """Keep ``id_parcelle`` only where there is no number, and take the parcel's only one."""
     plot, has_number = ["commune", "street", "id_parcelle"], F.col("house_number").isNotNull()
     numbered, numberless = sightings.where(has_number), sightings.where(~has_number)
     only_numbers = (

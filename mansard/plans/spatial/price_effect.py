@@ -6,7 +6,8 @@ the two changes is what goes with the programme. It is an association, not proof
 are not chosen at random, and other programmes may lie in the ring.
 
 Sales are summed per map square first, and each site reads a fixed set of squares around it. No sale
-is ever paired with a programme. Distance alone decides which sales count, whatever their department.
+is ever paired with a programme. Distance alone decides which sales count, whatever their
+department.
 """
 
 import math

@@ -21,9 +21,9 @@ _FAILURE = f"url string, turn {_TURN}"
 class SourceHealth:
     """A health row per source, kept up to date without a log of the answers.
 
-    Each url has a tally, and the stream's own state knows which editions it has seen. A success that
-    arrives late can end a failure streak anywhere, so the failures since the last success are kept
-    too, until one follows them.
+    Each url has a tally, and the stream's own state knows which editions it has seen. A success
+    that arrives late can end a failure streak anywhere, so the failures since the last success are
+    kept too, until one follows them.
     """
 
     def __init__(self, manifest: DataFrame, job_dir: str):

@@ -227,7 +227,8 @@ def test_raw_tables_hold_every_row_of_the_files(spark, data_dir, landed, files,
     arrivals = """
         SELECT filename, arg_max(make_timestamp(epoch_us(fetched_at)), source_key)
         FROM source_manifest JOIN (
-            SELECT DISTINCT ON (url) * FROM source_responses ORDER BY fetched_at DESC, response_id DESC
+            SELECT DISTINCT ON (url) * FROM source_responses
+            ORDER BY fetched_at DESC, response_id DESC
         ) USING (url) WHERE http_status = 200 GROUP BY filename"""
     received_at, expected = dict(rows_of(run_sql(arrivals, data_dir))), []
     for file in files:
@@ -242,7 +243,9 @@ def test_raw_tables_hold_every_row_of_the_files(spark, data_dir, landed, files,
         with suppress(zipfile.BadZipFile), zipfile.ZipFile(io.BytesIO(body)) as archive:
             members = [archive.read(m) for m in archive.namelist() if m.lower().endswith(".csv")]
             records = [r for member in members for r in parse(name, "census", member).records()]
-            census += [(name, joined(r, CENSUS_COLUMNS), r.get("code_commune", "")) for r in records]
+            census += [
+                (name, joined(r, CENSUS_COLUMNS), r.get("code_commune", "")) for r in records
+            ]
     communes = {code: ("census_housing", *row, None) for *row, code in sorted(census) if code}
     for _ in ("first run", "rerun"):
         assert_rows(bronze_to_tables(spark, data_dir, tmp_path), [*expected, *communes.values()])

@@ -54,7 +54,9 @@ def test_both_readers_agree_with_the_standard_one_on_random_files(spark, tmp_pat
         own = [end, end, end, f'{end}"q\n;""\\";', f';" \n"{end}', *odd]
         body = "".join(chance.choices(pieces + own, k=chance.randrange(25)))
         text = f"{chance.choice(['', end])}a;b;c{end}{body}{'x' if odd else ''}"
-        (tmp_path / f"notes_{number}.csv").write_bytes(text.encode(chance.choice(["utf-8", "utf-8-sig"])))
+        (tmp_path / f"notes_{number}.csv").write_bytes(
+            text.encode(chance.choice(["utf-8", "utf-8-sig"]))
+        )
         _, *records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
         expected += [(f"notes_{number}.csv", *[*record, "", ""][:3]) for record in records]
 

@@ -192,7 +192,12 @@ def test_the_forecast_follows_a_steady_trend(spark):
 def test_the_forecast_keeps_up_with_fast_markets_in_either_direction(spark):
     rng, growth = np.random.default_rng(0), {1: 1.10, 2: 1.10, 3: 0.90}
     rows = [
-        (district, year, datetime.date(year, month, 1), 100 * rate ** (year - 2020 + month / 12) * noise)
+        (
+            district,
+            year,
+            datetime.date(year, month, 1),
+            100 * rate ** (year - 2020 + month / 12) * noise,
+        )
         for district, rate in growth.items()
         for year in range(2020, 2025)
         for month in range(1, 13)

@@ -178,7 +178,9 @@ def test_thousands_of_long_look_alikes_are_matched_exactly(spark):
     rng = random.Random(9)
     codes = sorted({"".join(rng.choices("ABCDEFGHIJKL", k=7)) for _ in range(4000)})
     start, end = "RESIDENCE DES GRANDS JARDINS PARTAGES, " * 2, ", PASSAGE COMMUN" * 3
-    texts = small_table(spark, [("a", start + code + end) for code in codes], "block string, t string")
+    texts = small_table(
+        spark, [("a", start + code + end) for code in codes], "block string, t string"
+    )
     # A shared start and end change no distance, which keeps trying every pair affordable.
     expected = duckdb.execute(
         """SELECT 'a', $start || a || $end, $start || b || $end, levenshtein(a, b) AS distance
@@ -190,7 +192,8 @@ def test_thousands_of_long_look_alikes_are_matched_exactly(spark):
 
 
 def test_the_pairs_of_a_crowded_key_are_shared_between_tasks(spark, table, either_route):
-    left, right = table.select("key", "id"), table.where("id < 200").selectExpr("key", "id AS other")
+    left = table.select("key", "id")
+    right = table.where("id < 200").selectExpr("key", "id AS other")
     pairs = rows_of(tiled_join(left, right, ["key"], 20).selectExpr("*", "spark_partition_id()"))
     assert_rows([pair[:3] for pair in pairs], rows_of(left.join(right, "key")))
     loads = Counter(task for key, *_, task in pairs if key == "hot")
@@ -206,7 +209,9 @@ def test_several_levels_are_looked_up_in_one_join(spark, table, either_route):
 
 
 def test_finished_graph_passes_are_freed(spark):
-    path = small_table(spark, list(pairwise(random.Random(5).sample(range(40), 40))), "a int, b int")
+    path = small_table(
+        spark, list(pairwise(random.Random(5).sample(range(40), 40))), "a int, b int"
+    )
     with scratch_scope(spark):
         labels = connected_components(path)
         scratch = Path(labels.inputFiles()[0].removeprefix("file://")).parents[1]

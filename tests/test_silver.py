@@ -196,7 +196,10 @@ def test_sales_written_the_french_way_are_mended_and_can_be_cleaned(spark, tmp_p
         *[sale("repeated", "1 000", 10)] * 2,
         sale("still zero", "0,0"),
         sale("still undated", area="45,5", date_mutation="30/02/2021"),
-        *[sale("beyond mending", price) for price in ("12f", "95_000", "1,0,0", "5 m²", "5€€", "NA")],
+        *[
+            sale("beyond mending", price)
+            for price in ("12f", "95_000", "1,0,0", "5 m²", "5€€", "NA")
+        ],
         sale("sound", " 100 "),
         sale("elsewhere", "1,5", code_departement="01"),
     ]

@@ -79,7 +79,9 @@ def test_cleaning_remembers_sales_across_restarts_and_sets_bad_districts_aside(s
         ("stream_source_health", inputs.responses),
     ],
 )
-def test_a_stream_started_on_one_file_takes_in_later_ones(spark, awkward_dir, tmp_path, name, table):
+def test_a_stream_started_on_one_file_takes_in_later_ones(
+    spark, awkward_dir, tmp_path, name, table
+):
     data_dir, rows = tmp_path / "new data", pq.read_table(table.path(awkward_dir))
     Path(table.path(data_dir)).mkdir(parents=True)
     shutil.copy(inputs.manifest.path(awkward_dir), data_dir)
