@@ -23,6 +23,9 @@ _OTHER, _MARK, _LETTER = range(3)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_ROUNDS = 10
 
+# A very long text is tallied in parts of this many characters.
+_PART_CHARS = 1 << 20
+
 
 class Vectors(NamedTuple):
     """Sparse vectors. The entries of vector ``i`` run from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -54,19 +57,33 @@ def count_ngrams(texts: pa.Array, kinds: np.ndarray) -> tuple[Vectors, np.ndarra
     lowered = pc.utf8_lower(pc.fill_null(texts, "")).to_pylist()
     characters = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
     bounds, kind = offsets_of([len(text) + 1 for text in lowered]), kinds[characters]
-    characters, places = characters * (kind != _OTHER), np.flatnonzero(kind)
-    first_keys = np.arange(len(lowered) + 1, dtype=np.uint32) << FEATURE_BITS
-    text_keys = np.repeat(first_keys[:-1], np.diff(np.searchsorted(places, bounds)))
+    characters = characters * (kind != _OTHER)
+    parts = [
+        _tally(characters, start + np.flatnonzero(kind[start : start + _PART_CHARS]), bounds)
+        for start in range(0, len(characters), _PART_CHARS)
+    ]
+    keys, counts = map(np.concatenate, zip(*parts))
+    if len(parts) > 1:
+        keys, same_key = np.unique(keys, return_inverse=True)
+        counts = np.bincount(same_key, counts)
+    offsets = np.searchsorted(keys >> FEATURE_BITS, np.arange(len(bounds), dtype=np.uint32))
+    n_letters = np.add.reduceat(kind == _LETTER, bounds[:-1], dtype=np.int64)
+    return Vectors((keys & (N_FEATURES - 1)).astype(np.intp), counts, offsets), n_letters
+
+
+def _tally(
+    characters: np.ndarray, places: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams around the given places, by keys made of their text and their feature."""
+    first_keys = np.arange(len(bounds) - 1, dtype=np.uint32) << FEATURE_BITS
+    text_keys = np.repeat(first_keys, np.diff(np.searchsorted(places, bounds)))
     keys, gram = np.empty((3, len(places)), np.uint32), np.uint32(0)
     for row, shift in enumerate((0, -1, 1)):
         gram = ((gram ^ gram >> 15) + characters[places + shift]) * _MULTIPLIER
         keys[row] = text_keys | gram >> (32 - FEATURE_BITS)
     keys = np.sort(keys, axis=None)
     starts = run_starts(keys)
-    distinct, counts = keys[starts], np.diff(starts, append=len(keys))
-    features = (distinct & (N_FEATURES - 1)).astype(np.intp)
-    n_letters = np.add.reduceat(kind == _LETTER, bounds[:-1], dtype=np.int64)
-    return Vectors(features, counts, np.searchsorted(distinct, first_keys)), n_letters
+    return keys[starts], np.diff(starts, append=len(keys))
 
 
 def document_frequencies(

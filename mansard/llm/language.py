@@ -41,20 +41,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter; repeats count each time.
 
-    The centroids are clustered from a repeatable sample of ``max_texts_per_language``. The IDF
-    weights and the rejection distances come from all rows. Short texts are far from every centroid,
-    so a text is rejected only if its cosine is below ``min_cosine_share`` of the mean for training
-    texts of its language and size. Without any such rows, the model knows no language.
+    The centroids are clustered from a repeatable sample of ``max_texts_per_language`` different
+    texts. The IDF weights and the rejection distances come from all rows. Short texts are far from
+    every centroid, so a text is rejected only if its cosine is below ``min_cosine_share`` of the
+    mean for training texts of its language and size. Without any such rows, the model knows no
+    language.
     """
     labelled = docs.select(text_of(text).alias("text"), text_of(lang).alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     max_languages = MAX_CENTROIDS // centroids_per_language
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    counts = F.count("*").alias("n_rows"), F.approx_count_distinct("text").alias("n_texts")
+    sizes = labelled.groupBy("lang").agg(*counts).orderBy("lang").take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"More than {max_languages} languages need fewer centroids for each")
 
-    vectorizer = _fit_vectorizer(labelled, sum(sizes.values()))
-    sample = _sample(labelled, sizes, max_texts_per_language)
+    vectorizer = _fit_vectorizer(labelled, sum(size["n_rows"] for size in sizes))
+    n_texts = {size["lang"]: size["n_texts"] for size in sizes}
+    sample = _sample(labelled, n_texts, max_texts_per_language)
     model = _fit_centroids(sample, vectorizer, centroids_per_language)
     return _calibrated(model, labelled, min_cosine_share) if model.languages else model
 
@@ -65,6 +68,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     Only the whole text is looked at, so repeated texts get equal results. Ties go to the first
     language in sort order. A text that is null or has no letter is ``und``, scores 0 and is
     rejected. A model that knows no language calls every other text ``und`` too, but accepts it.
+    An empty table stays empty, and a column named like a result is replaced.
     """
     return with_results(
         docs,
@@ -93,12 +97,12 @@ def _fit_vectorizer(labelled: DataFrame, n_texts: int) -> Vectorizer:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], max_texts: int) -> DataFrame:
-    """The texts with the least hashes, of which only about twice as many as needed are shuffled."""
+    """The distinct texts with the least hashes; only about twice as many are shuffled."""
     size = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<long>")
     )[F.col("lang")]
     draw = F.xxhash64("text") / 2.0**64 + 0.5
-    likely = labelled.where(draw * size <= 2 * max_texts + 20)
+    likely = labelled.where(draw * size <= 2 * max_texts + 20).distinct()
     return top_per_group(likely, ["lang"], [draw], max_texts, "rank")
 
 

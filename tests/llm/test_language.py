@@ -55,7 +55,7 @@ def test_vectors_are_normalised_tf_idf_of_the_ngrams_in_words(model):
 
 def test_each_script_has_its_centroid_and_foreign_text_is_rejected(spark, model):
     texts = [prose("new", 40, letters) for _, letters in ALPHABETS]
-    texts += [prose("long", 150_000, "ouprstv"), prose("foreign", 40, "אבגדהוז")]
+    texts += [prose("long", 400_000, "ouprstv"), prose("foreign", 40, "אבגדהוז")]
     *known, foreign = in_order(identify_language(table_of(spark, texts), model))
     assert [row["lang_pred"] for row in known] == ["aa", "bb", "cc", "cc", "bb"]
     assert all(row["score"] > 0.7 and not row["rejected"] for row in known)
@@ -72,6 +72,14 @@ def test_texts_without_letters_clashing_columns_and_empty_tables(spark, model):
     assert identify_language(table_of(spark, []), model).collect() == []
 
 
+def test_one_much_copied_text_does_not_crowd_out_the_sample(spark):
+    varied = [(prose(number, 30, "aeiklmn"), "aa") for number in range(20)]
+    rows = [*varied, *[("ouprstv", "aa")] * 3000, *[("абвгдеж", "bb")] * 3000]
+    trained = fit_language_model(labelled(spark, rows), max_texts_per_language=30)
+    found = in_order(identify_language(table_of(spark, [varied[0][0], "абвгдеж"]), trained))
+    assert [(row["lang_pred"], row["score"] > 0.6) for row in found] == [("aa", True), ("bb", True)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     tied = fit_language_model(labelled(spark, [("same", "zz"), ("same", "aa"), ("same", "zz")]))
     assert in_order(identify_language(table_of(spark, ["same"]), tied))[0]["lang_pred"] == "aa"
