@@ -49,7 +49,8 @@ def encode(
     """Add the token ids of each whole text, without truncation, padding or added markers.
 
     A special token that is spelled out in a text gets its own id. A null or empty text has no
-    tokens. Each row is encoded alone, so repeated rows get equal results.
+    tokens. Each row is encoded alone, so repeated rows get equal results; of two merges of equal
+    rank the left goes first. An empty table stays empty, and a column ``into`` is replaced.
     """
     encoded = kernel_function(docs.sparkSession, vocabulary.encoder, "array<int>")
     return docs.withColumn(into, encoded(text_of(text)))
@@ -62,7 +63,7 @@ def decode(
 
     With a byte-level decoder in the vocabulary's file, that is the text that was encoded. Without a
     decoder, it is the tokens as the file spells them, joined by spaces. Null and unknown ids are
-    skipped, and a null or empty list gives the empty text.
+    skipped, and a null or empty list gives the empty text. A column ``into`` is replaced.
     """
     decoded = kernel_function(docs.sparkSession, vocabulary.decoder, "string")
     return docs.withColumn(into, decoded(F.col(quoted(ids))))

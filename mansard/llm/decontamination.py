@@ -54,7 +54,8 @@ def find_contamination(
 
     A null or empty text has no words and matches nothing, on either side; so does every document
     if there are no items. Texts of any length are matched whole. Repeated documents get equal
-    results, a repeated item counts once, and an item without an id matches but is not listed.
+    results, a repeated item counts once, and an item without an id matches but is not listed. An
+    empty table stays empty, and a column named like a result is replaced.
     """
     name = unused_name(docs, "_found")
     found = F.col(name)
@@ -77,7 +78,7 @@ def decontaminate(
     """Cut the spans of :func:`find_contamination` out of the texts, leaving ``[removed]``.
 
     A document with more than ``max_hit_share`` of its words in them goes altogether. All other
-    rows and columns stay as they are, null and empty texts included.
+    rows and columns stay as they are, null and empty texts included, whatever the columns' names.
     """
     name = unused_name(docs, "_found")
     found = F.col(name)
@@ -115,12 +116,12 @@ def _scanned(
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, measured first and then fetched one block at a time."""
-    items = items.select(text_of("item_id").alias("item_id"), text_of("text").alias("text"))
+    items = items.select(*[text_of(name).alias(name) for name in ("item_id", "text")]).distinct()
     (n_bytes,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     n_blocks = max(1, math.ceil((n_bytes or 0) / block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     for number in range(n_blocks):
-        yield items.where(block == number).distinct().toArrow()
+        yield items.where(block == number).toArrow()
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add each text's :func:`merkle_tree` as ``tree``, and its root as ``fingerprint``.
 
     Texts are taken as they are, whatever their length, so exactly the equal ones have equal
-    fingerprints; null equals empty.
+    fingerprints; null equals empty. Every row is returned, repeats included, so an empty table
+    stays empty. A column named like a result is replaced.
     """
     return with_results(
         docs, merkle_tree(text_of(text)), lambda tree: {"fingerprint": tree["root"], "tree": tree}

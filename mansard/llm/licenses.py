@@ -40,7 +40,8 @@ def scan_licenses(
     covered wins, and among equals the first by place and name.
 
     A null or empty text has no words and no findings. Texts of any length are scanned whole, and
-    each row is judged alone, so repeated rows get equal results.
+    each row is judged alone, so repeated rows get equal results. An empty table stays empty, and a
+    column named like a result is replaced.
     """
     scanner = LicenseScanner(
         templates, max_phrase_words, min_match_words, max_gap_words, min_coverage

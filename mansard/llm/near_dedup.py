@@ -44,7 +44,7 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and is linked with nothing. So is a row without an id,
     whose component is null and which is kept. Rows that share an id are one document, with the
-    links of all their texts. An empty table gives no rows.
+    links of all their texts. An empty table gives no rows, and no other column is looked at.
     """
     texts = docs.select(integer_id(docs, doc_id).alias("node"), text_of(text).alias("text"))
     banding = Banding.tuned(similarity.threshold, similarity.max_miss, SIGNATURE_SLOTS)
@@ -69,7 +69,7 @@ def drop_near_duplicates(
     text: str = "text",
     similarity: Similarity = Similarity(),
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns, however named.
 
     Of several rows with the same kept id, one with the least text stays. Rows without an id stay.
     """

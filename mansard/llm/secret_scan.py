@@ -67,7 +67,8 @@ def scan_secrets(
     ``[secret]`` stands in its place. ``path`` may name a column with the file that a text is from.
 
     Texts of any length are scanned whole, and each row alone, so repeats get equal results. A null
-    or empty text has no candidates and stays as it is; a null path counts as an unknown one.
+    or empty text has no candidates and stays as it is; a null path counts as an unknown one. An
+    empty table stays empty, and a column named like a result is replaced.
     """
     judged, pieces, scores = _judged(docs, model, text, path)
     results = {

@@ -52,7 +52,9 @@ def judge_urls(
     without a host or with another verdict are ignored. If no rule fits, ``rule`` is null and the
     verdict is ``default``.
 
-    Every row is returned, repeats included. All columns are shuffled, so pass only those you need.
+    Every row is returned, repeats included, so an empty table stays empty; URLs may have any
+    length. A column named like a result is replaced. All others are shuffled along, so pass only
+    those you need.
     """
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, part) for part in (1, 2))
     urls = pages.select(
