@@ -5,7 +5,8 @@ but the last return the columns they were given, with ``n_chars`` brought up to
 a text. A stage's result is written as Parquet to shared storage before the next one reads it.
 
 A document whose text is null or has no letter leaves at the first stage. Any later stage that is
-given one passes it on, and the last gives it no tokens. An empty table stays empty.
+given one passes it on, and the last gives it no tokens. An empty table stays empty. Repeated rows
+become one in the second stage, and further columns of any name are carried along until the last.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from mansard.llm.batches import unused_name
 from mansard.llm.decontamination import decontaminate
 from mansard.llm.near_dedup import drop_near_duplicates
 from mansard.llm.secret_scan import redact_secrets, starter_model
-from mansard.sources.scratch import materialize, release
+from mansard.sources.scratch import release, stored_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +73,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the ``documents`` of a data folder through all stages."""
+    """Put the ``documents`` of a data folder through all stages, keeping only the last result."""
     docs = corpus.documents(spark, sf_dir)
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, stored_alone(spark, stage, spark, docs, sf_dir)
         release(previous)
     return docs
