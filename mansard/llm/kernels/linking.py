@@ -16,7 +16,7 @@ from mansard.llm.kernels.shingles import exact_set, sets_of_texts
 from mansard.llm.kernels.slices import in_slices
 
 _VERDICTS = pa.schema(
-    [("room", pa.int64()), ("node", pa.int64()), ("root", pa.int64()), ("is_stray", pa.bool_())]
+    {"room": pa.int64(), "node": pa.int64(), "root": pa.int64(), "hubs": pa.list_(pa.int64())}
 )
 
 
@@ -29,7 +29,7 @@ class Seat(NamedTuple):
     block: int
     node: int
     joined_to: int
-    hub: int | None
+    hubs: list[int]
     buckets: list[int]
     text: bytes
 
@@ -97,15 +97,17 @@ def group_seats(seats: Sequence[Seat], shingle_words: int, threshold: Fraction)
 def link_tiles(
     batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    """Group seats that come sorted by tile. A stray is a seat that did not join its room's hub."""
+    """Group seats that come sorted by tile: each one's root, and the ``hubs`` in its group."""
 
     def verdicts(tile: list[Seat]) -> set[tuple]:
         placed = list(zip(tile, group_seats(tile, shingle_words, threshold)))
-        hub_root = next((root for seat, root in placed if seat.node == seat.hub), None)
+        hubs = defaultdict(set)
+        for seat, root in placed:
+            hubs[root].update({seat.node}.intersection(seat.hubs))
         return {
-            (seat.room, seat.joined_to, root, is_stray)
+            (seat.room, seat.joined_to, root, tuple(hubs[root]))
             for seat, root in placed
-            if (is_stray := hub_root not in (None, root)) or root != seat.joined_to
+            if hubs[root] or root != seat.joined_to
         }
 
     seats = (

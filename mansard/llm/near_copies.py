@@ -1,12 +1,13 @@
 """From banded signatures to verified groups of similar texts, without ever listing pairs.
 
 1. Texts with equal shingle sets are represented by one of them.
-2. Texts that share the *bucket* of a band are candidates. A crowded bucket, as boilerplate makes
-   them, is replaced by buckets of its texts' rarest shingles, which loses no similar pair.
+2. Texts that share the *bucket* of a band are candidates. Boilerplate makes some buckets crowded.
+   Those, and the other buckets of their texts, are replaced by buckets of their members' rarest
+   shingles, which loses no similar pair.
 3. Buckets with common members are put in one *room*, so that a text travels about once.
 4. A task compares the full shingle sets of a room's candidates and returns a union-find forest. A
-   large room is dealt into *blocks* that all hold its most central text, the *hub*. Only the
-   *strays* that did not join the hub there then meet the other blocks.
+   large room is dealt into *blocks* that all hold the same few texts, its *hubs*. Only the *strays*
+   that did not join the most successful hub there then meet the other blocks.
 5. The forests are merged into components.
 
 Every step is written to shared storage, and no task holds more than two blocks at a time.
@@ -30,15 +31,18 @@ from mansard.sources.scratch import materialize, measures, release
 SIGNATURE = "n_shingles long, digest_high long, digest_low long, buckets array<long>"
 
 # A bucket with more texts than this is crowded.
-MAX_BUCKET_TEXTS = Setting("spark.mansard.llm.maxBucketTexts", 128)
+MAX_BUCKET_TEXTS = Setting("spark.mansard.llm.maxBucketTexts", 64)
 
 # A block holds about this many texts, or fewer if they have more than this many shingles together.
-BLOCK_TEXTS = Setting("spark.mansard.llm.blockTexts", 128)
+BLOCK_TEXTS = Setting("spark.mansard.llm.blockTexts", 96)
 _BLOCK_SHINGLES = 400_000
 
 # At most this many shingles are ranked by frequency. Any ranking gives the same result.
 _MAX_COMMON_SHINGLES = 1_000_000
 
+# Besides its most central text, a large room takes this many at random as hubs.
+_RANDOM_HUBS = 3
+
 _DIGEST = ["digest_high", "digest_low"]
 _TILE = ["room", "first_block", "second_block"]
 
@@ -109,18 +113,24 @@ def _in_shared_buckets(members: DataFrame) -> DataFrame:
     return lookup(members, buckets.where("size > 1"), ["bucket"], store=False)
 
 
+def _is_crowded(rows: DataFrame) -> Column:
+    return F.col("size") > MAX_BUCKET_TEXTS.of(rows.sparkSession)
+
+
 def _candidates(originals: DataFrame, texts_of: TextsOf, similarity: Similarity) -> DataFrame:
     """Which ``node`` lies in which shared ``bucket``, with ``n_shingles`` and the bucket's size."""
-    columns = ["bucket", "size", "node", "n_shingles"]
-    is_crowded = F.col("size") > MAX_BUCKET_TEXTS.of(originals.sparkSession)
+    columns, is_crowded = ["bucket", "size", "node", "n_shingles"], _is_crowded(originals)
     banded = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     members = materialize(_in_shared_buckets(banded).select(*columns), crowded=is_crowded)
     if not measures(members).counts["crowded"]:
         return members
-    crowd = _distinct_texts(members.where(is_crowded), texts_of)
-    rare = _in_shared_buckets(_rare_shingles(crowd, similarity))
-    possible = rare.where("least_shingles <= max_partner")
-    return members.where(~is_crowded).unionByName(possible.select(*columns))
+    in_a_crowd = members.where(is_crowded).select("node").distinct()
+    theirs = lookup(members, in_a_crowd, ["node"], "left_semi").select("bucket")
+    replaced = materialize(theirs.distinct())
+    texts = _distinct_texts(lookup(members, replaced, ["bucket"], "left_semi"), texts_of)
+    rare = _in_shared_buckets(_rare_shingles(texts, similarity))
+    possible = rare.where("least_shingles <= max_partner").select(*columns)
+    return lookup(members, replaced, ["bucket"], "left_anti").unionByName(possible)
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,13 +162,16 @@ def _block_among(n_blocks: str) -> Column:
 
 
 def _seated(members: DataFrame, texts_of: TextsOf) -> DataFrame:
-    """Each ``node`` with its ``text`` and ``buckets`` in each ``room``; large rooms get a ``hub``.
+    """Each ``node`` with its ``text`` and ``buckets`` in each ``room``; large rooms get ``hubs``.
 
-    A bucket goes whole to the room named after the largest bucket that any of its members is in.
+    A bucket goes whole to the room named after the bucket that is the largest for most members.
+    Crowded buckets keep to themselves, so that a chance collision does not draw a text into a
+    crowd.
     """
-    largest = F.max(F.struct("size", "bucket")).over(Window.partitionBy("node"))
+    alike = Window.partitionBy("node", _is_crowded(members))
+    largest = F.max(F.struct("size", "bucket")).over(alike)["bucket"]
     members = materialize(members.withColumn("largest", largest))
-    rooms = members.groupBy("bucket").agg(F.max("largest")["bucket"].alias("room"))
+    rooms = members.groupBy("bucket").agg(F.mode("largest", deterministic=True).alias("room"))
     seats = materialize(
         lookup(members, rooms, ["bucket"])
         .groupBy("room", "node")
@@ -169,38 +182,48 @@ def _seated(members: DataFrame, texts_of: TextsOf) -> DataFrame:
         )
     )
     release(members)
+    draws = [F.xxhash64("node", F.lit(draw)) for draw in range(_RANDOM_HUBS)]
+    hubs = F.array(*[F.max(F.struct(rank, "node"))["node"] for rank in ["centrality", *draws]])
     large_rooms = (
         seats.groupBy("room")
-        .agg(
-            _n_blocks(seats).alias("n_blocks"),
-            F.max(F.struct("centrality", "node"))["node"].alias("hub"),
-        )
+        .agg(_n_blocks(seats).alias("n_blocks"), hubs.alias("hubs"))
         .where("n_blocks > 1")
     )
     texts = _distinct_texts(seats, texts_of).hint("merge")
-    return lookup(seats, large_rooms, ["room"], "left").fillna({"n_blocks": 1}).join(texts, "node")
+    return (
+        lookup(seats, large_rooms, ["room"], "left")
+        .fillna({"n_blocks": 1})
+        .withColumn("hubs", F.coalesce("hubs", F.array()))
+        .join(texts, "node")
+    )
 
 
 def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly the nodes that similar candidates connect."""
-    is_hub = F.col("node") == F.col("hub")
+    is_hub = F.array_contains("hubs", F.col("node"))
     blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1))
     block = F.explode(blocks.otherwise(F.array(_block_among("n_blocks"))))
     alone = seats.withColumn("block", block).withColumns(
         {"first_block": F.col("block"), "second_block": F.col("block"), "joined_to": F.col("node")}
     )
-    forests = materialize(_linked(alone, similarity), strays=F.col("is_stray"))
-    if measures(forests).counts["strays"]:
-        strays = forests.where("is_stray").select("room", "node", "is_stray")
-        forests = forests.union(_linked(_stray_tiles(seats, strays), similarity))
+    forests = materialize(_linked(alone, similarity), with_hubs=F.array_size("hubs") > 0)
+    if measures(forests).counts["with_hubs"]:
+        forests = forests.union(_linked(_stray_tiles(seats, _settled(forests)), similarity))
     return forests.selectExpr("node AS a", "root AS b")
 
 
-def _stray_tiles(seats: DataFrame, strays: DataFrame) -> DataFrame:
+def _settled(forests: DataFrame) -> DataFrame:
+    """In each large ``room``, the ``hub`` that most nodes joined, with each such ``node``."""
+    joined = forests.select("room", "node", F.explode("hubs").alias("hub"))
+    best = F.mode("hub", deterministic=True).alias("hub")
+    return lookup(joined, joined.groupBy("room").agg(best), ["room", "hub"]).distinct()
+
+
+def _stray_tiles(seats: DataFrame, settled: DataFrame) -> DataFrame:
     """Deal a room's strays into blocks, and pair each with every block of the room."""
-    seats = materialize(lookup(seats.where("n_blocks > 1"), strays, ["room", "node"], "left"))
-    rooms = seats.where("is_stray").groupBy("room").agg(_n_blocks(seats).alias("n_stray_blocks"))
-    is_stray, n_stray_blocks = F.col("is_stray").isNotNull(), F.col("n_stray_blocks")
+    seats = materialize(lookup(seats.where("n_blocks > 1"), settled, ["room", "node"], "left"))
+    is_stray, n_stray_blocks = F.col("hub").isNull(), F.col("n_stray_blocks")
+    rooms = seats.where(is_stray).groupBy("room").agg(_n_blocks(seats).alias("n_stray_blocks"))
     block = F.when(is_stray, _block_among("n_stray_blocks"))
     n_partners = n_stray_blocks + F.when(is_stray, F.col("n_blocks")).otherwise(0)
     return (
@@ -211,8 +234,7 @@ def _stray_tiles(seats: DataFrame, strays: DataFrame) -> DataFrame:
             {
                 "first_block": F.least("block", "partner"),
                 "second_block": F.greatest("block", "partner"),
-                "joined_to": F.when(is_stray, F.col("node")).otherwise(F.col("hub")),
-                "hub": F.lit(None).cast("long"),
+                "joined_to": F.coalesce("hub", "node"),
             }
         )
     )
@@ -227,5 +249,5 @@ def _linked(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         tiles.repartition(task_count(tiles.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, F.desc("centrality"), "node")
         .select(*Seat._fields)
-        .mapInArrow(link, "room long, node long, root long, is_stray boolean")
+        .mapInArrow(link, "room long, node long, root long, hubs array<long>")
     )
