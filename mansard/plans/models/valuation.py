@@ -108,7 +108,8 @@ class PriceModel:
         """Learn from home sales, which are read several times."""
         commune = ["code_commune"]
         is_usual = F.abs(F.log("prix_m2") - F.log("median_prix_m2")) <= math.log(MAX_PRICE_RATIO)
-        sales = lookup(_with_features(sales), median_prices(sales, commune, store=False), commune)
+        medians = median_prices(sales, commune, store=False)
+        sales = lookup(_with_features(sales), medians, commune, store=False)
         sales = sales.withColumn("log_price", F.log("prix_m2"))
         slopes = _fit_slopes(sales.where(is_usual))
 

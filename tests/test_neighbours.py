@@ -6,6 +6,7 @@ import random
 import pytest
 
 from mansard.functions.geo import EARTH_RADIUS_M, position
+from mansard.operators.neighbours.picking import Picker
 from mansard.operators.neighbours.search import AXES, NeighbourSearch
 from mansard.operators.neighbours.time_windows import AnyTime, LookBack
 from mansard.sources.literals import small_table
@@ -61,3 +62,16 @@ def test_the_search_finds_what_comparing_all_pairs_finds(spark, k, whole_metres,
     found = search.run(positioned(seekers), positioned(candidates))
     pairs = found.selectExpr("id", "explode(neighbours) AS near")
     assert_rows(pairs.select("id", "near.id", "near.distance_m"), expected)
+
+
+def test_a_crowded_spot_is_shared_between_calls(spark, monkeypatch):
+    class BoundedPicker(Picker):
+        def pick(self, arrivals, members):
+            assert members.num_rows < 600
+            return super().pick(arrivals, members)
+
+    monkeypatch.setattr("mansard.operators.neighbours.search.Picker", BoundedPicker)
+    spot = spark.range(2000).selectExpr("id / 1e4 AS x", "0d AS y", f"{EARTH_RADIUS_M}d AS z", "id")
+    search = NeighbourSearch(k=3, radius_m=500, cell_capacity=100)
+    found = search.run(spot.where("id IN (0, 1999)"), spot).select("id", "neighbours.id")
+    assert sorted(found.collect()) == [(0, [0, 1, 2]), (1999, [1999, 1998, 1997])]

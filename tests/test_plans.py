@@ -1,12 +1,17 @@
 """Properties of the physical plans that matter only at scale."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from mansard.operators.ordering import top_per_group
 from mansard.operators.skew import lookup
 from mansard.plans.bronze.extracts import extract_to_bronze
+from mansard.plans.models.valuation import price_estimate_model
+from mansard.plans.quality.suspicion import suspicious_sales
 from mansard.plans.silver.deeds import read_home_sales
 from mansard.plans.silver.housing import clean_housing
 from mansard.plans.silver.transactions import clean_sales, read_priced_sales
@@ -15,6 +20,7 @@ from mansard.session import MAX_BROADCAST_BYTES
 from mansard.sources import inputs
 from mansard.sources.bronze_files import load_dataset
 from mansard.sources.datasets import TRANSACTIONS
+from mansard.sources.scratch import new_folder, scratch_scope
 from tests.builders import settings
 
 
@@ -61,3 +67,15 @@ def test_a_table_is_broadcast_only_within_its_size_limit(spark, sample_dir, caps
             return steps(plan_of(joined, capsys), "BroadcastExchange")
 
     assert (n_broadcasts(limit=1_000_000), n_broadcasts(limit=1000)) == (1, 0)
+
+
+@pytest.mark.parametrize("job", [suspicious_sales, price_estimate_model])
+def test_sales_are_stored_no_more_often_when_nothing_can_be_broadcast(spark, sample_dir, job):
+    def n_copies(limit: int) -> int:
+        with settings(spark, {MAX_BROADCAST_BYTES.key: str(limit)}), scratch_scope(spark):
+            job(spark, sample_dir)
+            scratch = Path(new_folder(spark, "any").removeprefix("file:")).parent
+            stored = [next(step.glob("*.parquet")) for step in scratch.glob("step-*")]
+            return sum("id_mutation" in pq.read_schema(part).names for part in stored)
+
+    assert n_copies(limit=0) == n_copies(limit=10**9) <= 2
