@@ -21,12 +21,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mansard.functions.numbers import fails
 from mansard.llm.batches import kernel_function
 from mansard.llm.kernels.linking import RareShingles, Seat, link_tiles, recurring_shingles
 from mansard.operators.graph import connected_components
 from mansard.operators.skew import lookup
 from mansard.session import Setting, task_count
-from mansard.sources.scratch import materialize, measures, release
+from mansard.sources.scratch import materialize, measures, release, stored_alone
 
 SIGNATURE = "n_shingles long, digest_high long, digest_low long, buckets array<long>"
 
@@ -80,24 +81,25 @@ def with_components(signatures: DataFrame, texts_of: TextsOf, similarity: Simila
     without a node is linked with nothing.
     """
     takes_part = (F.col("n_shingles") > 0) & F.col("node").isNotNull()
+    components = stored_alone(
+        signatures.sparkSession, _components, signatures.where(takes_part), texts_of, similarity
+    )
+    rows = lookup(signatures.drop("buckets", *_DIGEST), components, ["node"], "left", store=False)
+    return rows.withColumn("component", F.coalesce("component", "node"))
+
+
+def _components(signatures: DataFrame, texts_of: TextsOf, similarity: Similarity) -> DataFrame:
     copied = (
-        signatures.where(takes_part)
-        .groupBy(*_DIGEST)
+        signatures.groupBy(*_DIGEST)
         .agg(F.min("node").alias("original"), F.max("node").alias("last_copy"))
         .where("original < last_copy")
         .drop("last_copy")
     )
-    rows = lookup(signatures, copied, _DIGEST, "left", store=False).withColumn(
-        "original", F.coalesce(F.when(takes_part, F.col("original")), "node")
-    )
-    originals = rows.where(takes_part & (F.col("node") == F.col("original")))
-    members = _candidates(originals, texts_of, similarity)
-    components = connected_components(_links(_seated(members, texts_of), similarity))
-    return (
-        lookup(rows.drop("buckets"), components.toDF("original", "component"), ["original"], "left")
-        .withColumn("component", F.coalesce("component", "original"))
-        .drop("original", *_DIGEST)
-    )
+    rows = lookup(signatures, copied, _DIGEST, "left", store=False)
+    is_copy = F.col("node") > F.col("original")
+    members = _candidates(rows.where(fails(is_copy)), texts_of, similarity)
+    links = _links(_seated(members, texts_of), similarity)
+    return connected_components(links.union(rows.where(is_copy).select("node", "original")))
 
 
 def _distinct_texts(rows: DataFrame, texts_of: TextsOf) -> DataFrame:

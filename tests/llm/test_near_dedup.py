@@ -161,6 +161,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     assert_rows(kept.drop("text"), [(number, *["mine"] * 5) for number in staying])
 
 
+def test_rows_that_share_an_id_pool_the_links_of_their_texts(spark):
+    rows = [(1, "x"), (5, "x"), (5, "y"), (5, "y"), (5, None), (6, "y"), (None, "y")]
+    groups = near_duplicate_groups(with_ids(spark, rows)).drop("n_shingles").distinct()
+    assert_rows(groups, [(1, 1, True), (5, 1, False), (6, 1, False), (None, None, True)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(table_of(spark, [])).collect() == []
 
