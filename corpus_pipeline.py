@@ -9,7 +9,8 @@ given one passes it on, and the last gives it no tokens. An empty table stays em
 become one in the second stage, and further columns of any name are carried along until the last.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from mansard.llm.batches import unused_name
 from mansard.llm.decontamination import decontaminate
 from mansard.llm.near_dedup import drop_near_duplicates
 from mansard.llm.secret_scan import redact_secrets, starter_model
+from mansard.session import build_session
 from mansard.sources.scratch import release, stored_alone
 
 
@@ -79,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, stored_alone(spark, stage, spark, docs, sf_dir)
         release(previous)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write its result as a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data_dir).write.parquet(options.out_dir)
+
+
+if __name__ == "__main__":
+    main()
