@@ -20,7 +20,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     flawed = [None, "12 34", clean[0], reworded(clean[1], 0, 2), ITEM, f"{own} {ITEM}\n{LEAK}"]
     # Document 5 is in the quarter that the language model does not learn from.
     texts = [*clean[:5], foreign, *clean[5:], *flawed]
-    rows = in_order(corpus_pipeline.run(spark, write_corpus(tmp_path, texts, [ITEM])))
+    corpus_pipeline.main([write_corpus(tmp_path, texts, [ITEM]), f"{tmp_path}/tokens"])
+    rows = in_order(spark.read.parquet(f"{tmp_path}/tokens"))
 
     decoded = [library(BYTE_BPE).decode(row["token_ids"]) for row in rows]
     assert decoded == [*clean, f'{own} [removed]\ntoken = "[secret]"']
