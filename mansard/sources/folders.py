@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The files that this process brought into being, and so may remove again.
+_created_files: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that the session is configured for."""
@@ -66,6 +69,18 @@ class Folder:
             context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
             context.rename(*paths, overwrite)
 
+    def adopt(self, name: str, source: "Folder") -> None:
+        """Like :meth:`put` under the same name, noting whether that created the file."""
+        if not self.holds(name):
+            _created_files.add(f"{self.uri}/{name}")
+        self.put(name, source, name)
+
+    def drop_own(self, name: str) -> None:
+        """Remove a file if this process created it. Any other stays."""
+        if f"{self.uri}/{name}" in _created_files:
+            self._fs.delete(self._child(name), False)
+            _created_files.remove(f"{self.uri}/{name}")
+
     def copy(self, name: str, copy_name: str) -> None:
         """Copy a small file within the folder."""
         source, target = self._child(name), self._child(copy_name)
@@ -82,7 +97,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder: the only kind that this library ever removes."""
+    """A new, uniquely named folder: the only kind of folder that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
