@@ -21,7 +21,7 @@ N_SIZE_CLASSES = 33
 
 _OTHER, _MARK, _LETTER = range(3)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CLUSTERING_ROUNDS = 10
+_CLUSTERING_PASSES = 10
 
 # A very long text is tallied in parts of this many characters.
 _PART_CHARS = 1 << 20
@@ -127,7 +127,7 @@ def cluster(sample: pa.Table, max_centroids: int, min_texts: int) -> pa.Table:
     vectors = Vectors(features.flatten().to_numpy(), weights.flatten().to_numpy(), offsets)
     n_centroids = max(1, min(max_centroids, len(sample) // min_texts))
     nearest, owner = np.minimum(np.arange(len(sample)), n_centroids), owners(offsets)
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_PASSES):
         cells = nearest[owner] * N_FEATURES + vectors.features
         sums = np.bincount(cells, vectors.weights, (n_centroids + 1) * N_FEATURES)
         sums = sums.reshape(-1, N_FEATURES)[:n_centroids].astype(np.float32)

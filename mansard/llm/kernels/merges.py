@@ -140,7 +140,7 @@ class MergeRules:
         return compatible
 
     def merge_together(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cover words exactly: per round, each makes its lowest-ranked, leftmost merge."""
+        """Cover words exactly: per pass, each makes its lowest-ranked, leftmost merge."""
         cover, word, places = symbols.copy(), owners(offsets), np.arange(len(symbols))
 
         def ranks_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:

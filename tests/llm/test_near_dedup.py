@@ -65,7 +65,7 @@ def textbook_super_min_hash(values: np.ndarray, n_slots: int) -> list[int]:
 
 @pytest.fixture
 def seats_compared(monkeypatch) -> Iterator[list[int]]:
-    """How many texts each round of comparisons is sent."""
+    """How many texts each pass of comparisons is sent."""
     counts, linked = [], near_copies._linked
 
     def counting(tiles, similarity):
