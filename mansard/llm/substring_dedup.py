@@ -4,9 +4,9 @@ Paragraphs get MinHash signatures whose bands are tuned for recall. Those that c
 by the exact Jaccard index of their shingles and clustered into components, and every component
 stays only in its first document.
 
-That cannot see a passage pasted into the middle of unlike paragraphs, or across line breaks. So each
-run of words of a paragraph's least length is also represented by its min-hash excerpt, and equal
-excerpts form a component in the same way.
+That cannot see a passage pasted into the middle of unlike paragraphs, or across line breaks. So
+each run of words of a paragraph's least length is also represented by its min-hash excerpt, and
+equal excerpts form a component in the same way.
 """
 
 import math
@@ -28,6 +28,8 @@ from mansard.sources.scratch import materialize, release
 
 SIGNATURE_SLOTS = 64
 
+_PLACE = ("doc_id", "version", "first_byte", "end_byte")
+
 
 def repeated_spans(
     docs: DataFrame,
@@ -103,8 +105,8 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
         shingle_words=similarity.shingle_words,
         banding=Banding.tuned(similarity.threshold, similarity.max_miss, SIGNATURE_SLOTS),
     )
-    numbered = _units(texts, describe, SIGNATURE).withColumn("node", F.monotonically_increasing_id())
-    paragraphs = materialize(numbered)
+    paragraphs = _units(texts, describe, SIGNATURE)
+    paragraphs = materialize(paragraphs.withColumn("node", F.monotonically_increasing_id()))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         places = (
@@ -120,27 +122,34 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
             )))"""
         )
 
-    return _after_first_document(with_components(paragraphs, texts_of, similarity), "component")
+    clustered = with_components(paragraphs, texts_of, similarity).select("component", *_PLACE)
+    return _after_first_document(materialize(clustered), "component")
 
 
 def _repeated_excerpts(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
+    """Excerpts are many, so they are shuffled just once, to a window; only hot ones are not."""
     excerpt_words = math.ceil(similarity.exact_threshold * min_words)
     pick = partial(passages.excerpts, min_words=min_words, excerpt_words=excerpt_words)
-    return _after_first_document(_units(texts, pick, "digest long"), "digest")
+    excerpts, hot = with_hot_groups(_units(texts, pick, "digest long"), ["digest"])
+    ordinary, crowded = hot.split(excerpts) if hot else (excerpts, None)
+    first = F.min("doc_id").over(Window.partitionBy("digest"))
+    later = ordinary.select(*_PLACE, first.alias("first_doc_id")).where("doc_id > first_doc_id")
+    if hot:
+        later = later.unionByName(_after_first_document(crowded, "digest"))
+    later = materialize(later)
+    release(excerpts)
+    return later
 
 
 def _after_first_document(units: DataFrame, group: str) -> DataFrame:
-    """The units outside the first document of their group. A hot group is only aggregated."""
-    place = ["doc_id", "version", "first_byte", "end_byte"]
-    units, hot = with_hot_groups(units.select(group, *place), [group])
-    ordinary, crowded = hot.split(units) if hot else (units, None)
-    marked = ordinary.withColumn("first_doc_id", F.min("doc_id").over(Window.partitionBy(group)))
-    if hot:
-        firsts = crowded.groupBy(group).agg(F.min("doc_id").alias("first_doc_id"))
-        marked = marked.unionByName(lookup(crowded, firsts, [group], store=False))
-    later = materialize(marked.where("doc_id > first_doc_id").drop(group))
-    release(units)
-    return later
+    """The stored units outside the first document of their group, whose id is added."""
+    firsts = (
+        units.groupBy(group)
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+        .where("first_doc_id < last_doc_id")
+    )
+    later = lookup(units, firsts, [group], store=False).where("doc_id > first_doc_id")
+    return later.select(*_PLACE, "first_doc_id")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
