@@ -20,7 +20,7 @@ from mansard.operators.skew import lookup
 from mansard.sources.scratch import materialize
 
 # Suffix sums run within blocks of this many lengths; one row per block carries the rest.
-_BLOCK_LENGTHS = 4096
+_BLOCK_LENGTHS = 64
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
