@@ -31,7 +31,8 @@ class MatchLimits:
     """A match counts once it has ``min_words`` words or covers ``min_coverage`` of its item.
 
     One automaton is built from about ``block_bytes`` of items, and takes some fifty times that in
-    each Python worker. A larger benchmark is matched block by block, with the same result.
+    each Python worker. A larger benchmark is matched block by block, with the same result. A single
+    item is never divided.
     """
 
     min_words: int = 10
