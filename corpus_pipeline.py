@@ -4,9 +4,10 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 but the last return the columns they were given, with ``n_chars`` brought up to date where they edit
 a text. A stage's result is written as Parquet to shared storage before the next one reads it.
 
-A document whose text is null or has no letter leaves at the first stage. Any later stage that is
-given one passes it on, and the last gives it no tokens. An empty table stays empty. Repeated rows
-become one in the second stage, and further columns of any name are carried along until the last.
+A document whose text is null or has no letter leaves at the first stage. A later stage that is
+given a null text passes it on, and the last gives it no tokens. An empty table stays empty.
+Repeated rows become one in the second stage, and further columns of any name are carried along
+until the last.
 """
 
 import argparse
