@@ -45,6 +45,7 @@ _MAX_COMMON_SHINGLES = 1_000_000
 _RANDOM_HUBS = 3
 
 _DIGEST = ["digest_high", "digest_low"]
+_MEMBER = ["bucket", "size", "node", "n_shingles"]
 _TILE = ["room", "first_block", "second_block"]
 
 TextsOf = Callable[[DataFrame], DataFrame]
@@ -97,21 +98,24 @@ def _components(signatures: DataFrame, texts_of: TextsOf, similarity: Similarity
     )
     rows = lookup(signatures, copied, _DIGEST, "left", store=False)
     is_copy = F.col("node") > F.col("original")
-    members = _candidates(rows.where(fails(is_copy)), texts_of, similarity)
-    links = _links(_seated(members, texts_of), similarity)
+    links = _links(_candidates(rows.where(fails(is_copy)), texts_of, similarity), similarity)
     return connected_components(links.union(rows.where(is_copy).select("node", "original")))
 
 
-def _distinct_texts(rows: DataFrame, texts_of: TextsOf) -> DataFrame:
-    texts = texts_of(rows.select("node").distinct())
-    return materialize(texts.select("node", F.col("text").cast("binary")).distinct())
+def _candidates(originals: DataFrame, texts_of: TextsOf, similarity: Similarity) -> DataFrame:
+    """The texts that share a bucket, seated in rooms. The corpus is read for them only once."""
+    banded = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = materialize(_in_shared_buckets(banded).select(*_MEMBER), crowded=_is_crowded(banded))
+    texts = texts_of(members.select("node").distinct())
+    texts = materialize(texts.select("node", F.col("text").cast("binary")).distinct())
+    if measures(members).counts["crowded"]:
+        members = _with_crowds_replaced(members, texts, similarity)
+    return _seated(members, texts)
 
 
-def _in_shared_buckets(members: DataFrame) -> DataFrame:
-    """Keep the buckets of several members, and add their ``size`` and ``least_shingles``."""
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("n_shingles").alias("least_shingles")
-    )
+def _in_shared_buckets(members: DataFrame, *summaries: Column) -> DataFrame:
+    """Keep the buckets of several members, and add their ``size`` and any other aggregates."""
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), *summaries)
     return lookup(members, buckets.where("size > 1"), ["bucket"], store=False)
 
 
@@ -119,19 +123,28 @@ def _is_crowded(rows: DataFrame) -> Column:
     return F.col("size") > MAX_BUCKET_TEXTS.of(rows.sparkSession)
 
 
-def _candidates(originals: DataFrame, texts_of: TextsOf, similarity: Similarity) -> DataFrame:
-    """Which ``node`` lies in which shared ``bucket``, with ``n_shingles`` and the bucket's size."""
-    columns, is_crowded = ["bucket", "size", "node", "n_shingles"], _is_crowded(originals)
-    banded = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    members = materialize(_in_shared_buckets(banded).select(*columns), crowded=is_crowded)
-    if not measures(members).counts["crowded"]:
-        return members
-    in_a_crowd = members.where(is_crowded).select("node").distinct()
-    theirs = lookup(members, in_a_crowd, ["node"], "left_semi").select("bucket")
-    replaced = materialize(theirs.distinct())
-    texts = _distinct_texts(lookup(members, replaced, ["bucket"], "left_semi"), texts_of)
-    rare = _in_shared_buckets(_rare_shingles(texts, similarity))
-    possible = rare.where("least_shingles <= max_partner").select(*columns)
+def _with_crowds_replaced(
+    members: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Swap the buckets of every text in a crowd for those of their members' rarest shingles."""
+
+    def sharing(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+        return lookup(rows, others.select(key).distinct(), [key], "left_semi")
+
+    in_a_crowd = members.where(_is_crowded(members))
+    replaced = materialize(sharing(members, "node", in_a_crowd).select("bucket").distinct())
+    their_texts = sharing(texts, "node", lookup(members, replaced, ["bucket"], "left_semi"))
+    rare = _in_shared_buckets(
+        _rare_shingles(their_texts, similarity),
+        F.min("n_shingles").alias("least_shingles"),
+        F.sum("n_shingles").alias("all_shingles"),
+    )
+    # A text leaves a bucket whose other members are all too long or, even together, too short.
+    min_partner = F.floor(F.col("n_shingles") * similarity.threshold)
+    possible = rare.where(
+        (F.col("least_shingles") <= F.col("max_partner"))
+        & (F.col("all_shingles") - F.col("n_shingles") >= min_partner)
+    ).select(*_MEMBER)
     return lookup(members, replaced, ["bucket"], "left_anti").unionByName(possible)
 
 
@@ -163,7 +176,7 @@ def _block_among(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(n_blocks))
 
 
-def _seated(members: DataFrame, texts_of: TextsOf) -> DataFrame:
+def _seated(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``node`` with its ``text`` and ``buckets`` in each ``room``; large rooms get ``hubs``.
 
     A bucket goes whole to the room named after the bucket that is the largest for most members.
@@ -191,12 +204,11 @@ def _seated(members: DataFrame, texts_of: TextsOf) -> DataFrame:
         .agg(_n_blocks(seats).alias("n_blocks"), hubs.alias("hubs"))
         .where("n_blocks > 1")
     )
-    texts = _distinct_texts(seats, texts_of).hint("merge")
     return (
         lookup(seats, large_rooms, ["room"], "left")
         .fillna({"n_blocks": 1})
         .withColumn("hubs", F.coalesce("hubs", F.array()))
-        .join(texts, "node")
+        .join(texts.hint("merge"), "node")
     )
 
 
