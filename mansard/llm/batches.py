@@ -13,6 +13,10 @@ from mansard.llm.kernels.slices import in_slices
 
 Kernel = Callable[[pa.Array], pa.Array]
 
+# Spark holds a batch several times over on its way to a worker, and kernels need only small ones.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_BATCH_BYTES = 4 * 1024 * 1024
+
 
 class _ByValue:
     """Makes a broadcast carry the code of its value too, so that executors need not import it."""
@@ -30,7 +34,12 @@ def shipped(spark: SparkSession, value: object) -> Broadcast:
 
 
 def kernel_function(spark: SparkSession, kernel: Kernel, returns: str) -> Callable[..., Column]:
-    """``kernel`` as a function of one column, which may be a struct; for use in ``withColumn``."""
+    """``kernel`` as a function of one column, which may be a struct; for use in ``withColumn``.
+
+    Unless the session has chosen its own size for Arrow batches, it is given a small one.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, _DEFAULT_BATCH_BYTES)
     held = shipped(spark, kernel)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
