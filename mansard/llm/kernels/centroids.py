@@ -48,7 +48,7 @@ class Vectors(NamedTuple):
 def character_kinds() -> np.ndarray:
     """For every code point, whether it is a letter, a mark on a letter, or neither."""
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    initials = np.frombuffer("".join(categories).encode(), "S1")[::2]
+    initials = np.fromiter(categories, "S1")
     return np.select([initials == b"L", initials == b"M"], [_LETTER, _MARK]).astype(np.uint8)
 
 

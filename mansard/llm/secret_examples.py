@@ -21,25 +21,68 @@ from mansard.llm.secret_features import (
 
 _ALPHANUMERIC = string.ascii_uppercase + string.ascii_lowercase + string.digits
 _BASE64 = _ALPHANUMERIC + "+/"
-_BASE32 = string.ascii_uppercase + "234567"
 _HEX = "0123456789abcdef"
 
-_ASSIGNMENTS = ("=", '="', " = ", ' = "', " = '", ": ", '": "')
-_WORKING_PATHS = ("", "web", "notes.txt", "src/main.py", "deploy.sh", ".env", "config/app.yaml")
-_SAMPLE_PATHS = ("tests/login.py", "docs/setup.md", "examples/app.yaml", "README.md", "yarn.lock")
+# Shapes of values and of what precedes them. A name in angle brackets stands for an ingredient.
+_ISSUED = ("<prefix><token>", "<prefix><base32>", "<prefix><lines>")
+_RANDOM = ("<hex>", "<alphanumeric>", "<base64>", "<uuid>")
+_MEMORABLE = ("<title><flourish>", "<letters><digits>")
+_WORDING = (
+    "<one>_<two>_<three>",
+    "<capitals>_<capitals>",
+    "<one>.<two>.<three>",
+    "<one><title><title>",
+    "<one>/<two>/<three>/<digits>",
+    "<one><two>",
+)
+_STAND_IN = (
+    "<filler>_<one>_<two>", "<prefix><base32><filler>", "${<capitals>}", "[<one>]", "<run>"
+)
+_PLAIN = ("<number>", "<shout>", "<letters>")
+
+_CREDENTIAL = ("<credential><sign>", "<two>_<credential><sign>", "the <credential> is ")
+_HARMLESS = ("<harmless><sign>", "<two>_<harmless><sign>", "see <harmless> ", "note<sign>")
+_PROSE = ("<three> of the ", "")
+
+_WORKING_PATH = ("", "web", "notes.txt", "src/main.py", "deploy.sh", ".env", "config/app.yaml")
+_SAMPLE_PATH = ("tests/login.py", "docs/setup.md", "examples/app.yaml", "README.md", "yarn.lock")
+_ANY_PATH = (*_WORKING_PATH, *_SAMPLE_PATH)
+
+# A kind of value, what precedes it, the files it may be in, and whether that is a leak.
+_CASES = (
+    (_ISSUED, _CREDENTIAL, _ANY_PATH, True),
+    (_ISSUED, _HARMLESS, _ANY_PATH, True),
+    (_ISSUED, _PROSE, _ANY_PATH, True),
+    (_RANDOM, _CREDENTIAL, _WORKING_PATH, True),
+    (_RANDOM, _CREDENTIAL, _ANY_PATH, True),
+    (_RANDOM, _HARMLESS, _ANY_PATH, False),
+    (_RANDOM, _PROSE, _ANY_PATH, False),
+    (_MEMORABLE, _CREDENTIAL, _WORKING_PATH, True),
+    (_MEMORABLE, _CREDENTIAL, _SAMPLE_PATH, False),
+    (_MEMORABLE, _HARMLESS, _ANY_PATH, False),
+    (_WORDING, _CREDENTIAL, _ANY_PATH, False),
+    (_WORDING, _PROSE, _ANY_PATH, False),
+    (_STAND_IN, _CREDENTIAL, _ANY_PATH, False),
+    (_STAND_IN, _PROSE, _ANY_PATH, False),
+    (_PLAIN, _HARMLESS, _ANY_PATH, False),
+    (_PLAIN, _PROSE, _ANY_PATH, False),
+)
+
+_AFTER_A_LEAK = ("", '"', '",', " and", "\n")
+_AFTER_OTHERS = (*_AFTER_A_LEAK, "(", '" # example')
 
 
-def _number(draw: str, low: int, high: int) -> Column:
+def _number(draw: str, low: int, high: int | Column) -> Column:
     """A number from ``low`` to ``high``. Within a row, each name of a draw gives another one."""
     return (F.pmod(F.xxhash64("id", F.lit(draw)), F.lit(high - low + 1)) + low).cast("int")
 
 
-def _one_of(draw: str, options: Sequence[Column]) -> Column:
-    return F.elt(_number(draw, 1, len(options)), *options)
+def _listed(options: Sequence[str]) -> Column:
+    return F.split(F.lit("\t".join(options)), "\t")
 
 
-def _word(draw: str, words: Sequence[str]) -> Column:
-    return F.split_part(F.lit("\t".join(words)), F.lit("\t"), _number(draw, 1, len(words)))
+def _one_of(draw: str, options: Column) -> Column:
+    return F.element_at(options, _number(draw, 1, F.array_size(options)))
 
 
 def _random(alphabet: str, shortest: int, longest: int) -> Column:
@@ -47,83 +90,43 @@ def _random(alphabet: str, shortest: int, longest: int) -> Column:
     return F.translate(noise, _BASE64, "".join(islice(cycle(alphabet), len(_BASE64))))
 
 
-def _values() -> dict[str, list[Column]]:
-    words = [_word(f"word {number}", DICTIONARY) for number in range(3)]
-    stand_in, snake = _word("stand-in", PLACEHOLDER_WORDS), F.concat_ws("_", *words)
-    prefix = _word("prefix", ISSUER_PREFIXES)
-    uuid = F.regexp_replace(_random(_HEX, 32, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+def _ingredients() -> dict[str, Column]:
+    words = _listed(DICTIONARY)
     return {
-        "issued": [
-            F.concat(prefix, _random(_ALPHANUMERIC, 20, 60)),
-            F.concat(prefix, _random(_BASE32, 16, 32)),
-            F.concat(prefix, F.repeat(_random(_BASE64, 64, 64), _number("lines", 2, 30))),
-        ],
-        "random": [
-            _random(_HEX, 12, 64), _random(_ALPHANUMERIC, 8, 48), _random(_BASE64, 16, 64), uuid
-        ],
-        "memorable": [
-            F.concat(F.initcap(words[0]), _random(string.digits + "!#*", 2, 6)),
-            F.concat(_random(string.ascii_lowercase, 5, 9), _random(string.digits, 1, 4)),
-        ],
-        "wording": [
-            snake,
-            F.upper(snake),
-            F.concat_ws(".", *words),
-            F.concat(*map(F.initcap, words)),
-            F.concat_ws("/", *words, _random(string.digits, 1, 4)),
-            F.concat(words[0], words[1]),
-        ],
-        "stand-in": [
-            F.concat_ws("_", stand_in, *words[:2]),
-            F.concat(prefix, _random(_BASE32, 4, 12), F.upper(stand_in)),
-            F.concat(F.lit("${"), F.upper(snake), F.lit("}")),
-            F.concat(F.lit("["), words[0], F.lit("]")),
-            F.repeat(_word("filler", ("x", "*", "0")), _number("length", 6, 32)),
-        ],
-        "plain": [
-            _random(string.digits, 6, 24),
-            _random(string.ascii_uppercase, 16, 32),
-            _random(string.ascii_lowercase, 6, 24),
-        ],
+        **{name: _one_of(name, words) for name in ("one", "two", "three")},
+        "title": F.initcap(_one_of("title", words)),
+        "capitals": F.upper(_one_of("capitals", words)),
+        "prefix": _one_of("prefix", _listed(ISSUER_PREFIXES)),
+        "filler": _one_of("filler", _listed(PLACEHOLDER_WORDS)),
+        "credential": _one_of("name", _listed(CREDENTIAL_WORDS)),
+        "harmless": _one_of("name", _listed(HARMLESS_WORDS)),
+        "sign": _one_of("sign", _listed(("=", '="', " = ", ' = "', " = '", ": ", '": "'))),
+        "run": F.repeat(_one_of("run", _listed("x*0")), _number("length", 6, 32)),
+        "token": _random(_ALPHANUMERIC, 20, 60),
+        "alphanumeric": _random(_ALPHANUMERIC, 8, 48),
+        "base32": _random(string.ascii_uppercase + "234567", 16, 32),
+        "base64": _random(_BASE64, 16, 64),
+        "lines": F.repeat(_random(_BASE64, 64, 64), _number("lines", 2, 30)),
+        "hex": _random(_HEX, 12, 64),
+        "uuid": F.regexp_replace(
+            _random(_HEX, 32, 32), "^(.{8})(....)(....)(....)", "$1-$2-$3-$4-"
+        ),
+        "flourish": _random(string.digits + "!#*", 2, 6),
+        "letters": _random(string.ascii_lowercase, 5, 12),
+        "shout": _random(string.ascii_uppercase, 16, 32),
+        "digits": _random(string.digits, 1, 4),
+        "number": _random(string.digits, 6, 24),
     }
 
 
-def _contexts() -> dict[str, list[Column]]:
-    first, second = _word("first", DICTIONARY), _word("second", ("and", "of", "see", "the", "was"))
-    sign = _word("sign", _ASSIGNMENTS)
+def _filled(shape: Column, names: Sequence[str]) -> Column:
+    """The shape with each of the ``names`` in it replaced by that one of the ``ingredients``."""
 
-    def naming(word: Column) -> list[Column]:
-        joined = F.concat_ws("_", first, word)
-        assigned = [F.concat(name, sign) for name in (word, joined, F.upper(joined))]
-        return [*assigned, F.concat(second, F.lit(" "), word, _word("link", (" ", " is ")))]
+    def replaced(part: Column) -> Column:
+        place = F.array_position(_listed(names), part).cast("int")
+        return F.coalesce(F.get("ingredients", place - 1), part)
 
-    return {
-        "credential": naming(_word("name", CREDENTIAL_WORDS)),
-        "harmless": naming(_word("name", [*HARMLESS_WORDS, "colour", "name", "note", "ref"])),
-        "prose": [F.concat_ws(" ", first, second, F.lit("")), F.lit("")],
-    }
-
-
-# The kind of value, where it stands, the files it may be in, and whether that is a leak.
-_ANY_PATH = (*_WORKING_PATHS, *_SAMPLE_PATHS)
-_CASES = (
-    ("issued", "credential", _ANY_PATH, True),
-    ("issued", "harmless", _ANY_PATH, True),
-    ("issued", "prose", _ANY_PATH, True),
-    ("random", "credential", _WORKING_PATHS, True),
-    ("random", "credential", _ANY_PATH, True),
-    ("random", "harmless", _ANY_PATH, False),
-    ("random", "prose", _ANY_PATH, False),
-    ("memorable", "credential", _WORKING_PATHS, True),
-    ("memorable", "credential", _SAMPLE_PATHS, False),
-    ("memorable", "harmless", _ANY_PATH, False),
-    ("wording", "credential", _ANY_PATH, False),
-    ("wording", "prose", _ANY_PATH, False),
-    ("stand-in", "credential", _ANY_PATH, False),
-    ("stand-in", "prose", _ANY_PATH, False),
-    ("plain", "harmless", _ANY_PATH, False),
-    ("plain", "prose", _ANY_PATH, False),
-)
+    return F.array_join(F.transform(F.split(shape, "[<>]"), replaced), "")
 
 
 def starter_findings(spark: SparkSession, n_findings: int = 4000, first: int = 0) -> DataFrame:
@@ -131,21 +134,24 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000, first: int = 0
 
     Begin at another ``first`` number to get findings that a model has not seen.
     """
-    kinds = {name: _one_of(name, options) for name, options in (_values() | _contexts()).items()}
     values, contexts, paths, leaks = zip(*_CASES)
-    case = _number("case", 1, len(_CASES))
-    is_secret = F.element_at(F.lit(list(leaks)), case)
-    ordinary_ends = ("", '"', '",', " and", "\n")
-    after = F.when(is_secret, _word("after", ordinary_ends))
+    ends = [_AFTER_A_LEAK if is_leak else _AFTER_OTHERS for is_leak in leaks]
+    ingredients = _ingredients()
+
+    def by_case(name: str, shapes: Sequence[Sequence[str]]) -> Column:
+        options = F.element_at(F.array(*map(_listed, shapes)), F.col("case"))
+        return _filled(_one_of(name, options), list(ingredients)).alias(name)
+
     return (
         spark.range(first, first + n_findings, numPartitions=1)
         .withColumn("noise", F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 512))))
-        .withColumns(kinds)
+        .withColumn("case", _number("case", 1, len(_CASES)))
+        .withColumn("ingredients", F.array(*ingredients.values()))
         .select(
-            F.elt(case, *[_word("path", options) for options in paths]).alias("path"),
-            F.elt(case, *contexts).alias("before"),
-            F.elt(case, *values).alias("value"),
-            after.otherwise(_word("after", (*ordinary_ends, "(", '" # example'))).alias("after"),
-            is_secret.alias("is_secret"),
+            by_case("path", paths),
+            by_case("before", contexts),
+            by_case("value", values),
+            by_case("after", ends),
+            F.element_at(F.lit(list(leaks)), F.col("case")).alias("is_secret"),
         )
     )

@@ -5,6 +5,8 @@ length, character transitions, dictionary coverage, file path and neighbouring w
 applied as a SQL expression to the candidates within each row, so nothing is shuffled.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,9 @@ def fit_secret_model(
     return forest
 
 
+@lru_cache(maxsize=1)
 def starter_model(spark: SparkSession) -> Forest:
-    """A forest trained on the made-up findings that come with the library."""
+    """A forest trained, once per session, on the made-up findings that come with the library."""
     return fit_secret_model(starter_findings(spark))
 
 
