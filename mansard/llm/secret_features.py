@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from mansard.llm.spans import let
 
+_KEY_LABEL = r"[A-Z0-9 ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:Charset|Comment|DEK-Info|Hash|Proc-Type|Version): [^\r\n\\]{0,200}+"
+
+# What may stand between the lines of a key, also in a string literal, a comment or a quoted mail.
+_KEY_BREAK = r"""(?:\\[nr]|[\s\\"',+>#*/])*+"""
+
+# Only long runs count as lines, so that a key that was cut off ends where the prose resumes.
 _PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+"
-    r"(?:-----END [A-Z ]{0,32}PRIVATE KEY-----)?"
+    rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_BREAK}{_KEY_HEADER})*+"
+    rf"(?:{_KEY_BREAK}(?:[A-Za-z0-9+/=]|\\/){{20,}}+)++"
+    rf"(?:(?:{_KEY_BREAK}[A-Za-z0-9+/=]++)*+{_KEY_BREAK}-----END {_KEY_LABEL})?"
 )
-_QUOTED_VALUE = r"""(?<=[=:>][ \t]{0,2}["'])[^\s"']{6,}+"""
-_BARE_VALUE = r"""(?<=[=:][ \t]{0,2})(?![/=:])[^\s"',;&@<>()]{6,}(?<!\.)"""
+_QUOTED_VALUE = r"""(?<=[=:>][ \t]{0,2}["'])(?!-----)[^\s"']{6,}+"""
+_BARE_VALUE = r"""(?<=[=:][ \t]{0,2})(?![/=:]|-----)[^\s"',;&@<>()]{6,}(?<!\.)"""
 _ODD_TOKEN = (
     r"(?<![_+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z_+/-]*+(?!\w))"
     r"""[\w+/-]++(?:\.[\w-]{10,}+){0,2}(?:={1,2}(?![\w"'=]))?"""
@@ -32,6 +40,9 @@ HARMLESS_WORDS = (
 ).split()
 PLACEHOLDER_WORDS = "changeme dummy example fake placeholder redacted sample todo xxxx your".split()
 
+# A longer random value, such as a private key, too often spells one of those words by chance.
+_MAX_PLACEHOLDER_CHARS = 128
+
 # Common words of English and of source code, in alphabetical order.
 DICTIONARY = """
     access account admin api app application args auth base bucket build cache change class client
@@ -64,6 +75,8 @@ def features(path: Column, before: Column, value: Column, after: Column) -> Colu
         def share(pattern: str) -> Column:
             return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
 
+        is_short = length <= _MAX_PLACEHOLDER_CHARS
+        is_stand_in = is_short & value.rlike(f"(?i){_any_of(PLACEHOLDER_WORDS)}")
         measures = (
             length,
             share(_CLASS_CHANGE),
@@ -73,7 +86,7 @@ def features(path: Column, before: Column, value: Column, after: Column) -> Colu
             share("[0-9a-f]"),
             share(f"(?i){_any_of(DICTIONARY)}"),
             value.rlike(f"^{_any_of(ISSUER_PREFIXES)}"),
-            value.rlike(rf"(?i){_any_of(PLACEHOLDER_WORDS)}|^[$%{{\[]"),
+            is_stand_in | value.rlike(r"^[$%{\[]"),
             path.rlike(_SETTINGS_PATH),
             path.rlike(_SAMPLE_PATH),
             is_announced_by(CREDENTIAL_WORDS) | before.rlike(r"://[^\s/:]*:\z"),

@@ -92,6 +92,30 @@ def test_credentials_are_masked_and_their_look_alikes_left(spark, model):
         ]
 
 
+def test_a_private_key_is_masked_whole_in_every_wrapping(spark, model):
+    body = [made_up(ALPHANUMERIC + "+/", 64, line) for line in range(25)]
+
+    def armoured(label: str, *lines: str, between: str = "\n") -> str:
+        return between.join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+    encryption = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{made_up(HEX, 32)}", ""]
+    keys = [
+        armoured("RSA PRIVATE KEY", *encryption, *body, "AbC=", between="\r\n"),
+        armoured("PGP PRIVATE KEY BLOCK", "Version: Tool 2.0", "", *body, "Ab==", "=AbCd"),
+        armoured("EC PRIVATE KEY", *body[:2]),
+        armoured("PRIVATE KEY", *body, between="\\n").replace("/", "\\/"),
+        armoured("PRIVATE KEY", *body, between='\\n" +\n    "'),
+        armoured("OPENSSH PRIVATE KEY", *body, between="\n> "),
+        armoured("PRIVATE KEY", *body, f"tOdO{body[0]}"),
+        armoured("PRIVATE KEY", *body * 400),
+        "\n".join(["-----BEGIN PRIVATE KEY-----", *body]),
+    ]
+    context = 'material = "{}\nand here the prose goes on'
+    mention = "It runs from: -----BEGIN PRIVATE KEY----- down to -----END PRIVATE KEY-----"
+    rows = in_order(redact_secrets(table_of(spark, [*map(context.format, keys), mention]), model))
+    assert [row["text"] for row in rows] == [*[context.format(MASK)] * len(keys), mention]
+
+
 def test_the_path_decides_on_a_weak_password(spark, model):
     rows = [(0, "config/app.yaml"), (1, "tests/login.py"), (2, None)]
     docs = small_table(spark, rows, "doc_id long, file string")
