@@ -16,40 +16,39 @@ def single_dwelling_sales(register: DataFrame) -> DataFrame:
     """The *home sales*: one row per deed that sells exactly one flat or house, nationwide.
 
     Cellars and land in the same deed are ignored. The sale needs a date, a department, a commune,
-    and a finite, positive price and area.
+    and a finite, positive price and area. The rows of a deed are compared by a 64-bit digest.
     """
-    dwelling = F.struct(
-        cells.date("date_mutation").alias("sale_date"),
-        *[
-            cells.text(name).alias(name)
-            for name in (
-                "code_departement",
-                "code_commune",
-                "id_parcelle",
-                "lot1_numero",
-                "adresse_nom_voie",
-            )
-        ],
-        "type_local",
-        cells.number("valeur_fonciere").alias("price"),
-        cells.number("surface_reelle_bati").alias("area"),
-        cells.whole_number("nombre_pieces_principales").alias("rooms"),
-        cells.number("longitude").alias("longitude"),
-        cells.number("latitude").alias("latitude"),
-    )
+    places = ("code_departement", "code_commune", "id_parcelle", "lot1_numero", "adresse_nom_voie")
+    dwelling = {
+        "sale_date": cells.date("date_mutation"),
+        **{name: cells.text(name) for name in places},
+        "type_local": F.col("type_local"),
+        "price": cells.number("valeur_fonciere"),
+        "area": cells.number("surface_reelle_bati"),
+        "rooms": cells.whole_number("nombre_pieces_principales"),
+        "longitude": cells.number("longitude"),
+        "latitude": cells.number("latitude"),
+    }
     sold_dwellings = register.where(
         (F.col("nature_mutation") == SALE)
         & F.col("type_local").isin(*DWELLING_TYPES)
         & cells.text("id_mutation").isNotNull()
-    ).select("id_mutation", dwelling.alias("dwelling"))
+    ).select("id_mutation", *[value.alias(name) for name, value in dwelling.items()])
+
+    # The hash skips nulls, so it is also told where they stand.
+    digest = F.xxhash64(*dwelling, *map(F.isnull, dwelling))
 
-    # A deed has one distinct row when its least and greatest are equal. Unlike counting distinct
-    # rows, this needs one shuffle, to which each task sends at most one row per deed.
+    # A deed has one distinct row when its least and greatest digest are equal. That needs one
+    # shuffle, to which each task sends at most one row per deed, of only the columns used later.
     return (
-        sold_dwellings.groupBy("id_mutation")
-        .agg(F.min("dwelling").alias("least"), F.max("dwelling").alias("greatest"))
-        .where(F.col("least") == F.col("greatest"))
-        .select("id_mutation", "least.*")
+        sold_dwellings.withColumn("digest", digest)
+        .groupBy("id_mutation")
+        .agg(
+            (F.min("digest") == F.max("digest")).alias("is_single"),
+            *[F.min(name).alias(name) for name in dwelling],
+        )
+        .where("is_single")
+        .drop("is_single")
         .withColumn("prix_m2", F.try_divide("price", "area"))
         .dropna(subset=["sale_date", "code_departement", "code_commune"])
         .where(is_positive(F.col("area")) & is_positive(F.col("prix_m2")))

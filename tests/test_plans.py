@@ -54,6 +54,12 @@ def test_housing_and_home_sales_need_one_shuffle(spark, sample_dir, capsys):
         assert steps(plan_of(rows, capsys), "Exchange") == 1
 
 
+def test_home_sales_shuffle_only_the_columns_that_are_used(spark, sample_dir, capsys):
+    plan = plan_of(read_home_sales(spark, sample_dir).select("code_commune", "prix_m2"), capsys)
+    shuffled = set(re.findall(r"partial_min\((\w+)#", plan))
+    assert shuffled == {"digest", "sale_date", "code_departement", "code_commune", "price", "area"}
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     top = top_per_group(inputs.housing(spark, sample_dir), ["bailleur"], ["identifiant"], 3, "rank")
     assert re.search(r"row_number\(\), 3, Partial", plan_of(top, capsys))
