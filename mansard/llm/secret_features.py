@@ -5,6 +5,16 @@ from pyspark.sql import functions as F
 
 from mansard.llm.spans import let
 
+# Words that announce a credential, a harmless random value, and a stand-in for a real value.
+CREDENTIAL_WORDS = "auth bearer credential key pass passwd password pwd secret token".split()
+HARMLESS_WORDS = (
+    "checksum commit digest etag hash id integrity md5 revision sha uuid version"
+).split()
+PLACEHOLDER_WORDS = "changeme dummy example fake placeholder redacted sample todo xxxx your".split()
+
+# A longer random value, such as a private key, too often spells one of those words by chance.
+_MAX_PLACEHOLDER_CHARS = 128
+
 _KEY_LABEL = r"[A-Z0-9 ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
 _KEY_HEADER = r"(?:Charset|Comment|DEK-Info|Hash|Proc-Type|Version): [^\r\n\\]{0,200}+"
 
@@ -17,8 +27,16 @@ _PRIVATE_KEY = (
     rf"(?:{_KEY_BREAK}(?:[A-Za-z0-9+/=]|\\/){{20,}}+)++"
     rf"(?:(?:{_KEY_BREAK}[A-Za-z0-9+/=]++)*+{_KEY_BREAK}-----END {_KEY_LABEL})?"
 )
-_QUOTED_VALUE = r"""(?<=[=:>][ \t]{0,2}["'])(?!-----)[^\s"']{6,}+"""
-_BARE_VALUE = r"""(?<=[=:][ \t]{0,2})(?![/=:]|-----)[^\s"',;&@<>()]{6,}(?<!\.)"""
+
+# A URL, or a value that assigns a credential in turn, is no candidate itself: its parts are.
+_NESTING = rf"(?:://|(?i:{'|'.join(CREDENTIAL_WORDS)})\w{{0,8}}[=:][^=\s])"
+_QUOTED, _BARE = r"""[^\s"']""", r"""[^\s"',;&@<>()]"""
+_QUOTED_VALUE = (
+    rf"""(?<=[=:>][ \t]{{0,2}}["'])(?!-----|{_QUOTED}{{0,200}}?{_NESTING}){_QUOTED}{{6,}}+"""
+)
+_BARE_VALUE = (
+    rf"(?<=[=:][ \t]{{0,2}})(?![/=:]|-----|{_BARE}{{0,200}}?{_NESTING}){_BARE}{{6,}}(?<!\.)"
+)
 _ODD_TOKEN = (
     r"(?<![_+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z_+/-]*+(?!\w))"
     r"""[\w+/-]++(?:\.[\w-]{10,}+){0,2}(?:={1,2}(?![\w"'=]))?"""
@@ -33,16 +51,6 @@ ISSUER_PREFIXES = (
     "sk_live_ xoxb- xoxp-"
 ).split()
 
-# Words that announce a credential, a harmless random value, and a stand-in for a real value.
-CREDENTIAL_WORDS = "auth bearer credential key pass passwd password pwd secret token".split()
-HARMLESS_WORDS = (
-    "checksum commit digest etag hash id integrity md5 revision sha uuid version"
-).split()
-PLACEHOLDER_WORDS = "changeme dummy example fake placeholder redacted sample todo xxxx your".split()
-
-# A longer random value, such as a private key, too often spells one of those words by chance.
-_MAX_PLACEHOLDER_CHARS = 128
-
 # Common words of English and of source code, in alphabetical order.
 DICTIONARY = """
     access account admin api app application args auth base bucket build cache change class client
@@ -57,6 +65,7 @@ DICTIONARY = """
 
 _SETTINGS_PATH = r"(?i)\.(env|ini|cfg|conf|json|pem|properties|toml|ya?ml)$|config|secret|setting"
 _SAMPLE_PATH = r"(?i)(^|[/_.-])(test|doc|example|fixture|sample|readme|lock|sum)s?($|[/_.-])"
+_REMARK_SIGN = r"""["',; \t]*(?:#|//|\()[ \t]*"""
 _CLASS_CHANGE = "[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^a-zA-Z0-9](?=[a-zA-Z0-9])"
 
 
@@ -77,6 +86,7 @@ def features(path: Column, before: Column, value: Column, after: Column) -> Colu
 
         is_short = length <= _MAX_PLACEHOLDER_CHARS
         is_stand_in = is_short & value.rlike(f"(?i){_any_of(PLACEHOLDER_WORDS)}")
+        is_url_password = before.rlike(r"://[^\s/:]*:\z") & after.startswith("@")
         measures = (
             length,
             share(_CLASS_CHANGE),
@@ -89,9 +99,9 @@ def features(path: Column, before: Column, value: Column, after: Column) -> Colu
             is_stand_in | value.rlike(r"^[$%{\[]"),
             path.rlike(_SETTINGS_PATH),
             path.rlike(_SAMPLE_PATH),
-            is_announced_by(CREDENTIAL_WORDS) | before.rlike(r"://[^\s/:]*:\z"),
+            is_announced_by(CREDENTIAL_WORDS) | is_url_password,
             is_announced_by(HARMLESS_WORDS),
-            after.rlike(rf"(?i)^[(\[]|^\W*{_any_of(PLACEHOLDER_WORDS)}"),
+            after.rlike(rf"(?i)^[(\[]|^{_REMARK_SIGN}{_any_of(PLACEHOLDER_WORDS)}"),
         )
         return F.array(*[F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in measures])
 

@@ -69,6 +69,12 @@ def test_credentials_are_masked_and_their_look_alikes_left(spark, model):
         ("then password={} and", made_up(HEX, 18)),
         ("AWS_SECRET_ACCESS_KEY={}\n", made_up(ALPHANUMERIC + "+/", 40)),
         ("postgres://admin:{}@db.example/x", made_up(ALPHANUMERIC, 14)),
+        ("DATABASE_URL=postgres://admin:{}@db.example/x", made_up(ALPHANUMERIC, 14)),
+        ('url = "https://api.example/v1?token={}&page=2"', made_up(HEX, 32)),
+        ('source = "Server=db;Password={};Pooling=true"', made_up(ALPHANUMERIC, 16)),
+        ("note: password={} and", made_up(HEX, 18)),
+        ('env: token="{}"', made_up(HEX, 40)),
+        ("the token is {}. Your account is ready", made_up(HEX, 32)),
         ("Authorization: Bearer {}", made_up(ALPHANUMERIC, 32)),
         ("key file\n{}\nend", f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"),
     ]
@@ -79,6 +85,7 @@ def test_credentials_are_masked_and_their_look_alikes_left(spark, model):
         'api_key = "your_api_key_here"',
         "password: ${DATABASE_PASSWORD}",
         "token = request.session.value",
+        'auth_url = "https://login.example:8443/oauth2/token"',
         "new DefaultConnectionManagerFactory()",
         "INTERNATIONALISATION!! Note: something",
         f"password={MASK}",
