@@ -3,6 +3,7 @@
 The module travels to the executors with the tasks and must not import the rest of the package.
 """
 
+import math
 import sys
 from typing import NamedTuple
 
@@ -15,6 +16,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Few enough distances at a time to stay in the processor's cache.
 _DISTANCES_PER_BLOCK = 1 << 14
 
+# A half that keeps a larger share of the members, as around a crowded spot, saves too little.
+_MAX_SHARE_OF_A_HALF = 0.8
+
+
+class _Points(NamedTuple):
+    """Seekers or members: their row numbers, places and days, and how far a seeker reaches."""
+
+    row: np.ndarray
+    place: np.ndarray
+    day: np.ndarray
+    reach: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.row)
+
+    def take(self, chosen: np.ndarray) -> "_Points":
+        return _Points(*[values.take(chosen, axis=-1) for values in self])
+
 
 class Picker(NamedTuple):
     """The rules of a search, as far as they apply within one cell."""
@@ -33,49 +53,109 @@ class Picker(NamedTuple):
             return self.schema.empty_table()
         neighbour = list(self.schema.field("neighbours").type.value_type)
         details = [field.name for field in neighbour[1:]]
-        arrivals, seekers_at, visits = self._by_cell(arrivals, then_by=[])
-        members, members_at, cells = self._by_cell(members, then_by=details)
+        arrivals, visits = self._by_cell(arrivals, then_by=[])
+        members, cells = self._by_cell(members, then_by=details)
+        seekers, held = self._points(arrivals), self._points(members)
 
-        blocks = []
+        picks = []
         for cell, visit in visits.items():
-            held = members_at[:, cells[cell]]
-            step = _DISTANCES_PER_BLOCK // held.shape[1] + 1
-            for start in range(visit.start, visit.stop, step):
-                block = seekers_at[:, start : min(start + step, visit.stop)]
-                seeker, member, distance = self._nearest(block, held)
-                blocks.append((seeker + start, member + cells[cell].start, distance))
-        seeker, member, distance = map(np.concatenate, zip(*blocks))
+            in_cell = held.take(cells.get(cell, visit[:0]))
+            self._settle(seekers.take(visit), in_cell, np.full(len(visit), np.inf), picks)
+        seeker, n_picked, member, distance = map(np.concatenate, zip(*picks))
 
         chosen = [members[name].take(member).combine_chunks() for name in details]
         lists = pa.ListArray.from_arrays(
-            np.searchsorted(seeker, np.arange(arrivals.num_rows + 1)),
+            np.append(0, np.cumsum(n_picked)),
             pa.StructArray.from_arrays([distance, *chosen], fields=neighbour),
         )
-        columns = [*arrivals.select(self.schema.names[:-1]).columns, lists]
+        columns = [*arrivals.select(self.schema.names[:-1]).take(seeker).columns, lists]
         return pa.table(columns, schema=self.schema)
 
     def _by_cell(
         self, rows: pa.Table, then_by: list[str]
-    ) -> tuple[pa.Table, np.ndarray, dict[tuple, slice]]:
-        """The rows in order, their places in space and time, and where each cell's rows lie."""
+    ) -> tuple[pa.Table, dict[tuple, np.ndarray]]:
+        """The rows in order, and the row numbers of each cell."""
         rows = rows.sort_by([(name, "ascending") for name in ["_cell", "_copy", *then_by]])
-        dimensions = ["x", "y", "z", "day"] if self.look_back_days else ["x", "y", "z"]
         cells = np.column_stack([rows["_cell"], rows["_copy"]])
         found = zip(*np.unique(cells, axis=0, return_index=True, return_counts=True))
-        spans = {tuple(cell): slice(start, start + size) for cell, start, size in found}
-        return rows, np.array([rows[name].to_numpy() for name in dimensions]), spans
+        return rows, {tuple(cell): np.arange(start, start + size) for cell, start, size in found}
 
-    def _nearest(self, seekers: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Seeker number, member number and distance of every pick, seeker by seeker."""
-        diameter = self.sphere_diameter_m
-        offsets = seekers[:, :, None] - members[:, None, :]
-        squares = np.einsum("asm,asm->sm", offsets[:3], offsets[:3])
+    def _points(self, rows: pa.Table) -> _Points:
+        unused = np.zeros(rows.num_rows, np.int8)
+        return _Points(
+            row=np.arange(rows.num_rows),
+            place=np.array([rows[axis].to_numpy() for axis in "xyz"]),
+            day=rows["day"].to_numpy() if self.look_back_days else unused,
+            reach=rows["_reach"].to_numpy() if "_reach" in rows.column_names else unused,
+        )
+
+    def _settle(
+        self, seekers: _Points, members: _Points, margins: np.ndarray, picks: list[tuple]
+    ) -> np.ndarray:
+        """Add to ``picks`` what is certain, and return the positions of the seekers left open.
+
+        All the cell's members within a seeker's margin are among ``members``. Each seeker tries its
+        own half of them first, and is compared with all only if that leaves it open.
+        """
+        left_open = np.arange(seekers.size)
+        if seekers.size * members.size > _DISTANCES_PER_BLOCK:
+            sides = []
+            for side, half, room in self._halves(seekers, members):
+                if len(half) <= _MAX_SHARE_OF_A_HALF * members.size:
+                    some, narrower = seekers.take(side), np.minimum(margins, room)[side]
+                    side = side[self._settle(some, members.take(half), narrower, picks)]
+                sides.append(side)
+            left_open = np.concatenate(sides)
+            if self.look_back_days and len(left_open):
+                members = members.take(np.flatnonzero(members.day < seekers.day[left_open].max()))
+
+        is_settled = np.zeros(seekers.size, bool)
+        step = _DISTANCES_PER_BLOCK // max(members.size, 1) + 1
+        for start in range(0, len(left_open), step):
+            block = left_open[start : start + step]
+            is_settled[block] = self._compare(seekers.take(block), members, margins[block], picks)
+        return left_open[~is_settled[left_open]]
+
+    def _halves(self, seekers: _Points, members: _Points) -> list[tuple[np.ndarray, ...]]:
+        """Cut the members into halves that overlap by about the distance to a k-th neighbour.
+
+        For each: its seekers, its members, and how far every seeker is from where the half ends.
+        """
+        ordered, middle, quarter = np.sort(members.place), members.size // 2, members.size // 4
+        axis = np.argmax(ordered[:, middle + quarter] - ordered[:, middle - quarter])
+        overlap = min(math.isqrt(2 * self.k * members.size), quarter)
+        low, cut, high = ordered[axis, [middle - overlap, middle, middle + overlap]]
+        low, high = low - self.slack_m, high + self.slack_m
+        seeker_at, member_at = seekers.place[axis], members.place[axis]
+        return [
+            (np.flatnonzero(seeker_at < cut), np.flatnonzero(member_at <= high), high - seeker_at),
+            (np.flatnonzero(seeker_at >= cut), np.flatnonzero(member_at >= low), seeker_at - low),
+        ]
+
+    def _compare(
+        self, seekers: _Points, members: _Points, margins: np.ndarray, picks: list[tuple]
+    ) -> np.ndarray:
+        """Compare all pairs, pick for the seekers that stay within their margin, and say which."""
+        offsets = seekers.place[:, :, None] - members.place[:, None, :]
+        squares = np.einsum("asm,asm->sm", offsets, offsets)
         if self.look_back_days:
-            squares += ((offsets[3] < 1) | (offsets[3] > self.look_back_days)) * diameter**2
+            ages = seekers.day[:, None] - members.day
+            squares += ((ages < 1) | (ages > self.look_back_days)) * self.sphere_diameter_m**2
+
+        reach = seekers.reach
+        if members.size >= self.k:
+            kth = np.sqrt(np.partition(squares, self.k - 1)[:, self.k - 1])
+            reach = np.minimum(reach, kth + self.slack_m)
+        is_settled = reach <= margins
+        seeker, member, distance = self._nearest(squares, np.where(is_settled, reach**2, -1))
+        n_picked = np.bincount(seeker, minlength=seekers.size)
+        picks.append((seekers.row[is_settled], n_picked[is_settled], members.row[member], distance))
+        return is_settled
 
-        last = min(self.k, squares.shape[1]) - 1
-        reach = np.minimum(np.sqrt(np.partition(squares, last)[:, last]), self.radius_m)
-        near = np.flatnonzero(squares <= (reach[:, None] + self.slack_m) ** 2)
+    def _nearest(self, squares: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Seeker number, member number and distance of every pick, seeker by seeker."""
+        diameter = self.sphere_diameter_m
+        near = np.flatnonzero(squares <= limits[:, None])
         distance = diameter * np.arcsin(np.sqrt(squares.flat[near]) / diameter)
         near, distance = near[distance <= self.radius_m], distance[distance <= self.radius_m]
         seeker, member = np.divmod(near, squares.shape[1])

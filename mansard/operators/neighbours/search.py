@@ -1,21 +1,23 @@
 """The search as Spark runs it: a tree of cells, walked by joins.
 
-Candidates are put in cubic cells twice as wide as the search radius. A crowded cell is divided, and
-so on, until every cell is within capacity or is a single spot. A seeker walks down this tree by one
-join per level and visits only the cells within its *reach*. Tasks then pick each visitor's nearest
-candidates in a cell, and Spark merges those picks per seeker.
-
-The reach is narrowed on the way down. A first walk guesses it from the density of the cells, which
-is cheap and nearly always right. A seeker that does not find enough neighbours within its guess
-walks again, narrowing only to distances within which the cells are certain to hold enough.
+The candidates that share their keys start as one cell. If it is crowded, it is divided into cubes
+twice as wide as the search radius, and so on, until every cell is within capacity or is a single
+spot. Rows find their cell by one join per level, with the cells' summaries alone.
+
+Each seeker is first sent to the cell that it lies in, where a task picks its nearest candidates.
+That settles it unless a wall of the cell is nearer than they are. Cells are large, so however dense
+the candidates get, most seekers travel once and have nothing to merge.
+
+The others walk down the tree to every cell within their *reach*, which is as far as they had to go
+in their own cell. Tasks pick in each of those, and Spark merges the picks per seeker.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,8 +43,8 @@ _MAX_LEVELS = 32
 # More than floating-point error can add to a distance.
 _ROUNDING_M = 1e-7
 
-# A guessed reach aims at this many neighbours more than are wanted.
-_SPARE_NEIGHBOURS = 50
+# Cells up to this size are not worth dividing just to even out the loads of tasks.
+_SMALL_CELL = 2048
 
 _ROWS_PER_BUNDLE = 50_000
 _BUNDLES_PER_TASK = 16
@@ -54,9 +56,6 @@ def _length(side: str) -> Column:
     return F.expr(f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})")
 
 
-Narrowing = Callable[[DataFrame, list[str]], DataFrame]
-
-
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds the ``k`` nearest candidates within ``radius_m`` that share a seeker's ``keys``.
@@ -72,7 +71,7 @@ class NeighbourSearch:
     whole_metres: bool = False
     keys: Sequence[str] = ()
     when: AnyTime | LookBack = AnyTime()
-    cell_capacity: int = 2048
+    cell_capacity: int = 32_768
 
     def run(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
         """One row per distinct seeker that has neighbours, with the array ``neighbours``.
@@ -81,16 +80,18 @@ class NeighbourSearch:
         followed by the candidate's other columns; the nearest comes first. A seeker is compared
         with all the candidates on one spot, so the caller should drop those that cannot be chosen.
         """
+        candidates = materialize(candidates)
+        fair_share = measures(candidates).n_rows // task_count(candidates.sparkSession)
+        capacity = min(self.cell_capacity, max(fair_share, _SMALL_CELL))
+        return replace(self, cell_capacity=capacity)._search(seekers.distinct(), candidates)
+
+    def _search(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
         levels, members = self._build_tree(candidates)
-        # Sorting by seeker is fastest when the first column alone tells seekers apart.
-        walkers = seekers.distinct().select(F.xxhash64(*seekers.columns).alias("_seeker"), "*")
-        found = materialize(
-            self._walk(walkers, levels, members, self._guessed_reach), unsure=self._is_unsure()
-        )
+        is_unsure = F.col("_reach").isNotNull()
+        found = materialize(self._stay_home(seekers, levels, members), unsure=is_unsure)
         if measures(found).counts["unsure"]:
-            unsure = found.where(self._is_unsure()).select(*walkers.columns)
-            again = self._walk(unsure, levels, members, self._certain_reach)
-            found = found.where(~self._is_unsure()).unionByName(again)
+            again = self._walk(found.where(is_unsure).drop("neighbours"), levels, members)
+            found = found.where(~is_unsure).unionByName(again, allowMissingColumns=True)
         return found.where(F.array_size("neighbours") > 0).select(*seekers.columns, "neighbours")
 
     @property
@@ -107,7 +108,21 @@ class NeighbourSearch:
         return (1.0 if self.whole_metres else self.tie_m) + 2 * _ROUNDING_M
 
     def _cell_size(self, level: int) -> float:
-        return 2.0 * self.radius_m / _DIVISIONS**level
+        return 2.0 * self.radius_m / _DIVISIONS ** (level - 1) if level else math.inf
+
+    def _margin(self, level: int) -> Column:
+        """How far a row is from the nearest wall of its cell; negative if it lies outside."""
+        if not level:
+            return F.lit(math.inf)
+        size = self._cell_size(level)
+        depths = [F.col(axis) - F.col(index) * size for index, axis in zip(_INDEXES, AXES)]
+        return F.least(*depths, *[size - depth for depth in depths])
+
+    def _filed(self, rows: DataFrame, level: int) -> DataFrame:
+        """Add the indexes of the cell that each row lies in, and its ``_margin`` there."""
+        size = self._cell_size(level)
+        indexes = {index: F.floor(F.col(axis) / size) for index, axis in zip(_INDEXES, AXES)}
+        return rows.withColumns(indexes).withColumn("_margin", self._margin(level))
 
     def _tie_limit(self) -> Column:
         """How far away a candidate can be and still tie with the k-th neighbour found."""
@@ -119,20 +134,13 @@ class NeighbourSearch:
             return F.slice("neighbours", 1, self.k)
         return F.filter("neighbours", lambda one: fails(one["distance_m"] > self._tie_limit()))
 
-    def _is_unsure(self) -> Column:
-        reach = F.col("_reach")
-        return (reach < self._full_reach) & fails(self._tie_limit() + _ROUNDING_M <= reach)
-
     def _build_tree(self, candidates: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         """The cell summaries of each level, and the candidates with their undivided ``_cell``."""
         own_columns = [name for name in candidates.columns if name not in self.keys]
-        points = self.when.candidates(materialize(candidates))
+        points = self.when.candidates(candidates)
         levels, members = [], []
         while True:
-            size = self._cell_size(len(levels))
-            filed = points.withColumns(
-                {index: F.floor(F.col(axis) / size) for index, axis in zip(_INDEXES, AXES)}
-            )
+            filed = self._filed(points, len(levels))
             summaries = filed.groupBy(*self._cell_keys).agg(
                 F.count("*").alias("_n"),
                 *[F.expr(f"{end}({a}) AS _{end}_{a}") for a in AXES for end in ("min", "max")],
@@ -144,19 +152,48 @@ class NeighbourSearch:
                 "_crowded": (F.col("_n") > self.cell_capacity) & is_divisible,
             }
             levels.append(materialize(summaries.withColumns(labels), crowded=F.col("_crowded")))
-            placed = lookup(filed, levels[-1], self._cell_keys, store=False)
-            members.append(placed.where(~F.col("_crowded")).select("_cell", *own_columns))
+            placed = lookup(filed, levels[-1], self._cell_keys, store=len(levels) > 1)
+            members.append(placed.where("NOT _crowded").select("_cell", "_margin", *own_columns))
             if not measures(levels[-1]).counts["crowded"]:
                 return levels, reduce(DataFrame.unionByName, members)
-            points = materialize(placed.where("_crowded").select(*points.columns))
+            points = placed.where("_crowded").select(*points.columns)
 
-    def _walk(
-        self, seekers: DataFrame, levels: list[DataFrame], members: DataFrame, narrow: Narrowing
+    def _stay_home(
+        self, seekers: DataFrame, levels: list[DataFrame], members: DataFrame
     ) -> DataFrame:
-        """Descend the tree: each seeker's ``neighbours``, and the ``_reach`` it ended with."""
-        seeker = seekers.columns
-        walkers = self.when.seekers(seekers).withColumn("_reach", F.lit(self._full_reach))
-        kept_columns, visits = [*walkers.columns, *_INDEXES, "_cell", "_n", "_crowded"], []
+        """Each seeker's ``neighbours`` in its own cell, and its ``_reach`` if that goes beyond."""
+        rows, homes = self.when.seekers(materialize(seekers)), []
+        for level, cells in enumerate(levels):
+            placed = lookup(self._filed(rows, level), cells, self._cell_keys, "left", level > 0)
+            homes.append(placed.where(fails(F.col("_crowded"))))
+            rows = placed.where("_crowded").select(*rows.columns)
+        arrivals = reduce(DataFrame.unionByName, homes).select(
+            *seekers.columns, F.lit(self._full_reach).alias("_reach"), "_margin", "_cell", "_n"
+        )
+
+        # An empty cell settles nothing, and the shards of a crowded spot have to be merged.
+        has_home = F.col("_n") <= self.cell_capacity
+        homeless = arrivals.where(fails(has_home)).select(*seekers.columns, "_reach")
+        reach = F.least("_reach", self._tie_limit() + _ROUNDING_M)
+        return (
+            self._pick(arrivals.where(has_home), members)
+            .unionByName(homeless, allowMissingColumns=True)
+            .withColumn("neighbours", F.sort_array("neighbours"))
+            .select(
+                *seekers.columns,
+                F.when(fails(reach <= F.col("_margin")), reach).alias("_reach"),
+                self._winners().alias("neighbours"),
+            )
+        )
+
+    def _walk(self, seekers: DataFrame, levels: list[DataFrame], members: DataFrame) -> DataFrame:
+        """Descend the tree: each seeker's ``neighbours`` in all the cells within its ``_reach``."""
+        own_columns = seekers.drop("_reach").columns
+        # Sorting by seeker is fastest when the first column alone tells seekers apart.
+        seeker = ["_seeker", *own_columns]
+        walkers = self.when.seekers(seekers.withColumn("_seeker", F.xxhash64(*own_columns)))
+        of_cell, visits = ["_margin", "_cell", "_n"], []
+        kept_columns = [*walkers.columns, *_INDEXES, *of_cell, "_crowded"]
         gap = _length("greatest(_min_{a} - {a}, {a} - _max_{a}, 0d)")
         in_reach = F.col("_gap") <= F.col("_reach")
         for level, cells in enumerate(levels):
@@ -164,89 +201,87 @@ class NeighbourSearch:
                 lookup(self._cells_in_reach(walkers, level), cells, self._cell_keys)
                 .withColumns({"_gap": gap, "_certain": self.when.certain_count()})
                 .where(in_reach & (F.col("_certain") > 0))
+                .withColumn("_margin", self._margin(level))
             )
-            narrowed = narrow(near, seeker).where(in_reach).select(*kept_columns)
-            visits.append(materialize(narrowed, crowded=F.col("_crowded")))
+            # Narrowing takes a shuffle, which pays only for a reach that spans several cells.
+            is_wide = F.col("_reach") > self._cell_size(level) / 2
+            narrowed = self._narrowed(near.where(is_wide), seeker).where(in_reach)
+            kept = near.where(~is_wide).unionByName(narrowed).select(*kept_columns)
+            visits.append(materialize(kept, crowded=F.col("_crowded")))
             if not measures(visits[-1]).counts["crowded"]:
                 break
-            walkers = visits[-1].where("_crowded").drop("_cell", "_n", "_crowded")
+            walkers = visits[-1].where("_crowded").drop(*of_cell, "_crowded")
 
-        n_visits = sum(measures(visited).n_rows for visited in visits)
-        visited = reduce(DataFrame.unionByName, visits)
-        arrivals = visited.where(~F.col("_crowded")).select(*seeker, "_reach", "_cell", "_n")
-        passages = visited.where("_crowded").select(*seeker, "_reach")
-        merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
+        arrivals = reduce(DataFrame.unionByName, visits).where("NOT _crowded")
         return (
-            self._pick(arrivals, members, n_visits)
-            .unionByName(passages, allowMissingColumns=True)
+            self._pick(arrivals.select(*seeker, "_reach", *of_cell), members)
+            .where(F.array_size("neighbours") > 0)
             .groupBy(*seeker)
-            .agg(F.min("_reach").alias("_reach"), merged.alias("neighbours"))
+            .agg(F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
             .withColumn("neighbours", self._winners())
         )
 
     def _cells_in_reach(self, walkers: DataFrame, level: int) -> DataFrame:
-        """One row per cell that the reach overlaps; below the top, within the cell just left."""
+        """One row per cell that the reach overlaps, within the cell just left."""
+        if not level:
+            return self._filed(walkers, level)
         size = self._cell_size(level)
         for index, axis in zip(_INDEXES, AXES):
             ends = [f"floor(({axis} {sign} _reach) / {size!r}d)" for sign in "-+"]
-            if level:
+            if level > 1:
                 first = f"{index} * {_DIVISIONS}"
                 ends = [f"least(greatest({e}, {first}), {first} + {_DIVISIONS - 1})" for e in ends]
             walkers = walkers.withColumn(index, F.expr(f"explode(sequence({', '.join(ends)}))"))
         return walkers
 
-    def _narrowed(self, near: DataFrame, window: WindowSpec, enough_within: Column) -> DataFrame:
-        bound = F.min(enough_within).over(window) + self._slack
-        return near.withColumn("_reach", F.least("_reach", bound))
-
-    def _guessed_reach(self, near: DataFrame, seeker: list[str]) -> DataFrame:
-        """Reach as far into a well-filled cell as holds a generous ``k`` if it is evenly filled."""
-        share_of_cell = F.try_divide(F.lit(self.k + _SPARE_NEIGHBOURS), self.when.likely_count())
-        depth = _length("_max_{a} - _min_{a}") * F.sqrt(share_of_cell / (2 * math.pi))
-        guess = F.when(share_of_cell < 0.5, F.col("_gap") + depth)
-        return self._narrowed(near, Window.partitionBy(*seeker), guess)
-
-    def _certain_reach(self, near: DataFrame, seeker: list[str]) -> DataFrame:
+    def _narrowed(self, near: DataFrame, seeker: list[str]) -> DataFrame:
         """Reach to the far corner of the nearest cells that surely hold ``k`` between them."""
         outwards = Window.partitionBy(*seeker).orderBy("_far")
         counted = near.withColumn(
             "_far", _length("greatest({a} - _min_{a}, _max_{a} - {a})")
         ).withColumn("_held", F.sum("_certain").over(so_far(outwards)))
         enough = F.when(F.col("_held") >= self.k, F.col("_far"))
-        return self._narrowed(counted, whole_group(outwards), enough)
+        bound = F.min(enough).over(whole_group(outwards)) + self._slack
+        return counted.withColumn("_reach", F.least("_reach", bound)).drop("_far", "_held")
 
-    def _pick(self, arrivals: DataFrame, members: DataFrame, n_visits: int) -> DataFrame:
-        """Give each arrival its ``neighbours`` among the members of its cell.
+    def _pick(self, arrivals: DataFrame, members: DataFrame) -> DataFrame:
+        """Give each arrival its ``neighbours`` within reach among the members of its cell.
 
-        A cell with many arrivals is copied and they are shared out between the copies. A spot with
-        too many members is dealt into shards, all of which each arrival visits. The shards of all
-        copies are then bundled at random, so that tasks get even loads in few calls.
+        Members that lie deeper in a cell than any arrival reaches stay behind. A cell with many
+        arrivals is copied and they are shared out between the copies. A spot with too many members
+        is dealt into shards, all of which each arrival visits. The shards of all copies are then
+        bundled at random, so that tasks get even loads in few calls.
         """
         copies = materialize(
             arrivals.groupBy("_cell").agg(
                 F.ceil(F.count("*") / self.cell_capacity).alias("_copies"),
                 F.ceil(F.max("_n") / self.cell_capacity).alias("_shards"),
+                F.expr("max(_margin + _reach) AS _depth"),
+                F.expr("count(*) AS _n_arrivals"),
+                F.expr("max(_n) AS _n_members"),
             )
         )
-        arrivals = arrivals.drop("_n")
+        (n_rows,) = copies.selectExpr("sum(_n_arrivals * _shards + _n_members * _copies)").first()
         n_tasks = task_count(arrivals.sparkSession)
-        n_bundles = max(n_tasks * _BUNDLES_PER_TASK, n_visits // _ROWS_PER_BUNDLE)
+        n_bundles = max(n_tasks * _BUNDLES_PER_TASK, (n_rows or 0) // _ROWS_PER_BUNDLE)
 
-        def bundled(rows: DataFrame, copy: Column, shard: Column):
+        def bundled(rows: DataFrame, columns: list[str], copy: Column, shard: Column):
             copied = (
                 lookup(rows, copies, ["_cell"], store=False)
+                .where("_margin <= _depth")
                 .withColumns({"_copy": copy, "_shard": shard})
                 .withColumn("_copy", F.expr("_copy * _shards + _shard"))
             )
             bundle = F.pmod(F.xxhash64("_cell", "_copy"), F.lit(n_bundles)).alias("_bundle")
             # Both sides come from one tree, and a cogroup needs columns that are each side's own.
-            renewed = [F.col(name).alias(name) for name in [*rows.columns, "_copy"]]
+            renewed = [F.col(name).alias(name) for name in [*columns, "_cell", "_copy"]]
             return copied.select(*renewed, bundle).groupBy("_bundle")
 
-        details = members.drop("_cell", *AXES).schema
+        arrival, member = arrivals.drop("_cell", "_n"), members.drop("_cell", "_margin")
+        details = member.drop(*AXES).schema
         neighbour = T.StructType([T.StructField("distance_m", T.DoubleType()), *details])
         schema = T.StructType(
-            [*arrivals.drop("_cell").schema, T.StructField("neighbours", T.ArrayType(neighbour))]
+            [*arrival.schema, T.StructField("neighbours", T.ArrayType(neighbour))]
         ).toNullable()
         picker = Picker(
             k=self.k,
@@ -259,8 +294,10 @@ class NeighbourSearch:
         )
         every_copy = F.expr("explode(sequence(0, _copies - 1))")
         every_shard = F.expr("explode(sequence(0, _shards - 1))")
+        one_copy = F.pmod(F.xxhash64(*arrival.columns), "_copies")
+        one_shard = F.pmod(F.xxhash64(*member.columns), "_shards")
         return (
-            bundled(arrivals, F.pmod("_seeker", "_copies"), every_shard)
-            .cogroup(bundled(members, every_copy, F.pmod(F.xxhash64(*members.columns), "_shards")))
+            bundled(arrivals, arrival.columns, one_copy, every_shard)
+            .cogroup(bundled(members, member.columns, every_copy, one_shard))
             .applyInArrow(lambda left, right: picker.pick(left, right), schema)
         )

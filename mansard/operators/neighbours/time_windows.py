@@ -31,10 +31,6 @@ class AnyTime:
         """How many of a cell's candidates surely count for a seeker."""
         return F.col("_n")
 
-    def likely_count(self) -> Column:
-        """How many of them probably do."""
-        return F.col("_n")
-
 
 @dataclass(frozen=True)
 class LookBack:
@@ -76,6 +72,3 @@ class LookBack:
             f"CASE WHEN _last_before >= _t - {self.days} OR _first_after < _t "
             f"THEN greatest(1, bit_count(_slots & ({last} - 2 * {first}))) ELSE 0 END"
         )
-
-    def likely_count(self) -> Column:
-        return F.col("_n") * self.certain_count() / F.bit_count("_slots")

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from mansard.functions.geo import EARTH_RADIUS_M, position
@@ -10,6 +11,7 @@ from mansard.operators.neighbours.picking import Picker
 from mansard.operators.neighbours.search import AXES, NeighbourSearch
 from mansard.operators.neighbours.time_windows import AnyTime, LookBack
 from mansard.sources.literals import small_table
+from mansard.sources.scratch import materialize, measures
 from tests.comparison import assert_rows
 
 
@@ -75,3 +77,40 @@ def test_a_crowded_spot_is_shared_between_calls(spark, monkeypatch):
     search = NeighbourSearch(k=3, radius_m=500, cell_capacity=100)
     found = search.run(spot.where("id IN (0, 1999)"), spot).select("id", "neighbours.id")
     assert sorted(found.collect()) == [(0, [0, 1, 2]), (1999, [1999, 1998, 1997])]
+
+
+def test_a_dense_town_is_not_stored_again_at_every_level(spark, monkeypatch):
+    stored = set()
+
+    def recorded(rows, **counts):
+        stored.add(table := materialize(rows, **counts))
+        return table
+
+    monkeypatch.setattr("mansard.operators.neighbours.search.materialize", recorded)
+    n_homes = 24_000
+    town = spark.range(n_homes).selectExpr(
+        "rand(1) * 125 AS x", "rand(2) * 125 AS y", f"{EARTH_RADIUS_M - 15}d AS z", "id"
+    )
+    found = NeighbourSearch(k=5, radius_m=1000).run(town, town)
+    assert found.where("size(neighbours) = 5 AND neighbours[0].id = id").count() == n_homes
+    assert sum(measures(table).n_rows for table in stored) < 4 * n_homes
+
+
+def test_large_cells_give_what_comparing_all_pairs_gives(spark, either_route):
+    rng, n_sales, k, radius, look_back = np.random.default_rng(7), 9000, 5, 200, 30
+    buildings = rng.normal(size=(2000, 2)) * rng.choice([3, 60, 900], size=(2000, 1))
+    buildings[:150] = buildings[0]
+    places, days = rng.choice(buildings, n_sales), rng.integers(0, 70, n_sales)
+    expected = []
+    for number, (place, day) in enumerate(zip(places, days)):
+        chords = np.linalg.norm(places - place, axis=1)
+        metres = 2 * EARTH_RADIUS_M * np.arcsin(chords / (2 * EARTH_RADIUS_M))
+        near = np.flatnonzero((metres <= radius) & (days < day) & (days >= day - look_back))
+        if len(near):
+            order = np.argsort(np.floor(metres[near] + 0.5), kind="stable")
+            expected.append((number, near[order[:k]].tolist()))
+
+    rows = zip(*places.T.tolist(), [EARTH_RADIUS_M] * n_sales, range(n_sales), days.tolist())
+    sales = small_table(spark, list(rows), "x double, y double, z double, id int, day int")
+    search = NeighbourSearch(k, radius, whole_metres=True, when=LookBack(look_back))
+    assert sorted(search.run(sales, sales).select("id", "neighbours.id").collect()) == expected
