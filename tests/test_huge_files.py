@@ -3,6 +3,8 @@
 import csv
 import gzip
 import io
+import tracemalloc
+from pathlib import Path
 
 import hypothesis
 import pytest
@@ -13,7 +15,7 @@ from mansard.sources.bronze_files import load_dataset
 from mansard.sources.catalogue import inspect_files
 from mansard.sources.datasets import TRANSACTIONS
 from mansard.sources.file_lists import found_files
-from mansard.sources.file_tasks import whole_rows
+from mansard.sources.file_tasks import CHUNK_BYTES, Store, cut_csv, whole_rows
 from tests.builders import STRAINED, housing_file, programme, register_file, sale, settings
 from tests.comparison import assert_rows
 
@@ -33,6 +35,24 @@ def test_pieces_hold_the_header_and_exactly_the_rows_of_any_text(text, size, mar
     assert [row for piece in pieces for row in piece[1:]] == records(text)[1:]
 
 
+def test_cutting_never_holds_a_whole_piece_in_memory(tmp_path):
+    header, piece_bytes, folder = b"number,street\n", 16 * CHUNK_BYTES, f"file:{tmp_path}"
+    rows = b"".join(b'%d,"%b"\n' % (n, b'rue ""haute"",\n' * 60) for n in range(45_000))
+    (tmp_path / "huge.csv.gz").write_bytes(gzip.compress(header + rows, 1))
+    tracemalloc.start()
+    try:
+        (file,) = cut_csv(Store(folder), "huge.csv.gz", ",", True, folder, piece_bytes)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < piece_bytes
+
+    pieces = [Path(uri.removeprefix("file:")).read_bytes() for uri in file.pieces]
+    assert [round(len(piece) / CHUNK_BYTES) for piece in pieces] == [16, 16, 7]
+    assert all(piece.startswith(header) and piece.endswith(b'\n"\n') for piece in pieces)
+    assert b"".join(piece.removeprefix(header) for piece in pieces) == rows
+
+
 @pytest.mark.parametrize("other_order", [REGISTER_COLUMNS, REGISTER_COLUMNS[::-1]])
 def test_every_row_is_read_once(spark, tmp_path, other_order):
     (tmp_path / "valeurs_foncieres_huge.csv.gz").write_bytes(register_file(ROWS[2:]))
