Read the sales once per search step in comparable_sales

Symptom: comparable_sales read 16.3 million rows to value the sales of a register of 2.06 million rows.
Evidence: The plan had 51 Parquet scans. Rows found their cell through a union with one full scan per tree level, seekers without a cell were scanned again, and the distinct seekers had a shuffle of their own.
Fix: Rows now pass the few crowded cells of each level in one scan and look up their final cell once. Seekers without a cell travel with the rest, seekers come from the ranked candidates, and the top level has no narrowing branch.
Effect: at 1 GB of input CPU 1402 -> 1365 s, shuffle 3.39 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 4.19 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5019 -> 4842 s, shuffle 21.66 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 50.49 -> 25.62 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1238 -> 1436 s, shuffle 3.65 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 4.27 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -2,7 +2,8 @@
 
 The candidates that share their keys start as one cell. If it is crowded, it is divided into cubes
 twice as wide as the search radius, and so on, until every cell is within capacity or is a single
-spot. Rows find their cell by one join per level, with the cells' summaries alone.
+spot. Rows find their cell in one pass: a join per level with its few crowded cells, which send them
+further down, and then one join with the undivided cells.
 
 Each seeker is first sent to the cell that it lies in, where a task picks its nearest candidates.
 That settles it unless a wall of the cell is nearer than they are. Cells are large, so however dense
@@ -16,6 +17,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,9 @@ _DIVISIONS = 4
 _SPOT_M = 0.25
 _MAX_LEVELS = 32
 
+# Stands in as the cell of seekers that cannot be settled in their own. It has no members.
+_NO_CELL = -1
+
 # More than floating-point error can add to a distance.
 _ROUNDING_M = 1e-7
 
@@ -56,6 +61,28 @@ def _length(side: str) -> Column:
     return F.expr(f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})")
 
 
+def _filed(rows: DataFrame, size: Column | float) -> DataFrame:
+    """Add the ``_size`` and the indexes of the cell of that size that each row lies in."""
+    indexes = {index: F.expr(f"floor({axis} / _size)") for index, axis in zip(_INDEXES, AXES)}
+    return rows.withColumn("_size", F.lit(size)).withColumns(indexes)
+
+
+def _margin() -> Column:
+    """How far a row is from the nearest wall of its cell; negative if it lies outside."""
+    size = F.col("_size")
+    depths = [F.col(axis) - F.col(index) * size for index, axis in zip(_INDEXES, AXES)]
+    to_wall = F.least(*depths, *[size - depth for depth in depths])
+    return F.when(size < math.inf, to_wall).otherwise(math.inf)
+
+
+class _Tree(NamedTuple):
+    """The cell summaries and the crowded cells, level by level, and all the undivided cells."""
+
+    levels: list[DataFrame]
+    crowded: list[DataFrame]
+    leaves: DataFrame
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds the ``k`` nearest candidates within ``radius_m`` that share a seeker's ``keys``.
@@ -73,30 +100,40 @@ class NeighbourSearch:
     when: AnyTime | LookBack = AnyTime()
     cell_capacity: int = 32_768
 
-    def run(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    def run(
+        self, seekers: DataFrame, candidates: DataFrame, stored: DataFrame | None = None
+    ) -> DataFrame:
         """One row per distinct seeker that has neighbours, with the array ``neighbours``.
 
         Both sides need ``x``, ``y`` and ``z``. A neighbour is its ``distance_m`` over the surface
         followed by the candidate's other columns; the nearest comes first. A seeker is compared
         with all the candidates on one spot, so the caller should drop those that cannot be chosen.
+
+        Both sides are stored first. If they merely select from one materialized table, and no
+        seeker comes twice, pass that table as ``stored`` to have them read from there.
         """
-        candidates = materialize(candidates)
-        fair_share = measures(candidates).n_rows // task_count(candidates.sparkSession)
+        if stored is None:
+            seekers = materialize(seekers.distinct())
+            stored = candidates = materialize(candidates)
+        fair_share = measures(stored).n_rows // task_count(candidates.sparkSession)
         capacity = min(self.cell_capacity, max(fair_share, _SMALL_CELL))
-        return replace(self, cell_capacity=capacity)._search(seekers.distinct(), candidates)
+        return replace(self, cell_capacity=capacity)._search(seekers, candidates)
 
     def _search(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-        levels, members = self._build_tree(candidates)
+        own_columns = [name for name in candidates.columns if name not in self.keys]
+        points = self.when.candidates(candidates)
+        tree = self._build_tree(points)
+        members = self._placed(points, tree).select("_cell", "_margin", *own_columns)
         is_unsure = F.col("_reach").isNotNull()
-        found = materialize(self._stay_home(seekers, levels, members), unsure=is_unsure)
+        found = materialize(self._stay_home(seekers, tree, members), unsure=is_unsure)
         if measures(found).counts["unsure"]:
-            again = self._walk(found.where(is_unsure).drop("neighbours"), levels, members)
+            again = self._walk(found.where(is_unsure).drop("neighbours"), tree.levels, members)
             found = found.where(~is_unsure).unionByName(again, allowMissingColumns=True)
         return found.where(F.array_size("neighbours") > 0).select(*seekers.columns, "neighbours")
 
     @property
     def _cell_keys(self) -> list[str]:
-        return [*self.keys, "_epoch", *_INDEXES]
+        return [*self.keys, "_epoch", "_size", *_INDEXES]
 
     @property
     def _full_reach(self) -> float:
@@ -110,20 +147,6 @@ class NeighbourSearch:
     def _cell_size(self, level: int) -> float:
         return 2.0 * self.radius_m / _DIVISIONS ** (level - 1) if level else math.inf
 
-    def _margin(self, level: int) -> Column:
-        """How far a row is from the nearest wall of its cell; negative if it lies outside."""
-        if not level:
-            return F.lit(math.inf)
-        size = self._cell_size(level)
-        depths = [F.col(axis) - F.col(index) * size for index, axis in zip(_INDEXES, AXES)]
-        return F.least(*depths, *[size - depth for depth in depths])
-
-    def _filed(self, rows: DataFrame, level: int) -> DataFrame:
-        """Add the indexes of the cell that each row lies in, and its ``_margin`` there."""
-        size = self._cell_size(level)
-        indexes = {index: F.floor(F.col(axis) / size) for index, axis in zip(_INDEXES, AXES)}
-        return rows.withColumns(indexes).withColumn("_margin", self._margin(level))
-
     def _tie_limit(self) -> Column:
         """How far away a candidate can be and still tie with the k-th neighbour found."""
         kth = F.get("neighbours", self.k - 1)["distance_m"]
@@ -134,13 +157,11 @@ class NeighbourSearch:
             return F.slice("neighbours", 1, self.k)
         return F.filter("neighbours", lambda one: fails(one["distance_m"] > self._tie_limit()))
 
-    def _build_tree(self, candidates: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """The cell summaries of each level, and the candidates with their undivided ``_cell``."""
-        own_columns = [name for name in candidates.columns if name not in self.keys]
-        points = self.when.candidates(candidates)
-        levels, members = [], []
+    def _build_tree(self, points: DataFrame) -> _Tree:
+        """Divide the cells of the candidates until none is crowded."""
+        levels, crowded = [], []
         while True:
-            filed = self._filed(points, len(levels))
+            filed = _filed(points, self._cell_size(len(levels)))
             summaries = filed.groupBy(*self._cell_keys).agg(
                 F.count("*").alias("_n"),
                 *[F.expr(f"{end}({a}) AS _{end}_{a}") for a in AXES for end in ("min", "max")],
@@ -152,32 +173,40 @@ class NeighbourSearch:
                 "_crowded": (F.col("_n") > self.cell_capacity) & is_divisible,
             }
             levels.append(materialize(summaries.withColumns(labels), crowded=F.col("_crowded")))
-            placed = lookup(filed, levels[-1], self._cell_keys, store=len(levels) > 1)
-            members.append(placed.where("NOT _crowded").select("_cell", "_margin", *own_columns))
             if not measures(levels[-1]).counts["crowded"]:
-                return levels, reduce(DataFrame.unionByName, members)
-            points = placed.where("_crowded").select(*points.columns)
-
-    def _stay_home(
-        self, seekers: DataFrame, levels: list[DataFrame], members: DataFrame
-    ) -> DataFrame:
+                break
+            part_size = F.lit(self._cell_size(len(levels))).alias("_part_size")
+            to_divide = levels[-1].where("_crowded").select(*self._cell_keys, part_size)
+            crowded.append(materialize(to_divide))
+            inside = lookup(filed, crowded[-1], self._cell_keys, store=len(levels) > 1)
+            points = inside.select(*points.columns)
+        leaves = reduce(DataFrame.unionByName, levels).where("NOT _crowded")
+        return _Tree(levels, crowded, materialize(leaves.select(*self._cell_keys, "_cell", "_n")))
+
+    def _placed(self, rows: DataFrame, tree: _Tree) -> DataFrame:
+        """Add each row's undivided ``_cell`` and its ``_n``, null if empty, and the ``_margin``."""
+        rows = _filed(rows, self._cell_size(0))
+        for cells in tree.crowded:
+            rows = lookup(rows, cells, self._cell_keys, "left")
+            rows = _filed(rows, F.coalesce("_part_size", "_size")).drop("_part_size")
+        placed = lookup(rows, tree.leaves, self._cell_keys, "left", store=False)
+        return placed.withColumn("_margin", _margin())
+
+    def _stay_home(self, seekers: DataFrame, tree: _Tree, members: DataFrame) -> DataFrame:
         """Each seeker's ``neighbours`` in its own cell, and its ``_reach`` if that goes beyond."""
-        rows, homes = self.when.seekers(materialize(seekers)), []
-        for level, cells in enumerate(levels):
-            placed = lookup(self._filed(rows, level), cells, self._cell_keys, "left", level > 0)
-            homes.append(placed.where(fails(F.col("_crowded"))))
-            rows = placed.where("_crowded").select(*rows.columns)
-        arrivals = reduce(DataFrame.unionByName, homes).select(
-            *seekers.columns, F.lit(self._full_reach).alias("_reach"), "_margin", "_cell", "_n"
-        )
-
-        # An empty cell settles nothing, and the shards of a crowded spot have to be merged.
+        # An empty cell settles nothing, and the shards of a crowded spot have to be merged. Their
+        # seekers find nobody here and, having no margin, are left with their full reach.
         has_home = F.col("_n") <= self.cell_capacity
-        homeless = arrivals.where(fails(has_home)).select(*seekers.columns, "_reach")
+        home = [
+            F.when(has_home, F.col(name)).otherwise(homeless).alias(name)
+            for name, homeless in {"_margin": 0.0, "_cell": _NO_CELL, "_n": 1}.items()
+        ]
+        arrivals = self._placed(self.when.seekers(seekers), tree).select(
+            *seekers.columns, F.lit(self._full_reach).alias("_reach"), *home
+        )
         reach = F.least("_reach", self._tie_limit() + _ROUNDING_M)
         return (
-            self._pick(arrivals.where(has_home), members)
-            .unionByName(homeless, allowMissingColumns=True)
+            self._pick(arrivals, members)
             .withColumn("neighbours", F.sort_array("neighbours"))
             .select(
                 *seekers.columns,
@@ -201,13 +230,14 @@ class NeighbourSearch:
                 lookup(self._cells_in_reach(walkers, level), cells, self._cell_keys)
                 .withColumns({"_gap": gap, "_certain": self.when.certain_count()})
                 .where(in_reach & (F.col("_certain") > 0))
-                .withColumn("_margin", self._margin(level))
+                .withColumn("_margin", _margin())
             )
             # Narrowing takes a shuffle, which pays only for a reach that spans several cells.
-            is_wide = F.col("_reach") > self._cell_size(level) / 2
-            narrowed = self._narrowed(near.where(is_wide), seeker).where(in_reach)
-            kept = near.where(~is_wide).unionByName(narrowed).select(*kept_columns)
-            visits.append(materialize(kept, crowded=F.col("_crowded")))
+            if level:
+                is_wide = F.col("_reach") > self._cell_size(level) / 2
+                narrowed = self._narrowed(near.where(is_wide), seeker).where(in_reach)
+                near = near.where(~is_wide).unionByName(narrowed)
+            visits.append(materialize(near.select(*kept_columns), crowded=F.col("_crowded")))
             if not measures(visits[-1]).counts["crowded"]:
                 break
             walkers = visits[-1].where("_crowded").drop(*of_cell, "_crowded")
@@ -223,16 +253,16 @@ class NeighbourSearch:
 
     def _cells_in_reach(self, walkers: DataFrame, level: int) -> DataFrame:
         """One row per cell that the reach overlaps, within the cell just left."""
-        if not level:
-            return self._filed(walkers, level)
         size = self._cell_size(level)
+        if not level:
+            return _filed(walkers, size)
         for index, axis in zip(_INDEXES, AXES):
             ends = [f"floor(({axis} {sign} _reach) / {size!r}d)" for sign in "-+"]
             if level > 1:
                 first = f"{index} * {_DIVISIONS}"
                 ends = [f"least(greatest({e}, {first}), {first} + {_DIVISIONS - 1})" for e in ends]
             walkers = walkers.withColumn(index, F.expr(f"explode(sequence({', '.join(ends)}))"))
-        return walkers
+        return walkers.withColumn("_size", F.lit(size))
 
     def _narrowed(self, near: DataFrame, seeker: list[str]) -> DataFrame:
         """Reach to the far corner of the nearest cells that surely hold ``k`` between them."""

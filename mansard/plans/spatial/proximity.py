@@ -59,15 +59,15 @@ def appraise(
     seeker = [*AXES, "day", *market]
     day = F.unix_date("sale_date").alias("day")
     sales = materialize(_positioned(sales, *market, day, "id_mutation", "prix_m2", "area"))
-    # Of the sales on one spot and day, only the first k can ever be chosen.
-    candidates = top_per_group(sales, seeker, ["id_mutation"], k, rank="rank").selectExpr(
-        *market, *AXES, "-day AS age", "id_mutation", "day", "prix_m2"
-    )
+    # Of the sales on one spot and day, only the first k can ever be chosen, and one seeks for all.
+    firsts = materialize(top_per_group(sales.drop("area"), seeker, ["id_mutation"], k, rank="rank"))
+    seekers = firsts.where("rank = 1").select(*seeker)
+    candidates = firsts.selectExpr(*market, *AXES, "-day AS age", "id_mutation", "day", "prix_m2")
     search = NeighbourSearch(
         k, radius_m, whole_metres=True, keys=market, when=LookBack(look_back_days)
     )
     valuations = (
-        search.run(sales.select(*seeker), candidates)
+        search.run(seekers, candidates, stored=firsts)
         .withColumn("prices", F.sort_array("neighbours.prix_m2"))
         .selectExpr(
             *seeker,

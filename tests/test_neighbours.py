@@ -10,8 +10,10 @@ from mansard.functions.geo import EARTH_RADIUS_M, position
 from mansard.operators.neighbours.picking import Picker
 from mansard.operators.neighbours.search import AXES, NeighbourSearch
 from mansard.operators.neighbours.time_windows import AnyTime, LookBack
+from mansard.plans.spatial.proximity import comparable_sales
 from mansard.sources.literals import small_table
 from mansard.sources.scratch import materialize, measures
+from tests.builders import sale, write_tables
 from tests.comparison import assert_rows
 
 
@@ -96,6 +98,51 @@ def test_a_dense_town_is_not_stored_again_at_every_level(spark, monkeypatch):
     assert sum(measures(table).n_rows for table in stored) < 4 * n_homes
 
 
+def test_no_step_reads_a_side_twice_however_deep_the_tree(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows, **counts):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return materialize(rows, **counts)
+
+    monkeypatch.setattr("mansard.operators.neighbours.search.materialize", explained)
+    street = spark.range(200).selectExpr("id * 5d AS x", "9d AS y", f"{EARTH_RADIUS_M}d AS z", "id")
+    seekers, candidates = (street.withColumnRenamed("id", name) for name in ("buyer", "seller"))
+    found = NeighbourSearch(k=1, radius_m=500, cell_capacity=60).run(seekers, candidates)
+    assert found.where("neighbours[0].seller = buyer").count() == 200
+    for side in ("buyer", "seller"):
+        scan = f"ReadSchema: struct<x:double,y:double,z:double,{side}:bigint>"
+        assert max(plan.count(scan) for plan in plans) == 1
+
+
+def test_seekers_without_any_candidate_find_nothing(spark):
+    street = spark.range(9).selectExpr("id * 5d AS x", "0d AS y", f"{EARTH_RADIUS_M}d AS z", "id")
+    assert NeighbourSearch(k=1, radius_m=500).run(street, street.where("id < 0")).collect() == []
+
+
+def test_null_keys_match_each_other_and_a_repeated_seeker_counts_once(spark):
+    rows = [(n * 10.0, 0.0, EARTH_RADIUS_M, None if n % 2 else "a", n) for n in range(40)]
+    street = small_table(spark, rows, "x double, y double, z double, kind string, id int")
+    search = NeighbourSearch(2, 100, whole_metres=True, keys=["kind"], cell_capacity=12)
+    found = search.run(street.union(street), street).select("id", "neighbours.id")
+    assert sorted(found.collect()) == [(n, [n, n - 2 if n > 1 else n + 2]) for n in range(40)]
+
+
+def test_every_sale_of_one_spot_and_day_is_valued(spark, tmp_path):
+    spot = {"longitude": "2.35", "latitude": "48.85"}
+    register = [
+        *[sale("earlier", 100_000, 10, date_mutation="2021-01-15", **spot)] * 2,
+        *[sale(f"flat {area}", area=area, **spot) for area in range(1, 8)],
+        sale("unlocated"),
+        sale("no commune", code_commune=None, **spot),
+        sale(None, **spot),
+    ]
+    flats = [(f"flat {area}", 1, "earlier", area * 10_000.0) for area in range(1, 8)]
+    valued = comparable_sales(spark, write_tables(tmp_path, register=register))
+    assert_rows(valued, [("earlier", 0, None, None), *flats])
+
+
 def test_large_cells_give_what_comparing_all_pairs_gives(spark, either_route):
     rng, n_sales, k, radius, look_back = np.random.default_rng(7), 9000, 5, 200, 30
     buildings = rng.normal(size=(2000, 2)) * rng.choice([3, 60, 900], size=(2000, 1))
