@@ -19,7 +19,7 @@ from mansard.schemas import SALE_COLUMNS
 from mansard.sources.bronze_files import read_by_label
 from mansard.sources.catalogue import LOADED, inspect_files
 from mansard.sources.datasets import TRANSACTIONS
-from mansard.sources.scratch import output_folder
+from mansard.sources.scratch import materialize, output_folder
 from mansard.sources.tables import publish
 
 STAGES = ("n_loaded", "n_duplicates", "n_filtered", "n_final")
@@ -36,14 +36,15 @@ def audited_run(
     A distinct row is credited to the least filename that holds it, and all its other copies are
     ``n_duplicates``. ``n_filtered`` counts the credited sales in scope, and ``n_final`` the
     credited rows that reach silver. Unlike the cleaning, the counts shuffle the rows of all
-    departments.
+    departments. Silver is made from those same distinct rows, so no file is read again for it.
     """
     catalogue = inspect_files(files, bronze_dir, count_rows=True)
     register = read_by_label(catalogue, bronze_dir, TRANSACTIONS, SALE_COLUMNS, _FILE)
+    sales = materialize(_distinct_rows(register))
     housing = pooled_housing(catalogue, bronze_dir, _FILE)
-    outcomes = silver.write_both(register, housing.drop(_FILE))
+    outcomes = silver.write_both(sales, housing.drop(_FILE))
 
-    credited = _credited_sales(register, silver).unionByName(
+    credited = _credited_sales(sales, silver).unionByName(
         _credited_records(housing, silver), allowMissingColumns=True
     )
     loaded = F.col("status") == LOADED
@@ -64,17 +65,17 @@ def stage_totals(per_file: DataFrame) -> DataFrame:
     return per_file.groupBy("dataset").agg(*[F.sum(stage).alias(stage) for stage in STAGES])
 
 
-def _credited_sales(register: DataFrame, silver: SilverLayer) -> DataFrame:
-    return (
-        read_sale_columns(register, keep=[_FILE])
-        .groupBy(*SALE_COLUMNS)
-        .agg(F.min(_FILE).alias("filename"))
-        .groupBy("filename")
-        .agg(
-            F.count("*").alias("n_credited"),
-            F.count_if(silver.scope.covers()).alias("n_filtered"),
-            F.count_if(silver.scope.covers() & has_price_and_area()).alias("n_final"),
-        )
+def _distinct_rows(register: DataFrame) -> DataFrame:
+    """The distinct typed rows of all departments, each with the least ``filename`` holding it."""
+    typed = read_sale_columns(register, keep=[_FILE])
+    return typed.groupBy(*SALE_COLUMNS).agg(F.min(_FILE).alias("filename"))
+
+
+def _credited_sales(sales: DataFrame, silver: SilverLayer) -> DataFrame:
+    return sales.groupBy("filename").agg(
+        F.count("*").alias("n_credited"),
+        F.count_if(silver.scope.covers()).alias("n_filtered"),
+        F.count_if(silver.scope.covers() & has_price_and_area()).alias("n_final"),
     )
 
 

@@ -272,6 +272,8 @@ def _header(text: bytes, separator: str) -> list[str]:
 
 def _parsed(text: bytes, separator: str) -> Iterator[pa.Table]:
     """The data rows of a CSV, through Arrow's reader: one table for each width that rows have."""
+    # Else each call starts a thread to watch for Ctrl-C, which a task never gets.
+    pa.enable_signal_handlers(False)
     ragged: dict[int, list[str]] = defaultdict(list)
 
     def set_aside(row: arrow_csv.InvalidRow) -> str:
@@ -383,6 +385,7 @@ def _row_blocks(content: BinaryIO, separator: str, size: int) -> Iterator[tuple[
     """The header of a CSV, with about ``size`` bytes of whole rows at a time.
 
     A line break ends a row unless it is within quotes, and a quote opens only at a cell's start.
+    The header comes alone only if nothing follows it.
     """
     in_a_cell = rf"[^{re.escape(separator)}\r\n]"
     quoting = rf'(?<!{in_a_cell})"(?:[^"]++|"")*+"|(?<={in_a_cell})"'
@@ -397,7 +400,7 @@ def _row_blocks(content: BinaryIO, separator: str, size: int) -> Iterator[tuple[
         return end
 
     pending = content.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    header = b""
+    header, has_rows = b"", False
     while more := content.read(max(size, len(pending))):
         if len(pending) > MAX_ROW_BYTES:
             raise _EndlessRow
@@ -406,8 +409,9 @@ def _row_blocks(content: BinaryIO, separator: str, size: int) -> Iterator[tuple[
             header, pending = found[0], pending[found.end() :]
         if header and (end := end_of_last_row(pending)):
             yield header, pending[:end]
-            pending = pending[end:]
-    yield header, pending
+            pending, has_rows = pending[end:], True
+    if pending or not has_rows:
+        yield header, pending
 
 
 def cut_csv(

@@ -35,6 +35,11 @@ def test_pieces_hold_the_header_and_exactly_the_rows_of_any_text(text, size, mar
     assert [row for piece in pieces for row in piece[1:]] == records(text)[1:]
 
 
+@pytest.mark.parametrize("text", [b"a,b\n1,2\n", b"a,b\r\n1,2\r\n", b"a,b\n", b"a,b", b""])
+def test_a_small_file_is_a_single_block(text):
+    assert list(whole_rows(io.BytesIO(text), ",", CHUNK_BYTES)) == [text]
+
+
 def test_cutting_never_holds_a_whole_piece_in_memory(tmp_path):
     header, piece_bytes, folder = b"number,street\n", 16 * CHUNK_BYTES, f"file:{tmp_path}"
     rows = b"".join(b'%d,"%b"\n' % (n, b'rue ""haute"",\n' * 60) for n in range(45_000))

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from mansard.plans.quality.audit import housing_funnel, register_funnel
 from mansard.plans.quality.codes import district_code_check
+from mansard.plans.quality.file_audit import audited_run
 from mansard.plans.quality.quarantine import ACCEPTED, QUARANTINED, housing_faults, sort_out
 from mansard.plans.quality.repair import transactions_repair
 from mansard.plans.silver.departments import NationalSales
@@ -18,6 +19,7 @@ from mansard.plans.silver.transactions import SaleScope, clean_sales
 from mansard.schemas import HOUSING_COLUMNS, SALE_COLUMNS
 from mansard.sources import inputs
 from mansard.sources.datasets import SOCIAL_HOUSING, TRANSACTIONS
+from mansard.sources.literals import small_table
 from mansard.sources.tables import Table
 from tests.builders import frame, housing_file, programme, register_file, sale, write_tables
 from tests.comparison import assert_rows, rows_of
@@ -241,6 +243,41 @@ def test_stage_counts(spark):
     assert rows_of(housing_funnel(housing)) == [("social_housing", 12, 1, 6)]
 
 
+def test_an_audit_counts_odd_rows_without_reading_the_files_again(spark, silver, bronze, capsys):
+    odd_rows = [
+        sale("huge", "1e22", 1, nombre_pieces_principales="999999999999999"),
+        sale("long", "0.30000000000000004", 1, nombre_pieces_principales="-3.0"),
+        sale("infinite", "-inf", 1, nombre_pieces_principales="2.5"),
+        sale("negative zero", 7, "-0", date_mutation=None),
+        *[dict.fromkeys(SALE_COLUMNS)] * 2,
+    ]
+    more_files = {
+        "valeurs_foncieres_2.csv.gz": register_file([*REGISTER, *odd_rows]),
+        "valeurs_foncieres_3.csv.gz": register_file([]),
+    }
+    files = small_table(spark, [(name,) for name in GOOD_FILES | more_files], "filename string")
+    _, counts = audited_run(silver, files, bronze(more_files))
+    odd_sales = [
+        (11, 2021, 1e22, "Appartement", 999_999_999_999_999),
+        (11, 2021, 0.1 + 0.2, "Appartement", -3),
+        (11, 2021, -math.inf, "Appartement", None),
+        (11, None, math.inf, "Appartement", 2),
+    ]
+    assert_rows(silver.read(TRANSACTIONS), SILVER_SALES + odd_sales)
+    assert_rows(
+        counts,
+        [
+            (REGISTER_FILE, "transactions", True, 15, 2, 9, 6),
+            ("valeurs_foncieres_2.csv.gz", "transactions", True, 21, 16, 4, 4),
+            ("valeurs_foncieres_3.csv.gz", "transactions", True, 0, 0, 0, 0),
+            (HOUSING_FILE, "social_housing", True, 12, 1, None, 6),
+        ],
+    )
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Scan csv" not in plan and "MapInArrow" not in plan
+
+
 def test_order_repeats_and_partitioning_change_nothing(spark):
     shuffled = random.Random(0).sample(REGISTER * 3, k=len(REGISTER) * 3)
     once = rows_of(clean_sales(frame(spark, inputs.register, REGISTER)))
